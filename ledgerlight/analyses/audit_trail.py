@@ -28,6 +28,7 @@ REQUIRED_FIELDS = ("user_id", "session_id", "source_ip", "outcome")
 # How far the clocks of the audit trail and of the application logs may disagree.
 CLOCK_TOLERANCE = 5 * SECOND
 
+_SAME_ACTION = ("user_id", "action")
 _FIRST_AND_LAST = {"first_event": (F.min, "ts"), "last_event": (F.max, "ts")}
 
 
@@ -60,33 +61,24 @@ def coverage_gaps(events: DataFrame, period: Period, width: timedelta = HOUR) ->
 
 
 def corroborate(
-    records: DataFrame,
-    others: DataFrame,
-    id_col: str,
-    period: Period,
-    tolerance: timedelta = CLOCK_TOLERANCE,
+    events: DataFrame, logs: DataFrame, period: Period, tolerance: timedelta = CLOCK_TOLERANCE
 ) -> DataFrame:
-    """Mark which records of a period the other source saw too: same user, action and moment."""
-    start, end = period.bounds()
-    nearby = others.filter(Period(start - tolerance, end + tolerance).covers())
-    in_period = records.filter(period.covers())
-    return flag_corroborated(in_period, nearby, ["user_id", "action"], tolerance, id_col)
+    """The audit events of a period, each marked as ``corroborated`` if the logs saw it too."""
+    both = _side_by_side(events, logs, period, tolerance)
+    return both.filter("_audited").select(*events.columns, "corroborated")
 
 
 def reconcile(
     events: DataFrame, logs: DataFrame, period: Period, tolerance: timedelta = CLOCK_TOLERANCE
 ) -> DataFrame:
     """The audit events that were not logged, and the logged actions that were not audited."""
-
-    def unmatched(side: str, records: DataFrame, id_col: str, others: DataFrame) -> DataFrame:
-        actions = having(records, "user_id", "action").select(
-            F.col(id_col).alias("record_id"), "user_id", "action", "ts"
-        )
-        checked = corroborate(actions, others, "record_id", period, tolerance)
-        return checked.filter("NOT corroborated").select(F.lit(side).alias("side"), *actions.columns)
-
-    audit_only = unmatched("audit_only", events, "event_id", logs)
-    return audit_only.union(unmatched("log_only", logs, "log_id", events)).distinct()
+    side = F.when(F.col("_audited"), "audit_only").otherwise("log_only")
+    return (
+        _side_by_side(having(events, *_SAME_ACTION), logs, period, tolerance)
+        .filter("NOT corroborated")
+        .select(side.alias("side"), F.col("event_id").alias("record_id"), *_SAME_ACTION, "ts")
+        .distinct()
+    )
 
 
 def missing_values(fields: Sequence[str] = REQUIRED_FIELDS) -> dict[str, Column]:
@@ -136,3 +128,17 @@ def action_summary(events: DataFrame, counts: Mapping[str, Column] = NONE) -> Da
     per_action = per_user.groupBy(F.lit(False).alias("is_total"), "action").agg(*figures)
     overall = per_user.agg(F.lit(True).alias("is_total"), *figures)
     return per_action.unionByName(overall, allowMissingColumns=True)
+
+
+def _side_by_side(
+    events: DataFrame, logs: DataFrame, period: Period, tolerance: timedelta
+) -> DataFrame:
+    """Both sources' records of a period. Those just outside it can vouch, but are not listed."""
+    start, end = period.bounds()
+    logged = having(logs, *_SAME_ACTION).selectExpr(
+        "false AS _audited", "log_id AS event_id", *_SAME_ACTION, "ts"
+    )
+    both = events.withColumn("_audited", F.lit(True)).unionByName(logged, allowMissingColumns=True)
+    nearby = both.filter(Period(start - tolerance, end + tolerance).covers())
+    flagged = flag_corroborated(nearby, _SAME_ACTION, "_audited", tolerance, "event_id")
+    return flagged.filter(period.covers())

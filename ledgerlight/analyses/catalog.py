@@ -128,14 +128,19 @@ def attach_fields(entries: DataFrame) -> DataFrame:
     )
 
 
+def check_level(level: str) -> list[str]:
+    """Return the columns that name a row at a level of a health report, or refuse the level."""
+    if level not in HEALTH_LEVELS:
+        raise RequestRefused(f"Unknown level {level!r}; use one of {', '.join(HEALTH_LEVELS)}.")
+    return HEALTH_LEVELS[level]
+
+
 def health(shards: DataFrame, level: str = "cluster") -> DataFrame:
     """Colour, node and shard counts of every cluster, and of its parts down to ``level``.
 
     Red means that a primary copy is not active, and yellow that only a replica is not.
     """
-    if level not in HEALTH_LEVELS:
-        raise RequestRefused(f"Unknown level {level!r}; use one of {', '.join(HEALTH_LEVELS)}.")
-    keys = HEALTH_LEVELS[level]
+    keys = check_level(level)
     levels = list(HEALTH_LEVELS)[: len(keys)]
     active, primary = one_of("state", *ACTIVE_STATES), F.col("is_primary")
     colour = F.when(F.bool_or(primary & ~active), "red").when(F.bool_or(~active), "yellow")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.predicates import one_of
-from ledgerlight.functions.wording import ascii_lower, message_template, plain_words
+from ledgerlight.functions.wording import VARIABLE, ascii_lower, message_template, plain_words
 from ledgerlight.operators.buckets import buckets, having
 from ledgerlight.operators.forests import resolve_forest
 from ledgerlight.operators.skew import lookup_join
@@ -49,22 +49,26 @@ CAUSES = {
 FILLER_WORDS = (
     "after and error failed for from its not the this was with "
     "das der die nicht chez des les pas het niet del los"
-).split()
+)
+
+# A word is taken for a variable if its template's typical word is this many times as common.
+_RARITY = 20
+
+_SEEN = {"first_seen": (F.min, "ts"), "last_seen": (F.max, "ts")}
 
 
 def error_patterns(logs: DataFrame) -> DataFrame:
     """Count error entries, as delivered, by message pattern, with their spread and time span."""
     errors = having(logs.filter(one_of("log_level", "ERROR")), "message")
-    seen = {"first_seen": (F.min, "ts"), "last_seen": (F.max, "ts")}
     templates = buckets(
         errors.withColumn("template", message_template("message")),
         ["template", "service"],
-        extremes=seen,
+        extremes=_SEEN,
     )
     patterns = templates.groupBy(ascii_lower("template").alias("pattern")).agg(
         F.sum(F.when(F.col("template") != "", F.col("doc_count"))).alias("occurrences"),
         F.count_distinct("service").alias("services"),
-        *(pick(name).alias(name) for name, (pick, _) in seen.items()),
+        *(pick(name).alias(name) for name, (pick, _) in _SEEN.items()),
     )
     return having(patterns, "occurrences")
 
@@ -77,12 +81,10 @@ def error_clusters(logs: DataFrame, payments: DataFrame, min_similarity: float =
     of its words. It follows the best one that fits, and the chains of followers form the
     clusters. Wordings with different known causes never join.
     """
-    wordings = written(_wordings(logs, payments))
+    wordings = written(_wordings(written(_templates(logs, payments))))
     nodes = wordings.select(F.lit(0).cast("bigint").alias("tree"), "node")
     links = nodes.join(_best_leaders(wordings, min_similarity), "node", "left")
-    clustered = written(
-        resolve_forest(links, sized_by=nodes).select("node", "root").join(wordings, "node")
-    )
+    clustered = written(resolve_forest(links).select("node", "root").join(wordings, "node"))
     at_root = F.col("node") == F.col("root")
     clusters = clustered.groupBy("root").agg(
         F.max(F.when(at_root, F.coalesce("cause", "wording"))).alias("cluster"),
@@ -109,34 +111,59 @@ def known_cause(words: str) -> Column:
     return F.coalesce(*named)
 
 
-def _wordings(logs: DataFrame, payments: DataFrame) -> DataFrame:
-    """One row per distinct wording, with its counts, usual error code, words and known cause."""
-    messages = logs.filter(one_of("log_level", "ERROR")).selectExpr(
+def _templates(logs: DataFrame, payments: DataFrame) -> DataFrame:
+    """The messages of both sources, counted by template and error code."""
+    logged = logs.filter(one_of("log_level", "ERROR")).selectExpr(
         "log_id AS id", "true AS logged", "message", "string(NULL) AS error_code", "ts"
     )
-    messages = messages.union(
+    messages = logged.union(
         payments.selectExpr("payment_id", "false", "error_message", "error_code", "ts")
     )
-    sources = {"in_logs": F.col("logged"), "in_payments": ~F.col("logged")}
-    one_slot = F.regexp_replace(F.lower(message_template("message")), r"(?<=<\*>) <\*>", "")
-    coded = buckets(
-        messages.filter(F.col("message").rlike(r"\A[ \t\r]*+[^\n]")).withColumn("wording", one_slot),
-        ["wording", "error_code"],
+    worded = messages.filter(F.col("message").rlike(r"\A[ \t\r]*+[^\n]"))
+    return buckets(
+        worded.withColumn("template", F.lower(message_template("message"))),
+        ["template", "error_code"],
         once="id",
-        counts=sources,
-        extremes={"first_seen": (F.min, "ts"), "last_seen": (F.max, "ts")},
+        counts={"in_logs": F.col("logged"), "in_payments": ~F.col("logged")},
+        extremes=_SEEN,
+    ).drop("doc_count")
+
+
+def _without_rare_words(templates: DataFrame) -> DataFrame:
+    """Turn each template into a ``wording`` without the words that are far rarer than its others.
+
+    Those are names and other values without a digit. They would split one message into many.
+    """
+    words = templates.select("*", F.posexplode(F.split("template", " ")).alias("place", "word"))
+    uses = words.groupBy("word").agg(F.expr("sum(in_logs + in_payments) AS uses"))
+    kept = f"transform(words, w -> if(w.uses * {_RARITY} < typical, '{VARIABLE}', w.word))"
+    return (
+        lookup_join(words, uses, ["word"], salt_by=["template"])
+        .groupBy(templates.columns)
+        .agg(
+            F.expr("sort_array(collect_list(struct(place, word, uses))) AS words"),
+            F.expr(f"sort_array(collect_list(if(word = '{VARIABLE}', NULL, uses))) AS all_uses"),
+        )
+        .withColumn("typical", F.expr("get(all_uses, int((size(all_uses) - 1) DIV 2))"))
+        .withColumn("wording", F.expr(f"array_join({kept}, ' ')"))
+        .withColumn("wording", F.regexp_replace("wording", r"(?<=<\*>) <\*>", ""))
     )
+
+
+def _wordings(templates: DataFrame) -> DataFrame:
+    """One row per distinct wording, with its counts, usual error code, words and known cause."""
     by_use = F.when(F.trim("error_code") != "", F.struct(-F.col("in_payments"), "error_code"))
-    # Settings such as timedout=false describe a state; they do not name a cause.
+    # Settings such as timeout=false describe a state; they do not name a cause.
     prose = plain_words(F.regexp_replace("wording", r"(?<![^ ])[^ =]++=[^ ]*+", " "))
-    telling = F.array_except(F.split("prose", " "), F.lit(FILLER_WORDS))
+    telling = F.array_except(F.split("prose", " "), F.split(F.lit(FILLER_WORDS), " "))
     return (
-        coded.groupBy("wording")
+        _without_rare_words(templates)
+        .groupBy("wording")
         .agg(
-            *(F.sum(name).alias(name) for name in sources),
+            F.sum("in_logs").alias("in_logs"),
+            F.sum("in_payments").alias("in_payments"),
             F.min(by_use)["error_code"].alias("error_code"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
+            *(pick(name).alias(name) for name, (pick, _) in _SEEN.items()),
         )
         .withColumn("prose", prose)
         .withColumns(
@@ -156,19 +183,23 @@ def _best_leaders(wordings: DataFrame, min_similarity: float) -> DataFrame:
     anchors = F.expr("array_compact(array('cause:' || cause, 'code:' || error_code)) || words")
     own = F.struct("occurrences", "node", "cause", "error_code", "words")
     anchored = wordings.select("node", own.alias("own"), F.explode(anchors).alias("anchor"))
-    leaders = anchored.groupBy("anchor").agg(F.max("own").alias("leader"))
-    # A shared error code is no proof, as codes can be catch-alls. It weighs as much as having
-    # half of the words in common.
+    leaders = anchored.groupBy("anchor").agg(
+        F.max("own").alias("leader"),
+        (F.max("own.occurrences") / F.sum("own.occurrences")).alias("leader_share"),
+    )
+    # A shared error code counts as far as its leader dominates it, so a catch-all code joins
+    # nothing, while a specific one joins even wordings in different languages.
     similarity = F.expr(
         """CASE WHEN own.cause = leader.cause THEN 2.0D
                 WHEN own.cause IS NOT NULL THEN 0.0D
                 ELSE 2 * size(array_intersect(own.words, leader.words))
                          / greatest(size(own.words) + size(leader.words), 1)
-                     + if(own.error_code = leader.error_code, 0.5D, 0.0D) END"""
+                     + if(startswith(anchor, 'code:'), leader_share, 0.0D) END"""
     )
+    best = F.max(F.struct(similarity, "leader.occurrences", "leader.node"))
     return (
         lookup_join(anchored, leaders, ["anchor"], salt_by=["node"])
         .filter((F.col("node") != F.col("leader.node")) & (similarity >= min_similarity))
         .groupBy("node")
-        .agg(F.max(F.struct(similarity, "leader.occurrences", "leader.node"))["node"].alias("parent"))
+        .agg(best["node"].alias("parent"))
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,16 +13,10 @@ from ledgerlight.functions.masks import masked_text
 from ledgerlight.functions.measures import percent
 from ledgerlight.functions.periods import ALL_TIME, HOUR, MINUTE, Period, bucket_start
 from ledgerlight.functions.predicates import one_of
-from ledgerlight.operators.buckets import (
-    buckets,
-    fill_empty_buckets,
-    having,
-    time_histogram,
-    top_terms,
-)
+from ledgerlight.operators.buckets import buckets, having, time_histogram, top_terms
 from ledgerlight.operators.fields import field_presence
 from ledgerlight.operators.ordering import top_per_group, total_order
-from ledgerlight.operators.series import classify_trend, detect_onset
+from ledgerlight.operators.series import find_rise
 
 DIMENSIONS = ("error_code", "payment_type", "currency", "corridor")
 
@@ -60,12 +55,13 @@ def failure_rate_by_type(
 
 
 def error_rate_over_time(
-    payments: DataFrame, period: Period = ALL_TIME, width: timedelta = HOUR
+    payments: DataFrame, period: Period = ALL_TIME, width: timedelta = HOUR, by: Sequence[str] = ()
 ) -> DataFrame:
     """The share of failures in each time bucket that has a payment."""
     counted = time_histogram(
         payments.filter(period.covers()),
         width,
+        by,
         once="payment_id",
         total="total",
         counts={"errors": is_failure()},
@@ -151,26 +147,16 @@ def failure_only_fields(payments: DataFrame, period: Period) -> DataFrame:
     )
 
 
-def failure_course(payments: DataFrame, period: Period, phases: int = 6) -> DataFrame:
-    """Per payment type, when failures began to rise, and whether suddenly or gradually.
+def failure_course(payments: DataFrame, period: Period) -> DataFrame:
+    """Per payment type, when failures rose, and whether suddenly or gradually.
 
-    The onset is sought in narrow buckets. The shape is judged on a few long ``phases``, in which
-    the noise of single buckets evens out.
+    It follows their rate, since their number also rises with the daily rhythm of payments.
     """
     by = ["payment_type"]
-    failures = having(payments.filter(is_failure() & period.covers()), *by)
-    counted = time_histogram(failures, NARROW_BUCKET, by, once="payment_id")
-    timeline = fill_empty_buckets(counted, NARROW_BUCKET, period, by)
-    # Counts scatter by their square root; this keeps a stray failure in a quiet hour from
-    # passing for an onset.
-    onsets = detect_onset(timeline, "doc_count", by, min_deviation=lambda mean: F.sqrt(mean + 1))
-    phased = (
-        timeline.withColumn("phase", F.ntile(phases).over(Window.partitionBy(by).orderBy("bucket")))
-        .groupBy(*by, "phase")
-        .agg(F.min("bucket").alias("bucket"), F.avg("doc_count").alias("failures"))
+    rates = error_rate_over_time(having(payments, *by), period, NARROW_BUCKET, by)
+    return find_rise(rates, "error_rate_pct", by, weight="total").withColumnsRenamed(
+        {"before": "before_pct", "after": "after_pct"}
     )
-    trends = classify_trend(phased, "failures", by).select(*by, "trend")
-    return onsets.withColumnRenamed("onset_value", "onset_failures").join(trends, by)
 
 
 def failure_summary(payments: DataFrame, period: Period) -> DataFrame:

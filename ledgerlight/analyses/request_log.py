@@ -16,7 +16,7 @@ from ledgerlight.functions.predicates import one_of
 from ledgerlight.operators.buckets import having
 from ledgerlight.operators.glob_join import glob_join
 from ledgerlight.operators.intervals import count_in_ranges
-from ledgerlight.operators.skew import lookup_join
+from ledgerlight.operators.skew import has_few_rows, lookup_join
 from ledgerlight.redaction.documents import redact_json
 from ledgerlight.runtime import spread, written
 from ledgerlight.strict_json import encodable, members, parse_each
@@ -75,7 +75,9 @@ def replay_account_searches(
         F.timestamp_add("HOUR", -hours, "ts").alias("range_start"),
         F.when(number.isNotNull(), F.col("ts")).alias("range_end"),
     )
-    ranges = having(searches, "sender_id")
+    ranges = written(having(searches, "sender_id"))
+    if has_few_rows(ranges):
+        payments = payments.join(F.broadcast(ranges), "sender_id", "left_semi")
     return count_in_ranges(ranges, payments, "sender_id", "call_id", "payment_id").drop("range_end")
 
 

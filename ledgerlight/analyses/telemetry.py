@@ -20,6 +20,7 @@ from ledgerlight.functions.predicates import one_of
 from ledgerlight.operators.buckets import buckets, having, time_histogram
 from ledgerlight.operators.ordering import numbered, top_per_group, total_order
 from ledgerlight.operators.percentiles import exact_percentiles
+from ledgerlight.operators.series import find_rise
 
 
 def is_slow(slow_ms: int = SLOW_MS) -> Column:
@@ -41,6 +42,15 @@ def latency_series(
     return time_histogram(timed, width, [by], total="calls", metrics=mean)
 
 
+def slowdown_course(spans: DataFrame, period: Period) -> DataFrame:
+    """Per service, when latency rose and in what shape, seen together with the period before."""
+    with_baseline = Period(period.preceding().start, period.end, period.include_end)
+    minutes = latency_series(spans, "service", MINUTE, with_baseline)
+    return find_rise(minutes, "avg_ms", ["service"], weight="calls", recent=30).withColumnsRenamed(
+        {"before": "before_ms", "after": "after_ms"}
+    )
+
+
 def correlate_sources(
     spans: DataFrame,
     logs: DataFrame,

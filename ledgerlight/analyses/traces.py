@@ -11,6 +11,7 @@ from ledgerlight.operators.buckets import buckets, having
 from ledgerlight.operators.forests import resolve_forest
 from ledgerlight.operators.ordering import running_total, total_order
 from ledgerlight.operators.reachability import shortest_hops
+from ledgerlight.operators.unions import union_all
 from ledgerlight.runtime import written
 
 # The kinds of record in a journey, in their order when they share a time.
@@ -30,24 +31,21 @@ def payment_journeys(payments: DataFrame, logs: DataFrame, spans: DataFrame) ->
             error.eqNullSafe(True).alias("is_error"),
         )
 
-    mentions = records(logs, "log", "log_id", F.col("service"), one_of("log_level", "ERROR")).union(
-        records(spans, "span", "span_id", F.col("service"), F.col("is_error"))
+    everything = union_all(
+        [
+            records(payments, "payment", "payment_id", F.lit(None).cast("string"), is_failure()),
+            records(logs, "log", "log_id", F.col("service"), one_of("log_level", "ERROR")),
+            records(spans, "span", "span_id", F.col("service"), F.col("is_error")),
+        ]
     )
-    own_records = (
-        records(payments, "payment", "payment_id", F.lit(None).cast("string"), is_failure())
-        .dropDuplicates(["payment_id", "service"])
-        .join(mentions.select("payment_id").distinct(), "payment_id")
-    )
-    steps = running_total(
-        mentions.distinct().union(own_records),
-        by=["payment_id"],
-        order=total_order("ts", "source", "record_id"),
-        value=F.lit(1),
-        name="step",
-        sized_by=mentions,
+    order = total_order("ts", "source", "record_id")
+    mentioned = (F.col("in_all") > 1) | (F.col("source") != JOURNEY_SOURCES.index("payment"))
+    return (
+        running_total(everything, ["payment_id"], order, F.lit(1))
+        .filter(mentioned)
+        .withColumns({"step": F.col("so_far"), "source": F.get(F.lit(JOURNEY_SOURCES), "source")})
+        .select("payment_id", "step", "source", "record_id", "ts", "service", "is_error")
     )
-    source = F.get(F.lit(JOURNEY_SOURCES), "source").alias("source")
-    return steps.select("payment_id", "step", source, "record_id", "ts", "service", "is_error")
 
 
 def call_trees(spans: DataFrame) -> DataFrame:
@@ -59,7 +57,7 @@ def call_trees(spans: DataFrame) -> DataFrame:
     nodes = spans.selectExpr(
         "trace_id AS tree", "span_id AS node", "parent_span_id AS parent", "service"
     )
-    resolved = resolve_forest(nodes.distinct(), inherit=["service", "parent"], sized_by=nodes)
+    resolved = resolve_forest(nodes, inherit=["service", "parent"])
     state = F.when(F.isnull("root"), "loop").when(F.isnull("root_parent"), "complete")
     return resolved.select(
         F.col("node").alias("span_id"),

@@ -82,7 +82,7 @@ def apply_masks_sql(text: str, categories: Sequence[str] = CATEGORIES) -> str:
     versions = [text, *(f"_after_{category}" for category in order)]
     steps = list(zip(order, versions, versions[1:]))
     found = ", ".join(_found_sql(*step) for step in steps)
-    sql = f"named_struct('text', {versions[-1]}, 'found', concat({found}))"
+    sql = f"named_struct('text', {versions[-1]}, 'found', flatten(array({found})))"
     for category, before, after in reversed(steps):
         sql = let(after, _replace_sql(category, before), sql)
     return sql
@@ -145,7 +145,7 @@ def _found_sql(category: str, before: str, after: str) -> str:
     """Count masks without a second scan: no match holds a star, and each mask adds as many."""
     added = f"{_stars_sql(after)} - {_stars_sql(before)}"
     count = f"int(({added}) DIV {REPLACEMENTS[category].count('*')})"
-    return f"array_repeat('{category}', if({after} = {before}, 0, {count}))"
+    return f"if({after} = {before}, array(), array_repeat('{category}', {count}))"
 
 
 def _stars_sql(text: str) -> str:

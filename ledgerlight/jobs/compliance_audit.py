@@ -11,13 +11,13 @@ from ledgerlight import __version__
 from ledgerlight.analyses import audit_trail
 from ledgerlight.functions.periods import SECOND, Period
 from ledgerlight.jobs.findings import Findings, write_findings
-from ledgerlight.operators.buckets import buckets
+from ledgerlight.operators.buckets import buckets, without_copies
 from ledgerlight.operators.fields import require_fields
 from ledgerlight.redaction.records import redact_records
-from ledgerlight.runtime import checkpointed, local_table
+from ledgerlight.runtime import local_table, written
 
 EVENT_FIELDS = ("event_id", "ts", "action", "resource", *audit_trail.REQUIRED_FIELDS)
-LOG_FIELDS = ("ts", "user_id", "action")
+LOG_FIELDS = ("log_id", "ts", "user_id", "action")
 
 _MANIFEST = """
     events_path string, logs_path string, scope string, period_start string, period_end string,
@@ -46,8 +46,8 @@ def run_audit(
     require_fields(events, EVENT_FIELDS, "audit")
     require_fields(logs, LOG_FIELDS, "log")
 
-    checked = audit_trail.corroborate(events.filter(scope), logs, "event_id", period, tolerance)
-    in_scope = checkpointed(checked.dropDuplicates(["event_id"]))
+    checked = audit_trail.corroborate(events.filter(scope), logs, period, tolerance)
+    in_scope = written(without_copies(checked, "event_id"))
     unconfirmed = ~F.col("corroborated")
 
     def summary() -> DataFrame:

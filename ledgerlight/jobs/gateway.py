@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.analyses import alerts, catalog
-from ledgerlight.functions.access_rules import check_read_only
+from ledgerlight.functions.access_rules import check_pattern, check_read_only
 from ledgerlight.functions.measures import sum_or_zero
 from ledgerlight.functions.periods import ALL_TIME, Duration, Period
 from ledgerlight.operators.buckets import NONE, buckets, top_terms
@@ -118,6 +118,7 @@ class Gateway:
         }
 
         def indices() -> DataFrame:
+            check_pattern(pattern)
             entries = self._table("index_catalog")
             largest = catalog.largest_indices(entries, allow=self.allow, **arguments)
             return catalog.attach_fields(largest)
@@ -148,6 +149,7 @@ class Gateway:
         """The health of every cluster, down to the level ``cluster``, ``indices`` or ``shards``."""
 
         def report() -> DataFrame:
+            catalog.check_level(level)
             return catalog.health(self._table("shard_states"), level)
 
         return self._call("cluster_health", {"level": level}, report)

@@ -8,17 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.analyses import telemetry
-from ledgerlight.analyses.failures import NARROW_BUCKET
 from ledgerlight.errors import SourceUnavailable
 from ledgerlight.functions.periods import HOUR, MINUTE, Duration, Period
 from ledgerlight.jobs.findings import Findings, write_findings
-from ledgerlight.operators.series import classify_trend, detect_onset
 from ledgerlight.runtime import local_table
 from ledgerlight.sources.tables import read_table
 
-# The shape of a slowdown is judged on this many buckets, in which single slow calls even out.
-_PHASES = 6
-
 
 def investigate_slowdown(
     spark: SparkSession,
@@ -32,8 +27,8 @@ def investigate_slowdown(
 
     ``summary`` has one line per service. ``sources`` says which telemetry there was: spans are
     needed, logs are not. ``trend`` is the latency per minute, and ``course`` says when it rose,
-    in what shape and whether it is still high. ``impact`` brings together duration, severity,
-    scope and likely cause.
+    in what shape and whether it is still high. ``users`` counts who was affected, and ``impact``
+    brings together duration, severity, scope and likely cause.
     """
     period = Period.last(time_range, now)
     of_service = F.lit(True) if service is None else F.col("service") == service
@@ -51,26 +46,13 @@ def investigate_slowdown(
             "summary": lambda: telemetry.slowdown_summary(spans, logs, period),
             "sources": lambda: local_table(spark, sources, "source string, available boolean"),
             "trend": lambda: telemetry.latency_series(spans, "service", MINUTE, period),
-            "course": lambda: _course(spans, period),
+            "course": lambda: telemetry.slowdown_course(spans, period),
             "users": lambda: telemetry.service_impact(spans, period),
         },
     )
     return findings | write_findings(spark, out_dir, {"impact": lambda: _impact(findings)})
 
 
-def _course(spans: DataFrame, period: Period, lookback: int = 12) -> DataFrame:
-    """Onset and shape per service. Both start early, so that the first minutes have a past."""
-    by = ["service"]
-    with_past = Period(period.start - lookback * NARROW_BUCKET, period.end)
-    narrow = telemetry.latency_series(spans, "service", NARROW_BUCKET, with_past)
-    with_baseline = Period(period.preceding().start, period.end, include_end=False)
-    wide = telemetry.latency_series(spans, "service", with_baseline.length / _PHASES, with_baseline)
-    onsets = detect_onset(narrow, "avg_ms", by, lookback).withColumnsRenamed(
-        {"onset_value": "onset_ms", "threshold": "threshold_ms"}
-    )
-    return onsets.join(classify_trend(wide, "avg_ms", by).select(*by, "trend"), by, "left")
-
-
 def _impact(findings: Findings) -> DataFrame:
     duration = findings["course"].select("service", "onset", "ongoing", "trend")
     severity = ["latency_ratio", "throughput_ratio", "error_ratio"]

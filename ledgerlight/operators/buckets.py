@@ -195,6 +195,12 @@ def having(df: DataFrame, *fields: str) -> DataFrame:
     return df
 
 
+def without_copies(df: DataFrame, key: str) -> DataFrame:
+    """One whole row per key. Grouping by all that can be grouped avoids a sort."""
+    plain = [field.name for field in df.schema if "map<" not in field.dataType.simpleString()]
+    return df.dropDuplicates(list(dict.fromkeys([key, *plain])))
+
+
 def _count_ids(
     df: DataFrame, by: Sequence[str], once: str, total: str, counts: Named, extremes: Extremes
 ) -> DataFrame:

@@ -16,21 +16,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlight.operators.skew import heavy_keys, lookup_join, split_heavy
+from ledgerlight.operators.unions import union_all
 from ledgerlight.runtime import written
 
 
-def resolve_forest(
-    nodes: DataFrame, inherit: Sequence[str] = (), sized_by: DataFrame | None = None
-) -> DataFrame:
+def resolve_forest(nodes: DataFrame, inherit: Sequence[str] = ()) -> DataFrame:
     """Give each node its ``root``, its ``depth`` and its number of ``descendants``.
 
-    ``nodes`` has the bigint columns ``tree``, ``node`` (unique) and ``parent``. A node is a root
-    if its tree has no such parent. Each ``inherit`` column comes back as ``root_<name>``, with
-    the root's value. All results are null for a node that never reaches a root. ``sized_by`` is
-    a cheaper table with the same distribution of ``tree``.
+    ``nodes`` has the bigint columns ``tree``, ``node`` and ``parent``; rows with the same node
+    are copies. A node is a root if its tree has no such parent. Each ``inherit`` column comes
+    back as ``root_<name>``, with the root's value. All results are null for a node that never
+    reaches a root.
     """
     nodes = nodes.select(*dict.fromkeys(["tree", "node", "parent", *inherit]))
-    heavy = heavy_keys(nodes if sized_by is None else sized_by, ["tree"])
+    heavy = heavy_keys(nodes, ["tree"])
     if not heavy:
         return _resolve_in_tasks(nodes, inherit)
     ordinary, large = split_heavy(nodes, ["tree"], heavy)
@@ -45,7 +44,8 @@ def _resolve_in_tasks(nodes: DataFrame, inherit: Sequence[str]) -> DataFrame:
     schema = "tree bigint, node bigint, root bigint, depth bigint, descendants bigint"
     for name in inherit:
         schema += f", root_{name} {nodes.schema[name].dataType.simpleString()}"
-    return nodes.repartition("tree").sortWithinPartitions("tree").mapInArrow(resolve, schema)
+    by_tree = nodes.repartition("tree").distinct().sortWithinPartitions("tree")
+    return by_tree.mapInArrow(resolve, schema)
 
 
 def _whole_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -94,53 +94,51 @@ def _resolve_table(nodes: pa.Table, inherit: Sequence[str]) -> pa.Table:
 
 
 def _resolve_by_joins(nodes: DataFrame, inherit: Sequence[str]) -> DataFrame:
-    nodes = written(nodes)
-    parents = nodes.select("tree", F.col("node").alias("parent"), F.col("node").alias("up"))
-    state = written(
-        lookup_join(nodes, parents, ["tree", "parent"], "left", salt_by=["node"]).select(
-            "tree",
-            "node",
-            F.coalesce("up", "node").alias("up"),
-            F.isnotnull("up").cast("bigint").alias("depth"),
-            F.lit(1).cast("bigint").alias("size"),
+    nodes = written(nodes.distinct())
+    parents = nodes.selectExpr("tree", "node AS parent", "node AS up")
+    linked = lookup_join(nodes, parents, ["tree", "parent"], "left", salt_by=["node"])
+    moved = written(
+        linked.selectExpr(
+            "tree", "node", "nvl(up, node) AS up", "bigint(up IS NOT NULL) AS depth", "1L AS size"
         )
     )
 
-    # A node still climbs while its jumps have had their full length. Once a pass lets no node
-    # arrive, only those in or below loops are left.
+    # A node still climbs while its jumps have had their full length, and only such nodes are
+    # written again. Once a pass lets none arrive, only those in or below loops are left.
+    arrived, handed_up = [], []
     reach, before = 1, None
-    while (climbing := state.filter(F.col("depth") == reach).count()) not in (0, before):
-        state = written(_jump(state, reach))
-        reach, before = 2 * reach, climbing
-
-    roots = nodes.select(
-        F.col("node").alias("root"), *(F.col(name).alias(f"root_{name}") for name in inherit)
-    )
-    rooted = state.filter(F.col("depth") < reach).select(
-        "tree", "node", F.col("up").alias("root"), "depth", (F.col("size") - 1).alias("descendants")
+    while True:
+        arrived.append(moved.filter(F.col("depth") < reach))
+        climbing = moved.filter(F.col("depth") == reach)
+        handed_up.append(climbing.selectExpr("up AS node", "size"))
+        if (left := climbing.count()) in (0, before):
+            break
+        moved = written(_jump(climbing, union_all([*arrived, climbing])))
+        reach, before = 2 * reach, left
+
+    roots = nodes.selectExpr("node AS root", *(f"{name} AS root_{name}" for name in inherit))
+    below = union_all(handed_up).groupBy("node").agg(F.sum("size").alias("descendants"))
+    rooted = union_all(arrived).selectExpr("tree", "node", "up AS root", "depth")
+    return (
+        lookup_join(rooted, roots, ["root"], salt_by=["node"])
+        .join(below, "node", "left")
+        .fillna({"descendants": 0})
+        .unionByName(climbing.select("tree", "node"), allowMissingColumns=True)
     )
-    in_loops = state.filter(F.col("depth") == reach).select("tree", "node")
-    described = lookup_join(rooted, roots, ["root"], salt_by=["node"])
-    return described.unionByName(in_loops, allowMissingColumns=True)
 
 
-def _jump(state: DataFrame, reach: int) -> DataFrame:
+def _jump(climbing: DataFrame, everyone: DataFrame) -> DataFrame:
     """One pass: climbing nodes hand their size to their ancestor and take over its pointer."""
-    climbing = state.filter(F.col("depth") == reach)
-    ancestors = state.select(
-        F.col("node").alias("up"), F.col("up").alias("next_up"), F.col("depth").alias("further")
-    )
-    jumped = lookup_join(climbing, ancestors, ["up"], salt_by=["node"]).select(
-        "tree",
-        "node",
-        F.col("next_up").alias("up"),
-        (F.col("depth") + F.col("further")).alias("depth"),
-        "size",
-    )
-    handed_up = climbing.groupBy(F.col("up").alias("node")).agg(F.sum("size").alias("gained"))
+    ancestors = everyone.selectExpr("node AS up", "up AS next_up", "depth AS further")
+    gains = climbing.groupBy(F.col("up").alias("node")).agg(F.sum("size").alias("gain"))
     return (
-        jumped.unionByName(state.filter(F.col("depth") < reach))
-        .join(handed_up, "node", "left")
-        .withColumn("size", F.col("size") + F.coalesce("gained", F.lit(0)))
-        .drop("gained")
+        lookup_join(climbing, ancestors, ["up"], salt_by=["node"])
+        .join(gains, "node", "left")
+        .selectExpr(
+            "tree",
+            "node",
+            "next_up AS up",
+            "depth + further AS depth",
+            "size + nvl(gain, 0) AS size",
+        )
     )

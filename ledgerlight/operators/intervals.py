@@ -9,51 +9,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.periods import MICROSECOND
+from ledgerlight.functions.predicates import all_of
 from ledgerlight.operators.buckets import having
 from ledgerlight.operators.ordering import running_total
-from ledgerlight.operators.skew import lookup_join
+from ledgerlight.operators.skew import heavy_keys, lookup_join, split_heavy
 
 # Times before and after every real one, in microseconds.
 _DAWN, _DUSK = -(2**63), 2**63 - 1
 
+# With blocks this many tolerances long, only 2% of all events lie near an edge.
+_TOLERANCES_PER_BLOCK = 100
+
 
 def flag_corroborated(
-    records: DataFrame,
-    witnesses: DataFrame,
+    events: DataFrame,
     keys: Sequence[str],
+    side: str,
     tolerance: timedelta,
     id_col: str,
     ts: str = "ts",
 ) -> DataFrame:
-    """Add ``corroborated``: whether a witness has the same keys and is at most ``tolerance`` away.
+    """Add ``corroborated``: whether the other side has an event with equal keys close in time.
 
-    Time is cut into cells as wide as the stretch that one witness covers. That stretch then
-    takes the end of one cell and the start of the next, so two numbers describe what all the
-    witnesses of a cell cover, and each record needs a single lookup. Nulls never match.
+    The boolean column ``side`` tells two sources apart. Nulls never match. Each key's time is cut
+    into blocks, so that even a busy key is spread out, and an event near an edge also visits the
+    neighbouring block. Within its block, an event looks only at the other side's nearest events.
     """
     reach = tolerance // MICROSECOND
-    width = 2 * reach + 1
-    moment = F.unix_micros(ts)
-    offset = F.pmod(moment - reach, width)
-    first_cell = moment - reach - offset
-    parts = F.array(
-        F.struct(first_cell.alias("_cell"), offset.alias("_from"), F.lit(0).alias("_until")),
-        F.struct(
-            (first_cell + width).alias("_cell"), F.lit(width).alias("_from"), offset.alias("_until")
-        ),
-    )
-    coverage = (
-        having(witnesses, *keys, ts)
-        .select(*keys, F.inline(parts))
-        .groupBy(*keys, "_cell")
-        .agg(F.min("_from").alias("_from"), F.max("_until").alias("_until"))
-    )
-    place = F.pmod(moment, width)
-    located = records.withColumn("_cell", moment - place)
-    covered = (place >= F.col("_from")) | (place < F.col("_until"))
-    return lookup_join(located, coverage, [*keys, "_cell"], "left", salt_by=[id_col]).select(
-        *records.columns, covered.eqNullSafe(True).alias("corroborated")
+    length = _TOLERANCES_PER_BLOCK * reach + 1
+    visited = f"array_distinct(array((_at - {reach}) DIV {length}, (_at + {reach}) DIV {length}))"
+    matchable = all_of(F.isnotnull(key) for key in keys)
+    visits = events.withColumn("_at", F.when(matchable, F.unix_micros(ts))).selectExpr(
+        "*", f"explode({visited}) AS _block"
     )
+    block = [*keys, "_block"]
+    heavy = heavy_keys(visits, block)
+    ordinary, crowded = split_heavy(visits, block, heavy) if heavy else (visits, None)
+    flagged = _look_at_neighbours(ordinary, block, side, reach)
+    if crowded is not None:
+        flagged = flagged.unionByName(_look_up_coverage(crowded, block, side, reach, id_col))
+    return flagged.filter(f"_block <=> _at DIV {length}").select(*events.columns, "corroborated")
 
 
 def count_in_ranges(
@@ -66,30 +61,56 @@ def count_in_ranges(
     is the difference of the running count at its two ends.
     """
     columns = [range_id, key, "range_start", "range_end"]
-    ends = F.array(
-        *(
-            F.struct(
-                F.coalesce(F.unix_micros(bound), F.lit(if_open)).alias("_at"),
-                F.lit(side).alias("_side"),
-            )
-            for bound, if_open, side in (("range_start", _DAWN, -1), ("range_end", _DUSK, 1))
-        )
-    )
-    probes = ranges.select(*columns, F.inline(ends))
-    deliveries = having(events, key).select(key, ts, event_id)
-    ticks = deliveries.distinct().select(
-        key, F.coalesce(F.unix_micros(ts), F.lit(_DAWN)).alias("_at"), F.lit(0).alias("_side")
-    )
+    start = f"coalesce(unix_micros(range_start), {_DAWN}L)"
+    end = f"coalesce(unix_micros(range_end), {_DUSK}L)"
+    probes = ranges.selectExpr(*columns, f"stack(2, {start}, -1, {end}, 1) AS (_at, _side)")
+    moment = F.coalesce(F.unix_micros(ts), F.lit(_DAWN))
+    ticks = having(events, key).select(key, event_id, moment.alias("_at"), F.lit(0).alias("_side"))
     timeline = running_total(
         probes.unionByName(ticks, allowMissingColumns=True),
         by=[key],
         order=["_at", "_side"],
         value=(F.col("_side") == 0).cast("int"),
-        name="_seen",
-        sized_by=probes.select(key).unionByName(deliveries.select(key)),
     )
     return (
         timeline.filter(F.col("_side") != 0)
         .groupBy(*columns)
-        .agg(F.greatest(F.sum(F.col("_side") * F.col("_seen")), F.lit(0)).alias("total"))
+        .agg(F.greatest(F.sum(F.col("_side") * F.col("so_far")), F.lit(0)).alias("total"))
+    )
+
+
+def _look_at_neighbours(visits: DataFrame, block: list[str], side: str, reach: int) -> DataFrame:
+    over = f"IGNORE NULLS OVER (PARTITION BY {', '.join(block)} ORDER BY _at)"
+    gaps = [
+        f"least(_at - lag({times}) {over}, lead({times}) {over} - _at)"
+        for times in (f"if({side}, NULL, _at)", f"if({side}, _at, NULL)")
+    ]
+    return visits.selectExpr(
+        "*", f"(if({side}, {gaps[0]}, {gaps[1]}) <= {reach}) IS TRUE AS corroborated"
+    )
+
+
+def _look_up_coverage(
+    visits: DataFrame, block: list[str], side: str, reach: int, id_col: str
+) -> DataFrame:
+    """The same for blocks that are too crowded to be sorted by one task.
+
+    Time is cut into cells as wide as the stretch that one event vouches for. That stretch takes
+    the end of one cell and the start of the next, so two numbers describe all that a side covers
+    in a cell, and each event needs a single lookup.
+    """
+    width = 2 * reach + 1
+    offset = f"pmod(_at - {reach}, {width})"
+    cell = f"_at - {reach} - {offset}"
+    parts = f"stack(2, {cell}, {offset}, 0L, {cell} + {width}, {width}L, {offset})"
+    coverage = (
+        visits.selectExpr(*block, f"NOT {side} AS {side}", f"{parts} AS (_cell, _from, _until)")
+        .groupBy(*block, side, "_cell")
+        .agg(F.min("_from").alias("_from"), F.max("_until").alias("_until"))
+    )
+    place = f"pmod(_at, {width})"
+    located = visits.selectExpr("*", f"_at - {place} AS _cell")
+    covered = F.expr(f"({place} >= _from OR {place} < _until) IS TRUE")
+    return lookup_join(located, coverage, [*block, side, "_cell"], "left", salt_by=[id_col]).select(
+        *visits.columns, covered.alias("corroborated")
     )

@@ -87,39 +87,35 @@ def numbered(
 
 
 def running_total(
-    df: DataFrame,
-    by: Sequence[str],
-    order: Sequence[ColumnOrName],
-    value: Column,
-    name: str,
-    sized_by: DataFrame | None = None,
+    df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], value: Column
 ) -> DataFrame:
-    """Add the sum of a non-null ``value`` within each group, up to and including each row.
+    """Sum a non-null ``value`` over the distinct rows of each group.
 
-    Ordinary groups take one window. Heavy ones are sorted in parallel and cut into slices, each
-    of which starts from the sum of the slices before it. ``sized_by`` is a cheaper table with
-    the same distribution of groups.
+    ``so_far`` is the sum up to and including the row, and ``in_all`` that of its whole group.
+    Ordinary groups take one shuffle and one window. Heavy ones are sorted in parallel and cut
+    into slices, each of which starts from the sum of the slices before it.
     """
-    heavy = heavy_keys(df if sized_by is None else sized_by, by)
-    if not heavy:
-        return df.withColumn(name, _sum_so_far(value, by, order))
-    ordinary, large = split_heavy(df, by, heavy)
-    sliced = numbered(large, [*by, *order], "_place").withColumn(
-        "_slice", F.expr(f"_place DIV {rows_per_task(df.sparkSession)}")
+    heavy = heavy_keys(df, by)
+    ordinary, large = split_heavy(df, by, heavy) if heavy else (df, None)
+    summed = ordinary.repartition(*by).distinct().withColumns(_sums(value, by, order))
+    if large is None:
+        return summed
+
+    # A struct compares null members as equal, so a group with a null key survives the join.
+    number = F.expr(f"_place DIV {rows_per_task(df.sparkSession)}").alias("_number")
+    sliced = numbered(large.distinct(), [*by, *order], "_place").withColumn(
+        "_slice", F.struct(*by, number)
     )
-    in_slice = [*by, "_slice"]
-    before = _sum_so_far(F.col("_sum"), by, ["_slice"]) - F.col("_sum")
     carried = (
-        sliced.groupBy(*in_slice)
+        sliced.groupBy(*by, "_slice._number")
         .agg(F.sum(value).alias("_sum"))
-        .select(*in_slice, before.alias("_carried"))
+        .withColumns({"_slice": F.struct(*by, "_number"), **_sums(F.col("_sum"), by, ["_number"])})
+        .selectExpr("_slice", "so_far - _sum AS _carried", "in_all")
     )
-    summed = (
-        sliced.join(carried, in_slice)
-        .withColumn(name, F.col("_carried") + _sum_so_far(value, in_slice, ["_place"]))
-        .drop("_place", "_slice", "_carried")
+    so_far = F.col("_carried") + _sums(value, ["_slice"], ["_place"])["so_far"]
+    return summed.unionByName(
+        sliced.join(carried, "_slice").select(*df.columns, so_far.alias("so_far"), "in_all")
     )
-    return ordinary.withColumn(name, _sum_so_far(value, by, order)).unionByName(summed)
 
 
 def _first_rows(
@@ -133,6 +129,10 @@ def _first_rows(
     return df.withColumn(position, number).filter(F.col(position) <= size)
 
 
-def _sum_so_far(value: Column, by: Sequence[str], order: Sequence[ColumnOrName]) -> Column:
-    frame = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return F.sum(value).over(frame)
+def _sums(value: Column, by: Sequence[str], order: Sequence[ColumnOrName]) -> dict[str, Column]:
+    group = Window.partitionBy(*by).orderBy(*order)
+    ends = {"so_far": Window.currentRow, "in_all": Window.unboundedFollowing}
+    return {
+        name: F.sum(value).over(group.rowsBetween(Window.unboundedPreceding, end))
+        for name, end in ends.items()
+    }

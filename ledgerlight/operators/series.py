@@ -6,9 +6,9 @@ than there are time buckets.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -19,22 +19,18 @@ def detect_onset(
     lookback: int = 12,
     deviations: float = 3.0,
     min_ratio: float = 2.0,
-    min_deviation: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """Find the first bucket of each series that breaks out of its recent past.
 
     A bucket's ``threshold`` is the mean of the ``lookback`` values before it plus some sample
     standard ``deviations``, and at least ``min_ratio`` times that mean. A bucket with a shorter
     past has none, since a few quiet values would raise false alarms. The rise is ``ongoing`` if
-    the last value still exceeds the threshold that was broken. ``min_deviation`` gives, for a
-    mean, the scatter that chance alone would cause.
+    the last value still exceeds the threshold that was broken.
     """
     value = F.col(metric)
     past = Window.partitionBy(*by).orderBy("bucket").rowsBetween(-lookback, -1)
     mean = F.avg(value).over(past)
     deviation = F.stddev_samp(value).over(past)
-    if min_deviation is not None:
-        deviation = F.greatest(deviation, min_deviation(mean))
     threshold = F.greatest(mean + deviations * deviation, min_ratio * mean)
     judged = histogram.withColumn(
         "threshold", F.when(F.count(value).over(past) == lookback, threshold)
@@ -76,3 +72,66 @@ def classify_trend(histogram: DataFrame, metric: str, by: Sequence[str] = ()) ->
         .when(F.abs(F.col("last") - F.col("first")) >= half, "gradual")
         .otherwise("oscillating"),
     )
+
+
+def find_rise(
+    histogram: DataFrame,
+    metric: str,
+    by: Sequence[str] = (),
+    weight: str | None = None,
+    significance: float = 4.0,
+    recent: int = 12,
+) -> DataFrame:
+    """Find where each series began to move to a higher level, if it did.
+
+    :func:`detect_onset` reacts to one bucket, as an alarm should. This looks back on the whole
+    series, so noise does not mislead it. A sudden ``step`` and a ``gradual`` ramp are fitted from
+    every bucket, by least squares on running sums. The best fit gives the ``onset`` and the
+    ``trend``, provided that it reaches ``significance`` standard errors; else the series is
+    ``flat`` or ``oscillating``. The rise is ``ongoing`` if the ``recent`` buckets are nearer the
+    mean ``after`` it than the mean ``before``. ``weight`` counts the records behind each value.
+    """
+    newest_first = Window.partitionBy(*by).orderBy(F.desc("bucket"))
+    whole = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    points = histogram.selectExpr(
+        *by, "bucket", f"double({metric}) AS y", f"double({weight or 1}) AS w"
+    ).withColumn("age", F.row_number().over(newest_first).cast("double"))
+    terms = {"n": "w", "sy": "w * y", "sa": "w * age", "saa": "w * age * age", "say": "w * age * y"}
+    starts = points.withColumns(
+        {name: F.expr(f"sum({term})").over(newest_first) for name, term in terms.items()}
+        | {f"all_{name}": F.expr(f"sum({terms[name]})").over(whole) for name in ("n", "sy")}
+    )
+    # From a bucket on, a step has the height 1, and a ramp the heights 1, 2, 3 and so on.
+    step = _fit("step", heights="n", squares="n", products="sy")
+    ramp = _fit(
+        "gradual",
+        heights="(age + 1) * n - sa",
+        squares="pow(age + 1, 2) * n - 2 * (age + 1) * sa + saa",
+        products="(age + 1) * sy - say",
+    )
+    fits = starts.groupBy(*by).agg(
+        F.expr("count(*) AS buckets"),
+        F.expr("min(y) = max(y) AS level"),
+        F.expr("sum(w * pow(y - all_sy / all_n, 2)) AS variance"),
+        F.expr(f"max(if(n < all_n, greatest({step}, {ramp}), NULL)) AS best"),
+        F.expr(f"max(if(age = {recent}, sy / n, NULL)) AS lately"),
+    )
+    rose = f"""buckets > {recent} AND NOT level
+        AND best.explained * (buckets - 2) > {significance**2} * (variance - best.explained)"""
+    return fits.withColumn("best", F.expr(f"if({rose}, best, NULL)")).selectExpr(
+        *by,
+        "best.bucket AS onset",
+        "best.before",
+        "best.after",
+        "(2 * lately > best.before + best.after) IS TRUE AS ongoing",
+        "coalesce(best.trend, if(level, 'flat', 'oscillating')) AS trend",
+    )
+
+
+def _fit(trend: str, heights: str, squares: str, products: str) -> str:
+    """SQL for how much variance a rising shape explains, given three weighted sums over it."""
+    covariance = f"({products}) - ({heights}) * all_sy / all_n"
+    spread = f"({squares}) - pow({heights}, 2) / all_n"
+    return f"""if({covariance} > 0, struct(
+        try_divide(pow({covariance}, 2), {spread}) AS explained, '{trend}' AS trend, bucket,
+        try_divide(all_sy - sy, all_n - n) AS before, sy / n AS after), NULL)"""

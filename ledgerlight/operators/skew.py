@@ -11,16 +11,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlight.runtime import local_table, reads_less_than
+from ledgerlight.functions.columns import ColumnOrName
+from ledgerlight.runtime import local_table, reads_less_than, written
 
 ROWS_PER_TASK_SETTING = "spark.ledgerlight.rowsPerTask"
-DEFAULT_ROWS_PER_TASK = 500_000
+DEFAULT_ROWS_PER_TASK = 1_000_000
 
 # A key that is not among this many heaviest holds less than a ten-thousandth of the rows.
 MAX_HEAVY_KEYS = 10_000
 
 _SAMPLED_ROWS_PER_TASK = 200
-_STORED_BYTES_PER_ROW = 32
+_STORED_BYTES_PER_ROW = 16
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -33,6 +34,11 @@ def is_light(df: DataFrame) -> bool:
     return reads_less_than(df, rows_per_task(df.sparkSession) * _STORED_BYTES_PER_ROW)
 
 
+def reusable(df: DataFrame) -> DataFrame:
+    """Store a result that is read several times, unless computing it again costs less."""
+    return df if is_light(df) else written(df)
+
+
 def has_few_rows(df: DataFrame) -> bool:
     """Count whether ``df`` is small enough to be broadcast."""
     return df.count() <= rows_per_task(df.sparkSession)
@@ -72,17 +78,16 @@ def lookup_join(
     how: str = "inner",
     *,
     salt_by: Sequence[str],
-    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which a key may be very frequent, to a ``lookup`` of any size.
 
     The rows of a heavy key are dealt out by the ``salt_by`` columns, and only that key's lookup
     rows are repeated. Adaptive execution cannot do this for a lookup that comes straight from an
-    aggregation. ``sized_by`` is a cheaper table with the same distribution of keys as ``rows``.
+    aggregation.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the lookup's unmatched rows.")
-    heavy = heavy_keys(rows if sized_by is None else sized_by, keys)
+    heavy = heavy_keys(rows, keys)
     if not heavy:
         return rows.join(lookup, list(keys), how)
     dealt = _with_shares(rows, keys, heavy).withColumn(
@@ -107,7 +112,7 @@ def gather_for_write(df: DataFrame, folder_col: str) -> DataFrame:
     return df.hint("rebalance", folder_col)
 
 
-def _with_shares(df: DataFrame, keys: Sequence, heavy: dict[int, int]) -> DataFrame:
+def _with_shares(df: DataFrame, keys: Sequence[ColumnOrName], heavy: dict[int, int]) -> DataFrame:
     shares = local_table(df.sparkSession, heavy.items(), "_key_hash bigint, _shares bigint")
     return (
         df.withColumn("_key_hash", F.xxhash64(*keys))

@@ -31,12 +31,12 @@ def redact_records(
     ``stage_two_count`` then tell the stages apart.
     """
     fields = list(df.schema) if columns is None else [df.schema[name] for name in columns]
-    strings = _strings_sql([(quoted(field.name), field.dataType) for field in fields])
+    singles, lists = _strings([(quoted(field.name), field.dataType) for field in fields])
     if detector is None:
-        staged = _mask_suspects(df, strings)
+        staged = _mask_suspects(df, singles, lists)
         totals = redaction_totals(F.flatten("_after.found"))
     else:
-        staged = _mask_and_detect(df, strings, detector)
+        staged = _mask_and_detect(df, _one_list_sql(singles, lists), detector)
         by_patterns, by_detector = F.flatten("_masked.found"), F.flatten("_after.found")
         stage_one = redaction_totals(by_patterns)
         totals = {
@@ -53,10 +53,15 @@ def redact_records(
     return staged.withColumns({**rebuilt, **totals}).drop("_before", "_masked", "_spans", "_after")
 
 
-def _mask_suspects(df: DataFrame, strings: str) -> DataFrame:
-    return df.selectExpr(
-        "*", f"filter({strings}, _text -> {suspect_sql('_text')}) AS _before"
-    ).selectExpr("*", f"transform(_before, _text -> {apply_masks_sql('_text')}) AS _after")
+def _mask_suspects(df: DataFrame, singles: Sequence[str], lists: Sequence[str]) -> DataFrame:
+    # Plain fields are tested outside any lambda, where Spark generates code for the test.
+    suspects = _one_list_sql(
+        [f"if({suspect_sql(text)}, {text}, '')" for text in singles],
+        [f"filter({texts}, _text -> {suspect_sql('_text')})" for texts in lists],
+    )
+    return df.selectExpr("*", f"array_remove({suspects}, '') AS _before").selectExpr(
+        "*", f"transform(_before, _text -> {apply_masks_sql('_text')}) AS _after"
+    )
 
 
 def _mask_and_detect(df: DataFrame, strings: str, detector: Detector) -> DataFrame:
@@ -81,8 +86,8 @@ def _holds_strings(kind: DataType) -> bool:
     return isinstance(kind, StringType)
 
 
-def _strings_sql(values: Sequence[tuple[str, DataType]], depth: int = 0) -> str:
-    """SQL for one flat list of all the strings inside the given typed expressions."""
+def _strings(values: Sequence[tuple[str, DataType]], depth: int = 0) -> tuple[list[str], list[str]]:
+    """SQL for the single strings and the flat lists of strings inside some typed expressions."""
     singles, lists, pending = [], [], list(values)
     for value, kind in pending:
         if not _holds_strings(kind):
@@ -96,8 +101,12 @@ def _strings_sql(values: Sequence[tuple[str, DataType]], depth: int = 0) -> str:
         elif isinstance(kind.elementType, StringType):
             lists.append(value)
         else:
-            inner = _strings_sql([(f"_item{depth}", kind.elementType)], depth + 1)
+            inner = _one_list_sql(*_strings([(f"_item{depth}", kind.elementType)], depth + 1))
             lists.append(f"flatten(transform({value}, _item{depth} -> {inner}))")
+    return singles, lists
+
+
+def _one_list_sql(singles: Sequence[str], lists: Sequence[str]) -> str:
     parts = [f"CAST(array({', '.join(singles)}) AS array<string>)"]
     return f"concat({', '.join(parts + [f'coalesce({items}, array())' for items in lists])})"
 

@@ -44,6 +44,8 @@ class KeyedTable:
         spark = batch.sparkSession
         folders = self._live_folders(spark)
         if folders and batch_id <= _describe(folders[-1])[0]:
+            # Stateful operators upstream only save their state once their output has been read.
+            batch.write.format("noop").mode("append").save()
             return
         rows = batch.withColumn(_BATCH, F.lit(batch_id).cast("bigint"))
         kind = "changes" if 0 < len(folders) <= self.compact_after else "snapshot"

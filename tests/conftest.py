@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from ledgerlight.operators.skew import ROWS_PER_TASK_SETTING
+from ledgerlight.operators.skew import DEFAULT_ROWS_PER_TASK, ROWS_PER_TASK_SETTING
 from tests.support import setting
 
 
@@ -51,7 +51,7 @@ def tiny_export(exports: Path) -> str:
     return str(exports / "sf0.001")
 
 
-@pytest.fixture(params=[500_000, 7], ids=["ordinary keys", "heavy keys"])
+@pytest.fixture(params=[DEFAULT_ROWS_PER_TASK, 7], ids=["ordinary keys", "heavy keys"])
 def either_path(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
     """Run a test twice: as usual, and with tasks so small that test rows make heavy keys."""
     with setting(spark, ROWS_PER_TASK_SETTING, request.param):

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 from typing import Any
 
 import duckdb
@@ -42,6 +44,15 @@ def table(spark: SparkSession, name: str, records: Iterable[Mapping[str, Any]])
     return spark.createDataFrame(arrow_table(name, records))
 
 
+def write_export(folder: Path, **tables: Iterable[Mapping[str, Any]]) -> str:
+    """Add one file of records to each named table of an export, and return its folder."""
+    for name, records in tables.items():
+        files = Path(table_path(str(folder), name))
+        files.mkdir(parents=True, exist_ok=True)
+        pq.write_table(arrow_table(name, records), files / f"{uuid.uuid4().hex}.parquet")
+    return str(folder)
+
+
 def stored(export: str, name: str) -> list[dict[str, Any]]:
     """The records of an exported table, read without Spark."""
     return pq.read_table(table_path(export, name)).to_pylist()
