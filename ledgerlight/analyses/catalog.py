@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import chain
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from ledgerlight.errors import RequestRefused
 from ledgerlight.functions.access_rules import check_pattern, fits_globs, is_allowed, is_hidden
-from ledgerlight.functions.columns import ColumnOrName
 from ledgerlight.functions.masks import SPACES
 from ledgerlight.functions.predicates import one_of
 from ledgerlight.operators.buckets import buckets
@@ -28,42 +29,32 @@ HEALTH_LEVELS = {
 # The states in which a shard copy serves requests.
 ACTIVE_STATES = ("STARTED", "RELOCATING")
 
-_FIELD = pa.struct(
-    [
-        ("member", pa.string()),
-        ("ordinal", pa.int64()),
-        ("field", pa.string()),
-        ("field_type", pa.string()),
-    ]
-)
+_TYPED_PATH = [("field", pa.string()), ("field_type", pa.string())]
+_PLACE = [("member", pa.string()), ("ordinal", pa.int64())]
 
 
-def mapped_fields(mapping: ColumnOrName, prefix: str = "") -> Column:
-    """The typed fields of each member of a mapping document, in written order.
+def flatten_mappings(catalog: DataFrame, prefix: str = "") -> DataFrame:
+    """One row per entry, member and typed field. ``appearance`` orders them across members.
 
     A node comes before its ``properties``, and these before its sub-``fields``. A missing or
     broken mapping has no fields.
     """
+    rows = pa.list_(pa.struct(_PLACE + _TYPED_PATH))
 
     def list_fields(mappings: pa.Array) -> pa.Array:
         listed = [
             [
-                (encodable(member), ordinal, encodable(path), encodable(kind))
+                (encodable(member), ordinal, *field)
                 for member, body in members(document).items()
-                for ordinal, (path, kind) in enumerate(_walk(members(body, "mappings"), prefix), 1)
+                for ordinal, field in enumerate(_walk(body, prefix), 1)
             ]
             for _, document in parse_each(mappings)
         ]
-        return pa.array(listed, pa.list_(_FIELD))
-
-    fields = "array<struct<member: string, ordinal: bigint, field: string, field_type: string>>"
-    return F.arrow_udf(list_fields, fields)(mapping)
+        return pa.array(listed, rows)
 
-
-def flatten_mappings(catalog: DataFrame, prefix: str = "") -> DataFrame:
-    """One row per entry, member and typed field. ``appearance`` orders them across members."""
-    listed = F.posexplode(mapped_fields("mapping", prefix)).alias("appearance", "found")
-    return catalog.select("entry_id", listed).select("entry_id", "found.*", "appearance")
+    fields = F.arrow_udf(list_fields, from_arrow_type(rows))("mapping")
+    listed = catalog.select("entry_id", F.posexplode(fields).alias("appearance", "found"))
+    return listed.select("entry_id", "found.*", "appearance")
 
 
 def merge_fields(fields: DataFrame) -> DataFrame:
@@ -118,14 +109,23 @@ def largest_indices(
 
 
 def attach_fields(entries: DataFrame) -> DataFrame:
-    """Replace each entry's ``mapping`` by its merged ``fields``; a bad mapping gives none."""
-    in_order = F.sort_array(F.collect_list(F.struct("position", "field", "field_type")))
-    listed = merge_fields(flatten_mappings(entries)).groupBy("entry_id").agg(in_order.alias("fields"))
-    return (
-        entries.drop("mapping")
-        .join(listed, "entry_id", "left")
-        .withColumn("fields", F.coalesce("fields", F.array()))
-    )
+    """Replace each entry's ``mapping`` by its ``fields``, as :func:`merge_fields` orders them.
+
+    A bad mapping gives an empty list. The fields never leave their row, so nothing is shuffled.
+    """
+    rows = pa.list_(pa.struct(_TYPED_PATH))
+
+    def first_seen(mappings: pa.Array) -> pa.Array:
+        merged = []
+        for _, document in parse_each(mappings):
+            types: dict[str, str] = {}
+            for path, kind in chain.from_iterable(map(_walk, members(document).values())):
+                types.setdefault(path, kind)
+            merged.append(list(types.items()))
+        return pa.array(merged, rows)
+
+    fields = F.arrow_udf(first_seen, from_arrow_type(rows))("mapping")
+    return entries.withColumn("fields", fields).drop("mapping")
 
 
 def check_level(level: str) -> list[str]:
@@ -161,16 +161,18 @@ def health(shards: DataFrame, level: str = "cluster") -> DataFrame:
     )
 
 
-def _walk(root: dict[str, Any], prefix: str) -> Iterator[tuple[str, str]]:
-    """Yield path and type depth first, from a stack, so that depth is no limit."""
+def _walk(member: Any, prefix: str = "") -> Iterator[tuple[str, str]]:
+    """Yield a member's paths and types depth first, from a stack, so that depth is no limit."""
     lead = f"{prefix}." if prefix else ""
-    stack = [(lead + name, node) for name, node in reversed(members(root, "properties").items())]
+    top = members(member, "mappings", "properties")
+    stack = [(lead + name, node) for name, node in reversed(top.items())]
     while stack:
         path, node = stack.pop()
-        kind = members(node).get("type")
-        if kind and isinstance(kind, str):
-            yield path, kind
-            if len(node) == 1:
-                continue
-        below = [*members(node, "properties").items(), *members(node, "fields").items()]
-        stack.extend((f"{path}.{name}", child) for name, child in reversed(below))
+        if not isinstance(node, dict):
+            continue
+        if (kind := node.get("type")) and isinstance(kind, str):
+            yield encodable(path), encodable(kind)
+        for group in ("fields", "properties"):
+            if group in node:
+                below = reversed(members(node, group).items())
+                stack += [(f"{path}.{name}", child) for name, child in below]

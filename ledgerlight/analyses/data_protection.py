@@ -127,9 +127,8 @@ def retention_check(
 
 def _about(persons: DataFrame, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Join each table to some persons. While they are few, no table has to be shuffled."""
-    if has_few_rows(persons):
-        return {name: df.join(F.broadcast(persons), "user_id") for name, df in tables.items()}
+    few = has_few_rows(persons)
     return {
-        name: lookup_join(having(df, "user_id"), persons, ["user_id"], salt_by=[TABLES[name].key])
+        name: lookup_join(df, persons, ["user_id"], salt_by=[TABLES[name].key], broadcast=few)
         for name, df in tables.items()
     }

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlight.analyses.catalog import mapped_fields
+from ledgerlight.analyses.catalog import attach_fields
 from ledgerlight.functions.access_rules import access_verdict, first_blocked_word
 from ledgerlight.functions.json_values import json_object, string_value
 from ledgerlight.functions.predicates import one_of
@@ -76,41 +76,41 @@ def replay_account_searches(
         F.when(number.isNotNull(), F.col("ts")).alias("range_end"),
     )
     ranges = written(having(searches, "sender_id"))
-    if has_few_rows(ranges):
-        payments = payments.join(F.broadcast(ranges), "sender_id", "left_semi")
-    return count_in_ranges(ranges, payments, "sender_id", "call_id", "payment_id").drop("range_end")
+    sent = lookup_join(
+        payments,
+        ranges.select("sender_id").distinct(),
+        ["sender_id"],
+        salt_by=["payment_id"],
+        broadcast=has_few_rows(ranges),
+    )
+    return count_in_ranges(ranges, sent, "sender_id", "call_id", "payment_id").drop("range_end")
 
 
 def validate_fields(calls: DataFrame, catalog: DataFrame) -> DataFrame:
     """For each field that a search names, count the indices it targets and those that have it.
 
-    Each distinct pattern of a cluster is resolved once, however many calls use it, and indices
-    with the same fields are counted together before their fields are listed.
+    Each distinct pattern of a cluster is resolved once, however many calls use it.
     """
-    names_in = F.arrow_udf(_field_names, "array<string>")
+    names = F.explode(F.arrow_udf(_field_names, "array<string>")("arguments"))
     asked = written(
         _searches(calls, "index: variant")
         .withColumn("target", string_value("request.index"))
         .filter(F.isnotnull("target"))
-        .select("call_id", "cluster_name", "target", F.explode(names_in("arguments")).alias("field"))
+        .select("call_id", "cluster_name", "target", names.alias("field"))
     )
     pattern = ["cluster_name", "target"]
     globs = asked.select(pattern).distinct().withColumn("glob", F.explode(F.split("target", ",")))
     entries = catalog.select("entry_id", "cluster_name", "index_name")
-    paths = spread(catalog).select(
-        "entry_id", F.array_distinct(mapped_fields("mapping")["field"]).alias("paths")
+    targets = glob_join(entries, globs, "index_name", "glob", within="cluster_name")
+    # Every index also gets a null path, whose count is that of all the targets of a pattern.
+    paths = attach_fields(spread(catalog)).selectExpr(
+        "entry_id", "explode(array_append(fields.field, string(NULL))) AS field"
     )
-    # The null path, which every index is given, counts all targets of a pattern.
     coverage = (
-        glob_join(entries, globs, "index_name", "glob", within="cluster_name")
-        .select(*pattern, "entry_id")
-        .distinct()
-        .join(paths, "entry_id")
-        .groupBy(*pattern, "paths")
-        .count()
-        .selectExpr(*pattern, "count", "explode(array_append(paths, string(NULL))) AS field")
-        .groupBy(*pattern, F.struct("field").alias("path"))
-        .agg(F.sum("count").alias("indices"))
+        paths.join(targets.select("entry_id", *pattern).distinct(), "entry_id")
+        .groupBy(*pattern, "field")
+        .agg(F.count("*").alias("indices"))
+        .select(*pattern, F.struct("field").alias("path"), "indices")
     )
     questions = asked.selectExpr(
         "*", "explode(array(struct(field), struct(string(NULL) AS field))) AS path"
@@ -128,7 +128,7 @@ def _searches(calls: DataFrame, wanted: str) -> DataFrame:
     """The searches, with the wanted members of their arguments as ``request``."""
     # As a generator's output, the parse is not copied into the filters that follow.
     request = F.explode(F.array(json_object("arguments", wanted)))
-    return calls.filter(one_of("tool", "search")).withColumn("request", request)
+    return spread(calls.filter(one_of("tool", "search"))).withColumn("request", request)
 
 
 def _field_names(arguments: pa.Array) -> pa.Array:

@@ -86,10 +86,9 @@ def screen(
         """stack(4, 'ordering_customer', 'user:' || user_id, 'sender', 'account:' || sender_id,
             'receiver', 'account:' || receiver_id, 'payee_iban', 'iban:' || iban) AS (role, handle)""",
     ).union(mentions.selectExpr(*details, "'memo'", "'name:' || screened_name"))
-    if has_few_rows(watched):
-        flagged = parties.join(F.broadcast(watched), "handle")
-    else:
-        flagged = lookup_join(having(parties, "handle"), watched, ["handle"], salt_by=["payment_id"])
+    flagged = lookup_join(
+        parties, watched, ["handle"], salt_by=["payment_id"], broadcast=has_few_rows(watched)
+    )
     own = watched.filter(F.col("handle").startswith("user:")).withColumn("role", F.lit("customer"))
     alerts = own.unionByName(flagged, allowMissingColumns=True)
     return alerts.select("role", "user_id", *_HIT, *details).distinct()

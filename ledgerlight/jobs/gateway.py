@@ -14,21 +14,22 @@ from pyspark.sql import functions as F
 
 from ledgerlight.analyses import alerts, catalog
 from ledgerlight.functions.access_rules import check_pattern, check_read_only
-from ledgerlight.functions.measures import sum_or_zero
 from ledgerlight.functions.periods import ALL_TIME, Duration, Period
 from ledgerlight.operators.buckets import NONE, buckets, top_terms
 from ledgerlight.operators.paging import DEFAULT_CAP, first_page
 from ledgerlight.redaction.entities import Detector
 from ledgerlight.redaction.records import redact_records
-from ledgerlight.runtime import checkpointed, local_table
+from ledgerlight.runtime import checkpointed, spread
 from ledgerlight.sources.audit_log import append_audit_log
-from ledgerlight.sources.families import EVENT_TIME, FAMILY, RECORD_ID, read_families
+from ledgerlight.sources.families import EVENT_TIME, RECORD_ID, read_families
 from ledgerlight.sources.tables import read_table
 
-_CALL = """
-    call_id bigint, ts timestamp, tool string, arguments string, execution_time_ms bigint,
-    succeeded boolean, error_message string,
-    reply_bytes bigint, redaction_count bigint, redacted_types array<string>"""
+_REPLY_MEASURES = (
+    "coalesce(sum(octet_length(to_json(struct(*)))), 0) AS reply_bytes",
+    "coalesce(sum(redaction_count), 0) AS redaction_count",
+    "sort_array(array_distinct(flatten(collect_set(redacted_types)))) AS redacted_types",
+)
+_NO_REPLY = "SELECT 0 AS reply_bytes, 0 AS redaction_count, array()::array<string> AS redacted_types"
 
 
 @dataclass(frozen=True)
@@ -37,7 +38,8 @@ class Gateway:
 
     Every call is checked against the access rules, its reply is masked, and one entry is
     appended to the log at ``audit_path``, also if the call is refused or fails. A reply is
-    computed before it is returned, so the entry describes exactly what the caller gets.
+    computed before it is returned, so the entry describes exactly what the caller gets. The
+    names of clusters, indices and fields and the ids of rules are never masked.
 
     ``allow`` lists the index globs that may be read, and ``cap`` limits the hits of a search. A
     ``detector`` adds the second stage of redaction.
@@ -72,9 +74,9 @@ class Gateway:
 
         def hits() -> DataFrame:
             matches = self._matches(index, request, period)
-            page = first_page(matches, [FAMILY, RECORD_ID], order, size, self.cap)
+            page = first_page(matches, [RECORD_ID], order, size, self.cap)
             if fields is None:
-                return page.drop(FAMILY, RECORD_ID, EVENT_TIME)
+                return page.drop(RECORD_ID, EVENT_TIME)
             chosen = [F.col(field).alias(field.replace(".", "_")) for field in fields]
             return page.select("position", *chosen, "total")
 
@@ -100,9 +102,9 @@ class Gateway:
         request = {"where": where, "field": field, "counts": {**counts}, "metrics": {**metrics}}
 
         def top_buckets() -> DataFrame:
-            records = self._matches(index, request, period).dropDuplicates([FAMILY, RECORD_ID])
-            top = top_terms(records, field, size, counts=counts, metrics=metrics)
-            return top.withColumn("total", buckets(records).scalar())
+            matches = self._matches(index, request, period)
+            top = top_terms(matches, field, size, once=RECORD_ID, counts=counts, metrics=metrics)
+            return top.withColumn("total", buckets(matches, once=RECORD_ID).scalar())
 
         arguments = {"index": index, "size": size, "time_range": period, **request}
         return self._call("search", arguments, top_buckets)
@@ -121,9 +123,9 @@ class Gateway:
             check_pattern(pattern)
             entries = self._table("index_catalog")
             largest = catalog.largest_indices(entries, allow=self.allow, **arguments)
-            return catalog.attach_fields(largest)
+            return catalog.attach_fields(spread(largest))
 
-        return self._call("discover", arguments, indices)
+        return self._call("discover", arguments, indices, personal=[])
 
     def alert_status(
         self,
@@ -143,7 +145,8 @@ class Gateway:
         def rules() -> DataFrame:
             return alerts.rule_status(self._table("alert_rules"), **arguments)
 
-        return self._call("alert_status", arguments, rules)
+        free_text = ["name", "tags", "last_execution_status_reason"]
+        return self._call("alert_status", arguments, rules, personal=free_text)
 
     def cluster_health(self, level: str = "cluster") -> DataFrame:
         """The health of every cluster, down to the level ``cluster``, ``indices`` or ``shards``."""
@@ -152,7 +155,7 @@ class Gateway:
             catalog.check_level(level)
             return catalog.health(self._table("shard_states"), level)
 
-        return self._call("cluster_health", {"level": level}, report)
+        return self._call("cluster_health", {"level": level}, report, personal=[])
 
     def _table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -164,35 +167,35 @@ class Gateway:
         return in_period if request["where"] is None else in_period.filter(request["where"])
 
     def _call(
-        self, tool: str, arguments: Mapping[str, Any], answer: Callable[[], DataFrame]
+        self,
+        tool: str,
+        arguments: Mapping[str, Any],
+        answer: Callable[[], DataFrame],
+        personal: Sequence[str] | None = None,
     ) -> DataFrame:
+        """Answer, mask and log. Any column is ``personal``, unless some are named."""
         started_at, clock = datetime.now(timezone.utc), time.monotonic()
 
-        def log(error: str | None, *reply: Any) -> None:
-            took_ms = int((time.monotonic() - clock) * 1000)
-            call = (None, started_at, tool, _as_text(arguments), took_ms, error is None, error)
-            append_audit_log(local_table(self.spark, [(*call, *reply)], _CALL), self.audit_path)
+        def log(measures: DataFrame, error: str | None = None) -> None:
+            call = {
+                "call_id": F.lit(None).cast("bigint"),
+                "ts": F.lit(started_at),
+                "tool": F.lit(tool),
+                "arguments": F.lit(_as_text(arguments)),
+                "execution_time_ms": F.lit(int((time.monotonic() - clock) * 1000)),
+                "succeeded": F.lit(error is None),
+                "error_message": F.lit(error).cast("string"),
+            }
+            append_audit_log(measures.withColumns(call), self.audit_path, self.audit)
 
         try:
-            reply = answer()
-            if self.redact:
-                reply = redact_records(reply, detector=self.detector)
-            reply = checkpointed(reply)
+            reply = redact_records(answer(), personal if self.redact else [], self.detector)
+            delivered = checkpointed(reply)
         except Exception as error:
-            if self.audit:
-                log(str(error), None, 0, [])
+            log(self.spark.sql(_NO_REPLY), str(error))
             raise
-        if self.audit:
-            log(None, *self._measure(reply))
-        return reply
-
-    def _measure(self, reply: DataFrame) -> tuple[int, int, list[str]]:
-        """The size of a reply as JSON, and the number and categories of its masks."""
-        size = sum_or_zero(F.octet_length(F.to_json(F.struct("*"))))
-        if not self.redact:
-            return reply.agg(size).first()[0], 0, []
-        types = F.sort_array(F.array_distinct(F.flatten(F.collect_set("redacted_types"))))
-        return tuple(reply.agg(size, sum_or_zero("redaction_count"), types).first())
+        log(delivered.selectExpr(*_REPLY_MEASURES))
+        return delivered
 
 
 def _period(time_range: Duration | Period, now: datetime | None) -> Period:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.columns import ColumnOrName
-from ledgerlight.runtime import local_table, reads_less_than, written
+from ledgerlight.runtime import local_table, stored_bytes
 
 ROWS_PER_TASK_SETTING = "spark.ledgerlight.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 1_000_000
@@ -31,12 +31,7 @@ def rows_per_task(spark: SparkSession) -> int:
 
 def is_light(df: DataFrame) -> bool:
     """Tell whether the files behind ``df`` are so small that no key in them can be a burden."""
-    return reads_less_than(df, rows_per_task(df.sparkSession) * _STORED_BYTES_PER_ROW)
-
-
-def reusable(df: DataFrame) -> DataFrame:
-    """Store a result that is read several times, unless computing it again costs less."""
-    return df if is_light(df) else written(df)
+    return stored_bytes(df) < rows_per_task(df.sparkSession) * _STORED_BYTES_PER_ROW
 
 
 def has_few_rows(df: DataFrame) -> bool:
@@ -78,15 +73,19 @@ def lookup_join(
     how: str = "inner",
     *,
     salt_by: Sequence[str],
+    broadcast: bool = False,
 ) -> DataFrame:
     """Join ``rows``, in which a key may be very frequent, to a ``lookup`` of any size.
 
     The rows of a heavy key are dealt out by the ``salt_by`` columns, and only that key's lookup
     rows are repeated. Adaptive execution cannot do this for a lookup that comes straight from an
-    aggregation.
+    aggregation. Where a lookup is cheap to count, pass ``broadcast=has_few_rows(lookup)`` to save
+    the shuffle while it is small.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the lookup's unmatched rows.")
+    if broadcast:
+        return rows.join(F.broadcast(lookup), list(keys), how)
     heavy = heavy_keys(rows, keys)
     if not heavy:
         return rows.join(lookup, list(keys), how)

@@ -53,8 +53,7 @@ def redact_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redact_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Case notes with their labelled entities replaced by typed markers."""
-    notes = read_table(spark, data_dir, "case_notes")
-    return _note_result(texts.redact_spans(notes, "body", "entities"))
+    return _note_result(texts.redact_spans(_notes(spark, data_dir), "body", "entities"))
 
 
 def redact_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -90,9 +89,9 @@ def redact_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redaction_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much personal data of each kind there is in each of the ``TEXT_FIELDS``."""
-    report = texts.leak_report(
-        {name: (read_table(spark, data_dir, name), fields) for name, fields in TEXT_FIELDS.items()}
-    )
+    tables = {name: read_table(spark, data_dir, name) for name in TEXT_FIELDS}
+    tables["case_notes"] = spread(tables["case_notes"])
+    report = texts.leak_report({name: (tables[name], TEXT_FIELDS[name]) for name in tables})
     return report.withColumn("redacted_types", F.array_join("redacted_types", ","))
 
 

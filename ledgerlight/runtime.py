@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import math
 import re
 import shutil
 import tempfile
@@ -24,7 +25,8 @@ SESSION_DEFAULTS = {
 }
 
 _MAX_FILES_TO_MEASURE = 64
-_SPREAD_BELOW_BYTES_PER_CORE = 8 << 20
+_BYTES_WORTH_A_TASK = 128 << 10
+_BYTES_OF_A_FULL_SPLIT = 16 << 20
 
 
 def build_session(
@@ -97,23 +99,23 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
-def reads_less_than(df: DataFrame, size_bytes: int) -> bool:
-    """Tell whether ``df`` is known to come from files that together stay below a size."""
+def stored_bytes(df: DataFrame) -> float:
+    """The size of the files behind ``df``; infinite if there are none, or too many to be small."""
     spark, files = df.sparkSession, df.inputFiles()
     if not 0 < len(files) <= _MAX_FILES_TO_MEASURE:
-        return False
-    located = [_locate(spark, spark._jvm.java.net.URI(file)) for file in files]
-    return sum(system.getFileStatus(path).getLen() for system, path in located) < size_bytes
+        return math.inf
+    located = [_locate(spark, getattr(spark._jvm, "java.net.URI")(file)) for file in files]
+    return sum(system.getFileStatus(path).getLen() for system, path in located)
 
 
 def spread(df: DataFrame) -> DataFrame:
     """Deal out an input that has too few splits to keep all cores busy with costly row work."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if reads_less_than(df, cores * _SPREAD_BELOW_BYTES_PER_CORE):
-        return df.repartition(cores)
-    return df
+    cores, size = df.sparkSession.sparkContext.defaultParallelism, stored_bytes(df)
+    if not 2 * _BYTES_WORTH_A_TASK <= size < cores * _BYTES_OF_A_FULL_SPLIT:
+        return df
+    return df.repartition(min(cores, int(size // _BYTES_WORTH_A_TASK)))
 
 
 def _locate(spark: SparkSession, path: Any) -> tuple[Any, Any]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

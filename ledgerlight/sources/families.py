@@ -18,8 +18,8 @@ from ledgerlight.functions.periods import utc_date
 from ledgerlight.operators.unions import union_tables
 from ledgerlight.sources.tables import TABLES, read_table
 
-# The columns that every record gets. Family and id together identify it.
-FAMILY, RECORD_ID, EVENT_TIME = "_family", "_id", "_time"
+# The columns that every record gets: what identifies it among those read, and its time.
+RECORD_ID, EVENT_TIME = "_id", "_time"
 
 
 @dataclass(frozen=True)
@@ -67,19 +67,16 @@ def read_families(
 ) -> DataFrame:
     """Read the records in the indices that a pattern names, or refuse the pattern."""
     globs = check_pattern(pattern, allow)
-    frames = [
-        read_table(spark, data_dir, family.table)
-        .filter(family.rows_matching(globs))
-        .withColumns(
-            {
-                FAMILY: F.lit(family.table),
-                RECORD_ID: F.col(TABLES[family.table].key),
-                EVENT_TIME: F.col(TABLES[family.table].time),
-            }
-        )
-        for family in FAMILIES
-        if any(family.may_match(glob) for glob in globs)
-    ]
-    if not frames:
+    chosen = [family for family in FAMILIES if any(map(family.may_match, globs))]
+    if not chosen:
         raise SourceUnavailable(f"No index matches {pattern!r}.")
-    return union_tables(frames)
+
+    def read(family: Family) -> DataFrame:
+        layout = TABLES[family.table]
+        key = F.col(layout.key)
+        if len(chosen) > 1:
+            key = F.struct(F.lit(family.table).alias("table"), key.alias("key"))
+        records = read_table(spark, data_dir, family.table).filter(family.rows_matching(globs))
+        return records.withColumns({RECORD_ID: key, EVENT_TIME: F.col(layout.time)})
+
+    return union_tables([read(family) for family in chosen])
