@@ -106,7 +106,8 @@ def error_clusters(logs: DataFrame, payments: DataFrame, min_similarity: float =
 def known_cause(words: str) -> Column:
     """The first of the ``CAUSES`` that a column of plain words names; null if there is none."""
     named = [
-        F.when(F.col(words).rlike(rf"\b(?:{phrases})\b"), cause) for cause, phrases in CAUSES.items()
+        F.when(F.col(words).rlike(rf"\b(?:{phrases})\b"), cause)
+        for cause, phrases in CAUSES.items()
     ]
     return F.coalesce(*named)
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlight.functions.columns import let
 from ledgerlight.functions.wording import common_spelling, plain_words
 from ledgerlight.operators.buckets import having
 from ledgerlight.operators.fuzzy_join import fuzzy_pairs
@@ -84,7 +85,8 @@ def screen(
     parties = payments.selectExpr(
         *details,
         """stack(4, 'ordering_customer', 'user:' || user_id, 'sender', 'account:' || sender_id,
-            'receiver', 'account:' || receiver_id, 'payee_iban', 'iban:' || iban) AS (role, handle)""",
+            'receiver', 'account:' || receiver_id, 'payee_iban', 'iban:' || iban)
+            AS (role, handle)""",
     ).union(mentions.selectExpr(*details, "'memo'", "'name:' || screened_name"))
     flagged = lookup_join(
         parties, watched, ["handle"], salt_by=["payment_id"], broadcast=has_few_rows(watched)
@@ -118,7 +120,9 @@ def _forms(df: DataFrame, name: str, form: str, any_start: bool = False) -> Data
 
 def _names_in(text: str) -> Column:
     """Every stretch of two to four words within the runs of capitalised words of a text."""
-    stretches = f"""flatten(transform(sequence(1, size(words) - 1), at ->
-        transform(sequence(2, {_LONGEST_NAME_IN_TEXT}), n -> array_join(slice(words, at, n), ' '))))"""
-    runs = f"""transform(regexp_extract_all({text}, r"{_NAME_IN_TEXT}", 0), run -> split(run, ' '))"""
-    return F.expr(f"array_distinct(flatten(transform({runs}, words -> {stretches})))")
+    runs = f'regexp_extract_all({text}, r"{_NAME_IN_TEXT}", 0)'
+    lengths = f"sequence(2, {_LONGEST_NAME_IN_TEXT})"
+    from_word = f"transform({lengths}, n -> array_join(slice(words, at, n), ' '))"
+    stretches = f"flatten(transform(sequence(1, size(words) - 1), at -> {from_word}))"
+    of_run = let("words", "split(run, ' ')", stretches)
+    return F.expr(f"array_distinct(flatten(transform({runs}, run -> {of_run})))")

@@ -69,11 +69,12 @@ def correlate_sources(
     failed = time_histogram(
         payments.filter(is_failure()), width, once="payment_id", total="failed_payments"
     )
+    signals = ["slow_spans", *levels, "failed_payments"]
     return (
         slow.unionByName(logged, allowMissingColumns=True)
         .unionByName(failed, allowMissingColumns=True)
         .groupBy("bucket")
-        .agg(*(sum_or_zero(name).alias(name) for name in ("slow_spans", *levels, "failed_payments")))
+        .agg(*(sum_or_zero(name).alias(name) for name in signals))
     )
 
 

@@ -99,7 +99,7 @@ class Period:
         return Period(start - self.length, start, include_end=False)
 
     def bucket_numbers(self, width: timedelta) -> range:
-        """The buckets that overlap the period, counted from 1970. One starting at its end is out."""
+        """The buckets that overlap the period, counted from 1970; not one starting at its end."""
         start, end = self.bounds()
         return range((start - EPOCH) // width, (end - MICROSECOND - EPOCH) // width + 1)
 

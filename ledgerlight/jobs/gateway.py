@@ -29,7 +29,8 @@ _REPLY_MEASURES = (
     "coalesce(sum(redaction_count), 0) AS redaction_count",
     "sort_array(array_distinct(flatten(collect_set(redacted_types)))) AS redacted_types",
 )
-_NO_REPLY = "SELECT 0 AS reply_bytes, 0 AS redaction_count, array()::array<string> AS redacted_types"
+_NO_REPLY = """
+    SELECT 0 AS reply_bytes, 0 AS redaction_count, array()::array<string> AS redacted_types"""
 
 
 @dataclass(frozen=True)

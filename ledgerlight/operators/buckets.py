@@ -170,8 +170,10 @@ def fill_empty_buckets(
         )
     else:
         wanted = period.bucket_numbers(width)
-        groups = histogram.select(*by).distinct() if by else histogram.sparkSession.range(0, 1, 1, 1)
-        ranges = groups.withColumns({"_first": F.lit(wanted.start), "_last": F.lit(wanted.stop - 1)})
+        one_row = histogram.sparkSession.range(1, numPartitions=1)
+        ranges = (histogram.select(*by).distinct() if by else one_row).withColumns(
+            {"_first": F.lit(wanted.start), "_last": F.lit(wanted.stop - 1)}
+        )
     # Two steps, so that no row has to hold all the buckets of a long period.
     stretches = F.sequence("_first", "_last", F.lit(_BUCKETS_PER_STRETCH))
     stretch = F.sequence("_from", F.least(F.col("_from") + _BUCKETS_PER_STRETCH - 1, "_last"))

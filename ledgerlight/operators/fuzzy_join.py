@@ -38,5 +38,5 @@ def _shortened(df: DataFrame, name: str, max_edits: int, cuts: str) -> DataFrame
 
 
 def _next_cuts() -> Column:
-    """Cuts go from left to right, so no set of them is made twice. One past the end cuts nothing."""
+    """Cuts go from left to right, so none is made twice. One past the end cuts nothing."""
     return F.sequence("_at", F.length("_form") + 1)

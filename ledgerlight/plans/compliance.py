@@ -45,7 +45,9 @@ def audit_summary(spark: SparkSession, data_dir: str, now: datetime = AS_OF) ->
     return audit_trail.action_summary(events)
 
 
-def sorted_audit_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def sorted_audit_export(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Write the whole audit trail by user and newest first, and return it numbered."""
     trail = numbered(
         _events(spark, data_dir).distinct(),

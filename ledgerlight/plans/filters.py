@@ -89,8 +89,10 @@ def filter_recent(spark: SparkSession, data_dir: str, now: datetime = AS_OF) ->
     return alerts.filter(Period.last(12 * HOUR, now).covers("fired_at"))
 
 
-def filter_since_boundary(spark: SparkSession, data_dir: str, now: datetime = _MIDWEEK) -> DataFrame:
-    """The number of payments since the start of today, yesterday, the week, last month, the year."""
+def filter_since_boundary(
+    spark: SparkSession, data_dir: str, now: datetime = _MIDWEEK
+) -> DataFrame:
+    """The payments since the start of today, yesterday, this week, last month and this year."""
     periods = [Period.since_start_of(unit, now, back) for unit, back in CALENDAR_RANGES.values()]
     widest = Period(min(period.start for period in periods), now)
     counted = buckets(

@@ -110,7 +110,8 @@ def detect_entities(spark: SparkSession, data_dir: str, out_dir: str | None = No
     notes = _notes(spark, data_dir)
     training, held_out = hold_out(notes, "note_id")
     detector = train_tagger(training, "body", "entities", f"{out_dir}/model")
-    written(entities.detection_quality(held_out, "body", "entities", detector), f"{out_dir}/quality")
+    quality = entities.detection_quality(held_out, "body", "entities", detector)
+    quality.write.parquet(f"{out_dir}/quality")
     found = entities.detect_entities(notes, "body", detector)
     return found.select("note_id", "begin_offset", "end_offset", "entity_type")
 

@@ -4,7 +4,8 @@ WITH matches AS (
     WHERE status IN ('failed', 'rejected')
       AND ts BETWEEN TIMESTAMPTZ '2024-01-24 00:00:00+00' AND TIMESTAMPTZ '2024-01-31 00:00:00+00'
 ), page AS (
-    SELECT *, row_number() OVER (ORDER BY ts DESC, payment_id) AS position, count(*) OVER () AS total
+    SELECT *, row_number() OVER (ORDER BY ts DESC, payment_id) AS position,
+           count(*) OVER () AS total
     FROM matches
     QUALIFY position <= 100
 ), masked AS (

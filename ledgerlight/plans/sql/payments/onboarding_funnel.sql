@@ -6,7 +6,8 @@ WITH latest AS (
     SELECT started_at, documents_at >= started_at AS has_documents,
            has_documents AND verified_at >= documents_at AS is_verified,
            EXISTS (SELECT 1 FROM payments p
-                   WHERE p.user_id = l.user_id AND status = 'completed' AND ts >= verified_at) AS paid
+                   WHERE p.user_id = l.user_id AND status = 'completed'
+                     AND ts >= verified_at) AS paid
     FROM latest l
     WHERE started_at IS NOT NULL
 )

@@ -6,6 +6,9 @@ WITH texts (source_table, field, content) AS (
     UNION ALL SELECT 'app_logs', 'message', message FROM app_logs
     UNION ALL SELECT 'app_logs', 'context', context FROM app_logs
     UNION ALL SELECT 'case_notes', 'body', body FROM case_notes
+    UNION ALL SELECT 'payments', unnest(['iban', 'card.pan', 'memo', 'error_message']), NULL
+    UNION ALL SELECT 'app_logs', unnest(['message', 'context']), NULL
+    UNION ALL SELECT 'case_notes', 'body', NULL
 ), totals AS (
     SELECT source_table, field, count(content) AS rows_scanned,
            count(*) FILTER (len(found) > 0) AS rows_affected, flatten(list(found)) AS kinds

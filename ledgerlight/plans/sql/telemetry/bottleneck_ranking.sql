@@ -1,4 +1,5 @@
-SELECT dependency, rank() OVER (ORDER BY slow_ms DESC) AS position, calls, slow_calls, slow_ms, max_ms
+SELECT dependency, rank() OVER (ORDER BY slow_ms DESC) AS position,
+       calls, slow_calls, slow_ms, max_ms
 FROM (
     SELECT dependency, count(*) AS calls, count(*) FILTER (duration_ms >= 1000) AS slow_calls,
            sum(if(duration_ms >= 1000, duration_ms, 0))::BIGINT AS slow_ms,

@@ -8,7 +8,9 @@ WITH series AS (
     SELECT *, greatest(avg(ms) OVER past + 3 * stddev_samp(ms) OVER past, 2 * avg(ms) OVER past)
                   AS threshold_ms
     FROM series
-    WINDOW past AS (PARTITION BY dependency ORDER BY bucket ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING)
+    WINDOW past AS (
+        PARTITION BY dependency ORDER BY bucket ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING
+    )
     QUALIFY count(*) OVER past = 12 AND ms > threshold_ms
 ), onsets AS (
     SELECT * FROM breaches QUALIFY row_number() OVER (PARTITION BY dependency ORDER BY bucket) = 1

@@ -15,7 +15,8 @@ WITH RECURSIVE spans AS (
     JOIN edges e ON e.caller = c.callee
     WHERE hops < (SELECT count(DISTINCT caller) FROM edges)
 )
-SELECT caller AS service, callee AS depends_on, min(hops) AS hops, coalesce(min(n), 0) AS direct_calls
+SELECT caller AS service, callee AS depends_on, min(hops) AS hops,
+       coalesce(min(n), 0) AS direct_calls
 FROM chains
 LEFT JOIN edges USING (caller, callee)
 WHERE caller <> callee

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.masks import CATEGORIES, masked, masked_sql, redaction_totals
+from ledgerlight.functions.measures import sum_or_zero
 from ledgerlight.functions.spans import with_markers
 from ledgerlight.operators.unions import union_all
 from ledgerlight.runtime import local_table
@@ -44,19 +45,18 @@ def leak_report(columns: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> DataF
         .agg(
             F.count("found").alias("rows_scanned"),
             F.expr("count_if(array_size(found) > 0) AS rows_affected"),
-            F.expr("coalesce(sum(array_size(found)), 0) AS redaction_count"),
-            *(
-                F.expr(
-                    f"coalesce(sum(array_size(found) - array_size(array_remove(found, '{name}'))), 0)"
-                ).alias(name)
-                for name in CATEGORIES
-            ),
+            sum_or_zero(F.array_size("found")).alias("redaction_count"),
+            *(sum_or_zero(_times_found(name)).alias(name) for name in CATEGORIES),
         )
     )
     seen = F.array(*(F.when(F.col(name) > 0, name) for name in sorted(CATEGORIES)))
     return tallies.withColumn("redacted_types", F.array_compact(seen))
 
 
+def _times_found(category: str) -> Column:
+    return F.array_size("found") - F.array_size(F.array_remove("found", category))
+
+
 def _rewritten(df: DataFrame, text: str, result: Column) -> DataFrame:
     return (
         df.withColumn("_result", result)

@@ -67,7 +67,8 @@ def valid_labels(text: str | None, spans: list[dict] | None) -> list[tuple[int,
     """Begin, end and type of the spans that count."""
     complete = [span for span in spans or [] if span and None not in span.values()]
     triples = [(s["begin_offset"], s["end_offset"], s["entity_type"]) for s in complete]
-    return [(a, b, kind) for a, b, kind in triples if kind in ENTITY_TYPES and 0 <= a < b <= len(text or "")]
+    length = len(text or "")
+    return [(a, b, kind) for a, b, kind in triples if kind in ENTITY_TYPES and 0 <= a < b <= length]
 
 
 def mark(text: str | None, spans: list[dict] | None, found: list[str]) -> str | None:

@@ -6,11 +6,14 @@ import os
 from collections.abc import Iterator
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
 from ledgerlight.operators.skew import DEFAULT_ROWS_PER_TASK, ROWS_PER_TASK_SETTING
-from tests.support import setting
+from ledgerlight.sources.tables import TABLES, table_path
+from tests.hostile import write_hostile_export
+from tests.support import arrow_table, setting
 
 
 @pytest.fixture(scope="session")
@@ -22,6 +25,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         .config("spark.driver.memory", "4g")
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -36,23 +40,50 @@ def exports() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
-def export(request: pytest.FixtureRequest, exports: Path) -> str:
-    """A typical export, and then one with many more nulls and repeats."""
-    folder = exports / request.param
-    if request.param == "odd" and not folder.is_dir():
-        pytest.skip("There is no odd export.")
-    return str(folder)
-
-
 @pytest.fixture(scope="session")
 def tiny_export(exports: Path) -> str:
-    """The smallest export."""
+    """The smallest sample export."""
     return str(exports / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def typical_export(exports: Path) -> str:
+    """A sample export in which every report finds something."""
+    return str(exports / "sf0.01")
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def sample_export(request: pytest.FixtureRequest, exports: Path) -> str:
+    """The sample exports that are large enough to learn from."""
+    return _sample(exports, request.param)
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd", "hostile", "empty"])
+def export(
+    request: pytest.FixtureRequest,
+    exports: Path,
+    tiny_export: str,
+    tmp_path_factory: pytest.TempPathFactory,
+) -> str:
+    """Those two, then one with corrupted values, and one without any rows."""
+    folder = tmp_path_factory.mktemp("export")
+    if request.param == "hostile":
+        return write_hostile_export(tiny_export, folder)
+    if request.param == "empty":
+        for name in TABLES:
+            pq.write_table(arrow_table(name, []), table_path(str(folder), name))
+        return str(folder)
+    return _sample(exports, request.param)
+
+
 @pytest.fixture(params=[DEFAULT_ROWS_PER_TASK, 7], ids=["ordinary keys", "heavy keys"])
 def either_path(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
     """Run a test twice: as usual, and with tasks so small that test rows make heavy keys."""
     with setting(spark, ROWS_PER_TASK_SETTING, request.param):
         yield
+
+
+def _sample(exports: Path, name: str) -> str:
+    if name == "odd" and not (exports / name).is_dir():
+        pytest.skip("There is no odd export.")
+    return str(exports / name)

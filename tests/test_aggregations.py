@@ -19,7 +19,8 @@ from tests.support import assert_rows, rows, stored
 @pytest.mark.parametrize("id_type", ["bigint", "string"])
 def test_copies_count_once_whatever_the_ids_are(spark, id_type):
     ids = [0, 1, 63, 64, -1, -64, -65, 2**32, 2**63 - 1, -(2**63)]
-    df = local_table(spark, [(i, i > 0, None) for i in ids * 3], "id bigint, up boolean, no boolean")
+    records = [(i, i > 0, None) for i in ids * 3]
+    df = local_table(spark, records, "id bigint, up boolean, no boolean")
     df = df.withColumn("id", F.col("id").cast(id_type))
     options = {"once": "id", "counts": {"ups": F.col("up"), "unknown": F.col("no")}}
     assert rows(buckets.buckets(df, **options)) == [(10, 5, 0)]
@@ -48,7 +49,8 @@ def test_paging_resumes_without_skipping_or_repeating(spark):
 
 
 def test_first_page_counts_records_and_keeps_the_cap(spark):
-    df = spark.range(40).selectExpr("id % 20 AS id", "nullif(id % 20 DIV 2, 9) AS n", "map(1, 2) AS m")
+    ids = spark.range(20).union(spark.range(20))
+    df = ids.selectExpr("id", "nullif(id DIV 2, 9) AS n", "map(1, 2) AS m")
     page = first_page(df, ["id"], ["-n"], size=50, cap=3)
     assert_rows(page.drop("m"), [(1, 16, 8, 20), (2, 17, 8, 20), (3, 14, 7, 20)])
     assert [page_size(1000, cap) for cap in (-5, 1, 100, 9999)] == [1, 1, 100, 500]

@@ -38,7 +38,10 @@ def test_a_node_comes_before_its_properties_and_these_before_its_fields(spark):
     nodes = {
         "payer": {
             "fields": {"raw": {"type": "keyword"}},
-            "properties": {"type": {"type": "text"}, "fields": {"properties": {"é": {"type": "ip"}}}},
+            "properties": {
+                "type": {"type": "text"},
+                "fields": {"properties": {"é": {"type": "ip"}}},
+            },
             "type": "nested",
         },
         "untyped": {"type": ""},
@@ -102,7 +105,8 @@ def test_discovery_of_all_clusters(spark, export):
 
 
 def test_sizes_are_read_from_odd_counts_and_hidden_indices_need_asking_for(spark):
-    counts = {".sys": "99", "a": " +12x", "b": "1,200", "c": "n/a", "d": None, "e": "9" * 20, "f": "-3"}
+    counts = {".sys": "99", "a": " +12x", "b": "1,200", "c": "n/a", "d": None}
+    counts |= {"e": "9" * 20, "f": "-3"}
     listing = table(
         spark,
         "index_catalog",

@@ -77,11 +77,13 @@ def test_random_spans_agree_with_deciding_per_character(spark):
         text = None if number % 50 == 0 else "".join(chance.choices("ab\n\r確🙂", k=length))
         offsets = [None, -1, 0, length, length + 1, 1024, *chance.choices(range(length + 1), k=6)]
         kinds = ["NAME", "AGE", "ADDRESS", "EMAIL", None]
-        spans = [span(chance.choice(kinds), *chance.choices(offsets, k=2)) for _ in range(number % 14)]
+        picked = chance.choices(kinds, k=number % 14)
+        spans = [span(kind, *chance.choices(offsets, k=2)) for kind in picked]
         spans = None if number % 31 == 0 else [*spans, None]
         found = []
         cases.append((number, text, spans))
-        expected.append((number, brute_force.mark(text, spans, found), len(found), sorted({*found})))
+        marked = brute_force.mark(text, spans, found)
+        expected.append((number, marked, len(found), sorted(set(found))))
     df = local_table(spark, cases, f"id int, text string, spans {SPAN_LIST}")
     assert_rows(redact_spans(df, "text", "spans").drop("spans"), expected)
 
@@ -95,10 +97,11 @@ def test_markers_in_the_notes(spark, export):
     assert_rows(reports.redact_spans(spark, export), expected)
 
 
-def test_detector_is_accurate_on_held_out_notes(spark, export, tmp_path):
-    notes = stored(export, "case_notes")
+def test_detector_is_accurate_on_held_out_notes(spark, sample_export, tmp_path):
+    notes = stored(sample_export, "case_notes")
     detected = defaultdict(list)
-    for note_id, *found in sorted(rows(reports.detect_entities(spark, export, str(tmp_path)))):
+    entities = reports.detect_entities(spark, sample_export, str(tmp_path))
+    for note_id, *found in sorted(rows(entities)):
         detected[note_id].append(found)
     for note in notes:
         edges = [edge for begin, end, _ in detected[note["note_id"]] for edge in (begin, end - 0.5)]
@@ -132,7 +135,7 @@ def test_held_out_labels_and_row_order_do_not_affect_the_detector(spark, tiny_ex
 
 
 def test_saved_detector_generalises_and_skips_clean_chunks(spark, tmp_path):
-    names = [f"{first}{last}" for first in ("Ar", "Bel", "Cor", "Dun") for last in ("a", "en", "ix")]
+    names = [stem + end for stem in ("Ar", "Bel", "Cor", "Dun") for end in ("a", "en", "ix")]
     examples = [
         {"body": f"We met {name} today.", "entities": [span("NAME", 7, 7 + len(name))]}
         for name in names
@@ -141,7 +144,8 @@ def test_saved_detector_generalises_and_skips_clean_chunks(spark, tmp_path):
     model = str(tmp_path / "model")
     train_tagger(table(spark, "case_notes", examples + odd), "body", "entities", model)
     tagger = EntityTagger.load(spark, model)
-    assert list(tagger(["We met today.", "We met Quorra today.", " ", "\0"])) == [(1, "NAME", 7, 13)]
+    chunks = ["We met today.", "We met Quorra today.", " ", "\0"]
+    assert list(tagger(chunks)) == [(1, "NAME", 7, 13)]
     assert len(tagger.doubtful_tokens(Tokens(["We met today."]))) == 0
 
 
@@ -153,8 +157,8 @@ def test_detector_without_any_training_finds_nothing(spark, tmp_path):
 
 def test_second_stage_takes_any_detector_and_sees_masked_chunks_to_the_end(spark):
     def find_quorra(chunks):
-        assert all(len(chunk.encode()) <= MAX_CHUNK_BYTES and "ada@" not in chunk for chunk in chunks)
         for number, chunk in enumerate(chunks):
+            assert len(chunk.encode()) <= MAX_CHUNK_BYTES and "ada@" not in chunk
             yield from ((number, "NAME", *hit.span()) for hit in re.finditer("Quorra", chunk))
 
     long_text = "é Quorra " * 3000 + "ada@b.test"
@@ -179,18 +183,23 @@ def test_two_stages_on_the_notes(spark, export):
         text, *tallies = results[note["note_id"]]
         first, second = [], MARKER.findall(text or "")
         masked = brute_force.mask(note["body"], first)
-        assert tallies == [*brute_force.totals(first), len(second), *brute_force.totals(first + second)]
+        both = brute_force.totals(first + second)
+        assert tallies == [*brute_force.totals(first), len(second), *both]
         assert (text is None) == (masked is None)
         at = 0
         for kept in MARKER.split(text or "")[::2]:
             at = (masked or "").index(kept, at) + len(kept)
 
+
+def test_two_stages_remove_held_out_entities_and_little_else(spark, sample_export):
+    texts = {row[0]: row[1] for row in rows(reports.redact_two_stage(spark, sample_export))}
     gone, unlabelled, kept = [], 0, 0
-    for note in held_out(notes):
-        body, text = note["body"] or "", results[note["note_id"]][0] or ""
+    for note in held_out(stored(sample_export, "case_notes")):
+        body, text = note["body"] or "", texts[note["note_id"]] or ""
         labels = set(brute_force.valid_labels(body, note["entities"]))
         gone += [text.count(body[a:b]) < body.count(body[a:b]) for a, b, _ in labels]
-        unlabelled += len(brute_force.mask(body)) - len({at for a, b, _ in labels for at in range(a, b)})
+        labelled = {at for a, b, _ in labels for at in range(a, b)}
+        unlabelled += len(brute_force.mask(body)) - len(labelled)
         kept += len(MARKER.sub("", text))
     assert sum(gone) >= 0.9 * len(gone)
     assert 0.97 * unlabelled <= kept <= 1.01 * unlabelled

@@ -90,10 +90,9 @@ def test_senseless_periods_are_refused():
 
 def test_times_are_cut_in_utc_also_before_1970(spark):
     df = local_table(spark, [(utc("1969-12-31T23:59:59.999999"),)], "ts timestamp")
-    cut = df.select(bucket_start("ts", HOUR), utc_date("ts"), utc_date("ts", "week"), iso_millis("ts"))
-    assert rows(cut) == [
-        (utc("1969-12-31T23:00"), date(1969, 12, 31), date(1969, 12, 29), "1969-12-31T23:59:59.999Z")
-    ]
+    cut = df.select(bucket_start("ts", HOUR), utc_date("ts"), utc_date("ts", "week"))
+    assert rows(cut) == [(utc("1969-12-31T23:00"), date(1969, 12, 31), date(1969, 12, 29))]
+    assert rows(df.select(iso_millis("ts"))) == [("1969-12-31T23:59:59.999Z",)]
 
 
 def test_wording(spark):

@@ -43,7 +43,8 @@ def gateway(spark, tmp_path):
 
 
 def entries(gateway, *fields):
-    return rows(read_audit_log(gateway.spark, gateway.audit_path).orderBy("timestamp").select(*fields))
+    log = read_audit_log(gateway.spark, gateway.audit_path)
+    return rows(log.orderBy("timestamp").select(*fields))
 
 
 def test_search_matches_raw_values_and_returns_masked_ones(gateway):

@@ -29,7 +29,8 @@ def test_a_planted_wave_of_failures_is_explained(spark, tmp_path):
         {"payment_id": i, "ts": NOW - minute * MINUTE, "payment_type": "SEPA", **fields}
         for i, (minute, fields) in enumerate(minutes)
     ]
-    findings = investigate_failed_payments(table(spark, "payments", records * 2), str(tmp_path), NOW)
+    payments = table(spark, "payments", records * 2)
+    findings = investigate_failed_payments(payments, str(tmp_path), NOW)
 
     assert {folder.name for folder in tmp_path.iterdir()} == findings.keys()
     assert rows(findings["summary"].select("failures", "top_error_code", "top_currency")) == [
@@ -38,12 +39,14 @@ def test_a_planted_wave_of_failures_is_explained(spark, tmp_path):
     course = findings["course"].select("onset", "ongoing", "trend")
     assert rows(course) == [(NOW - 4 * HOUR, True, "step")]
     assert rows(findings["samples"].select("memo")) == [("a***@b.test",)] * 10
-    assert_rows(findings["fields"].filter("failure_only").select("field"), zip(["error_code", "memo"]))
+    telling = findings["fields"].filter("failure_only").select("field")
+    assert_rows(telling, zip(["error_code", "memo"]))
 
 
 def test_a_source_without_the_needed_fields_is_refused(spark, tmp_path):
+    payments = table(spark, "payments", []).drop("error_code")
     with pytest.raises(MissingFields, match="error_code"):
-        investigate_failed_payments(table(spark, "payments", []).drop("error_code"), str(tmp_path), NOW)
+        investigate_failed_payments(payments, str(tmp_path), NOW)
 
 
 @pytest.fixture
@@ -107,7 +110,8 @@ def test_a_planted_slowdown_is_found_without_logs(spark, tmp_path):
     assert_rows(findings["sources"], [("apm_spans", True), ("app_logs", False)])
     assert findings["trend"].count() == 360
     course, severity = (NOW - 2 * HOUR, True, "step"), (22 / 3, 1.0, None)
-    assert_rows(findings["impact"], [("cards", *severity, "ledger", None, *course, 360, 120, 100 / 3)])
+    users = (360, 120, 100 / 3)
+    assert_rows(findings["impact"], [("cards", *severity, "ledger", None, *course, *users)])
 
 
 def test_the_sorted_export_keeps_its_order_across_files(spark, tiny_export, tmp_path):
@@ -121,7 +125,7 @@ def test_the_sorted_export_keeps_its_order_across_files(spark, tiny_export, tmp_
 
 def test_each_access_request_gets_whole_unmasked_records(spark, tmp_path):
     kinds = [("u", "access"), ("u", "access"), ("u", "erasure"), ("nobody", "access")]
-    asked = [{"request_id": i, "user_id": user, "kind": kind} for i, (user, kind) in enumerate(kinds)]
+    asked = [{"request_id": i, "user_id": who, "kind": kind} for i, (who, kind) in enumerate(kinds)]
     payment = {"payment_id": 7, "user_id": "u", "ts": NOW, "amount": Decimal("1.50")}
     payment["card"] = {"pan": "4242424242424242"}  # a made-up card number
     records = data_protection.subject_records(
@@ -129,7 +133,8 @@ def test_each_access_request_gets_whole_unmasked_records(spark, tmp_path):
         {"payments": table(spark, "payments", [payment, payment, {"payment_id": 8}])},
     )
     path = str(tmp_path / "answers")
-    assert_rows(data_protection.write_subject_export(records, path).select("request_id"), zip([0, 1]))
+    answers = data_protection.write_subject_export(records, path)
+    assert_rows(answers.select("request_id"), zip([0, 1]))
     (answer,) = data_protection.read_subject_export(spark, path, 1).collect()
     record = json.loads(answer.record_json)
     assert (record["card"]["pan"], record["amount"], record["memo"]) == ("4242" * 4, 1.5, None)

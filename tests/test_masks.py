@@ -92,7 +92,8 @@ def test_records_keep_their_schema_keys_and_nulls(spark):
     mail, masked = "ada@mail.example", "a***@mail.example"
 
     def record(text):
-        deep = [None, {"it's": [[text, None, "plain"], None, []], "n": 1}, {"it's": None, "n": None}]
+        lists = [[text, None, "plain"], None, []]
+        deep = [None, {"it's": lists, "n": 1}, {"it's": None, "n": None}]
         return 4242424242424242, text, deep, [(mail, {"mail": text}), ("none", None)]
 
     df = local_table(spark, [record(mail), (None,) * 4, (1, "", [], [])], schema)

@@ -81,8 +81,8 @@ def test_errors_cluster_by_cause_across_wordings_and_languages(spark, either_pat
     logs += [logs[0], {"log_id": 99, "log_level": "INFO", "message": "Fine"}]
     clusters = error_clusters(table(spark, "app_logs", logs), table(spark, "payments", payments))
     members = defaultdict(set)
-    for cluster, size, wording in rows(clusters.select("cluster", "cluster_occurrences", "wording")):
-        members[cluster.split()[0], size].add(wording.split()[0])
+    for row in clusters.collect():
+        members[row.cluster.split()[0], row.cluster_occurrences].add(row.wording.split()[0])
     assert members == {
         ("timeout", 4): {"call", "zeitüberschreitung", "délai"},
         ("resource", 1): {"pool"},
@@ -92,7 +92,7 @@ def test_errors_cluster_by_cause_across_wordings_and_languages(spark, either_pat
     }
 
 
-def test_every_exported_error_lands_in_one_of_a_few_clusters(spark, export):
+def test_every_exported_error_lands_in_one_cluster(spark, export):
     def errors(records, key, text):
         return len({r[key] for r in records if (r[text] or "").split("\n")[0].strip(" \t\r")})
 
@@ -103,4 +103,11 @@ def test_every_exported_error_lands_in_one_of_a_few_clusters(spark, export):
         stored(export, "payments"), "payment_id", "error_message"
     )
     assert len({row.wording for row in wordings}) == len(wordings)
+
+
+def test_typical_errors_form_few_clusters_that_name_nobody(spark, sample_export):
+    wordings = telemetry.error_clusters(spark, sample_export).collect()
     assert 15 <= len({row.cluster for row in wordings}) <= 30
+    names = {profile["full_name"] or "" for profile in stored(sample_export, "customer_profiles")}
+    surnames = {name.split()[-1].lower() for name in names if name.strip()}
+    assert not surnames & {word for row in wordings for word in row.wording.split()}

@@ -123,7 +123,8 @@ def test_corroboration_at_the_edges_of_the_tolerance(spark, either_path, chance,
         comparable = None not in one + other and one[1] != other[1] and one[2] == other[2]
         return comparable and abs(one[3] - other[3]) <= seconds * SECOND
 
-    events = [(i, i % 3 > 0, chance.choice(KEYS), moment() if i % 20 else None) for i in range(1500)]
+    times = [moment() if i % 20 else None for i in range(1500)]
+    events = [(i, i % 3 > 0, chance.choice(KEYS), ts) for i, ts in enumerate(times)]
     events += [(2000 + i, True, "hot", EPOCH) for i in range(30)]
     df = local_table(spark, events, "id int, first boolean, key string, ts timestamp")
     assert_rows(
@@ -136,8 +137,9 @@ def test_counts_in_ranges(spark, either_path, chance):
     times = [EPOCH + i * SECOND for i in range(-5, 6)]
     events = [(i, chance.choice(KEYS), chance.choice(times)) for i in range(100)]
     ranges = [(i, chance.choice(KEYS), *chance.choices(times, k=2)) for i in range(60)]
+    bounds = "range_start timestamp, range_end timestamp"
     counted = count_in_ranges(
-        local_table(spark, ranges, "id int, key string, range_start timestamp, range_end timestamp"),
+        local_table(spark, ranges, f"id int, key string, {bounds}"),
         local_table(spark, events * 2, "event int, key string, ts timestamp"),
         "key",
         "id",
@@ -204,11 +206,9 @@ def test_glob_join(spark, either_path, chance):
         "glob",
         within="place",
     )
-    pairs = product(names, globs)
-    assert_rows(
-        joined.select("place", "name", "glob"),
-        [(a, name, glob) for (a, name), (b, glob) in pairs if a == b and brute_force.fits(name, glob)],
-    )
+    pairs = [(a, name, glob) for (a, name), (b, glob) in product(names, globs) if a == b]
+    fitting = [pair for pair in pairs if brute_force.fits(*pair[1:])]
+    assert_rows(joined.select("place", "name", "glob"), fitting)
 
 
 @pytest.mark.parametrize("max_edits", [0, 1, 2])
@@ -217,7 +217,8 @@ def test_fuzzy_pairs(spark, chance, max_edits):
         return {"".join(chance.choices("abc🙂", k=chance.randint(0, 7))) for _ in range(60)}
 
     def shortened(word, cuts):
-        return {kept for cut in range(cuts + 1) for kept in combinations(word, max(len(word) - cut, 0))}
+        lengths = range(max(len(word) - cuts, 0), len(word) + 1)
+        return {kept for length in lengths for kept in combinations(word, length)}
 
     left, right = words(), words()
     expected = {
@@ -226,7 +227,10 @@ def test_fuzzy_pairs(spark, chance, max_edits):
         for a, b in product(left, right)
         if shortened(a, edits) & shortened(b, edits)
     }
-    frames = local_table(spark, zip([*left, None]), "a string"), local_table(spark, zip(right), "b string")
+    frames = (
+        local_table(spark, zip([*left, None]), "a string"),
+        local_table(spark, zip(right), "b string"),
+    )
     assert_rows(fuzzy_pairs(*frames, max_edits), [(*pair, n) for pair, n in expected.items()])
 
 

@@ -60,7 +60,8 @@ def test_targets_are_judged_alike_in_the_log_and_at_the_gate(spark):
     assert judged == [*verdicts.items(), *[(None, "invalid")] * 3]
     for target, verdict in verdicts.items():
         if verdict != "allowed":
-            with pytest.raises(RequestRefused, match="Malformed" if verdict == "invalid" else "allow"):
+            reason = "Malformed" if verdict == "invalid" else "allow-list"
+            with pytest.raises(RequestRefused, match=reason):
                 check_pattern(target, ["logs-*"])
 
 
@@ -117,7 +118,8 @@ def test_fields_of_odd_searches(spark, either_path):
         text = json.dumps({name: {"mappings": {"properties": nodes}}}) if fields else None
         return {"entry_id": number, "cluster_name": cluster, "index_name": name, "mapping": text}
 
-    catalog = [entry(1, "ab", "x", ""), entry(2, ".b", "x"), entry(3, "b_"), entry(4, "ab", cluster="d")]
+    catalog = [entry(1, "ab", "x", ""), entry(2, ".b", "x"), entry(3, "b_")]
+    catalog.append(entry(4, "ab", cluster="d"))
     query = [{"term": {"x": 1, "": 2}}, {"aggs": {"field": "X "}}, {"range": "y", "field": 3}]
     targets = ["*", "ab,a*,*b", "*b*", "", "a?", "a_", "b_", "ab*b", "none"]
     calls = searches(spark, [{"index": index, "query": query} for index in targets * 9])

@@ -13,6 +13,7 @@ from ledgerlight.functions.periods import DAY, HOUR, MINUTE, utc
 from ledgerlight.plans import streams
 from ledgerlight.plans.directory import equivalent_sql
 from ledgerlight.runtime import local_table
+from ledgerlight.sources.tables import read_table
 from ledgerlight.streaming import monitors
 from ledgerlight.streaming.files import stream_table
 from ledgerlight.streaming.keyed_table import KeyedTable
@@ -40,10 +41,9 @@ def in_three_deliveries(spark, report, name, records, folder):
         (streams.stream_profile_upsert, "customer_profiles"),
     ],
 )
-def test_arrival_order_and_restarts_do_not_matter(spark, exports, tmp_path, report, name):
-    export = str(exports / "sf0.01")
-    result = in_three_deliveries(spark, report, name, stored(export, name), tmp_path)
-    assert_rows(result, rows(run_sql(export, equivalent_sql(report))))
+def test_arrival_order_and_restarts_do_not_matter(spark, typical_export, tmp_path, report, name):
+    result = in_three_deliveries(spark, report, name, stored(typical_export, name), tmp_path)
+    assert_rows(result, rows(run_sql(typical_export, equivalent_sql(report))))
 
 
 def test_every_payment_is_stored_once_and_masked(spark, export, tmp_path):
@@ -56,7 +56,8 @@ def test_every_payment_is_stored_once_and_masked(spark, export, tmp_path):
         expected.append((*(masked[field] for field in fields), *brute_force.totals(found)))
     result = in_three_deliveries(spark, streams.stream_redact, "payments", payments, tmp_path)
     assert_rows(result, expected)
-    assert spark.read.parquet(str(tmp_path / "job" / "table")).columns[:-2] == list(payments[0])
+    in_table = spark.read.parquet(str(tmp_path / "job" / "table")).columns
+    assert in_table[:-2] == read_table(spark, export, "payments").columns
 
 
 def test_a_late_redelivery_raises_no_finding_but_a_second_payment_does(spark, tmp_path):
