@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.measures import sum_or_zero
-from ledgerlight.functions.periods import HOUR, SECOND, Period
+from ledgerlight.functions.periods import HOUR, SECOND, Period, utc_date
 from ledgerlight.functions.predicates import one_of
 from ledgerlight.operators.buckets import (
     NONE,
@@ -49,6 +49,23 @@ def busiest_users(events: DataFrame, period: Period, size: int = 20) -> DataFram
     return top_terms(recent, "user_id", size, once="event_id", total="events")
 
 
+def unusual_days(
+    events: DataFrame, min_events: int = 5, factor: int = 3, lookback_days: int = 28
+) -> DataFrame:
+    """The days on which a user was far busier than on any of their own days before.
+
+    Comparing users with their own past keeps batch accounts, which are always busy, off the list.
+    """
+    dated = having(events, "user_id", "ts").withColumn("day", utc_date("ts"))
+    telling = {"denied": one_of("outcome", "denied"), "exports": one_of("action", "export")}
+    daily = buckets(dated, ["user_id", "day"], once="event_id", total="events", counts=telling)
+    past = Window.partitionBy("user_id").orderBy(F.unix_date("day"))
+    peak = F.coalesce(F.max("events").over(past.rangeBetween(-lookback_days, -1)), F.lit(0))
+    return daily.withColumn("earlier_peak", peak).filter(
+        F.col("events") >= F.greatest(F.lit(min_events), factor * F.col("earlier_peak"))
+    )
+
+
 def coverage_gaps(events: DataFrame, period: Period, width: timedelta = HOUR) -> DataFrame:
     """The time buckets of a period that have no event at all, which points to lost data."""
     counted = time_histogram(events.filter(period.covers()), width)

@@ -128,6 +128,19 @@ def attach_fields(entries: DataFrame) -> DataFrame:
     return entries.withColumn("fields", fields).drop("mapping")
 
 
+def type_conflicts(entries: DataFrame) -> DataFrame:
+    """The fields that a cluster's indices map to different types, with the indices per type.
+
+    A search across those indices cannot sort or aggregate on such a field.
+    """
+    typed = attach_fields(entries).select("cluster_name", F.inline("fields"))
+    field = ["cluster_name", "field"]
+    uses = buckets(typed, [*field, "field_type"], total="indices")
+    return uses.withColumn("n_types", F.count("*").over(Window.partitionBy(field))).filter(
+        F.col("n_types") > 1
+    )
+
+
 def check_level(level: str) -> list[str]:
     """Return the columns that name a row at a level of a health report, or refuse the level."""
     if level not in HEALTH_LEVELS:

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlight.analyses.terms import COMPLETED
-from ledgerlight.functions.measures import percent
+from ledgerlight.functions.measures import money_sum, percent
 from ledgerlight.functions.periods import utc_date
 from ledgerlight.functions.predicates import one_of
-from ledgerlight.operators.buckets import having
+from ledgerlight.operators.buckets import buckets, having
 from ledgerlight.operators.ordering import latest_versions
+from ledgerlight.operators.skew import lookup_join
 
 # What makes one version of a profile newer than another.
 PROFILE_VERSION = ("updated_at", "profile_id")
@@ -40,6 +41,24 @@ def onboarding_funnel(profiles: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
+def unverified_payments(profiles: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per customer and currency, what was paid before, or without, a verified identity."""
+    checks = current_profiles(profiles).selectExpr(
+        "user_id", "kyc.status AS kyc_status", "kyc.verified_at"
+    )
+    paid = having(_completed(payments), "currency")
+    too_early = lookup_join(paid, checks, ["user_id"], "left", salt_by=["payment_id"]).filter(
+        F.isnull("verified_at") | (F.col("ts") < F.col("verified_at"))
+    )
+    return buckets(
+        too_early,
+        ["user_id", "kyc_status", "currency"],
+        once="payment_id",
+        total="tx_count",
+        metrics={"total_amount": money_sum("amount"), "last_ts": F.max("ts")},
+    )
+
+
 def cohort_retention(payments: DataFrame) -> DataFrame:
     """Group customers by the week of their first payment, and count who pays in each later week."""
     weeks = F.sort_array(F.collect_set(utc_date("ts", "week")))

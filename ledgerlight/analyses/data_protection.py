@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlight.functions.periods import MONTH, Duration, Period, utc
+from ledgerlight.functions.periods import DAY, MONTH, Duration, Period, elapsed, utc
 from ledgerlight.functions.predicates import all_of, in_range, one_of
 from ledgerlight.operators.buckets import buckets, having
 from ledgerlight.operators.skew import has_few_rows, lookup_join
@@ -85,6 +85,20 @@ def verify_erasure(requests: DataFrame, tables: Mapping[str, DataFrame]) -> Data
     )
 
 
+def overdue_requests(requests: DataFrame, now: datetime, deadline_days: int = 30) -> DataFrame:
+    """The requests that were answered after their deadline, or are still open beyond it."""
+    days = elapsed("requested_at", F.least("closed_at", F.lit(utc(now))), DAY)
+    still_open = ~in_range("closed_at", lte=utc(now)).eqNullSafe(True)
+    return requests.filter(days > deadline_days).select(
+        "request_id",
+        "user_id",
+        "kind",
+        "requested_at",
+        still_open.alias("still_open"),
+        (days - deadline_days).alias("days_late"),
+    )
+
+
 def retention_check(
     tables: Mapping[str, DataFrame],
     retention: Duration,

@@ -74,9 +74,8 @@ def screen(
             AS handle""",
     )
     watched = written(
-        lookup_join(handles, listed, ["user_id"], salt_by=["handle"])
+        lookup_join(handles.distinct(), listed, ["user_id"], salt_by=["handle"])
         .filter(~F.col("handle").rlike(r"\A\w+:\s*\z"))
-        .distinct()
         .unionByName(
             hits.withColumn("handle", F.concat(F.lit("name:"), "screened_name")),
             allowMissingColumns=True,

@@ -22,7 +22,7 @@ from ledgerlight.redaction.records import redact_records
 from ledgerlight.runtime import checkpointed, spread
 from ledgerlight.sources.audit_log import append_audit_log
 from ledgerlight.sources.families import EVENT_TIME, RECORD_ID, read_families
-from ledgerlight.sources.tables import read_table
+from ledgerlight.sources.tables import read_table, unreadable_files_reported
 
 _REPLY_MEASURES = (
     "coalesce(sum(octet_length(to_json(struct(*)))), 0) AS reply_bytes",
@@ -191,7 +191,8 @@ class Gateway:
 
         try:
             reply = redact_records(answer(), personal if self.redact else [], self.detector)
-            delivered = checkpointed(reply)
+            with unreadable_files_reported():
+                delivered = checkpointed(reply)
         except Exception as error:
             log(self.spark.sql(_NO_REPLY), str(error))
             raise

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+_TOO_SHORT_TO_JUDGE = 12
+
 
 def detect_onset(
     histogram: DataFrame,
@@ -116,14 +118,14 @@ def find_rise(
         F.expr(f"max(if(n < all_n, greatest({step}, {ramp}), NULL)) AS best"),
         F.expr(f"max(if(age = {recent}, sy / n, NULL)) AS lately"),
     )
-    rose = f"""buckets > {recent} AND NOT level
+    rose = f"""buckets > {_TOO_SHORT_TO_JUDGE} AND NOT level
         AND best.explained * (buckets - 2) > {significance**2} * (variance - best.explained)"""
     return fits.withColumn("best", F.expr(f"if({rose}, best, NULL)")).selectExpr(
         *by,
         "best.bucket AS onset",
         "best.before",
         "best.after",
-        "(2 * lately > best.before + best.after) IS TRUE AS ongoing",
+        f"(best.age <= {recent} OR 2 * lately > best.before + best.after) IS TRUE AS ongoing",
         "coalesce(best.trend, if(level, 'flat', 'oscillating')) AS trend",
     )
 
@@ -133,5 +135,5 @@ def _fit(trend: str, heights: str, squares: str, products: str) -> str:
     covariance = f"({products}) - ({heights}) * all_sy / all_n"
     spread = f"({squares}) - pow({heights}, 2) / all_n"
     return f"""if({covariance} > 0, struct(
-        try_divide(pow({covariance}, 2), {spread}) AS explained, '{trend}' AS trend, bucket,
+        try_divide(pow({covariance}, 2), {spread}) AS explained, '{trend}' AS trend, bucket, age,
         try_divide(all_sy - sy, all_n - n) AS before, sy / n AS after), NULL)"""

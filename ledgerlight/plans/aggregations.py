@@ -111,12 +111,18 @@ def nested_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     return buckets.nested_buckets(payments, levels, "amount", once="payment_id")
 
 
-def paged_buckets(spark: SparkSession, data_dir: str, page_size: int = 1000) -> DataFrame:
-    """What every account sent in every currency, in pages by key."""
+def paged_buckets(
+    spark: SparkSession, data_dir: str, page_size: int = 1000, after: str | None = None
+) -> DataFrame:
+    """What every account sent in every currency, in pages by key.
+
+    ``after`` resumes behind a last key, written as ``ACCOUNT,CURRENCY``.
+    """
     return buckets.paged_buckets(
         read_table(spark, data_dir, "payments"),
         ["sender_id", "currency"],
         page_size,
+        None if after is None else after.rsplit(",", 1),
         once="payment_id",
         metrics={"total_amount": money_sum("amount")},
     )

@@ -33,6 +33,11 @@ def attach_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def mapping_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields whose type differs between the indices of a cluster."""
+    return catalog.type_conflicts(spread(read_table(spark, data_dir, "index_catalog")))
+
+
 def discover_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cluster's ten largest indices, hidden ones included, for capacity planning."""
     entries = read_table(spark, data_dir, "index_catalog")

@@ -28,6 +28,11 @@ def top_access_users(spark: SparkSession, data_dir: str, now: datetime = AS_OF)
     return audit_trail.busiest_users(_events(spark, data_dir), Period(now - DAY))
 
 
+def access_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a user had at least three times their earlier peak of events."""
+    return audit_trail.unusual_days(_events(spark, data_dir))
+
+
 def audit_gaps(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """The hours of the last thirty days in which the audit trail is empty."""
     return audit_trail.coverage_gaps(_events(spark, data_dir), Period.last(30 * DAY, now))
@@ -86,6 +91,13 @@ def verify_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     return data_protection.verify_erasure(requests, _tables(spark, data_dir, PERSONAL_TABLES))
 
 
+def overdue_privacy_requests(
+    spark: SparkSession, data_dir: str, now: datetime = AS_OF
+) -> DataFrame:
+    """The requests of data subjects that were not answered within thirty days."""
+    return data_protection.overdue_requests(read_table(spark, data_dir, "privacy_requests"), now)
+
+
 def retention_check(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Records by age under a one-year retention, and whether a ninety-day audit is covered."""
     tables = _tables(spark, data_dir, ["payments", "audit_events", "app_logs"])

@@ -37,6 +37,11 @@ def failure_concentration(spark: SparkSession, data_dir: str, now: datetime = AS
     return failures.failure_concentration(_payments(spark, data_dir), Period.last(DAY, now))
 
 
+def failure_course(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """When the last day's failure rate of each payment type rose, and in what shape."""
+    return failures.failure_course(_payments(spark, data_dir), Period.last(DAY, now))
+
+
 def compare_outcomes(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """The last day's failures against its successes, by type and processing time."""
     return failures.compare_outcomes(_payments(spark, data_dir), Period.last(DAY, now))

@@ -81,6 +81,12 @@ def onboarding_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.onboarding_funnel(profiles, _payments(spark, data_dir))
 
 
+def unverified_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers who completed payments while their identity was not verified."""
+    profiles = read_table(spark, data_dir, "customer_profiles")
+    return customers.unverified_payments(profiles, _payments(spark, data_dir))
+
+
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers of each weekly cohort keep paying."""
     return customers.cohort_retention(_payments(spark, data_dir))

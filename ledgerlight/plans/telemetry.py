@@ -38,6 +38,11 @@ def classify_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def slowdown_course(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """When each service's latency moved to a higher level, judged on twelve hours as a whole."""
+    return telemetry.slowdown_course(_spans(spark, data_dir), Period.last(INCIDENT_WINDOW, now))
+
+
 def baseline_comparison(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Each service's last day against the day before, which evens out the daily rhythm."""
     return telemetry.baseline_comparison(_spans(spark, data_dir), Period.last(24 * HOUR, now))

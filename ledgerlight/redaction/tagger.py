@@ -17,13 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.spans import ENTITY_TYPES, valid_spans
+from ledgerlight.operators.ordering import top_per_group
 from ledgerlight.redaction.entities import chunk_batches
 from ledgerlight.redaction.token_features import Tokens
 
 LABELS = ("NONE", *ENTITY_TYPES)
 
 # A model keeps its most frequent features, which bounds what is sent to executors to 15 MB.
+# They are picked in shards, so that no single task has to see the candidates of all the others.
 MAX_FEATURES = 250_000
+_SHARDS = 500
 
 _MODEL_SCHEMA = ", ".join(f"{name} bigint" for name in ("feature", *LABELS))
 _MIN_SIGHTINGS = 2
@@ -96,15 +99,15 @@ def train_tagger(df: DataFrame, text: str, labels: str, path: str) -> EntityTagg
         F.col(text).alias("text"), valid_spans(text, labels).alias("spans")
     )
     per_label = [f"sum(if(label = {i}, times, 0)) AS {name}" for i, name in enumerate(LABELS)]
-    model = (
+    counted = (
         examples.mapInArrow(_count_features, "feature bigint, label bigint, times bigint")
         .groupBy("feature")
         .agg(F.sum("times").alias("seen"), *map(F.expr, per_label))
         .filter(F.col("seen") >= _MIN_SIGHTINGS)
-        .orderBy(F.desc("seen"), "feature")
-        .limit(MAX_FEATURES)
+        .withColumn("shard", F.pmod("feature", _SHARDS))
     )
-    model.write.parquet(path)
+    model = top_per_group(counted, ["shard"], [F.desc("seen"), "feature"], MAX_FEATURES // _SHARDS)
+    model.select("feature", *LABELS).write.parquet(path)
     return EntityTagger.load(df.sparkSession, path)
 
 

@@ -6,9 +6,13 @@ delivered at least once, so rows with the same key are exact copies of each othe
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlight.errors import SourceUnavailable
@@ -152,3 +156,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str, as_stored: bool =
         return reader.parquet(path)
     except AnalysisException as error:
         raise SourceUnavailable(f"The table {name} cannot be read from {path}.") from error
+
+
+@contextmanager
+def unreadable_files_reported() -> Iterator[None]:
+    """Within this block, a damaged or forbidden file raises a one-line error that names it."""
+    try:
+        yield
+    except (Py4JJavaError, PySparkException) as error:
+        failure = re.search(r"\[FAILED_READ_FILE[.\w]*\] (.*)", str(error))
+        if failure is None:
+            raise
+        raise SourceUnavailable(failure[1]) from error

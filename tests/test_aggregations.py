@@ -5,13 +5,18 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlight.analyses.terms import FAILURES
 from ledgerlight.functions.periods import EPOCH, HOUR, MINUTE, Period
 from ledgerlight.operators import buckets, series, sketches
 from ledgerlight.operators.paging import first_page, page_size
 from ledgerlight.plans import aggregations as reports
+from ledgerlight.plans.defaults import AS_OF
+from ledgerlight.plans.failures import failure_course
+from ledgerlight.plans.telemetry import slowdown_course
 from ledgerlight.runtime import local_table
 from tests.support import assert_rows, rows, stored
 
@@ -117,6 +122,7 @@ def test_trend_shapes(spark):
 def test_a_rise_is_found_in_noise_and_noise_alone_is_none(spark):
     levels = {
         "sudden": [10] * 60 + [20] * 40,
+        "fresh": [10] * 96 + [40] * 4,
         "over": [10] * 40 + [40] * 45 + [10] * 15,
         "creeping": [10] * 50 + list(range(20, 520, 10)),
         "falling": [20] * 50 + [10] * 50,
@@ -128,6 +134,7 @@ def test_a_rise_is_found_in_noise_and_noise_alone_is_none(spark):
         rises.select("name", "onset", "ongoing", "trend"),
         [
             ("sudden", EPOCH + 60 * HOUR, True, "step"),
+            ("fresh", EPOCH + 96 * HOUR, True, "step"),
             ("over", EPOCH + 40 * HOUR, False, "step"),
             ("creeping", EPOCH + 50 * HOUR, True, "gradual"),
             ("falling", None, False, "oscillating"),
@@ -137,6 +144,43 @@ def test_a_rise_is_found_in_noise_and_noise_alone_is_none(spark):
     )
 
 
+def best_fit(points):
+    """Onset and shape of a significant rise, from one regression per bucket and shape."""
+    buckets_in_order = sorted(points)
+    values = np.array([np.mean(points[bucket]) for bucket in buckets_in_order])
+    weights = np.array([len(points[bucket]) for bucket in buckets_in_order])
+    if values.min() == values.max():
+        return None, "flat"
+    fits = []
+    for start, bucket in enumerate(buckets_in_order[1:], 1):
+        ramp = np.maximum(np.arange(len(values)) - start + 1, 0)
+        for trend, heights in (("gradual", ramp), ("step", ramp > 0)):
+            (spread, together), (_, variance) = np.cov(heights, values, fweights=weights)
+            share = together**2 / spread / variance
+            if together > 0 and len(values) > 12 and share * (len(values) - 2) > 16 * (1 - share):
+                fits.append((share, trend, bucket))
+    _, trend, onset = max(fits, default=(0, "oscillating", None))
+    return onset, trend
+
+
+def test_courses_of_the_exported_incident(spark, sample_export):
+    latencies, rates = (defaultdict(lambda: defaultdict(list)) for _ in range(2))
+    for span in stored(sample_export, "apm_spans"):
+        if span["duration_ms"] is not None and AS_OF - 12 * HOUR <= span["ts"] <= AS_OF:
+            minute = span["ts"] - (span["ts"] - EPOCH) % MINUTE
+            latencies[span["service"]][minute].append(span["duration_ms"])
+    for row in {row["payment_id"]: row for row in stored(sample_export, "payments")}.values():
+        if row["payment_type"] is not None and AS_OF - 24 * HOUR <= (row["ts"] or EPOCH) <= AS_OF:
+            bucket = row["ts"] - (row["ts"] - EPOCH) % (5 * MINUTE)
+            rates[row["payment_type"]][bucket].append(100 * (row["status"] in FAILURES))
+    for report, courses in ((slowdown_course, latencies), (failure_course, rates)):
+        result = report(spark, sample_export)
+        assert_rows(
+            result.select(result.columns[0], "onset", "trend"),
+            [(name, *best_fit(points)) for name, points in courses.items()],
+        )
+
+
 def test_estimated_users_are_close(spark, export):
     seen = defaultdict(list)
     for event in stored(export, "audit_events"):

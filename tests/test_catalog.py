@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import groupby
 
 import pytest
@@ -86,6 +86,18 @@ def test_all_mappings_flattened_merged_and_attached(spark, export):
     assert_rows(reports.attach_fields(spark, export), lists)
 
 
+def test_type_conflicts_within_each_cluster(spark, export):
+    types = defaultdict(Counter)
+    for entry in stored(export, "index_catalog"):
+        for path, seen in merged(entry["mapping"]).items():
+            types[entry["cluster_name"], path][seen[0][1]] += 1
+    conflicts = {field: uses for field, uses in types.items() if len(uses) > 1}
+    assert_rows(
+        reports.mapping_conflicts(spark, export),
+        [(*field, *use, len(uses)) for field, uses in conflicts.items() for use in uses.items()],
+    )
+
+
 def test_discovery_of_all_clusters(spark, export):
     def size(entry):
         number = re.match(r"\s*[+-]?[0-9]+", entry["docs_count"] or "")

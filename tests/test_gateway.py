@@ -93,6 +93,13 @@ def test_refused_and_failed_calls_are_audited_too(gateway):
     assert all(status == "error" and reason and "ada@" not in reason for status, reason in logged)
 
 
+def test_damaged_rules_give_a_clear_error(gateway):
+    Path(gateway.data_dir, "alert_rules.parquet").write_text("deliberately corrupted for this test")
+    with pytest.raises(SourceUnavailable, match="alert_rules"):
+        gateway.alert_status()
+    assert entries(gateway, "tool_called", "status") == [("alert_status", "error")]
+
+
 def test_masking_and_auditing_can_be_switched_off(gateway):
     plain = replace(gateway, redact=False, audit=False)
     assert plain.search("transactions-2024.05.01").first().memo == "900-11-2222"
