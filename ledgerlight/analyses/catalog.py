@@ -133,7 +133,8 @@ def type_conflicts(entries: DataFrame) -> DataFrame:
 
     A search across those indices cannot sort or aggregate on such a field.
     """
-    typed = attach_fields(entries).select("cluster_name", F.inline("fields"))
+    # Ahead of a plain inline, Spark would parse every mapping once more just to test its size.
+    typed = attach_fields(entries).select("cluster_name", F.inline_outer("fields"))
     field = ["cluster_name", "field"]
     uses = buckets(typed, [*field, "field_type"], total="indices")
     return uses.withColumn("n_types", F.count("*").over(Window.partitionBy(field))).filter(

@@ -82,6 +82,7 @@ def error_clusters(logs: DataFrame, payments: DataFrame, min_similarity: float =
     clusters. Wordings with different known causes never join.
     """
     wordings = written(_wordings(written(_templates(logs, payments))))
+    # Any wording may follow any other, so all share one tree. It is split if it proves heavy.
     nodes = wordings.select(F.lit(0).cast("bigint").alias("tree"), "node")
     links = nodes.join(_best_leaders(wordings, min_similarity), "node", "left")
     clustered = written(resolve_forest(links).select("node", "root").join(wordings, "node"))

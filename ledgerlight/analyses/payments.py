@@ -87,12 +87,14 @@ def volume_by_currency(payments: DataFrame, period: Period, size: int = 20) -> D
     return top.drop("position")
 
 
-def volume_over_time(payments: DataFrame, period: Period, width: timedelta = HOUR) -> DataFrame:
-    """Count and total amount per time bucket and currency."""
+def volume_over_time(
+    payments: DataFrame, period: Period, width: timedelta = HOUR, by: Sequence[str] = ("currency",)
+) -> DataFrame:
+    """Count and total amount per time bucket. Leave out the currency only if there is just one."""
     return time_histogram(
-        having(payments.filter(period.covers()), "currency"),
+        having(payments.filter(period.covers()), *by),
         width,
-        ["currency"],
+        by,
         once="payment_id",
         total="tx_count",
         metrics={"total_amount": money_sum("amount")},

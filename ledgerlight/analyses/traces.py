@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from ledgerlight.analyses.failures import is_failure
 from ledgerlight.functions.predicates import one_of
-from ledgerlight.operators.buckets import buckets, having
+from ledgerlight.operators.buckets import having
 from ledgerlight.operators.forests import resolve_forest
 from ledgerlight.operators.ordering import running_total, total_order
 from ledgerlight.operators.reachability import shortest_hops
+from ledgerlight.operators.skew import lookup_join
 from ledgerlight.operators.unions import union_all
 from ledgerlight.runtime import written
 
@@ -72,20 +73,17 @@ def call_trees(spans: DataFrame) -> DataFrame:
 
 def direct_calls(spans: DataFrame) -> DataFrame:
     """How often each ``source`` service calls a ``target`` service or dependency."""
-    # Children are counted per parent first, so a parent with millions of them is one row each
-    # for the few services that they belong to.
-    children = buckets(
-        having(spans, "parent_span_id"), ["trace_id", "parent_span_id", "service"], once="span_id"
-    ).withColumnsRenamed({"parent_span_id": "span_id", "service": "target"})
-    parents = spans.select("trace_id", "span_id", F.col("service").alias("source")).distinct()
-    internal = children.join(parents, ["trace_id", "span_id"])
-    external = buckets(having(spans, "dependency"), ["service", "dependency"], once="span_id")
+    link = ["trace_id", "parent_span_id"]
+    parents = spans.selectExpr("trace_id", "span_id AS parent_span_id", "service AS caller")
+    children = spans.select(*link, "span_id", "service", "dependency")
+    # The join has brought the copies of a span together, so dropping them needs no new shuffle.
+    linked = lookup_join(children, parents.dropDuplicates(link), link, "left", salt_by=["span_id"])
     return (
-        internal.select("source", "target", "doc_count")
-        .union(external)
+        linked.distinct()
+        .selectExpr("stack(2, caller, service, service, dependency) AS (source, target)")
         .filter(F.col("source") != F.col("target"))
         .groupBy("source", "target")
-        .agg(F.sum("doc_count").alias("direct_calls"))
+        .agg(F.count("*").alias("direct_calls"))
     )
 
 

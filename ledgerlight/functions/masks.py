@@ -26,6 +26,10 @@ PATTERNS = {
         r"\+(?=(?<first>\d)\D?(?<second>\d))"
         r"\d{1,3}[\s.-]?\d[\s.-]?\d{3,4}[\s.-]?\d{1,2}(?<tail>\d{2})\b"
     ),
+    "any_phone": (
+        r"\+(?<first>\d)[\s.(-]{0,2}(?<second>\d)"
+        r"(?:[\s.()-]{0,2}\d){4,11}[\s.-]?(?<tail>\d{2})\b"
+    ),
 }
 
 # What a match becomes. A card number also keeps its kind of separator and its last four digits.
@@ -35,9 +39,15 @@ REPLACEMENTS = {
     "ssn": "***-**-****",
     "email": "${skipped}${head}***@${domain}",
     "phone": "+${first}${second}***${tail}",
+    "any_phone": "+${first}${second}***${tail}",
 }
 
-CATEGORIES = tuple(PATTERNS)
+# The masks that apply by default. The wider any_phone takes numbers in any grouping, also with
+# brackets, at the price of more false hits.
+CATEGORIES = ("credit_card", "iban", "ssn", "email", "phone")
+
+# The sign without which a text cannot hold a match.
+_TELLTALES = {"email": "@", "phone": "+", "any_phone": "+"}
 
 # The members of a character class for white space, the Unicode spaces included.
 SPACES = r"\s\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}"
@@ -71,7 +81,7 @@ def masked_sql(text: str, categories: Sequence[str] = CATEGORIES) -> str:
 def suspect_sql(text: str, categories: Sequence[str] = CATEGORIES) -> str:
     """SQL for a cheap test that every text with a match passes, and most others fail."""
     long_code = f"(octet_length({text}) > 10 AND {text} RLIKE r'\\d\\d[\\dA-Z{SPACES}-]{{9}}')"
-    signs = {"email": f"contains({text}, '@')", "phone": f"contains({text}, '+')"}
+    signs = {category: f"contains({text}, '{sign}')" for category, sign in _TELLTALES.items()}
     tests = dict.fromkeys(signs.get(category, long_code) for category in _ordered(categories))
     return f"({' OR '.join(reversed(tests))})"
 
@@ -97,9 +107,9 @@ def redaction_totals(found: Column) -> dict[str, Column]:
 
 
 def _ordered(categories: Sequence[str]) -> list[str]:
-    if not categories or set(categories) - set(CATEGORIES):
-        raise ValueError(f"Choose categories from {', '.join(CATEGORIES)}; got {categories!r}.")
-    return [category for category in CATEGORIES if category in categories]
+    if not categories or set(categories) - set(PATTERNS):
+        raise ValueError(f"Choose categories from {', '.join(PATTERNS)}; got {categories!r}.")
+    return [category for category in PATTERNS if category in categories]
 
 
 def _java_pattern(category: str) -> str:
@@ -113,18 +123,15 @@ def _java_pattern(category: str) -> str:
 
 def _replace_sql(category: str, text: str) -> str:
     pattern = _java_pattern(category)
+    has_match = f"{text} RLIKE r'{pattern}'"
     if category == "credit_card":
-        return f"if({text} RLIKE r'{pattern}', {_replace_cards_sql(text, pattern)}, {text})"
+        return f"if({has_match}, {_replace_cards_sql(text, pattern)}, {text})"
     # Groups are referred to by number, because Spark reads ${name} in SQL as a variable.
     groups = re.findall(r"\(\?<(\w+)>", pattern)
     replacement = re.sub(
         r"\$\{(\w+)\}", lambda group: f"${groups.index(group[1]) + 1}", REPLACEMENTS[category]
     )
-    needed = (
-        suspect_sql(text, [category])
-        if category in ("email", "phone")
-        else f"{text} RLIKE r'{pattern}'"
-    )
+    needed = suspect_sql(text, [category]) if category in _TELLTALES else has_match
     return f"if({needed}, regexp_replace({text}, r'{pattern}', '{replacement}'), {text})"
 
 

@@ -7,6 +7,7 @@ import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -70,19 +71,16 @@ class Gateway:
         ``time_range`` is a period, or a duration that ends ``now``. ``fields`` are dotted paths,
         which come back with underscores for the dots; without them, whole records do.
         """
-        period = _period(time_range, now)
-        request = {"where": where, "order": order, "fields": fields}
 
-        def hits() -> DataFrame:
-            matches = self._matches(index, request, period)
+        def hits(matches: DataFrame) -> DataFrame:
             page = first_page(matches, [RECORD_ID], order, size, self.cap)
             if fields is None:
                 return page.drop(RECORD_ID, EVENT_TIME)
             chosen = [F.col(field).alias(field.replace(".", "_")) for field in fields]
             return page.select("position", *chosen, "total")
 
-        arguments = {"index": index, "size": size, "time_range": period, **request}
-        return self._call("search", arguments, hits)
+        request = {"size": size, "order": order, "fields": fields}
+        return self._query(index, where, time_range, now, hits, request)
 
     def aggregate(
         self,
@@ -99,16 +97,26 @@ class Gateway:
 
         Values are grouped as they are and masked afterwards, so those that mask alike stay apart.
         """
-        period = _period(time_range, now)
-        request = {"where": where, "field": field, "counts": {**counts}, "metrics": {**metrics}}
 
-        def top_buckets() -> DataFrame:
-            matches = self._matches(index, request, period)
+        def top_buckets(matches: DataFrame) -> DataFrame:
             top = top_terms(matches, field, size, once=RECORD_ID, counts=counts, metrics=metrics)
             return top.withColumn("total", buckets(matches, once=RECORD_ID).scalar())
 
-        arguments = {"index": index, "size": size, "time_range": period, **request}
-        return self._call("search", arguments, top_buckets)
+        request = {"field": field, "size": size, "counts": {**counts}, "metrics": {**metrics}}
+        return self._query(index, where, time_range, now, top_buckets, request)
+
+    def analyze(
+        self,
+        index: str,
+        analysis: Callable[..., DataFrame],
+        where: Column | None = None,
+        time_range: Duration | Period = ALL_TIME,
+        now: datetime | None = None,
+        **options: Any,
+    ) -> DataFrame:
+        """The masked result of any operator or analysis, called with the matching records."""
+        request = {"analysis": analysis.__name__, **options}
+        return self._query(index, where, time_range, now, partial(analysis, **options), request)
 
     def discover(
         self, pattern: str = "*", include_hidden: bool = False, max_indices: int = 50
@@ -161,11 +169,28 @@ class Gateway:
     def _table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
-    def _matches(self, index: str, request: Mapping[str, Any], period: Period) -> DataFrame:
-        check_read_only(_as_text(request))
-        records = read_families(self.spark, self.data_dir, index, self.allow)
-        in_period = records.filter(period.covers(EVENT_TIME))
-        return in_period if request["where"] is None else in_period.filter(request["where"])
+    def _query(
+        self,
+        index: str,
+        where: Column | None,
+        time_range: Duration | Period,
+        now: datetime | None,
+        shape: Callable[[DataFrame], DataFrame],
+        request: Mapping[str, Any],
+    ) -> DataFrame:
+        """Check a request for records, find those that match and ``shape`` them into a reply."""
+        now = now or datetime.now(timezone.utc)
+        request = {"where": where, **request}
+
+        def reply() -> DataFrame:
+            check_read_only(_as_text(request))
+            records = read_families(self.spark, self.data_dir, index, self.allow)
+            period = time_range if isinstance(time_range, Period) else Period.last(time_range, now)
+            matches = records.filter(period.covers(EVENT_TIME))
+            return shape(matches if where is None else matches.filter(where))
+
+        arguments = {"index": index, "time_range": time_range, "now": now, **request}
+        return self._call("search", arguments, reply)
 
     def _call(
         self,
@@ -200,11 +225,5 @@ class Gateway:
         return delivered
 
 
-def _period(time_range: Duration | Period, now: datetime | None) -> Period:
-    if isinstance(time_range, Period):
-        return time_range
-    return Period.last(time_range, now or datetime.now(timezone.utc))
-
-
 def _as_text(arguments: Mapping[str, Any]) -> str:
     return json.dumps(arguments, default=str, ensure_ascii=False)

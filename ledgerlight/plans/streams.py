@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.runtime import fresh_path
+from ledgerlight.sources.tables import read_table
 from ledgerlight.streaming import monitors
 from ledgerlight.streaming.files import stream_table
 from ledgerlight.streaming.ingest import MaskedCopy, customer_lookup
@@ -17,7 +18,7 @@ from ledgerlight.streaming.keyed_table import KeyedTable
 
 def stream_redact(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Payments as they are stored after masking at ingest."""
-    payments = stream_table(spark, data_dir, "payments")
+    payments = _on_all_cores(spark, data_dir, "payments")
     stored = _caught_up(MaskedCopy(payments, out_dir or fresh_path(spark, "masked-payments")))
     return stored.select(
         "payment_id",
@@ -35,7 +36,7 @@ def stream_profile_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """The masked lookup table with each customer's newest profile."""
-    profiles = stream_table(spark, data_dir, "customer_profiles")
+    profiles = _on_all_cores(spark, data_dir, "customer_profiles")
     stored = _caught_up(customer_lookup(profiles, out_dir or fresh_path(spark, "customers")))
     return stored.select(
         "user_id",
@@ -71,6 +72,13 @@ def stream_aml_monitor(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _caught_up(monitors.aml_monitor(payments, out_dir or fresh_path(spark, "aml")))
 
 
+def _on_all_cores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table's stream, dealt out for masking if its files would leave most cores idle."""
+    stream, cores = stream_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    splits = read_table(spark, data_dir, name).rdd.getNumPartitions()
+    return stream.repartition(cores) if 2 * splits <= cores else stream
+
+
 def _caught_up(table: MaskedCopy | KeyedTable) -> DataFrame:
     table.start().awaitTermination()
     return table.read()

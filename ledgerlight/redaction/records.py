@@ -13,13 +13,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType, VariantType
 
 from ledgerlight.functions.columns import quoted, string_literal
-from ledgerlight.functions.masks import apply_masks_sql, masked_sql, redaction_totals, suspect_sql
+from ledgerlight.functions.masks import (
+    CATEGORIES,
+    apply_masks_sql,
+    masked_sql,
+    redaction_totals,
+    suspect_sql,
+)
 from ledgerlight.functions.spans import with_markers_sql
 from ledgerlight.redaction.entities import Detector, spans_in_each
 
 
 def redact_records(
-    df: DataFrame, columns: Sequence[str] | None = None, detector: Detector | None = None
+    df: DataFrame,
+    columns: Sequence[str] | None = None,
+    detector: Detector | None = None,
+    categories: Sequence[str] = CATEGORIES,
 ) -> DataFrame:
     """Mask all strings in the ``columns`` (by default, in all), in a batch or in a stream.
 
@@ -33,10 +42,10 @@ def redact_records(
     fields = list(df.schema) if columns is None else [df.schema[name] for name in columns]
     singles, lists = _strings([(quoted(field.name), field.dataType) for field in fields])
     if detector is None:
-        staged = _mask_suspects(df, singles, lists)
+        staged = _mask_suspects(df, singles, lists, categories)
         totals = redaction_totals(F.flatten("_after.found"))
     else:
-        staged = _mask_and_detect(df, _one_list_sql(singles, lists), detector)
+        staged = _mask_and_detect(df, _one_list_sql(singles, lists), categories, detector)
         by_patterns, by_detector = F.flatten("_masked.found"), F.flatten("_after.found")
         stage_one = redaction_totals(by_patterns)
         totals = {
@@ -53,22 +62,26 @@ def redact_records(
     return staged.withColumns({**rebuilt, **totals}).drop("_before", "_masked", "_spans", "_after")
 
 
-def _mask_suspects(df: DataFrame, singles: Sequence[str], lists: Sequence[str]) -> DataFrame:
+def _mask_suspects(
+    df: DataFrame, singles: Sequence[str], lists: Sequence[str], categories: Sequence[str]
+) -> DataFrame:
     # Plain fields are tested outside any lambda, where Spark generates code for the test.
     suspects = _one_list_sql(
-        [f"if({suspect_sql(text)}, {text}, '')" for text in singles],
-        [f"filter({texts}, _text -> {suspect_sql('_text')})" for texts in lists],
+        [f"if({suspect_sql(text, categories)}, {text}, '')" for text in singles],
+        [f"filter({texts}, _text -> {suspect_sql('_text', categories)})" for texts in lists],
     )
     return df.selectExpr("*", f"array_remove({suspects}, '') AS _before").selectExpr(
-        "*", f"transform(_before, _text -> {apply_masks_sql('_text')}) AS _after"
+        "*", f"transform(_before, _text -> {apply_masks_sql('_text', categories)}) AS _after"
     )
 
 
-def _mask_and_detect(df: DataFrame, strings: str, detector: Detector) -> DataFrame:
-    marked = with_markers_sql("_text", "_found")
+def _mask_and_detect(
+    df: DataFrame, strings: str, categories: Sequence[str], detector: Detector
+) -> DataFrame:
+    masked, marked = masked_sql("_text", categories), with_markers_sql("_text", "_found")
     return (
         df.selectExpr("*", f"array_compact({strings}) AS _before")
-        .selectExpr("*", f"transform(_before, _text -> {masked_sql('_text')}) AS _masked")
+        .selectExpr("*", f"transform(_before, _text -> {masked}) AS _masked")
         .withColumn("_spans", spans_in_each(F.col("_masked.text"), detector))
         .selectExpr("*", f"zip_with(_masked.text, _spans, (_text, _found) -> {marked}) AS _after")
     )

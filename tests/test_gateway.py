@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerlight.errors import RequestRefused, SourceUnavailable
 from ledgerlight.functions.periods import DAY, HOUR, utc
 from ledgerlight.jobs.gateway import Gateway
+from ledgerlight.operators.buckets import time_histogram
 from ledgerlight.plans.gateway import write_audit_log
 from ledgerlight.sources.audit_log import read_audit_log
 from tests import brute_force
@@ -74,6 +75,14 @@ def test_buckets_that_mask_alike_stay_apart(gateway):
     assert entries(gateway, "redaction_count", "redacted_types") == [(2, ["email"])]
 
 
+def test_any_aggregation_can_pass_through(gateway):
+    daily = gateway.analyze(
+        "transactions-*", time_histogram, F.col("payment_id") == 3, width=DAY, by=["memo"]
+    )
+    assert rows(daily) == [(utc("2024-05-01"), "***-**-****", 1, 1, ["ssn"])]
+    assert "time_histogram" in entries(gateway, "input_parameters")[0][0]
+
+
 def test_refused_and_failed_calls_are_audited_too(gateway):
     calls = [
         (RequestRefused, lambda: gateway.search("../etc")),

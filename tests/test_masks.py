@@ -9,6 +9,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlight.functions.masks import CATEGORIES
 from ledgerlight.plans import redaction as reports
 from ledgerlight.redaction.documents import redact_json
 from ledgerlight.redaction.records import redact_records
@@ -77,6 +78,13 @@ def test_only_the_chosen_masks_apply(spark):
         redacted(spark, [text], ["shoe_size"])
 
 
+def test_the_wider_phone_mask_is_there_on_request(spark):
+    numbers = ["+1 (555) 010-0000", "+1 555-010-0011", "+99 1 23 45 67 22.", "+12 345"]
+    df = local_table(spark, [(numbers,)], "numbers array<string>")
+    masked = redact_records(df, categories=[*CATEGORIES, "any_phone"])
+    assert rows(masked) == [(["+15***00", "+15***11", "+99***22.", "+12 345"], 3, ["any_phone"])]
+
+
 def test_hostile_texts_are_masked_to_their_end_in_linear_time(spark):
     fillers = ["a." * 200_000, "@ " * 200_000, "a@" * 200_000, "x@" + "b." * 200_000, "4" * 400_000]
     started = time.monotonic()
