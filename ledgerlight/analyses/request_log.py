@@ -16,7 +16,7 @@ from ledgerlight.functions.predicates import one_of
 from ledgerlight.operators.buckets import having
 from ledgerlight.operators.glob_join import glob_join
 from ledgerlight.operators.intervals import count_in_ranges
-from ledgerlight.operators.skew import has_few_rows, lookup_join
+from ledgerlight.operators.skew import has_few_rows, lookup_join, never_broadcast
 from ledgerlight.redaction.documents import redact_json
 from ledgerlight.runtime import spread, written
 from ledgerlight.strict_json import encodable, members, parse_each
@@ -98,22 +98,30 @@ def validate_fields(calls: DataFrame, catalog: DataFrame) -> DataFrame:
         .filter(F.isnotnull("target"))
         .select("call_id", "cluster_name", "target", names.alias("field"))
     )
+    # Each field is paired with the null path, which every index is given: its count is that of
+    # all the targets of a pattern. Inside a struct, nulls join like any other value.
+    questions = asked.selectExpr(
+        "*", "explode(array(struct(field), struct(string(NULL) AS field))) AS path"
+    )
+    paths = (
+        attach_fields(spread(catalog))
+        .selectExpr("entry_id", "explode(array_append(fields.field, string(NULL))) AS field")
+        .select("entry_id", F.struct("field").alias("path"))
+    )
+    wanted = questions.select("path").distinct()
+    if has_few_rows(wanted):
+        paths = paths.join(F.broadcast(wanted), "path")
+
     pattern = ["cluster_name", "target"]
     globs = asked.select(pattern).distinct().withColumn("glob", F.explode(F.split("target", ",")))
     entries = catalog.select("entry_id", "cluster_name", "index_name")
     targets = glob_join(entries, globs, "index_name", "glob", within="cluster_name")
-    # Every index also gets a null path, whose count is that of all the targets of a pattern.
-    paths = attach_fields(spread(catalog)).selectExpr(
-        "entry_id", "explode(array_append(fields.field, string(NULL))) AS field"
-    )
     coverage = (
-        paths.join(targets.select("entry_id", *pattern).distinct(), "entry_id")
-        .groupBy(*pattern, "field")
+        targets.select("entry_id", *pattern)
+        .distinct()
+        .join(never_broadcast(paths), "entry_id")
+        .groupBy(*pattern, "path")
         .agg(F.count("*").alias("indices"))
-        .select(*pattern, F.struct("field").alias("path"), "indices")
-    )
-    questions = asked.selectExpr(
-        "*", "explode(array(struct(field), struct(string(NULL) AS field))) AS path"
     )
     answers = lookup_join(questions, coverage, [*pattern, "path"], "left", salt_by=["call_id"])
     return (

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerlight.functions.columns import let
 from ledgerlight.functions.wording import common_spelling, plain_words
 from ledgerlight.operators.buckets import having
-from ledgerlight.operators.fuzzy_join import fuzzy_pairs
+from ledgerlight.operators.fuzzy_join import fuzzy_join
 from ledgerlight.operators.skew import has_few_rows, lookup_join
 from ledgerlight.runtime import written
 
@@ -21,7 +21,10 @@ from ledgerlight.runtime import written
 _NAME_IN_TEXT = r"(?<!\p{L})\p{Lu}[\p{L}\p{M}'’-]*+(?: \p{Lu}[\p{L}\p{M}'’-]*+)++"
 _LONGEST_NAME_IN_TEXT = 4
 
-_HIT = ["screened_name", "list_id", "listed_name", "score"]
+_RESPELLING_PENALTY = 0.03
+
+_HIT = ("screened_name", "list_id", "listed_name", "score")
+_PAYMENT = ("payment_id", "ts", "amount", "currency")
 
 
 def match_names(
@@ -32,19 +35,13 @@ def match_names(
     The ``score`` is 1 if the plain words are equal in some order. It falls by the share of
     characters that were mistyped, and a little more if spellings had to be evened out.
     """
-    screened = _forms(names.select("screened_name").distinct(), "screened_name", "screened_form")
-    entries = watchlist.select("list_id", "listed_name").distinct()
-    listed = _forms(entries, "listed_name", "listed_form", any_start=True)
-    pairs = fuzzy_pairs(
-        screened.select("screened_form").distinct(),
-        listed.select("listed_form").distinct(),
-        max_edits,
-    )
-    longer = F.greatest(F.length("screened_form"), F.length("listed_form"))
-    score = 1 - F.col("edits") / longer - F.when(F.col("respelled"), 0.03).otherwise(0.0)
+    screened = _forms(names.select("screened_name").distinct(), "screened")
+    listed = _forms(watchlist.select("list_id", "listed_name").distinct(), "listed", any_start=True)
+    mistyped = F.col("edits") / F.greatest(F.length("screened_form"), F.length("listed_form"))
+    respelled = F.col("screened_respelled") | F.col("listed_respelled")
+    score = 1 - mistyped - respelled.cast("int") * _RESPELLING_PENALTY
     return (
-        pairs.join(screened, "screened_form")
-        .join(listed, ["listed_form", "respelled"])
+        fuzzy_join(screened, written(listed), "screened_form", "listed_form", max_edits)
         .groupBy("screened_name", "list_id", "listed_name")
         .agg(F.max(score).alias("score"))
         .filter(F.col("score") >= min_score)
@@ -54,65 +51,70 @@ def match_names(
 def screen(
     profiles: DataFrame, payments: DataFrame, watchlist: DataFrame, max_edits: int = 1
 ) -> DataFrame:
-    """One alert per list entry and customer, and per list entry, payment and ``role`` in it.
+    """One alert per customer and list entry, and one per payment and suspicious ``role`` in it.
 
     Every name and account that a customer has ever had counts. A payment is reported if such a
     customer ordered it, holds its sending or receiving account or its payee IBAN, or if its memo
-    spells out a listed name. A customer's own alert has the role ``customer`` and no payment.
+    spells out a listed name. Its alert shows the best of that party's ``hits``. A customer's own
+    alerts have the role ``customer`` and no payment.
     """
     customers = having(profiles, "full_name").selectExpr("user_id", "full_name AS screened_name")
-    details = ["payment_id", "ts", "amount", "currency"]
-    mentions = payments.select(*details, F.explode(_names_in("memo")).alias("screened_name"))
+    mentions = payments.select(*_PAYMENT, F.explode(_names_in("memo")).alias("screened_name"))
     names = customers.select("screened_name").union(mentions.select("screened_name"))
     hits = written(match_names(names, watchlist, max_edits))
-
     listed = lookup_join(customers, hits, ["screened_name"], salt_by=["user_id"]).distinct()
-    handles = profiles.selectExpr(
-        "user_id",
-        """explode(array_compact(array('user:' || user_id) || coalesce(flatten(transform(accounts,
-            held -> array('account:' || held.account_id, 'iban:' || held.iban))), array())))
-            AS handle""",
-    )
-    watched = written(
-        lookup_join(handles.distinct(), listed, ["user_id"], salt_by=["handle"])
-        .filter(~F.col("handle").rlike(r"\A\w+:\s*\z"))
-        .unionByName(
-            hits.withColumn("handle", F.concat(F.lit("name:"), "screened_name")),
-            allowMissingColumns=True,
-        )
-    )
+
+    watched = written(_watched_handles(profiles, listed, hits))
     parties = payments.selectExpr(
-        *details,
+        *_PAYMENT,
         """stack(4, 'ordering_customer', 'user:' || user_id, 'sender', 'account:' || sender_id,
             'receiver', 'account:' || receiver_id, 'payee_iban', 'iban:' || iban)
             AS (role, handle)""",
-    ).union(mentions.selectExpr(*details, "'memo'", "'name:' || screened_name"))
+    ).union(mentions.selectExpr(*_PAYMENT, "'memo'", "'name:' || screened_name"))
     flagged = lookup_join(
         parties, watched, ["handle"], salt_by=["payment_id"], broadcast=has_few_rows(watched)
     )
-    own = watched.filter(F.col("handle").startswith("user:")).withColumn("role", F.lit("customer"))
-    alerts = own.unionByName(flagged, allowMissingColumns=True)
-    return alerts.select("role", "user_id", *_HIT, *details).distinct()
+    own = listed.selectExpr("'customer' AS role", "user_id", *_HIT, "1L AS hits")
+    return own.unionByName(flagged.drop("handle").distinct(), allowMissingColumns=True)
+
+
+def _watched_handles(profiles: DataFrame, listed: DataFrame, hits: DataFrame) -> DataFrame:
+    """Each user id, account, IBAN or name that points to the list, with its best hit."""
+    held = """flatten(transform(accounts,
+        held -> array('account:' || held.account_id, 'iban:' || held.iban)))"""
+    handles = (
+        profiles.selectExpr("user_id", f"array('user:' || user_id) || nvl({held}, array()) AS all")
+        .select("user_id", F.explode_outer("all").alias("handle"))
+        .filter(F.col("handle").rlike(r":\s*\S"))
+        .distinct()
+    )
+    named = hits.withColumn("handle", F.concat(F.lit("name:"), "screened_name"))
+    return (
+        lookup_join(handles, listed, ["user_id"], salt_by=["handle"])
+        .unionByName(named, allowMissingColumns=True)
+        .groupBy("handle")
+        .agg(F.max(F.struct(*reversed(_HIT), "user_id")).alias("best"), F.count("*").alias("hits"))
+        .select("handle", "best.*", "hits")
+    )
 
 
-def _forms(df: DataFrame, name: str, form: str, any_start: bool = False) -> DataFrame:
-    """The ways to compare a name: as written and with sorted words, each also ``respelled``.
+def _forms(df: DataFrame, side: str, any_start: bool = False) -> DataFrame:
+    """The ways to compare a name: as written and with sorted words, each also respelled.
 
     A typing error can upset the sorting, so list entries are also tried starting at each word.
     """
-    spellings = F.posexplode(F.array("_plain", common_spelling("_plain")))
-    starts = "sequence(1, size(_words))" if any_start else "array(1)"
-    orders = f"""array(sort_array(_words))
-        || transform({starts}, at -> slice(_words || _words, at, size(_words)))"""
+    spellings = F.posexplode(F.array_distinct(F.array("_plain", common_spelling("_plain"))))
+    starts = "sequence(1, size(words))" if any_start else "array(1)"
+    orders = f"""array(sort_array(words))
+        || transform({starts}, at -> slice(words || words, at, size(words)))"""
+    forms = let("words", "split(_text, ' ')", f"transform({orders}, o -> array_join(o, ''))")
     return (
-        df.withColumn("_plain", plain_words(name))
+        df.withColumn("_plain", plain_words(f"{side}_name"))
         .select(*df.columns, spellings.alias("_step", "_text"))
-        .filter(F.col("_text") != "")
-        .withColumn("_words", F.split("_text", " "))
         .selectExpr(
             *df.columns,
-            "_step > 0 AS respelled",
-            f"explode(array_distinct(transform({orders}, o -> array_join(o, '')))) AS {form}",
+            f"_step > 0 AS {side}_respelled",
+            f"explode(array_except({forms}, array(''))) AS {side}_form",
         )
     )
 

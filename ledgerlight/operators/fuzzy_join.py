@@ -2,41 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlight.functions.columns import quoted
+from ledgerlight.operators.skew import never_broadcast, rows_per_task
 
+# This many bare hashes take as much room in a broadcast as one ordinary row.
+_HASHES_PER_ROW = 8
 
-def fuzzy_pairs(left: DataFrame, right: DataFrame, max_edits: int = 1) -> DataFrame:
-    """Pair the texts of two single-column tables that differ by at most ``max_edits``.
+
+def fuzzy_join(
+    left: DataFrame, right: DataFrame, left_col: str, right_col: str, max_edits: int = 1
+) -> DataFrame:
+    """Pair the distinct rows of two tables whose texts differ by at most ``max_edits``.
 
     Two texts pair up if leaving out at most that many characters of each makes them equal, and
     ``edits`` is the least number that does. This finds every insertion, omission, replacement
-    and swap. Texts meet in an equi-join on their shortened forms, so each is only ever compared
-    with its near neighbours. The texts on each side should be distinct.
+    and swap. Texts meet in an equi-join on their shortened forms, so each only ever meets the
+    texts that it pairs with. ``right`` should be the smaller side.
     """
-    (left_col,), (right_col,) = left.columns, right.columns
+    probes = _shortened(left, left_col, max_edits, "_left_cuts")
+    known = _shortened(right, right_col, max_edits, "_right_cuts")
+    if known.count() <= _HASHES_PER_ROW * rows_per_task(known.sparkSession):
+        # Nearly all forms match nothing, and are dropped ahead of the shuffle.
+        hashes = F.broadcast(known.select(F.xxhash64("_form").alias("_hash")))
+        probes = probes.join(hashes, F.xxhash64("_form") == F.col("_hash"), "left_semi")
     return (
-        _shortened(left, left_col, max_edits, "_left_cuts")
-        .join(_shortened(right, right_col, max_edits, "_right_cuts"), "_form")
-        .groupBy(left_col, right_col)
+        probes.join(never_broadcast(known), "_form")
+        .groupBy(*left.columns, *right.columns)
         .agg(F.min(F.greatest("_left_cuts", "_right_cuts")).alias("edits"))
     )
 
 
-def _shortened(df: DataFrame, name: str, max_edits: int, cuts: str) -> DataFrame:
-    forms = df.select(name, F.col(name).alias("_form"), F.lit(0).alias(cuts), F.lit(1).alias("_at"))
+def _shortened(df: DataFrame, text: str, max_edits: int, cuts: str) -> DataFrame:
+    """Cuts go from left to right, so none is made twice. One past the end cuts nothing."""
+    forms = df.withColumns({"_form": F.col(text), cuts: F.lit(0), "_at": F.lit(1)})
+    cut = {
+        "_form": F.expr("overlay(_form, '', _at, 1)"),
+        cuts: F.expr(f"{cuts} + int(_at <= length(_form))"),
+    }
     for _ in range(max_edits):
-        forms = forms.withColumn("_at", F.explode(_next_cuts())).selectExpr(
-            quoted(name),
-            "overlay(_form, '', _at, 1) AS _form",
-            f"{cuts} + int(_at <= length(_form)) AS {cuts}",
-            "_at",
-        )
+        places = F.explode(F.sequence("_at", F.length("_form") + 1))
+        forms = forms.withColumn("_at", places).withColumns(cut)
     return forms.drop("_at")
-
-
-def _next_cuts() -> Column:
-    """Cuts go from left to right, so none is made twice. One past the end cuts nothing."""
-    return F.sequence("_at", F.length("_form") + 1)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlight.operators.skew import lookup_join
+from ledgerlight.operators.skew import has_few_rows, lookup_join
 
 _MAX_ANCHOR = 32
 
@@ -51,8 +51,9 @@ def glob_join(
         .select(*names.columns, "_place", F.explode(offers).alias("_anchor"))
     )
     as_like = F.translate(F.regexp_replace(glob_col, r"([\\%_])", r"\\$1"), "*", "%")
+    keys = [within, "_place", "_anchor"]
     return (
-        lookup_join(offered, anchored, [within, "_place", "_anchor"], salt_by=[name_col])
+        lookup_join(offered, anchored, keys, salt_by=[name_col], broadcast=has_few_rows(globs))
         .filter(F.like(name_col, as_like))
         .drop("_place", "_anchor")
     )

@@ -73,31 +73,41 @@ def lookup_join(
     how: str = "inner",
     *,
     salt_by: Sequence[str],
-    broadcast: bool = False,
+    broadcast: bool | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which a key may be very frequent, to a ``lookup`` of any size.
 
     The rows of a heavy key are dealt out by the ``salt_by`` columns, and only that key's lookup
     rows are repeated. Adaptive execution cannot do this for a lookup that comes straight from an
-    aggregation. Where a lookup is cheap to count, pass ``broadcast=has_few_rows(lookup)`` to save
-    the shuffle while it is small.
+    aggregation. Where a lookup is cheap to count, pass ``broadcast=has_few_rows(lookup)``; the
+    count then decides on a broadcast instead of Spark's estimate.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the lookup's unmatched rows.")
     if broadcast:
         return rows.join(F.broadcast(lookup), list(keys), how)
+
+    def join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        return left.join(right if broadcast is None else never_broadcast(right), on, how)
+
     heavy = heavy_keys(rows, keys)
     if not heavy:
-        return rows.join(lookup, list(keys), how)
+        return join(rows, lookup, list(keys))
+    # The partition number spreads even exact copies, and stays the same when a task is run again.
     dealt = _with_shares(rows, keys, heavy).withColumn(
-        "_salt", F.pmod(F.xxhash64(*salt_by), F.col("_shares"))
+        "_salt", F.pmod(F.xxhash64(*salt_by, F.spark_partition_id()), F.col("_shares"))
     )
     # Equal keys must hash alike on both sides, which they only do if their types are equal.
     hashed_as = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
     repeated = _with_shares(lookup, hashed_as, heavy).withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), F.col("_shares") - 1))
     )
-    return dealt.drop("_shares").join(repeated.drop("_shares"), [*keys, "_salt"], how).drop("_salt")
+    return join(dealt.drop("_shares"), repeated.drop("_shares"), [*keys, "_salt"]).drop("_salt")
+
+
+def never_broadcast(df: DataFrame) -> DataFrame:
+    """Rule out a broadcast in a join of exploded rows, whose size Spark badly underestimates."""
+    return df.hint("merge")
 
 
 def gather_for_write(df: DataFrame, folder_col: str) -> DataFrame:

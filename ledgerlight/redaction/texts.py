@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlight.functions.columns import quoted
 from ledgerlight.functions.masks import CATEGORIES, masked, masked_sql, redaction_totals
 from ledgerlight.functions.measures import sum_or_zero
 from ledgerlight.functions.spans import with_markers
@@ -16,12 +17,12 @@ from ledgerlight.runtime import local_table
 
 def redact_text(df: DataFrame, text: str, categories: Sequence[str] = CATEGORIES) -> DataFrame:
     """Mask a column in place, and add ``redaction_count`` and ``redacted_types``."""
-    return _rewritten(df, text, masked(text, categories))
+    return _rewritten(df, text, masked(quoted(text), categories))
 
 
 def redact_spans(df: DataFrame, text: str, spans: str) -> DataFrame:
     """Replace the spans listed in one column within another, and add the same two totals."""
-    return _rewritten(df, text, with_markers(text, spans))
+    return _rewritten(df, text, with_markers(quoted(text), spans))
 
 
 def leak_report(columns: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> DataFrame:

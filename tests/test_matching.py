@@ -46,11 +46,14 @@ def test_payments_are_traced_through_every_role(spark, either_path):
         table(spark, "payments", payments),
         watchlist(spark, "MELLIKOV Zorvath", "Zorvath Mellikof"),
     )
-    roles = [(None, "customer"), (0, "ordering_customer"), (0, "sender"), (1, "receiver")]
-    expected = [*((*role, "u") for role in [*roles, (2, "payee_iban")]), (3, "memo", None)]
+    roles = [(0, "ordering_customer"), (0, "sender"), (1, "receiver"), (2, "payee_iban")]
     assert_rows(
-        alerts.select("list_id", "payment_id", "role", "user_id"),
-        [(entry, *alert) for entry in (0, 1) for alert in expected],
+        alerts.select("payment_id", "role", "user_id", "list_id", "hits"),
+        [
+            *((None, "customer", "u", entry, 1) for entry in (0, 1)),
+            *((*role, "u", 0, 2) for role in roles),
+            (3, "memo", None, 0, 2),
+        ],
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlight.functions.periods import EPOCH, MICROSECOND, SECOND
 from ledgerlight.operators.forests import resolve_forest
-from ledgerlight.operators.fuzzy_join import fuzzy_pairs
+from ledgerlight.operators.fuzzy_join import fuzzy_join
 from ledgerlight.operators.glob_join import glob_join
 from ledgerlight.operators.intervals import count_in_ranges, flag_corroborated
 from ledgerlight.operators.ordering import numbered, running_total, top_per_group, total_order
@@ -48,15 +48,16 @@ def test_lookup_join_equals_a_plain_join(spark, either_path, chance, how):
     assert_rows(joined, rows(left.join(right, "key", how)))
 
 
-def test_lookup_join_spreads_a_heavy_key_over_tasks(spark, many_partitions):
-    left = spark.range(30_000).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
+@pytest.mark.parametrize("salt_by", ["id", "key"], ids=["distinct rows", "exact copies"])
+def test_lookup_join_spreads_a_heavy_key_over_tasks(spark, many_partitions, salt_by):
+    left = spark.range(0, 30_000, 1, 40).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
     lookup = left.groupBy("key").count()
     with (
         setting(spark, ROWS_PER_TASK_SETTING, 500),
         setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
     ):
         assert len(heavy_keys(left, ["key"])) == 1
-        joined = lookup_join(left, lookup, ["key"], salt_by=["id"])
+        joined = lookup_join(left, lookup, ["key"], salt_by=[salt_by])
         loads = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("count") > 1))
         assert max(load for _, load in rows(loads)) < 4_000
 
@@ -212,7 +213,7 @@ def test_glob_join(spark, either_path, chance):
 
 
 @pytest.mark.parametrize("max_edits", [0, 1, 2])
-def test_fuzzy_pairs(spark, chance, max_edits):
+def test_fuzzy_join(spark, either_path, chance, max_edits):
     def words():
         return {"".join(chance.choices("abc🙂", k=chance.randint(0, 7))) for _ in range(60)}
 
@@ -231,7 +232,8 @@ def test_fuzzy_pairs(spark, chance, max_edits):
         local_table(spark, zip([*left, None]), "a string"),
         local_table(spark, zip(right), "b string"),
     )
-    assert_rows(fuzzy_pairs(*frames, max_edits), [(*pair, n) for pair, n in expected.items()])
+    joined = fuzzy_join(*frames, "a", "b", max_edits)
+    assert_rows(joined, [(*pair, edits) for pair, edits in expected.items()])
 
 
 def test_union_converts_to_the_first_type_at_any_depth(spark):
