@@ -15,7 +15,7 @@ from ledgerlight.functions.wording import common_spelling, plain_words
 from ledgerlight.operators.buckets import having
 from ledgerlight.operators.fuzzy_join import fuzzy_join
 from ledgerlight.operators.skew import has_few_rows, lookup_join
-from ledgerlight.runtime import written
+from ledgerlight.runtime import spread, written
 
 # Two or more capitalised words in a row, which is how a name stands out in free text.
 _NAME_IN_TEXT = r"(?<!\p{L})\p{Lu}[\p{L}\p{M}'’-]*+(?: \p{Lu}[\p{L}\p{M}'’-]*+)++"
@@ -41,7 +41,7 @@ def match_names(
     respelled = F.col("screened_respelled") | F.col("listed_respelled")
     score = 1 - mistyped - respelled.cast("int") * _RESPELLING_PENALTY
     return (
-        fuzzy_join(screened, written(listed), "screened_form", "listed_form", max_edits)
+        fuzzy_join(screened, spread(written(listed)), "screened_form", "listed_form", max_edits)
         .groupBy("screened_name", "list_id", "listed_name")
         .agg(F.max(score).alias("score"))
         .filter(F.col("score") >= min_score)

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlight.operators.skew import is_light
 from ledgerlight.runtime import fresh_path
 from ledgerlight.sources.tables import read_table
 from ledgerlight.streaming import monitors
@@ -75,8 +76,7 @@ def stream_aml_monitor(spark: SparkSession, data_dir: str, out_dir: str | None =
 def _on_all_cores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table's stream, dealt out for masking if its files would leave most cores idle."""
     stream, cores = stream_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    splits = read_table(spark, data_dir, name).rdd.getNumPartitions()
-    return stream.repartition(cores) if 2 * splits <= cores else stream
+    return stream.repartition(cores) if is_light(read_table(spark, data_dir, name)) else stream
 
 
 def _caught_up(table: MaskedCopy | KeyedTable) -> DataFrame:
