@@ -6,15 +6,18 @@ some days of one family, or several families at once.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.errors import SourceUnavailable
 from ledgerlight.functions.access_rules import check_pattern, fits_globs, name_fits
-from ledgerlight.functions.periods import utc_date
+from ledgerlight.functions.periods import ALL_TIME, DAY, MONTH, YEAR, Period, utc_date
+from ledgerlight.functions.predicates import any_of
 from ledgerlight.operators.unions import union_tables
 from ledgerlight.sources.tables import TABLES, read_table
 
@@ -47,9 +50,12 @@ class Family:
             return F.lit(True)
         if self.dated_by is None:
             return fits_globs("index_name", globs)
+        (prefix,) = self.prefixes
         day = F.translate(utc_date(self.dated_by).cast("string"), "-", ".")
-        name = F.concat(F.lit(self.prefixes[0]), F.coalesce(day, F.lit("undated")))
-        return fits_globs(name, globs)
+        name = F.concat(F.lit(prefix), F.coalesce(day, F.lit("undated")))
+        # The scan cannot test a computed name, but it can skip the times that no glob allows.
+        periods = [_spelled_out(glob, prefix) for glob in globs if self.may_match(glob)]
+        return any_of(period.covers(self.dated_by) for period in periods) & fits_globs(name, globs)
 
 
 FAMILIES = (
@@ -80,3 +86,16 @@ def read_families(
         return records.withColumns({RECORD_ID: key, EVENT_TIME: F.col(layout.time)})
 
     return union_tables([read(family) for family in chosen])
+
+
+def _spelled_out(glob: str, prefix: str) -> Period:
+    """The year, month or day that a glob names right after the prefix; else all time."""
+    found = re.match(re.escape(prefix) + r"(\d{4})(?:\.(\d\d)(?:\.(\d\d))?)?", glob)
+    if found is None:
+        return ALL_TIME
+    year, month, day = found.groups()
+    try:
+        start = datetime(int(year), int(month or 1), int(day or 1))
+        return Period(start, start + (DAY if day else MONTH if month else YEAR), include_end=False)
+    except (ValueError, OverflowError):
+        return ALL_TIME

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import math
 import uuid
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from pathlib import Path
 from typing import Any
 
@@ -49,7 +50,9 @@ def write_export(folder: Path, **tables: Iterable[Mapping[str, Any]]) -> str:
     for name, records in tables.items():
         files = Path(table_path(str(folder), name))
         files.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(name, records), files / f"{uuid.uuid4().hex}.parquet")
+        # A running stream must not see the file before it is complete.
+        pq.write_table(arrow_table(name, records), files / "_arriving")
+        (files / "_arriving").rename(files / f"{uuid.uuid4().hex}.parquet")
     return str(folder)
 
 
@@ -78,7 +81,12 @@ def rows(result: DataFrame | pa.Table) -> list[tuple]:
 
 def assert_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
     """Compare rows in any order. Doubles may differ in their last digits."""
-    got, wanted = sorted(rows(actual), key=_sort_key), sorted(expected, key=_sort_key)
+    got, wanted = rows(actual), list(expected)
+    with suppress(TypeError):
+        if Counter(got) == Counter(wanted):
+            return
+    got.sort(key=_sort_key)
+    wanted.sort(key=_sort_key)
     for got_row, wanted_row in zip(got, wanted):
         same = len(got_row) == len(wanted_row) and all(map(_close, got_row, wanted_row))
         assert same, f"got {got_row}, expected {wanted_row}"

@@ -64,6 +64,8 @@ def test_patterns_choose_days_and_families(gateway):
         return [row[1:3] for row in sorted(rows(hits))]
 
     assert found("transactions-2024.05.01") == [(3, 1)]
+    assert len(found("transactions-2024.0*")) == len(found("transactions-2024.05.*")) == 4
+    assert found("transactions-2024.13.*,transactions-2023*") == []
     assert found("logs-*,transactions-*.02", cap=3) == [(4, 4), (None, 4), (1, 4)]
     with pytest.raises(SourceUnavailable):
         found("ledgers-*", allow=())

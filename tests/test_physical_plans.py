@@ -10,23 +10,23 @@ import pytest
 
 from ledgerlight.operators.skew import ROWS_PER_TASK_SETTING
 from ledgerlight.plans.directory import all_reports
+from ledgerlight.sources.families import read_families
 from tests.support import setting
 
 REPORTS = all_reports()
 
 
-@pytest.fixture
-def plan_of(spark, tiny_export):
-    """Explain a report as if all its tables were too large for Spark to broadcast."""
+def explained(df, mode="formatted"):
+    """The plan as if all tables were too large for Spark to broadcast them by itself."""
+    with setting(df.sparkSession, "spark.sql.autoBroadcastJoinThreshold", -1):
+        with redirect_stdout(io.StringIO()) as printed:
+            df.explain(mode)
+    return printed.getvalue()
 
-    def explain(name):
-        with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
-            report = REPORTS[name](spark, tiny_export)
-            with redirect_stdout(io.StringIO()) as printed:
-                report.explain("formatted")
-        return printed.getvalue()
 
-    return explain
+@pytest.fixture
+def plan_of(spark, tiny_export):
+    return lambda name: explained(REPORTS[name](spark, tiny_export))
 
 
 def count(operator, plan):
@@ -87,13 +87,15 @@ def test_no_join_pairs_everything(plan_of, name):
     assert not re.search("CartesianProduct|NestedLoopJoin", plan_of(name))
 
 
+def test_a_dated_index_pattern_reaches_the_scan_as_a_time_range(spark, tiny_export):
+    month = read_families(spark, tiny_export, "transactions-2024.01.*")
+    assert re.search(r"PushedFilters: .*LessThan\(ingested_at,2024-0[12]", explained(month))
+
+
 def test_requests_are_broadcast_only_while_they_are_few(spark, typical_export):
-    def joins_on_user(rows_per_task):
-        with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
-            with setting(spark, ROWS_PER_TASK_SETTING, rows_per_task):
-                report = REPORTS["verify_erasure"](spark, typical_export)
-            with redirect_stdout(io.StringIO()) as printed:
-                report.explain()
-        return "BroadcastHashJoin [user_id" in printed.getvalue()
-
-    assert joins_on_user(1000) and not joins_on_user(2)
+    def broadcasts_them(rows_per_task):
+        with setting(spark, ROWS_PER_TASK_SETTING, rows_per_task):
+            report = REPORTS["verify_erasure"](spark, typical_export)
+        return "BroadcastHashJoin [user_id" in explained(report, "simple")
+
+    assert broadcasts_them(1000) and not broadcasts_them(2)

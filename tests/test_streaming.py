@@ -70,6 +70,27 @@ def test_a_late_redelivery_raises_no_finding_but_a_second_payment_does(spark, tm
     assert deliver(3, NOON + HOUR) == [("A", "EUR", NOON.date(), 0, 2, 18000)]
 
 
+def test_a_running_monitor_forgets_what_lies_behind_its_lateness(spark, tmp_path):
+    def deliver(number, ts):
+        payment = {"payment_id": number, "ts": ts, "sender_id": "A", "currency": "EUR"}
+        return write_export(tmp_path, payments=[{**payment, "amount": Decimal(100_000)}])
+
+    stream = stream_table(spark, deliver(1, NOON), "payments")
+    monitor = monitors.aml_monitor(stream, str(tmp_path / "job"), lateness=DAY)
+    query = monitor.start(every="100 milliseconds")
+    try:
+        for number, ts in [(2, NOON + 9 * DAY), (3, NOON + 9 * DAY), (4, NOON)]:
+            query.processAllAvailable()
+            deliver(number, ts)
+        query.processAllAvailable()
+        remembered = sorted(state.numRowsTotal for state in query.lastProgress.stateOperators)
+    finally:
+        query.stop()
+    assert remembered == [1, 2]
+    findings = monitor.read().select("day", "high_value")
+    assert_rows(findings, [(NOON.date(), 1), ((NOON + 9 * DAY).date(), 2)])
+
+
 def test_a_crash_between_merge_and_checkpoint_counts_nothing_twice(spark, tmp_path, monkeypatch):
     payment = {"ts": NOON, "payment_type": "CARD"}
     export = write_export(tmp_path, payments=[{**payment, "status": "error"}, payment])
