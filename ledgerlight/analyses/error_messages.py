@@ -136,7 +136,10 @@ def _without_rare_words(templates: DataFrame) -> DataFrame:
 
     Those are names and other values without a digit. They would split one message into many.
     """
-    words = templates.select("*", F.posexplode(F.split("template", " ")).alias("place", "word"))
+    # Each word carries a digest of its template, however long that is.
+    digested = templates.withColumns({"template": F.md5("template"), "text": F.col("template")})
+    placed = F.posexplode(F.split("text", " ")).alias("place", "word")
+    words = digested.select(*templates.columns, placed)
     uses = words.groupBy("word").agg(F.expr("sum(in_logs + in_payments) AS uses"))
     kept = f"transform(words, w -> if(w.uses * {_RARITY} < typical, '{VARIABLE}', w.word))"
     return (

@@ -88,12 +88,19 @@ def _watched_handles(profiles: DataFrame, listed: DataFrame, hits: DataFrame) ->
         .filter(F.col("handle").rlike(r":\s*\S"))
         .distinct()
     )
-    named = hits.withColumn("handle", F.concat(F.lit("name:"), "screened_name"))
+    # Hits shrink to one row per customer first: many accounts must not meet many names.
+    best = F.max(F.struct(*reversed(_HIT), "user_id")).alias("best")
+    of_customer = listed.groupBy("user_id").agg(best, F.count("*").alias("hits"))
+    of_name = (
+        hits.selectExpr("*", "'name:' || screened_name AS handle", "string(NULL) AS user_id")
+        .groupBy("handle")
+        .agg(best, F.count("*").alias("hits"))
+    )
     return (
-        lookup_join(handles, listed, ["user_id"], salt_by=["handle"])
-        .unionByName(named, allowMissingColumns=True)
+        lookup_join(handles, of_customer, ["user_id"], salt_by=["handle"])
         .groupBy("handle")
-        .agg(F.max(F.struct(*reversed(_HIT), "user_id")).alias("best"), F.count("*").alias("hits"))
+        .agg(F.max("best").alias("best"), F.sum("hits").alias("hits"))
+        .unionByName(of_name)
         .select("handle", "best.*", "hits")
     )
 

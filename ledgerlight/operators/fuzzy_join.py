@@ -21,9 +21,11 @@ def fuzzy_join(
     and swap. Texts meet in an equi-join on their shortened forms, so each only ever meets the
     texts that it pairs with. ``right`` should be the smaller side.
     """
-    probes = _shortened(left, left_col, max_edits, "_left_cuts")
     known = _shortened(right, right_col, max_edits, "_right_cuts")
-    if known.count() <= _HASHES_PER_ROW * rows_per_task(known.sparkSession):
+    forms, longest = known.agg(F.count("*"), F.max(F.length(right_col))).first()
+    within_reach = left.filter(F.length(left_col) <= (longest or 0) + max_edits)
+    probes = _shortened(within_reach, left_col, max_edits, "_left_cuts")
+    if forms <= _HASHES_PER_ROW * rows_per_task(known.sparkSession):
         # Nearly all forms match nothing, and are dropped ahead of the shuffle.
         hashes = F.broadcast(known.select(F.xxhash64("_form").alias("_hash")))
         probes = probes.join(hashes, F.xxhash64("_form") == F.col("_hash"), "left_semi")

@@ -7,9 +7,11 @@ than this behind the newest one may then be ignored.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import timedelta
 from fractions import Fraction
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -89,11 +91,12 @@ def aml_monitor(
     remembered for that, which is a small share of all.
     """
     high, near = F.col("amount") >= high_value, just_under(threshold)
+    account = ["sender_id", "currency"]
+    flagged = having(payments.filter(high | near), *account)
     findings = (
-        _timed(having(payments.filter(high | near), "sender_id", "currency"), lateness)
-        .select("payment_id", "ts", "sender_id", "currency", "amount")
+        _timed(_thinned(flagged.select("payment_id", "ts", *account, "amount")), lateness)
         .dropDuplicates(["payment_id", "ts"])
-        .groupBy("sender_id", "currency", F.window("ts", _spelled(DAY)))
+        .groupBy(*account, F.window("ts", _spelled(DAY)))
         .agg(
             F.count_if(high).alias("high_value"),
             F.count_if(near).alias("near_threshold"),
@@ -101,9 +104,20 @@ def aml_monitor(
         )
         .filter((F.col("high_value") > 0) | (F.col("near_threshold") >= min_near_threshold))
         .withColumn("day", utc_date("window.start"))
-        .select("sender_id", "currency", "day", "high_value", "near_threshold", "flagged_amount")
+        .select(*account, "day", "high_value", "near_threshold", "flagged_amount")
     )
-    return KeyedTable(findings, job_dir, key=["sender_id", "currency", "day"])
+    return KeyedTable(findings, job_dir, key=[*account, "day"])
+
+
+def _thinned(stream: DataFrame) -> DataFrame:
+    """Drop the copies within each batch of rows. A stream's dropDuplicates would shuffle all."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct, stream.schema)
 
 
 def _timed(stream: DataFrame, lateness: timedelta | None) -> DataFrame:

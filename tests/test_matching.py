@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from itertools import combinations
 
 from ledgerlight.analyses import sanctions
 from ledgerlight.analyses.error_messages import error_clusters
@@ -10,6 +11,8 @@ from ledgerlight.plans import telemetry
 from ledgerlight.runtime import local_table
 from tests.support import assert_rows, rows, stored, table
 
+WORDS = "Arvo Belisk Corund Dastel Emrith Fulgor Grabin Hestor".split()
+
 
 def watchlist(spark, *names):
     return local_table(spark, enumerate(names), "list_id int, listed_name string")
@@ -57,6 +60,22 @@ def test_payments_are_traced_through_every_role(spark, either_path):
     )
 
 
+def test_a_customer_with_many_names_and_accounts_gives_one_alert_per_payment(spark):
+    names = [" ".join(pair) for pair in combinations(WORDS, 2)]
+    profiles = [
+        {"profile_id": i, "user_id": "u", "full_name": name, "accounts": [{"account_id": f"A{i}"}]}
+        for i, name in enumerate(names)
+    ]
+    payment = {"payment_id": 1, "sender_id": "A7", "memo": "Very Lo" + "no" * 100_000 + "ng"}
+    alerts = sanctions.screen(
+        table(spark, "customer_profiles", profiles),
+        table(spark, "payments", [payment]),
+        watchlist(spark, *names),
+    )
+    on_payments = alerts.filter("role != 'customer'")
+    assert rows(on_payments.select("role", "hits")) == [("sender", len(names))]
+
+
 def test_errors_cluster_by_cause_across_wordings_and_languages(spark, either_path):
     logged = [
         "Call to ledger timed out",
