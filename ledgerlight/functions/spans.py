@@ -27,8 +27,6 @@ ENTITY_TYPES = (
     "MAC_ADDRESS",
 )
 
-SPAN_LIST = "array<struct<entity_type: string, begin_offset: int, end_offset: int>>"
-
 # Finding an offset in UTF-8 means walking to it. Cutting a text into blocks first keeps the work
 # linear for long texts with many spans.
 _BLOCK = 1024

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import islice
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
+from ledgerlight.functions.columns import ColumnOrName
 from ledgerlight.functions.measures import sum_or_zero
-from ledgerlight.functions.spans import ENTITY_TYPES, SPAN_LIST, valid_spans
+from ledgerlight.functions.spans import ENTITY_TYPES, valid_spans
 from ledgerlight.redaction.chunks import cut
 
 # A detector takes chunks of text and yields (chunk number, entity type, begin, end).
@@ -37,25 +40,34 @@ def chunk_batches(texts: Iterable[str | None]) -> Iterator[tuple[tuple, tuple, t
         yield tuple(zip(*batch))
 
 
-def spans_in_each(texts: Column, detector: Detector) -> Column:
-    """For each text of a list, the spans that a detector finds anywhere in it."""
+def spans_in(text: ColumnOrName, detector: Detector, nesting: int = 0) -> Column:
+    """The spans that a detector finds anywhere in a text, or in each text of nested lists."""
+    result = pa.list_(_SPAN)
+    for _ in range(nesting):
+        result = pa.list_(result)
 
-    def detect(lists: pa.Array) -> pa.Array:
-        rows = [row or [] for row in lists.to_pylist()]
-        found = [[[] for _ in row] for row in rows]
-        spans = [of_text for row in found for of_text in row]
-        for numbers, offsets, chunks in chunk_batches(text for row in rows for text in row):
+    def detect(values: pa.Array) -> pa.Array:
+        texts, spans = [], []
+
+        def blank(value: Any, lists: int) -> list:
+            if lists:
+                return [blank(item, lists - 1) for item in value or ()]
+            texts.append(value)
+            spans.append([])
+            return spans[-1]
+
+        found = blank(values.to_pylist(), nesting + 1)
+        for numbers, offsets, chunks in chunk_batches(texts):
             for at, entity_type, begin, end in detector(chunks):
                 spans[numbers[at]].append((entity_type, offsets[at] + begin, offsets[at] + end))
-        return pa.array(found, pa.list_(pa.list_(_SPAN)))
+        return pa.array(found, result)
 
-    return F.arrow_udf(detect, f"array<{SPAN_LIST}>")(texts)
+    return F.arrow_udf(detect, from_arrow_type(result))(text)
 
 
 def detect_entities(df: DataFrame, text: str, detector: Detector) -> DataFrame:
     """Replace a text column by one row for each entity in it."""
-    spans = spans_in_each(F.array(text), detector)[0]
-    return df.select(*df.drop(text).columns, F.inline(spans))
+    return df.select(*df.drop(text).columns, F.inline(spans_in(text, detector)))
 
 
 def detection_quality(df: DataFrame, text: str, labels: str, detector: Detector) -> DataFrame:
@@ -72,7 +84,7 @@ def detection_quality(df: DataFrame, text: str, labels: str, detector: Detector)
         df.filter(F.isnotnull(labels))
         .select(
             valid_spans(text, labels).alias("labelled"),
-            spans_in_each(F.array(text), detector)[0].alias("detected"),
+            spans_in(text, detector).alias("detected"),
         )
         .selectExpr(characters("labelled"), characters("detected"))
         .selectExpr(

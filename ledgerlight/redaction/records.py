@@ -1,18 +1,16 @@
 """Masking every string of a record, at any depth, while keeping its schema.
 
-The strings of a row are gathered into one list, masked there, and looked up again while the
-row is rebuilt. The plan therefore holds the masks once, however many fields there are.
+The strings of a row are gathered into lists, masked there, and put back by position. The plan
+therefore holds the masks once per depth of nesting, however many fields there are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType, VariantType
 
-from ledgerlight.functions.columns import quoted, string_literal
 from ledgerlight.functions.masks import (
     CATEGORIES,
     apply_masks_sql,
@@ -20,8 +18,9 @@ from ledgerlight.functions.masks import (
     redaction_totals,
     suspect_sql,
 )
+from ledgerlight.functions.nested import StringSlots, each_pair_sql, each_sql, flattened_sql
 from ledgerlight.functions.spans import with_markers_sql
-from ledgerlight.redaction.entities import Detector, spans_in_each
+from ledgerlight.redaction.entities import Detector, spans_in
 
 
 def redact_records(
@@ -40,105 +39,54 @@ def redact_records(
     ``stage_two_count`` then tell the stages apart.
     """
     fields = list(df.schema) if columns is None else [df.schema[name] for name in columns]
-    singles, lists = _strings([(quoted(field.name), field.dataType) for field in fields])
-    if detector is None:
-        staged = _mask_suspects(df, singles, lists, categories)
-        totals = redaction_totals(F.flatten("_after.found"))
-    else:
-        staged = _mask_and_detect(df, _one_list_sql(singles, lists), categories, detector)
-        by_patterns, by_detector = F.flatten("_masked.found"), F.flatten("_after.found")
+    slots = StringSlots(fields, changes="_changed")
+    depths = list(slots.gathered)
+    for depth in depths:
+        strings = f"array({', '.join(slots.gathered[depth])})"
+        if detector is None:
+            df = _mask_suspects(df, depth, strings, categories)
+        else:
+            df = _mask_and_detect(df, depth, strings, categories, detector)
+
+    found, stages = _found_in("_changed", depths), {}
+    if detector is not None:
+        by_patterns = _found_in("_masked", depths)
         stage_one = redaction_totals(by_patterns)
-        totals = {
+        stages = {
             "stage_one_count": stage_one["redaction_count"],
             "stage_one_types": stage_one["redacted_types"],
-            "stage_two_count": redaction_totals(by_detector)["redaction_count"],
-            **redaction_totals(F.concat(by_patterns, by_detector)),
+            "stage_two_count": redaction_totals(found)["redaction_count"],
         }
-    rebuilt = {
-        field.name: F.expr(_rebuilt_sql(quoted(field.name), field.dataType))
-        for field in fields
-        if _holds_strings(field.dataType)
-    }
-    return staged.withColumns({**rebuilt, **totals}).drop("_before", "_masked", "_spans", "_after")
+        found = F.concat(by_patterns, found)
+    rebuilt = {name: F.expr(copy) for name, copy in slots.rebuilt.items()}
+    scratch = [f"{name}{depth}" for name in ("_masked", "_spans", "_changed") for depth in depths]
+    return df.withColumns({**rebuilt, **stages, **redaction_totals(found)}).drop(*scratch)
 
 
-def _mask_suspects(
-    df: DataFrame, singles: Sequence[str], lists: Sequence[str], categories: Sequence[str]
-) -> DataFrame:
-    # Plain fields are tested outside any lambda, where Spark generates code for the test.
-    suspects = _one_list_sql(
-        [f"if({suspect_sql(text, categories)}, {text}, '')" for text in singles],
-        [f"filter({texts}, _text -> {suspect_sql('_text', categories)})" for texts in lists],
-    )
-    return df.selectExpr("*", f"array_remove({suspects}, '') AS _before").selectExpr(
-        "*", f"transform(_before, _text -> {apply_masks_sql('_text', categories)}) AS _after"
-    )
+def _mask_suspects(df: DataFrame, depth: int, strings: str, categories: Sequence[str]) -> DataFrame:
+    """Clean strings, which most are, get a null instead of a copy."""
+    masked = f"if({suspect_sql('_text', categories)}, {apply_masks_sql('_text', categories)}, NULL)"
+    changed = each_sql(strings, depth, "_text", masked)
+    return df.selectExpr("*", f"{changed} AS _changed{depth}")
 
 
 def _mask_and_detect(
-    df: DataFrame, strings: str, categories: Sequence[str], detector: Detector
+    df: DataFrame, depth: int, strings: str, categories: Sequence[str], detector: Detector
 ) -> DataFrame:
-    masked, marked = masked_sql("_text", categories), with_markers_sql("_text", "_found")
+    masked, spans = f"_masked{depth}", f"_spans{depth}"
+    stage_one = each_sql(strings, depth, "_text", masked_sql("_text", categories))
+    texts = F.expr(each_sql(masked, depth, "_value", "_value.text"))
+    marked = with_markers_sql("_value.text", "_entities")
+    stage_two = each_pair_sql(masked, spans, depth, "_value, _entities", marked)
     return (
-        df.selectExpr("*", f"array_compact({strings}) AS _before")
-        .selectExpr("*", f"transform(_before, _text -> {masked}) AS _masked")
-        .withColumn("_spans", spans_in_each(F.col("_masked.text"), detector))
-        .selectExpr("*", f"zip_with(_masked.text, _spans, (_text, _found) -> {marked}) AS _after")
+        df.selectExpr("*", f"{stage_one} AS {masked}")
+        .withColumn(spans, spans_in(texts, detector, nesting=depth + 1))
+        .selectExpr("*", f"{stage_two} AS _changed{depth}")
     )
 
 
-def _holds_strings(kind: DataType) -> bool:
-    if isinstance(kind, VariantType):
-        raise TypeError("A variant has no schema to follow: use to_json and redact_json for it.")
-    if isinstance(kind, StructType):
-        return any([_holds_strings(field.dataType) for field in kind])
-    if isinstance(kind, ArrayType):
-        return _holds_strings(kind.elementType)
-    if isinstance(kind, MapType):
-        return _holds_strings(kind.valueType)
-    return isinstance(kind, StringType)
-
-
-def _strings(values: Sequence[tuple[str, DataType]], depth: int = 0) -> tuple[list[str], list[str]]:
-    """SQL for the single strings and the flat lists of strings inside some typed expressions."""
-    singles, lists, pending = [], [], list(values)
-    for value, kind in pending:
-        if not _holds_strings(kind):
-            continue
-        if isinstance(kind, StructType):
-            pending.extend((f"{value}.{quoted(field.name)}", field.dataType) for field in kind)
-        elif isinstance(kind, MapType):
-            pending.append((f"map_values({value})", ArrayType(kind.valueType)))
-        elif isinstance(kind, StringType):
-            singles.append(value)
-        elif isinstance(kind.elementType, StringType):
-            lists.append(value)
-        else:
-            inner = _one_list_sql(*_strings([(f"_item{depth}", kind.elementType)], depth + 1))
-            lists.append(f"flatten(transform({value}, _item{depth} -> {inner}))")
-    return singles, lists
-
-
-def _one_list_sql(singles: Sequence[str], lists: Sequence[str]) -> str:
-    parts = [f"CAST(array({', '.join(singles)}) AS array<string>)"]
-    return f"concat({', '.join(parts + [f'coalesce({items}, array())' for items in lists])})"
-
-
-def _rebuilt_sql(value: str, kind: DataType, depth: int = 0) -> str:
-    """SQL for a copy of a value in which each string of ``_before`` is that of ``_after``."""
-    if not _holds_strings(kind):
-        return value
-    item = f"_item{depth}"
-    if isinstance(kind, StructType):
-        members = ", ".join(
-            f"{string_literal(field.name)}, "
-            + _rebuilt_sql(f"{value}.{quoted(field.name)}", field.dataType, depth)
-            for field in kind
-        )
-        return f"if({value} IS NULL, {value}, named_struct({members}))"
-    if isinstance(kind, ArrayType):
-        return f"transform({value}, {item} -> {_rebuilt_sql(item, kind.elementType, depth + 1)})"
-    if isinstance(kind, MapType):
-        changed = _rebuilt_sql(item, kind.valueType, depth + 1)
-        return f"transform_values({value}, (_key{depth}, {item}) -> {changed})"
-    return f"coalesce(get(_after, int(array_position(_before, {value})) - 1).text, {value})"
+def _found_in(results: str, depths: Iterable[int]) -> Column:
+    """All that was found in a row, from its columns of masked values."""
+    lists = [f"{flattened_sql(f'{results}{depth}', depth)}.found" for depth in depths]
+    parts = [f"coalesce(flatten(array_compact({found})), array())" for found in lists]
+    return F.expr(f"flatten(array({', '.join(['CAST(array() AS array<string>)', *parts])}))")

@@ -111,6 +111,14 @@ def test_records_keep_their_schema_keys_and_nulls(spark):
     assert_rows(result, expected)
 
 
+def test_a_record_with_a_very_long_list_is_masked_in_linear_time(spark):
+    df = spark.range(1).selectExpr("transform(sequence(1, 200000), i -> i || '@b.test') AS mails")
+    started = time.monotonic()
+    result = redact_records(df).selectExpr("mails[199999]", "redaction_count")
+    assert rows(result) == [("2***@b.test", 200_000)]
+    assert time.monotonic() - started < 60
+
+
 def test_records_without_strings_pass_and_variants_are_refused(spark):
     assert rows(redact_records(spark.range(1))) == [(0, 0, [])]
     with pytest.raises(TypeError):
