@@ -12,7 +12,7 @@ from ledgerlight.functions.periods import utc
 from ledgerlight.plans.directory import Report, all_reports
 from ledgerlight.runtime import build_session
 
-_CONVERSIONS = {datetime: utc, int: int}
+_CONVERSIONS = {datetime: utc, int: int, float: float}
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -98,10 +98,13 @@ def overdue_privacy_requests(
     return data_protection.overdue_requests(read_table(spark, data_dir, "privacy_requests"), now)
 
 
-def retention_check(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
-    """Records by age under a one-year retention, and whether a ninety-day audit is covered."""
+def retention_check(
+    spark: SparkSession, data_dir: str, now: datetime = AS_OF, years: int = 1, audit_days: int = 90
+) -> DataFrame:
+    """Records by age under a retention of some years, and whether an audit period is covered."""
     tables = _tables(spark, data_dir, ["payments", "audit_events", "app_logs"])
-    return data_protection.retention_check(tables, YEAR, Period.last(90 * DAY, now), now)
+    audited = Period.last(audit_days * DAY, now)
+    return data_protection.retention_check(tables, years * YEAR, audited, now)
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlight.functions.periods import DAY, Period
+from ledgerlight.functions.periods import DAY, HOUR, Period
 from ledgerlight.jobs.compliance_audit import run_audit
 from ledgerlight.jobs.failed_payments import investigate_failed_payments
 from ledgerlight.jobs.slowdown import investigate_slowdown
@@ -16,32 +16,46 @@ from ledgerlight.sources.tables import read_table, table_path
 
 
 def failed_payment_investigation(
-    spark: SparkSession, data_dir: str, now: datetime = AS_OF, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = AS_OF,
+    hours: int = 24,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Volume, common pattern and timeline of the last day's failures, per payment type."""
     payments = read_table(spark, data_dir, "payments", as_stored=True)
     out_dir = out_dir or fresh_path(spark, "failed-payments")
-    return investigate_failed_payments(payments, out_dir, now)["summary"]
+    return investigate_failed_payments(payments, out_dir, now, hours * HOUR)["summary"]
 
 
 def compliance_audit(
-    spark: SparkSession, data_dir: str, now: datetime = AS_OF, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = AS_OF,
+    days: int = 30,
+    scope: str = "startswith(resource, 'cardholder')",
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Thirty days of access to cardholder data, checked for completeness and against the logs."""
     findings = run_audit(
         spark,
         table_path(data_dir, "audit_events"),
         table_path(data_dir, "app_logs"),
-        scope="startswith(resource, 'cardholder')",
-        period=Period.last(30 * DAY, now),
-        out_dir=out_dir or fresh_path(spark, "compliance-audit"),
+        scope,
+        Period.last(days * DAY, now),
+        out_dir or fresh_path(spark, "compliance-audit"),
     )
     return findings["summary"]
 
 
 def performance_investigation(
-    spark: SparkSession, data_dir: str, now: datetime = AS_OF, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = AS_OF,
+    hours: int = 6,
+    service: str | None = None,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Each service's last six hours against the six before, with its likely bottleneck."""
     out_dir = out_dir or fresh_path(spark, "slowdown")
-    return investigate_slowdown(spark, data_dir, out_dir, now)["summary"]
+    return investigate_slowdown(spark, data_dir, out_dir, now, hours * HOUR, service)["summary"]

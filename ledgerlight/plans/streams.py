@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlight.functions.periods import MINUTE
 from ledgerlight.operators.skew import is_light
 from ledgerlight.runtime import fresh_path
 from ledgerlight.sources.tables import read_table
@@ -52,11 +53,16 @@ def stream_profile_upsert(
 
 
 def stream_error_monitor(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    minutes: int = 60,
+    threshold: float = 0.2,
 ) -> DataFrame:
     """The hourly error rate of each payment type, with the hours that call for an alert."""
     payments = stream_table(spark, data_dir, "payments")
-    return _caught_up(monitors.error_monitor(payments, out_dir or fresh_path(spark, "errors")))
+    job_dir = out_dir or fresh_path(spark, "errors")
+    return _caught_up(monitors.error_monitor(payments, job_dir, minutes * MINUTE, threshold))
 
 
 def stream_recovery_monitor(
