@@ -69,7 +69,7 @@ def count_in_ranges(
     timeline = running_total(
         probes.unionByName(ticks, allowMissingColumns=True),
         by=[key],
-        order=["_at", "_side"],
+        order=["_at", "_side", event_id, range_id],
         value=(F.col("_side") == 0).cast("int"),
     )
     return (

@@ -152,6 +152,15 @@ def test_counts_in_ranges(spark, either_path, chance):
     )
 
 
+def test_events_at_one_instant_are_still_sorted_by_many_tasks(spark, many_partitions):
+    events = spark.range(8000).selectExpr("id AS event", "'hot' AS key", "timestamp(0) AS ts")
+    ranges = events.limit(1).selectExpr("1 AS id", "key", "ts AS range_start", "ts AS range_end")
+    with setting(spark, ROWS_PER_TASK_SETTING, 500):
+        counted = count_in_ranges(ranges, events, "key", "id", "event")
+    assert rows(counted.select("total")) == [(8000,)]
+    assert max(spark.read.parquet(file).count() for file in counted.inputFiles()) < 2000
+
+
 def test_forests_with_chains_stars_loops_and_lost_parents(spark, either_path, chance):
     nodes = {i: (1, i - 1 if i else None) for i in range(33)}
     nodes |= {100 + i: (2, 100 if i else 999) for i in range(20)}
