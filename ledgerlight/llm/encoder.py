@@ -32,7 +32,7 @@ _BYTE_KINDS = bytes(
     for byte in range(256)
 )
 
-_PROBE = "It's  ready, Dr. Müller...\n\n\tΟΔΟΣ 12,500.75 (é)  漢字 x.'s a.b!\r\n end "
+_PROBE = "It's  ready, Dr. Müller...\n\n\tΟΔΟΣ 12,500.75 (e\u0301)\u00a0 漢字 x.'s a.b!\r\n end "
 
 
 class Segments(NamedTuple):

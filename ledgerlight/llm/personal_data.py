@@ -175,7 +175,8 @@ def _is_valid(kind: Column, value: Column) -> Column:
         F.when(kind == "ip", F.forall(F.split(value, r"\."), lambda n: n.try_cast("int") <= 255))
         .when(kind == "card", F.length(digits).between(12, 19) & passes_luhn)
         .when(kind == "phone", F.length(digits).between(9, 15))
-        .otherwise((kind == "email") | (F.length(value) >= _MIN_IDENTIFIER_CHARS))
+        .when(kind == "email", value.isNotNull())
+        .otherwise(F.length(value) >= _MIN_IDENTIFIER_CHARS)
     )
 
 

@@ -26,7 +26,8 @@ _HIDDEN = re.compile(
 _BLOCK_TAG = re.compile(rf"</?(?i:{BLOCK_ELEMENTS})(?![\w-]){_REST_OF_TAG}")
 _TAG = re.compile(rf"<[a-zA-Z/!?]{_REST_OF_TAG}")
 _LINK = re.compile(
-    r"""<[aA]\s(?:[^<>]*?\s)??(?i:href)\s*+=\s*+(?:"([^"<]*)"|'([^'<]*)'|([^\s<>]+))"""
+    r"""<[aA](?=\s)(?>"[^"<]*"|'[^'<]*'|[^<>])*?\s(?i:href)\s*+=\s*+"""
+    r"""(?:"([^"<]*)"|'([^'<]*)'|([^\s<>]+))"""
 )
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
 
