@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerlight.analyses.catalog import attach_fields
 from ledgerlight.functions.access_rules import access_verdict, first_blocked_word
-from ledgerlight.functions.json_values import json_object, string_value
+from ledgerlight.functions.json_values import string_value, with_json_object
 from ledgerlight.functions.predicates import one_of
 from ledgerlight.operators.buckets import having
 from ledgerlight.operators.glob_join import glob_join
@@ -89,7 +89,8 @@ def replay_account_searches(
 def validate_fields(calls: DataFrame, catalog: DataFrame) -> DataFrame:
     """For each field that a search names, count the indices it targets and those that have it.
 
-    Each distinct pattern of a cluster is resolved once, however many calls use it.
+    Each distinct pattern of a cluster is resolved once, however many calls use it, and its
+    indices are asked only about the fields that those calls name.
     """
     names = F.explode(F.arrow_udf(_field_names, "array<string>")("arguments"))
     asked = written(
@@ -98,45 +99,34 @@ def validate_fields(calls: DataFrame, catalog: DataFrame) -> DataFrame:
         .filter(F.isnotnull("target"))
         .select("call_id", "cluster_name", "target", names.alias("field"))
     )
-    # Each field is paired with the null path, which every index is given: its count is that of
-    # all the targets of a pattern. Inside a struct, nulls join like any other value.
-    questions = asked.selectExpr(
-        "*", "explode(array(struct(field), struct(string(NULL) AS field))) AS path"
-    )
-    paths = (
-        attach_fields(spread(catalog))
-        .selectExpr("entry_id", "explode(array_append(fields.field, string(NULL))) AS field")
-        .select("entry_id", F.struct("field").alias("path"))
-    )
-    wanted = questions.select("path").distinct()
-    if has_few_rows(wanted):
-        paths = paths.join(F.broadcast(wanted), "path")
-
     pattern = ["cluster_name", "target"]
-    globs = asked.select(pattern).distinct().withColumn("glob", F.explode(F.split("target", ",")))
+    questions = written(asked.select(*pattern, "field").distinct())
+    globs = questions.select(pattern).distinct().withColumn("glob", F.explode(F.split("target", ",")))
     entries = catalog.select("entry_id", "cluster_name", "index_name")
-    targets = glob_join(entries, globs, "index_name", "glob", within="cluster_name")
+    matched = glob_join(entries, globs, "index_name", "glob", within="cluster_name")
+    targets = written(matched.select("entry_id", *pattern).distinct())
+
+    paths = attach_fields(spread(catalog)).select("entry_id", F.inline_outer("fields"))
     coverage = (
-        targets.select("entry_id", *pattern)
-        .distinct()
-        .join(never_broadcast(paths), "entry_id")
-        .groupBy(*pattern, "path")
-        .agg(F.count("*").alias("indices"))
+        targets.join(questions, pattern)
+        .join(never_broadcast(paths), ["entry_id", "field"])
+        .groupBy(*pattern, "field")
+        .agg(F.count("*").alias("indices_with_field"))
     )
-    answers = lookup_join(questions, coverage, [*pattern, "path"], "left", salt_by=["call_id"])
+    sizes = targets.groupBy(pattern).agg(F.count("*").alias("target_indices"))
+    answers = questions.join(coverage, [*pattern, "field"], "left").join(sizes, pattern, "left")
     return (
-        answers.fillna({"indices": 0})
-        .groupBy("call_id", "field")
-        .agg(F.max("indices").alias("target_indices"), F.min("indices").alias("indices_with_field"))
+        asked.join(written(answers), [*pattern, "field"], "left")
+        .select("call_id", "field", "target_indices", "indices_with_field")
+        .fillna(0, ["target_indices", "indices_with_field"])
         .withColumn("known", F.col("indices_with_field") > 0)
     )
 
 
 def _searches(calls: DataFrame, wanted: str) -> DataFrame:
     """The searches, with the wanted members of their arguments as ``request``."""
-    # As a generator's output, the parse is not copied into the filters that follow.
-    request = F.explode(F.array(json_object("arguments", wanted)))
-    return spread(calls.filter(one_of("tool", "search"))).withColumn("request", request)
+    searches = spread(calls.filter(one_of("tool", "search")))
+    return with_json_object(searches, "arguments", wanted).withColumnRenamed("parsed", "request")
 
 
 def _field_names(arguments: pa.Array) -> pa.Array:

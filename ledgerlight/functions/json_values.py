@@ -2,29 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import json
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.columns import ColumnOrName, column, let, quoted, string_literal
 from ledgerlight.functions.predicates import matches_regex
+from ledgerlight.strict_json import parse_each, write
+
+# Spark's parser gives up on a thousand levels or digits, and on very long keys.
+_PARSER_LIMIT = 1000
+_LEVELS_KEPT = 64
 
 
-def json_object(name: str, members: str = "") -> Column:
-    """The declared ``members`` of the JSON in a column; null unless that is one valid object.
+def with_json_object(df: DataFrame, text: str, members: str = "") -> DataFrame:
+    """Add ``parsed``: the declared ``members`` of a JSON text, or null unless it is one object.
 
     ``members`` lists struct fields, such as ``index: variant, query: string``. A member that
     does not fit its type is null and leaves the others alone.
+
+    A long text that Spark's parser refuses gets a second opinion from one without limits. If it is
+    valid, it is read from ``tamed``, a copy that wraps each oversized part in a list holding its
+    JSON text. So no size hides a word or changes a neighbour. For other rows ``tamed`` is null.
     """
-    # from_json ignores whatever follows the first value. The text is therefore parsed inside a
-    # list, ahead of an end mark that it cannot forge: its own hash.
-    text = quoted(name)
-    element = f"struct<{members}{', ' if members else ''}_end: bigint>"
-    parsed = f"""from_json(
-        concat('[', {text}, ',{{"_end":', string(xxhash64({text})), '}}]'),
-        {string_literal(f"array<{element}>")},
-        map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
-    alone = f"size(_values) = 2 AND get(_values, 1)._end = xxhash64({text})"
-    return F.expr(let("_values", parsed, f"if({alone}, _values[0], NULL)"))
+    # As a generator's output, a parse is not copied into the filters that follow.
+    first = df.withColumn("parsed", F.explode(F.array(_json_object(text, members))))
+    refused = F.when(F.isnull("parsed") & (F.octet_length(text) > _PARSER_LIMIT), F.col(text))
+    second = F.when(F.isnotnull("tamed"), _json_object("tamed", members)).otherwise(F.col("parsed"))
+    tamed = first.withColumn("tamed", F.arrow_udf(_tame_each, "string")(refused))
+    return tamed.withColumn("parsed", F.explode(F.array(second)))
 
 
 def string_value(value: ColumnOrName) -> Column:
@@ -47,3 +56,37 @@ def truth_value(written_as: ColumnOrName) -> Column:
     """The boolean in a literal or string that is written exactly as true or false."""
     text = column(written_as)
     return F.when(text.isin("true", "false"), text == "true")
+
+
+def _json_object(name: str, members: str) -> Column:
+    # from_json ignores whatever follows the first value. The text is therefore parsed inside a
+    # list, ahead of an end mark that it cannot forge: its own hash.
+    text = quoted(name)
+    element = f"struct<{members}{', ' if members else ''}_end: bigint>"
+    parsed = f"""from_json(
+        concat('[', {text}, ',{{"_end":', string(xxhash64({text})), '}}]'),
+        {string_literal(f"array<{element}>")},
+        map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
+    alone = f"size(_values) = 2 AND get(_values, 1)._end = xxhash64({text})"
+    return F.expr(let("_values", parsed, f"if({alone}, _values[0], NULL)"))
+
+
+def _tame_each(texts: pa.Array) -> pa.Array:
+    tamed = (
+        write(_tame(node, _LEVELS_KEPT), json.dumps, json.dumps) if valid else None
+        for valid, node in parse_each(texts.drop_null())
+    )
+    is_given = texts.is_valid().to_numpy(zero_copy_only=False)
+    return pa.array([next(tamed) if given else None for given in is_given], pa.string())
+
+
+def _tame(node: Any, levels: int) -> Any:
+    if isinstance(node, (list, dict)) and not levels:
+        return [write(node)]
+    if isinstance(node, list):
+        return [_tame(item, levels - 1) for item in node]
+    if isinstance(node, dict):
+        long = {key: node.pop(key) for key in list(node) if len(key) >= _PARSER_LIMIT}
+        kept = {key: _tame(item, levels - 1) for key, item in node.items()}
+        return kept | ({" " * _PARSER_LIMIT: [write(long)]} if long else {})
+    return [write(node)] if isinstance(node, bytes) and len(node) >= _PARSER_LIMIT else node

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerlight.functions.columns import let, quoted
 from ledgerlight.functions.masks import masked_sql, redaction_totals
-from ledgerlight.strict_json import encodable, parse_each
+from ledgerlight.strict_json import encodable, parse_each, write
 
 _PARTS = pa.struct([("frame", pa.list_(pa.string())), ("values", pa.list_(pa.string()))])
 
@@ -47,28 +47,15 @@ def redact_json(df: DataFrame, document: str) -> DataFrame:
 
 def _take_apart(documents: pa.Array) -> pa.Array:
     """Split documents into their string values and the frame of JSON text around these."""
-    parts = []
-    for valid, document in parse_each(documents):
-        values: list[str] = []
-        try:
-            frame = _frame(document, values).split("\0") if valid else None
-        except RecursionError:
-            frame = None
-        parts.append((frame, values))
+    parts = [_split(document) if valid else (None, []) for valid, document in parse_each(documents)]
     return pa.array(parts, _PARTS)
 
 
-def _frame(node: Any, values: list[str]) -> str:
-    """Write a node as JSON with a NUL in place of each string value, which goes to ``values``."""
-    match node:
-        case str():
-            values.append(encodable(node))
-            return "\0"
-        case dict():
-            members = [f"{json.dumps(key)}:{_frame(item, values)}" for key, item in node.items()]
-            return "{" + ",".join(members) + "}"
-        case list():
-            return "[" + ",".join([_frame(item, values) for item in node]) + "]"
-        case bytes():
-            return node.decode()
-    return json.dumps(node)
+def _split(document: Any) -> tuple[list[str], list[str]]:
+    values = []
+
+    def set_aside(value: str) -> str:
+        values.append(encodable(value))
+        return "\0"
+
+    return write(document, set_aside, json.dumps).split("\0"), values

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlight.functions.json_values import json_object
+from ledgerlight.functions.json_values import with_json_object
 from ledgerlight.operators.skew import gather_for_write
 from ledgerlight.sources.index_store import FOLDER, folder_of, index_of_folder
 
@@ -25,19 +25,20 @@ def write_json_indices(
         F.col(index_col).alias("index_name"),
         F.col(document_col).alias("text"),
     )
-    checked = gather_for_write(documents, "index_name").withColumn(
-        "readable", json_object("text").isNotNull()
-    )
-    # Valid JSON has line breaks only between tokens, where a space does as well.
+    checked = with_json_object(gather_for_write(documents, "index_name"), "text")
+    # Valid JSON has line breaks only between tokens, where a space does as well. A document that
+    # is too much for Spark's parser is stored as a string, beside a copy that it can read.
     on_one_line = F.regexp_replace("text", r"[\r\n]", " ")
+    with_copy = F.concat("tamed", F.lit(',"original":'), F.to_json(F.array("text")))
+    document = F.when(F.isnull("tamed"), on_one_line).otherwise(with_copy)
     line = F.concat(
-        F.lit('{"id":'), F.col("id").cast("string"), F.lit(',"document":'), on_one_line, F.lit("}")
+        F.lit('{"id":'), F.col("id").cast("string"), F.lit(',"document":'), document, F.lit("}")
     )
     reject = F.to_json(F.struct("id", "index_name", "text"))
-    readable = F.col("readable")
+    readable = F.isnotnull("parsed")
     lines = checked.select(
         F.when(readable, line).otherwise(reject).alias("line"),
-        readable,
+        readable.alias("readable"),
         F.when(readable, folder_of("index_name")).otherwise(_SET_ASIDE).alias(FOLDER),
     )
     lines.write.mode("append").partitionBy("readable", FOLDER).text(root)

@@ -3,14 +3,21 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
+from functools import partial
 from typing import Any
 
 import pyarrow as pa
 
+_WHITE_SPACE = re.compile(r"[ \t\n\r]*")
+_CLOSERS = {list: "]", dict: "}"}
+
+_quoted = partial(json.dumps, ensure_ascii=False)
+
 
 def parse_each(texts: pa.Array) -> Iterator[tuple[bool, Any]]:
-    """Yield whether each text is valid JSON, and its value.
+    """Yield whether each text is valid JSON, and its value. Neither depth nor size is limited.
 
     Numbers come back as their spelling, in bytes, so that none loses a digit.
     """
@@ -19,11 +26,34 @@ def parse_each(texts: pa.Array) -> Iterator[tuple[bool, Any]]:
     )
     for text in texts.to_pylist():
         try:
-            yield True, decoder.decode(text or "")
-        except (ValueError, RecursionError):
+            yield True, _parse(text or "", decoder)
+        except ValueError:
             yield False, None
 
 
+def write(
+    node: Any, write_value: Callable[[str], str] = _quoted, write_key: Callable[[str], str] = _quoted
+) -> str:
+    """Write a parsed value as compact JSON. The two functions spell its strings, in their order."""
+    parts, stack = [], [node]
+    while stack:
+        match node := stack.pop():
+            case str():
+                parts.append(write_value(node))
+            case bytes():
+                parts.append(node.decode(errors="surrogatepass"))
+            case list() | dict() if node:
+                is_list = isinstance(node, list)
+                stack.append(_CLOSERS[type(node)].encode())
+                for key in reversed(range(len(node)) if is_list else node):
+                    label = "" if is_list else f"{write_key(key)}:"
+                    stack += [node[key], label.encode(errors="surrogatepass"), b","]
+                stack[-1] = b"[" if is_list else b"{"
+            case _:
+                parts.append(json.dumps(node))
+    return "".join(parts)
+
+
 def members(node: Any, *path: str) -> dict[str, Any]:
     """The object at a path below a node; empty if there is none."""
     for key in path:
@@ -38,5 +68,45 @@ def encodable(text: str) -> str:
     return text.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
 
 
+def _parse(text: str, decoder: json.JSONDecoder) -> Any:
+    try:
+        return decoder.decode(text)
+    except RecursionError:
+        return _parse_with_a_stack(text, decoder)
+
+
+def _parse_with_a_stack(text: str, decoder: json.JSONDecoder) -> Any:
+    """Keep the open lists and objects on a stack, and leave only plain values to the decoder."""
+    at, document = 0, []
+    stack: list[Any] = [document]
+
+    def takes(sign: str) -> bool:
+        nonlocal at
+        at = _WHITE_SPACE.match(text, at).end()
+        at += (found := text.startswith(sign, at))
+        return found
+
+    while True:
+        if isinstance(parent := stack[-1], dict):
+            key, at = decoder.raw_decode(text, at - 1) if takes('"') else (None, at)
+            if key is None or not takes(":"):
+                raise ValueError(f"A member is expected at {at}.")
+        if (value := [] if takes("[") else {} if takes("{") else None) is None:
+            value, at = decoder.raw_decode(text, at)
+        if isinstance(parent, dict):
+            parent[key] = value
+        else:
+            parent.append(value)
+        if type(value) in _CLOSERS and not takes(_CLOSERS[type(value)]):
+            stack.append(value)
+            continue
+        while len(stack) > 1 and takes(_CLOSERS[type(stack[-1])]):
+            stack.pop()
+        if len(stack) == 1 and _WHITE_SPACE.fullmatch(text, at):
+            return document[0]
+        if len(stack) == 1 or not takes(","):
+            raise ValueError(f"Unexpected text at {at}.")
+
+
 def _refuse_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON.")

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import io
+import math
 import re
 from contextlib import redirect_stdout
 
 import pytest
 
+from ledgerlight import runtime
+from ledgerlight.operators import skew
 from ledgerlight.operators.skew import ROWS_PER_TASK_SETTING
 from ledgerlight.plans.directory import all_reports
 from ledgerlight.sources.families import read_families
@@ -24,8 +27,12 @@ def explained(df, mode="formatted"):
     return printed.getvalue()
 
 
-@pytest.fixture
-def plan_of(spark, tiny_export):
+@pytest.fixture(params=["small files", "large files"])
+def plan_of(request, spark, tiny_export, monkeypatch):
+    """Plans as they are, and as they would be once inputs are sampled for heavy keys."""
+    if request.param == "large files":
+        for module in (runtime, skew):
+            monkeypatch.setattr(module, "stored_bytes", lambda df: math.inf)
     return lambda name: explained(REPORTS[name](spark, tiny_export))
 
 
@@ -53,15 +60,15 @@ def test_filters_and_columns_reach_the_scan(plan_of, name, pushed, read):
         assert schema.count(":") == read
 
 
-@pytest.mark.parametrize(
-    "name", ["mask_cards", "redact_text", "redact_spans", "screen_query_log", "filter_match"]
-)
+@pytest.mark.parametrize("name", ["mask_cards", "redact_text", "redact_spans", "filter_match"])
 def test_text_work_needs_neither_python_nor_a_shuffle(plan_of, name):
     plan = plan_of(name)
     assert "Python" not in plan and count("Exchange", plan) == 0
 
 
-@pytest.mark.parametrize("name", ["redact_json", "redact_two_stage", "flatten_mappings"])
+@pytest.mark.parametrize(
+    "name", ["redact_json", "redact_two_stage", "flatten_mappings", "screen_query_log"]
+)
 def test_python_runs_once_per_row_and_through_arrow(plan_of, name):
     plan = plan_of(name)
     assert count("ArrowEvalPython", plan) == 1 and count("BatchEvalPython", plan) == 0

@@ -132,3 +132,24 @@ def test_fields_of_odd_searches(spark, either_path):
 def test_fields_of_all_captured_searches(spark, export):
     expected = expected_validation(stored(export, "tool_calls"), stored(export, "index_catalog"))
     assert_rows(validate_query_fields(spark, export), expected)
+
+
+@pytest.mark.parametrize("depth", [1_100, 100_000])
+def test_no_depth_or_size_hides_anything(spark, depth):
+    deep = "[" * depth + '{"scr\\u0069pt": 1}' + "]" * depth
+    term = '{"query": {"term": {"sender_id.keyword": "A"}}}'
+    calls = searches(
+        spark,
+        [
+            f'{{"index": "logs-a", "query": {deep}}}',
+            f'{{"index": "transactions-*", "size": {"9" * depth}, "query": {term}}}',
+            f'{{"index": {deep}, "query": {{"{"k" * depth}_b\\u0075lk": 1}}}}',
+            f'{{"index": "logs-a", "query": {deep[:-1]}}}',
+        ],
+    )
+    words = request_log.screen_queries(calls).drop("allowed")
+    assert_rows(words, enumerate(["script", None, "_bulk", None]))
+    targets = request_log.screen_targets(calls, []).drop("verdict")
+    assert_rows(targets, enumerate(["logs-a", "transactions-*", None, None]))
+    payments = table(spark, "payments", [{"payment_id": 1, "sender_id": "A"}])
+    assert_rows(request_log.replay_account_searches(calls, payments), [(1, "A", None, 1)])
