@@ -14,7 +14,10 @@ from pyspark.sql.types import (
     VariantType,
 )
 
-from ledgerlight.functions.columns import quoted, string_literal
+from ledgerlight.functions.columns import let, quoted, string_literal
+
+# A string in compact JSON, with the colon behind it if it is a key.
+_JSON_STRING = string_literal(r'"(?:[^"\\]++|\\.)*+":?')
 
 
 class StringSlots:
@@ -24,6 +27,7 @@ class StringSlots:
     depth 0, a list of strings at depth 1, and so on. ``rebuilt`` has a copy of each column that
     holds strings. A copy takes its strings, by position, from the ``text`` of the structs in the
     column ``<changes><depth>``, and keeps those for which it finds null. Map keys have no slot.
+    A variant counts as the list of its string values.
     """
 
     def __init__(self, fields: Iterable[StructField], changes: str) -> None:
@@ -52,8 +56,20 @@ class StringSlots:
         if isinstance(kind, MapType):
             values = self._copy(f"map_values({value})", ArrayType(kind.valueType), around)
             return f"map_from_arrays(map_keys({value}), {values})"
+        if isinstance(kind, VariantType):
+            return self._copy_variant(value, around)
         return f"coalesce({self._new_slot(value, around)}.text, {value})"
 
+    def _copy_variant(self, value: str, around: tuple[str, ...]) -> str:
+        """Take its JSON apart at the strings, and parse it again if any of them has changed."""
+        tokens = f"regexp_extract_all(to_json({value}), {_JSON_STRING}, 0)"
+        old = f"transform({tokens}, _json -> if(endswith(_json, ':'), NULL, parse_json(_json)::string))"
+        spelled = f"zip_with({tokens}, _new, (_json, _own) -> nvl(to_json(_own::variant), _json))"
+        gaps = f"split(to_json({value}), {_JSON_STRING})"
+        text = f"array_join(zip_with({gaps}, {spelled}, (_gap, _json) -> _gap || nvl(_json, '')), '')"
+        new = self._copy(old, ArrayType(StringType()), around)
+        return let("_new", new, f"if(_new <=> {old}, {value}, parse_json({text}))")
+
     def _new_slot(self, value: str, around: tuple[str, ...]) -> str:
         for depth, items in reversed(list(enumerate(around))):
             value = f"coalesce(transform({items}, _item{depth} -> {value}), array())"
@@ -84,12 +100,10 @@ def flattened_sql(lists: str, depth: int) -> str:
 
 
 def _holds_strings(kind: DataType) -> bool:
-    if isinstance(kind, VariantType):
-        raise TypeError("A variant has no schema to follow: use to_json and redact_json for it.")
     if isinstance(kind, StructType):
         return any(_holds_strings(field.dataType) for field in kind)
     if isinstance(kind, ArrayType):
         return _holds_strings(kind.elementType)
     if isinstance(kind, MapType):
         return _holds_strings(kind.valueType)
-    return isinstance(kind, StringType)
+    return isinstance(kind, (StringType, VariantType))

@@ -31,14 +31,29 @@ def redact_records(
 ) -> DataFrame:
     """Mask all strings in the ``columns`` (by default, in all), in a batch or in a stream.
 
-    ``redaction_count`` and ``redacted_types`` are added. Map keys, numbers and nulls are never
-    changed, even where they hold personal data.
+    ``redaction_count`` and ``redacted_types`` are added as the last two columns. No column of the
+    input is replaced: an added name that is taken gets underscores behind it. The keys of maps and
+    variants, numbers and nulls are never changed, even where they hold personal data.
 
     A ``detector`` switches on a second stage, which replaces the names, addresses and other
     entities that it finds in the masked text. ``stage_one_count``, ``stage_one_types`` and
     ``stage_two_count`` then tell the stages apart.
     """
-    fields = list(df.schema) if columns is None else [df.schema[name] for name in columns]
+    # Under plain aliases, no name of the input can meet one that is used on the way.
+    names, aliases = df.columns, [f"_column{place}" for place in range(len(df.columns))]
+    chosen = aliases if columns is None else [aliases[names.index(name)] for name in columns]
+    redacted = _redact(df.toDF(*aliases), chosen, detector, categories)
+    for added in redacted.columns[len(names) :]:
+        while added in map(str.lower, names):
+            added += "_"
+        names = [*names, added]
+    return redacted.toDF(*names)
+
+
+def _redact(
+    df: DataFrame, columns: Sequence[str], detector: Detector | None, categories: Sequence[str]
+) -> DataFrame:
+    fields = [df.schema[name] for name in columns]
     slots = StringSlots(fields, changes="_changed")
     depths = list(slots.gathered)
     for depth in depths:

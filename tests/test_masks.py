@@ -119,10 +119,26 @@ def test_a_record_with_a_very_long_list_is_masked_in_linear_time(spark):
     assert time.monotonic() - started < 60
 
 
-def test_records_without_strings_pass_and_variants_are_refused(spark):
+def test_records_without_strings_pass(spark):
     assert rows(redact_records(spark.range(1))) == [(0, 0, [])]
-    with pytest.raises(TypeError):
-        redact_records(spark.range(1).select(F.parse_json(F.lit("1"))))
+
+
+def test_variants_are_masked_at_any_depth(spark):
+    document = '{"a@b.test":["ada\\u0040b.test",1.5,null],"q":"\\":\\n900-11-2222","z":":"}'
+    masked = '{"a@b.test":["a***@b.test",1.5,null],"q":"\\":\\n***-**-****","z":":"}'
+    texts = local_table(spark, [(document,), ("7",), (None,)], "doc string")
+    variants = texts.selectExpr("parse_json(doc) AS top", "array(struct(top)) AS nested")
+    assert_rows(
+        redact_records(variants).selectExpr("to_json(top)", "to_json(nested[0].top)", "redaction_count"),
+        [(masked, masked, 4), ("7", "7", 0), (None, None, 0)],
+    )
+
+
+def test_no_input_column_is_overwritten(spark):
+    names = ["Redaction_Count", "redacted_types", "redacted_types_", "_changed0", "a.b"]
+    redacted = redact_records(spark.range(1).select(*(F.lit("ada@b.test").alias(n) for n in names)))
+    assert redacted.columns == [*names, "redaction_count_", "redacted_types__"]
+    assert rows(redacted) == [(*["a***@b.test"] * 5, 5, ["email"])]
 
 
 def test_masked_copy_of_the_profiles(spark, export, tmp_path):
@@ -177,10 +193,11 @@ def test_json_examples(spark, document, valid, result, count):
     assert rows(masked.select("valid_json", "doc", "redaction_count")) == [(valid, result, count)]
 
 
-def test_json_nested_beyond_any_stack_is_still_masked(spark):
-    document = "[" * 100_000 + '"ada@b.test"' + "]" * 100_000
+@pytest.mark.parametrize("depth", [1_100, 100_000])
+def test_json_nested_beyond_any_stack_is_still_masked(spark, depth):
+    document = '{"k":[' * depth + '"ada\\u0040b.test",{},[],1.50,null' + "]}" * depth
     masked = redact_json(local_table(spark, [(document,)], "doc string"), "doc").first()
-    assert masked.doc == document.replace("ada@", "a***@")
+    assert masked.valid_json and masked.doc == document.replace("ada\\u0040", "a***@")
 
 
 def test_masked_replies(spark, export):
