@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.predicates import one_of
 from ledgerlight.functions.wording import VARIABLE, ascii_lower, message_template, plain_words
 from ledgerlight.operators.buckets import buckets, having
-from ledgerlight.operators.forests import resolve_forest
+from ledgerlight.operators.forests import follow_to_roots
 from ledgerlight.operators.skew import lookup_join
 from ledgerlight.runtime import written
 
@@ -36,7 +38,8 @@ CAUSES = {
     "cut-off missed": r"cut ?off|booking window|annahmeschluss|heure limite|hora limite",
     "duplicate": r"duplicate|already (booked|processed|exists)|doppelt\w*|doublon|duplicad[oa]",
     "authentication": (
-        r"token|one time code|credentials?|password|unauthori[sz]ed|authenti\w+"
+        r"token( \w+){0,3} (expired|invalid|revoked)|(expired|invalid|revoked)( \w+)? token"
+        r"|one time code|credentials?|password|unauthori[sz]ed|authenti\w+"
         r"|passwort|mot de passe|wachtwoord|contrasena"
     ),
     "connection failure": (
@@ -54,6 +57,10 @@ FILLER_WORDS = (
 # A word is taken for a variable if its template's typical word is this many times as common.
 _RARITY = 20
 
+# What agreeing on a known cause adds to a similarity, and disagreeing takes away. Equal words or a
+# telling error code can each add 1, and so outweigh it.
+_CAUSE_WEIGHT = 0.6
+
 _SEEN = {"first_seen": (F.min, "ts"), "last_seen": (F.max, "ts")}
 
 
@@ -61,7 +68,7 @@ def error_patterns(logs: DataFrame) -> DataFrame:
     """Count error entries, as delivered, by message pattern, with their spread and time span."""
     errors = having(logs.filter(one_of("log_level", "ERROR")), "message")
     templates = buckets(
-        errors.withColumn("template", message_template("message")),
+        errors.withColumn("template", message_template(F.substring_index("message", "\n", 1))),
         ["template", "service"],
         extremes=_SEEN,
     )
@@ -73,19 +80,24 @@ def error_patterns(logs: DataFrame) -> DataFrame:
     return having(patterns, "occurrences")
 
 
-def error_clusters(logs: DataFrame, payments: DataFrame, min_similarity: float = 0.6) -> DataFrame:
+def error_clusters(
+    logs: DataFrame,
+    payments: DataFrame,
+    min_similarity: float = 0.6,
+    causes: Mapping[str, str] = CAUSES,
+) -> DataFrame:
     """Cluster the error messages of logs and payments by likely cause: one row per wording.
 
-    Messages shrink to their distinct wordings first. Each wording is then compared with a few
-    leaders only: the commonest wording of its known cause, of its usual error code and of each
-    of its words. It follows the best one that fits, and the chains of followers form the
-    clusters. Wordings with different known causes never join.
+    Every message that is not blank counts, with all its lines. Messages shrink to their distinct
+    wordings first. Each wording is then compared with a few leaders only: the commonest wording of
+    its usual error code, of each of its words, and of the first of the optional ``causes`` that it
+    names. It follows the best one that fits, and the chains of followers form the clusters.
     """
-    wordings = written(_wordings(written(_templates(logs, payments))))
-    # Any wording may follow any other, so all share one tree. It is split if it proves heavy.
-    nodes = wordings.select(F.lit(0).cast("bigint").alias("tree"), "node")
-    links = nodes.join(_best_leaders(wordings, min_similarity), "node", "left")
-    clustered = written(resolve_forest(links).select("node", "root").join(wordings, "node"))
+    wordings = written(_wordings(written(_templates(logs, payments)), causes))
+    roots = follow_to_roots(_best_leaders(wordings, min_similarity))
+    clustered = written(
+        wordings.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    )
     at_root = F.col("node") == F.col("root")
     clusters = clustered.groupBy("root").agg(
         F.max(F.when(at_root, F.coalesce("cause", "wording"))).alias("cluster"),
@@ -104,13 +116,13 @@ def error_clusters(logs: DataFrame, payments: DataFrame, min_similarity: float =
     )
 
 
-def known_cause(words: str) -> Column:
-    """The first of the ``CAUSES`` that a column of plain words names; null if there is none."""
+def known_cause(words: str, causes: Mapping[str, str] = CAUSES) -> Column:
+    """The first of the causes that a column of plain words names; null if there is none."""
     named = [
         F.when(F.col(words).rlike(rf"\b(?:{phrases})\b"), cause)
-        for cause, phrases in CAUSES.items()
+        for cause, phrases in causes.items()
     ]
-    return F.coalesce(*named)
+    return F.coalesce(*named, F.lit(None).cast("string"))
 
 
 def _templates(logs: DataFrame, payments: DataFrame) -> DataFrame:
@@ -121,9 +133,11 @@ def _templates(logs: DataFrame, payments: DataFrame) -> DataFrame:
     messages = logged.union(
         payments.selectExpr("payment_id", "false", "error_message", "error_code", "ts")
     )
-    worded = messages.filter(F.col("message").rlike(r"\A[ \t\r]*+[^\n]"))
+    # The frames of a stack trace are variables too. How many there are says nothing.
+    unframed = F.regexp_replace("message", r"\n[ \t]++at (?=[^\s0-9]*+[0-9])", " ")
+    template = F.regexp_replace(message_template(unframed), r"(?<=<\*>) <\*>", "")
     return buckets(
-        worded.withColumn("template", F.lower(message_template("message"))),
+        messages.filter(F.col("message").rlike(r"\S")).withColumn("template", F.lower(template)),
         ["template", "error_code"],
         once="id",
         counts={"in_logs": F.col("logged"), "in_payments": ~F.col("logged")},
@@ -155,7 +169,7 @@ def _without_rare_words(templates: DataFrame) -> DataFrame:
     )
 
 
-def _wordings(templates: DataFrame) -> DataFrame:
+def _wordings(templates: DataFrame, causes: Mapping[str, str]) -> DataFrame:
     """One row per distinct wording, with its counts, usual error code, words and known cause."""
     by_use = F.when(F.trim("error_code") != "", F.struct(-F.col("in_payments"), "error_code"))
     # Settings such as timeout=false describe a state; they do not name a cause.
@@ -175,7 +189,7 @@ def _wordings(templates: DataFrame) -> DataFrame:
             {
                 "node": F.xxhash64("wording"),
                 "occurrences": F.col("in_logs") + F.col("in_payments"),
-                "cause": known_cause("prose"),
+                "cause": known_cause("prose", causes),
                 "words": F.filter(telling, lambda word: F.length(word) > 2),
             }
         )
@@ -195,11 +209,10 @@ def _best_leaders(wordings: DataFrame, min_similarity: float) -> DataFrame:
     # A shared error code counts as far as its leader dominates it, so a catch-all code joins
     # nothing, while a specific one joins even wordings in different languages.
     similarity = F.expr(
-        """CASE WHEN own.cause = leader.cause THEN 2.0D
-                WHEN own.cause IS NOT NULL THEN 0.0D
-                ELSE 2 * size(array_intersect(own.words, leader.words))
-                         / greatest(size(own.words) + size(leader.words), 1)
-                     + if(startswith(anchor, 'code:'), leader_share, 0.0D) END"""
+        f"""2 * size(array_intersect(own.words, leader.words))
+                / greatest(size(own.words) + size(leader.words), 1)
+            + if(startswith(anchor, 'code:'), leader_share, 0)
+            + nvl(2 * int(own.cause = leader.cause) - 1, 0) * {_CAUSE_WEIGHT}D"""
     )
     best = F.max(F.struct(similarity, "leader.occurrences", "leader.node"))
     return (

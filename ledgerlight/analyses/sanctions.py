@@ -17,10 +17,6 @@ from ledgerlight.operators.fuzzy_join import fuzzy_join
 from ledgerlight.operators.skew import has_few_rows, lookup_join
 from ledgerlight.runtime import spread, written
 
-# Two or more capitalised words in a row, which is how a name stands out in free text.
-_NAME_IN_TEXT = r"(?<!\p{L})\p{Lu}[\p{L}\p{M}'’-]*+(?: \p{Lu}[\p{L}\p{M}'’-]*+)++"
-_LONGEST_NAME_IN_TEXT = 4
-
 _RESPELLING_PENALTY = 0.03
 
 _HIT = ("screened_name", "list_id", "listed_name", "score")
@@ -51,20 +47,28 @@ def match_names(
 def screen(
     profiles: DataFrame, payments: DataFrame, watchlist: DataFrame, max_edits: int = 1
 ) -> DataFrame:
-    """One alert per customer and list entry, and one per payment and suspicious ``role`` in it.
+    """One alert per suspicious customer, and one per payment and suspicious ``role`` in it.
 
     Every name and account that a customer has ever had counts. A payment is reported if such a
-    customer ordered it, holds its sending or receiving account or its payee IBAN, or if its memo
-    spells out a listed name. Its alert shows the best of that party's ``hits``. A customer's own
-    alerts have the role ``customer`` and no payment.
+    customer ordered it, holds its sending or receiving account or its payee IBAN, or if any words
+    in a row of its memo spell a listed name. An alert shows the best of that party's ``hits``;
+    :func:`match_names` lists them all. A customer's own alert has the role ``customer``.
     """
     customers = having(profiles, "full_name").selectExpr("user_id", "full_name AS screened_name")
-    mentions = payments.select(*_PAYMENT, F.explode(_names_in("memo")).alias("screened_name"))
+    stretches = _stretches("memo", _name_lengths(watchlist)).alias("stretches")
+    memos = written(spread(having(payments, "memo")).select(*_PAYMENT, stretches))
+    mentions = memos.select(*_PAYMENT, F.explode("stretches").alias("screened_name"))
     names = customers.select("screened_name").union(mentions.select("screened_name"))
-    hits = written(match_names(names, watchlist, max_edits))
-    listed = lookup_join(customers, hits, ["screened_name"], salt_by=["user_id"]).distinct()
 
-    watched = written(_watched_handles(profiles, listed, hits))
+    # Hits shrink to one row per name, then per customer: many namesakes never meet many entries.
+    hits = match_names(names, watchlist, max_edits).selectExpr("*", "1L AS hits")
+    of_name = written(_best(hits, "screened_name"))
+    listed = lookup_join(customers.distinct(), of_name, ["screened_name"], salt_by=["user_id"])
+    of_customer = written(_best(listed, "user_id"))
+    held = lookup_join(_handles(profiles), of_customer, ["user_id"], salt_by=["handle"])
+    named = of_name.selectExpr("*", "'name:' || screened_name AS handle")
+    watched = written(_best(held, "handle").unionByName(named, allowMissingColumns=True))
+
     parties = payments.selectExpr(
         *_PAYMENT,
         """stack(4, 'ordering_customer', 'user:' || user_id, 'sender', 'account:' || sender_id,
@@ -74,35 +78,30 @@ def screen(
     flagged = lookup_join(
         parties, watched, ["handle"], salt_by=["payment_id"], broadcast=has_few_rows(watched)
     )
-    own = listed.selectExpr("'customer' AS role", "user_id", *_HIT, "1L AS hits")
+    own = of_customer.selectExpr("'customer' AS role", "user_id", *_HIT, "hits")
     return own.unionByName(flagged.drop("handle").distinct(), allowMissingColumns=True)
 
 
-def _watched_handles(profiles: DataFrame, listed: DataFrame, hits: DataFrame) -> DataFrame:
-    """Each user id, account, IBAN or name that points to the list, with its best hit."""
+def _best(hits: DataFrame, key: str) -> DataFrame:
+    """Each key's best hit, with the sum of its ``hits``."""
+    ranked = [name for name in (*reversed(_HIT), "user_id") if name in hits.columns and name != key]
+    return (
+        hits.groupBy(key)
+        .agg(F.max(F.struct(*ranked)).alias("best"), F.sum("hits").alias("hits"))
+        .select(key, "best.*", "hits")
+    )
+
+
+def _handles(profiles: DataFrame) -> DataFrame:
+    """The user id, accounts and IBANs by which each customer can appear in a payment."""
     held = """flatten(transform(accounts,
         held -> array('account:' || held.account_id, 'iban:' || held.iban)))"""
-    handles = (
+    return (
         profiles.selectExpr("user_id", f"array('user:' || user_id) || nvl({held}, array()) AS all")
         .select("user_id", F.explode_outer("all").alias("handle"))
         .filter(F.col("handle").rlike(r":\s*\S"))
         .distinct()
     )
-    # Hits shrink to one row per customer first: many accounts must not meet many names.
-    best = F.max(F.struct(*reversed(_HIT), "user_id")).alias("best")
-    of_customer = listed.groupBy("user_id").agg(best, F.count("*").alias("hits"))
-    of_name = (
-        hits.selectExpr("*", "'name:' || screened_name AS handle", "string(NULL) AS user_id")
-        .groupBy("handle")
-        .agg(best, F.count("*").alias("hits"))
-    )
-    return (
-        lookup_join(handles, of_customer, ["user_id"], salt_by=["handle"])
-        .groupBy("handle")
-        .agg(F.max("best").alias("best"), F.sum("hits").alias("hits"))
-        .unionByName(of_name)
-        .select("handle", "best.*", "hits")
-    )
 
 
 def _forms(df: DataFrame, side: str, any_start: bool = False) -> DataFrame:
@@ -126,11 +125,21 @@ def _forms(df: DataFrame, side: str, any_start: bool = False) -> DataFrame:
     )
 
 
-def _names_in(text: str) -> Column:
-    """Every stretch of two to four words within the runs of capitalised words of a text."""
-    runs = f'regexp_extract_all({text}, r"{_NAME_IN_TEXT}", 0)'
-    lengths = f"sequence(2, {_LONGEST_NAME_IN_TEXT})"
-    from_word = f"transform({lengths}, n -> array_join(slice(words, at, n), ' '))"
-    stretches = f"flatten(transform(sequence(1, size(words) - 1), at -> {from_word}))"
-    of_run = let("words", "split(run, ' ')", stretches)
-    return F.expr(f"array_distinct(flatten(transform({runs}, run -> {of_run})))")
+def _name_lengths(watchlist: DataFrame) -> list[int]:
+    """The numbers of words in listed names, also with one word split or two written as one."""
+    n_words = F.size(F.split(plain_words("listed_name"), " "))
+    listed = having(watchlist, "listed_name").agg(F.collect_set(n_words)).first()[0]
+    return sorted({length + change for length in listed for change in (-1, 0, 1)} - {0})
+
+
+def _stretches(text: str, lengths: list[int]) -> Column:
+    """The distinct runs of plain words in a whole text that have one of the lengths."""
+
+    def of_length(words: Column, length: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - length + 1, F.lit(1)))
+        return F.transform(starts, lambda at: F.array_join(F.slice(words, at, length), " "))
+
+    def of_text(words: Column) -> Column:
+        return F.flatten(F.transform(F.lit(lengths or [1]), lambda n: of_length(words, n)))
+
+    return F.array_distinct(F.transform(F.array(F.split(plain_words(text), " ")), of_text)[0])

@@ -29,8 +29,8 @@ _SPELLINGS = (
 
 
 def message_template(message: ColumnOrName) -> Column:
-    """The first line of a message, with ``<*>`` for each word that holds a digit or an ``@``."""
-    line = F.regexp_replace(F.substring_index(message, "\n", 1), r"[ \t\r]+", " ")
+    """A message on one line, with ``<*>`` for each word that holds a digit or an ``@``."""
+    line = F.regexp_replace(message, r"[ \t\r\n]+", " ")
     return F.trim(F.regexp_replace(line, r"(?<![^ ])[^ 0-9@]*+[0-9@][^ ]*+", VARIABLE))
 
 

@@ -36,6 +36,17 @@ def resolve_forest(nodes: DataFrame, inherit: Sequence[str] = ()) -> DataFrame:
     return _resolve_in_tasks(ordinary, inherit).unionByName(_resolve_by_joins(large, inherit))
 
 
+def follow_to_roots(links: DataFrame) -> DataFrame:
+    """The ``root`` of each ``node`` that has a ``parent``, where trees are unknown and loops absent."""
+    pointers = written(links.select("node", F.col("parent").alias("root")))
+    while True:
+        above = pointers.selectExpr("node AS root", "root AS next_root")
+        jumped = written(pointers.join(above, "root", "left"))
+        if jumped.filter(F.isnotnull("next_root")).isEmpty():
+            return pointers
+        pointers = jumped.select("node", F.coalesce("next_root", "root").alias("root"))
+
+
 def _resolve_in_tasks(nodes: DataFrame, inherit: Sequence[str]) -> DataFrame:
     def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for trees in _whole_trees(batches):

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlight.operators.skew import never_broadcast, rows_per_task
+from ledgerlight.operators.skew import lookup_join, rows_per_task
+from ledgerlight.runtime import written
 
 # This many bare hashes take as much room in a broadcast as one ordinary row.
 _HASHES_PER_ROW = 8
@@ -19,7 +20,8 @@ def fuzzy_join(
     Two texts pair up if leaving out at most that many characters of each makes them equal, and
     ``edits`` is the least number that does. This finds every insertion, omission, replacement
     and swap. Texts meet in an equi-join on their shortened forms, so each only ever meets the
-    texts that it pairs with. ``right`` should be the smaller side.
+    texts that it pairs with. A form that many texts of ``left`` share is split over tasks.
+    ``right`` should be the smaller side.
     """
     known = _shortened(right, right_col, max_edits, "_right_cuts")
     forms, longest = known.agg(F.count("*"), F.max(F.length(right_col))).first()
@@ -28,9 +30,9 @@ def fuzzy_join(
     if forms <= _HASHES_PER_ROW * rows_per_task(known.sparkSession):
         # Nearly all forms match nothing, and are dropped ahead of the shuffle.
         hashes = F.broadcast(known.select(F.xxhash64("_form").alias("_hash")))
-        probes = probes.join(hashes, F.xxhash64("_form") == F.col("_hash"), "left_semi")
+        probes = written(probes.join(hashes, F.xxhash64("_form") == F.col("_hash"), "left_semi"))
     return (
-        probes.join(never_broadcast(known), "_form")
+        lookup_join(probes, known, ["_form"], salt_by=[left_col], broadcast=False)
         .groupBy(*left.columns, *right.columns)
         .agg(F.min(F.greatest("_left_cuts", "_right_cuts")).alias("edits"))
     )

@@ -97,7 +97,7 @@ def test_times_are_cut_in_utc_also_before_1970(spark):
 
 def test_wording(spark):
     made = spark.range(1).select(
-        wording.ascii_lower(wording.message_template(F.lit(" ÉCHEC\tof  x@y, Row-7 \r\nat line"))),
+        wording.ascii_lower(wording.message_template(F.lit(" ÉCHEC\tof  x@y, Row-7 \r\n"))),
         wording.plain_words(F.lit("  Straße-ØY, d'Éloïse 7 ")),
         wording.common_spelling(F.lit("philipp yousef")),
     )

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections import defaultdict
 from itertools import combinations
 
+import pytest
+
 from ledgerlight.analyses import sanctions
 from ledgerlight.analyses.error_messages import error_clusters
 from ledgerlight.plans import telemetry
@@ -53,13 +55,33 @@ def test_payments_are_traced_through_every_role(spark, either_path):
     assert_rows(
         alerts.select("payment_id", "role", "user_id", "list_id", "hits"),
         [
-            *((None, "customer", "u", entry, 1) for entry in (0, 1)),
+            (None, "customer", "u", 0, 2),
             *((*role, "u", 0, 2) for role in roles),
             (3, "memo", None, 0, 2),
         ],
     )
 
 
+def test_memos_are_screened_whatever_the_case_punctuation_and_length_of_a_name(spark):
+    memos = [
+        "for Zorvath Mellikov",
+        "for zorvath mellikov, thanks",
+        "Mellikov, Zorvath",
+        "rent\nZorvath  Mellikov",
+        "to Jan van der Zorv today",
+        "Arvo Belisk Corund Dastel Emrith",
+        "invoice 7 of fulgorix",
+    ]
+    clean = ["Jan van der Berg", "Zorvath met Anna Mellikov", "", "12", None]
+    payments = [{"payment_id": i, "memo": memo} for i, memo in enumerate(memos + clean)]
+    alerts = sanctions.screen(
+        table(spark, "customer_profiles", []),
+        table(spark, "payments", payments),
+        watchlist(spark, "Zorvath Mellikov", "Jan van der Zorv", memos[5], "Fulgorix", None),
+    )
+    assert_rows(alerts.select("payment_id", "score"), [(i, 1.0) for i in range(len(memos))])
+
+
 def test_a_customer_with_many_names_and_accounts_gives_one_alert_per_payment(spark):
     names = [" ".join(pair) for pair in combinations(WORDS, 2)]
     profiles = [
@@ -114,9 +136,23 @@ def test_errors_cluster_by_cause_across_wordings_and_languages(spark, either_pat
     }
 
 
+@pytest.mark.parametrize("options", [{}, {"causes": {}}])
+def test_later_lines_separate_causes_and_no_message_is_lost(spark, options):
+    messages = [
+        "Request failed\nCaused by: connection timed out",
+        "Request failed\n\tat a.B.c(B.java:1)\n\tat a.B.d(B.java:2)\nCaused by: deadlock detected",
+        "\nInsufficient funds",
+        "Unexpected token in JSON",
+        "Access token has expired",
+    ]
+    failed = [{"payment_id": i, "error_message": m} for i, m in enumerate([*messages, " \n\t"])]
+    found = error_clusters(table(spark, "app_logs", []), table(spark, "payments", failed), **options)
+    assert_rows(found.select("cluster_occurrences"), [(1,)] * len(messages))
+
+
 def test_every_exported_error_lands_in_one_cluster(spark, export):
     def errors(records, key, text):
-        return len({r[key] for r in records if (r[text] or "").split("\n")[0].strip(" \t\r")})
+        return len({r[key] for r in records if (r[text] or "").strip(" \t\r\n")})
 
     logs = [entry for entry in stored(export, "app_logs") if entry["log_level"] == "ERROR"]
     wordings = telemetry.error_clusters(spark, export).collect()
