@@ -2,14 +2,9 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator, Mapping
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlight.operators.skew import lookup_join, rows_per_task
 from ledgerlight.operators.unions import union_all
 from ledgerlight.runtime import written
 
@@ -17,52 +12,17 @@ from ledgerlight.runtime import written
 def shortest_hops(edges: DataFrame) -> DataFrame:
     """For each ``source``, every other ``target`` that it reaches, and in how few ``hops``.
 
-    ``edges`` holds distinct pairs of names and is read more than once, so it should be stored.
-    If they prove few enough, they are broadcast and the sources are searched side by side.
-    Otherwise all searches advance together, by one join per hop.
+    ``edges`` holds distinct pairs of names and is read once per hop, so it should be stored. All
+    searches advance together, by a join of two stored tables in which Spark can split a hub.
     """
     edges = edges.select("source", "target").filter(F.col("source") != F.col("target"))
-    limit = rows_per_task(edges.sparkSession)
-    first_edges = edges.take(limit + 1)
-    if len(first_edges) > limit:
-        return _search_by_joins(edges)
-    successors = defaultdict(list)
-    for source, target in first_edges:
-        successors[source].append(target)
-    return _search_in_tasks(edges, dict(successors))
-
-
-def _search_in_tasks(edges: DataFrame, successors: Mapping[str, list[str]]) -> DataFrame:
-    context = edges.sparkSession.sparkContext
-    graph = context.broadcast(successors)
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for source in (name for batch in batches for name in batch["source"].to_pylist()):
-            hops, queue = {source: 0}, [source]
-            for name in queue:
-                fresh = [target for target in graph.value.get(name, ()) if target not in hops]
-                hops.update(dict.fromkeys(fresh, hops[name] + 1))
-                queue.extend(fresh)
-            del hops[source]
-            yield pa.record_batch(
-                {
-                    "source": [source] * len(hops),
-                    "target": list(hops),
-                    "hops": pa.array(hops.values(), pa.int32()),
-                }
-            )
-
-    sources = edges.select("source").repartition(context.defaultParallelism, "source").distinct()
-    return sources.mapInArrow(search, "source string, target string, hops int")
-
-
-def _search_by_joins(edges: DataFrame) -> DataFrame:
     onward = edges.select(F.col("source").alias("via"), "target")
     layers = [edges.withColumn("hops", F.lit(1))]
     while not layers[-1].isEmpty():
-        frontier = layers[-1].select("source", F.col("target").alias("via"))
         reached = (
-            lookup_join(frontier, onward, ["via"], salt_by=["source"])
+            layers[-1]
+            .select("source", F.col("target").alias("via"))
+            .join(onward, "via")
             .filter(F.col("source") != F.col("target"))
             .select("source", "target")
             .distinct()
