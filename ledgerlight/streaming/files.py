@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgerlight.sources.tables import TABLES
 
+_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, max_bytes_per_batch: int = 64 << 30
@@ -33,3 +39,16 @@ def start(writer: DataStreamWriter, job_dir: str, every: str | None = None) -> S
     """Start a job that looks for new files ``every`` so often, or else stops once caught up."""
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     return writer.option("checkpointLocation", f"{job_dir}/checkpoint").trigger(**trigger).start()
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Jobs first started in this block keep state in RocksDB, unless the session names a store."""
+    if spark.conf.get(_STORE_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_STORE_SETTING, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STORE_SETTING)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from ledgerlight.operators.ordering import latest_versions
 from ledgerlight.runtime import matching_paths
-from ledgerlight.streaming.files import start, table_folder
+from ledgerlight.streaming.files import start, state_on_disk, table_folder
 
 _BATCH = "_batch"
 
@@ -24,60 +26,70 @@ class KeyedTable:
 
     A micro-batch writes only its changed rows, to a new folder that counts once Spark has marked
     it complete. Readers thus never see half a merge, and a replayed batch is recognised and
-    skipped. After ``compact_after`` such folders, the whole table is written anew. Nothing is
-    ever deleted; folders before the newest snapshot are no longer read and may be removed.
+    skipped. Folders merge in tiers: ``fan_in`` batches into one, ``fan_in`` of those into one, and
+    so on. A row is thus rewritten once per tier, four times in a million batches, and the folders
+    that count follow from the newest batch's number, without a listing. Nothing is ever deleted.
+
+    ``large_state`` keeps the state of the stream's operators in RocksDB instead of on the heap.
     """
 
     changes: DataFrame
     job_dir: str
     key: Sequence[str]
     version: Sequence[str] = ()
-    compact_after: int = 32
+    fan_in: int = 32
+    large_state: bool = False
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start merging the stream of ``changes`` into the table."""
         writer = self.changes.writeStream.outputMode("update").foreachBatch(self.upsert)
-        return start(writer, self.job_dir, every)
+        with state_on_disk(self.changes.sparkSession) if self.large_state else nullcontext():
+            return start(writer, self.job_dir, every)
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one batch, unless it has been merged before."""
+        """Merge one batch, unless it has been merged before. Batches count up from zero."""
         spark = batch.sparkSession
-        folders = self._live_folders(spark)
-        if folders and batch_id <= _describe(folders[-1])[0]:
+        if self._folder(spark, batch_id):
             # Stateful operators upstream only save their state once their output has been read.
             batch.write.format("noop").mode("append").save()
             return
         rows = batch.withColumn(_BATCH, F.lit(batch_id).cast("bigint"))
-        kind = "changes" if 0 < len(folders) <= self.compact_after else "snapshot"
-        if kind == "snapshot" and folders:
-            rows = self._current(rows.unionByName(spark.read.parquet(*folders)))
+        if absorbed := self._live(batch_id) - self._live(batch_id + 1):
+            rows = self._current(rows.unionByName(self._stored(spark, absorbed)))
         elif self.version:
             rows = self._current(rows)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{table_folder(self.job_dir)}/{batch_id:012}-{kind}-{uuid.uuid4().hex}")
+        writer.parquet(f"{table_folder(self.job_dir)}/{batch_id}/{uuid.uuid4().hex}")
 
     def read(self) -> DataFrame:
         """The current row of each key."""
-        spark = self.changes.sparkSession
-        folders = self._live_folders(spark)
-        if not folders:
+        spark, bound = self.changes.sparkSession, 1
+        while self._folder(spark, bound):
+            bound *= 2
+        n_batches = bisect_left(range(bound), True, key=lambda n: not self._folder(spark, n))
+        if not (live := self._live(n_batches)):
             return spark.createDataFrame([], self.changes.schema)
-        schema = StructType([*self.changes.schema]).add(_BATCH, "long")
-        stored = spark.read.schema(schema).parquet(*folders)
-        return (stored if len(folders) == 1 else self._current(stored)).drop(_BATCH)
+        stored = self._stored(spark, live)
+        return (stored if len(live) == 1 else self._current(stored)).drop(_BATCH)
 
     def _current(self, rows: DataFrame) -> DataFrame:
         return latest_versions(rows, self.key, [*self.version, _BATCH])
 
-    def _live_folders(self, spark: SparkSession) -> list[str]:
-        """The newest complete snapshot and the complete changes after it, oldest first."""
-        live: list[str] = []
-        for marker in matching_paths(spark, f"{table_folder(self.job_dir)}/*/_SUCCESS"):
-            folder = marker.rpartition("/")[0]
-            live = [folder] if _describe(folder)[1] == "snapshot" else [*live, folder]
+    def _live(self, n_batches: int) -> set[int]:
+        """The batches whose folders together hold the first ``n_batches``."""
+        live, span = set(), 1
+        while n_batches:
+            while n_batches % (span * self.fan_in) == 0:
+                span *= self.fan_in
+            live.add(n_batches - 1)
+            n_batches -= span
         return live
 
+    def _stored(self, spark: SparkSession, batch_ids: set[int]) -> DataFrame:
+        schema = StructType([*self.changes.schema]).add(_BATCH, "long")
+        return spark.read.schema(schema).parquet(*(self._folder(spark, n) for n in batch_ids))
 
-def _describe(folder: str) -> tuple[int, str]:
-    batch_id, kind, _ = folder.rpartition("/")[2].split("-")
-    return int(batch_id), kind
+    def _folder(self, spark: SparkSession, batch_id: int) -> str | None:
+        """The complete folder of a batch, if it has one."""
+        markers = matching_paths(spark, f"{table_folder(self.job_dir)}/{batch_id}/*/_SUCCESS")
+        return markers[0].rpartition("/")[0] if markers else None

@@ -88,7 +88,7 @@ def aml_monitor(
     """The days on which an account sent a high value, or several amounts just under a threshold.
 
     A payment counts once however often it is delivered. Only those of either kind are
-    remembered for that, which is a small share of all.
+    remembered for that, on disk and not on the heap.
     """
     high, near = F.col("amount") >= high_value, just_under(threshold)
     account = ["sender_id", "currency"]
@@ -106,7 +106,7 @@ def aml_monitor(
         .withColumn("day", utc_date("window.start"))
         .select(*account, "day", "high_value", "near_threshold", "flagged_amount")
     )
-    return KeyedTable(findings, job_dir, key=[*account, "day"])
+    return KeyedTable(findings, job_dir, key=[*account, "day"], large_state=True)
 
 
 def _thinned(stream: DataFrame) -> DataFrame:

@@ -84,8 +84,10 @@ def test_a_running_monitor_forgets_what_lies_behind_its_lateness(spark, tmp_path
             deliver(number, ts)
         query.processAllAvailable()
         remembered = sorted(state.numRowsTotal for state in query.lastProgress.stateOperators)
+        metrics = query.lastProgress.stateOperators[0].customMetrics
     finally:
         query.stop()
+    assert any(name.startswith("rocksdb") for name in metrics)
     assert remembered == [1, 2]
     findings = monitor.read().select("day", "high_value")
     assert_rows(findings, [(NOON.date(), 1), ((NOON + 9 * DAY).date(), 2)])
@@ -117,14 +119,19 @@ def test_keyed_table_ignores_unfinished_merges_and_compacts(spark, tmp_path):
     def batch(*records):
         return local_table(spark, records, "key string, version int, value string")
 
-    table = KeyedTable(batch(), str(tmp_path), ["key"], ["version"], compact_after=2)
+    table = KeyedTable(batch(), str(tmp_path), ["key"], ["version"], fan_in=2)
     assert rows(table.read()) == []
     table.upsert(batch(("a", 2, "new"), ("a", 1, "old"), ("b", 1, "set")), 0)
     table.upsert(batch(("b", 9, "half written")), 1)
-    next(Path(tmp_path).glob("table/*-changes-*/_SUCCESS")).unlink()
+    next(Path(tmp_path).glob("table/1/*/_SUCCESS")).unlink()
     assert_rows(table.read(), [("a", 2, "new"), ("b", 1, "set")])
 
     for batch_id, record in enumerate([("a", 0, "late"), ("b", 2, None), ("c", 1, "added")], 1):
         table.upsert(batch(record), batch_id)
     assert_rows(table.read(), [("a", 2, "new"), ("b", 2, None), ("c", 1, "added")])
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
+
+    for batch_id in (4, 5, 6):
+        table.upsert(batch(("c", batch_id, "again")), batch_id)
+    assert_rows(table.read(), [("a", 2, "new"), ("b", 2, None), ("c", 6, "again")])
+    assert spark.read.parquet(str(next(tmp_path.glob("table/5/*")))).count() == 1
