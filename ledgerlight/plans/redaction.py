@@ -9,7 +9,7 @@ from ledgerlight.functions.columns import joined_entries
 from ledgerlight.operators.buckets import having
 from ledgerlight.redaction import chunks, documents, entities, texts
 from ledgerlight.redaction.records import redact_records
-from ledgerlight.redaction.tagger import hold_out, train_tagger
+from ledgerlight.redaction.tagger import EntityTagger, hold_out, train_tagger
 from ledgerlight.runtime import fresh_path, spread, written
 from ledgerlight.sources.tables import read_table
 
@@ -101,6 +101,15 @@ def chunk_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return chunks.chunk_documents(notes, "body")
 
 
+def prefilter_chunks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Which chunks of the case notes are worth the time of an entity detector."""
+    notes = _notes(spark, data_dir)
+    tagger = _trained(notes, out_dir or fresh_path(spark, "entities"))
+    verdict = entities.may_hold_entities("chunk", tagger.prefilter).alias("contains_pii")
+    pieces = chunks.chunk_documents(notes.select("note_id", "body"), "body")
+    return pieces.select("note_id", "chunk_no", "begin_offset", verdict)
+
+
 def detect_entities(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn from the labelled notes, and list the entities in all notes.
 
@@ -108,8 +117,8 @@ def detect_entities(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     out_dir = out_dir or fresh_path(spark, "entities")
     notes = _notes(spark, data_dir)
-    training, held_out = hold_out(notes, "note_id")
-    detector = train_tagger(training, "body", "entities", f"{out_dir}/model")
+    (_, held_out), tagger = hold_out(notes, "note_id"), _trained(notes, out_dir)
+    detector = entities.prefiltered(tagger, tagger.prefilter)
     quality = entities.detection_quality(held_out, "body", "entities", detector)
     quality.write.parquet(f"{out_dir}/quality")
     found = entities.detect_entities(notes, "body", detector)
@@ -120,10 +129,9 @@ def redact_two_stage(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Case notes masked by the patterns, and then by a detector learned from the labelled ones."""
     out_dir = out_dir or fresh_path(spark, "entities")
     notes = _notes(spark, data_dir)
-    training, _ = hold_out(notes, "note_id")
-    detector = train_tagger(training, "body", "entities", f"{out_dir}/model")
+    tagger = _trained(notes, out_dir)
     return _note_result(
-        redact_records(notes, ["body"], detector),
+        redact_records(notes, ["body"], entities.prefiltered(tagger, tagger.prefilter)),
         "stage_one_count",
         "array_join(stage_one_types, ',') AS stage_one_types",
         "stage_two_count",
@@ -134,6 +142,11 @@ def _notes(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "case_notes"))
 
 
+def _trained(notes: DataFrame, out_dir: str) -> EntityTagger:
+    training, _ = hold_out(notes, "note_id")
+    return train_tagger(training, "body", "entities", f"{out_dir}/model")
+
+
 def _one_mask(df: DataFrame, key: str, text: str, category: str) -> DataFrame:
     masked = texts.redact_text(df, text, [category])
     return masked.selectExpr(key, f"{text} AS masked_text", "redaction_count AS mask_count")

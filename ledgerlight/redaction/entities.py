@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import islice
+from itertools import compress, islice
 from typing import Any
 
 import pyarrow as pa
@@ -19,6 +19,9 @@ from ledgerlight.redaction.chunks import cut
 # A detector takes chunks of text and yields (chunk number, entity type, begin, end).
 Detector = Callable[[Sequence[str]], Iterable[tuple[int, str, int, int]]]
 
+# A prefilter takes chunks of text and says of each whether it is worth a detector's time.
+Prefilter = Callable[[Sequence[str]], Iterable[bool]]
+
 _CHUNKS_PER_CALL = 512
 
 # Cutting a long line between sentences or words keeps its entities in one piece.
@@ -40,6 +43,28 @@ def chunk_batches(texts: Iterable[str | None]) -> Iterator[tuple[tuple, tuple, t
         yield tuple(zip(*batch))
 
 
+def prefiltered(detector: Detector, prefilter: Prefilter) -> Detector:
+    """A detector that hands only the chunks flagged by a cheap test to a costly one."""
+
+    def detect(chunks: Sequence[str]) -> Iterator[tuple[int, str, int, int]]:
+        if flagged := list(compress(range(len(chunks)), prefilter(chunks))):
+            for at, *entity in detector([chunks[number] for number in flagged]):
+                yield flagged[at], *entity
+
+    return detect
+
+
+def may_hold_entities(chunk: ColumnOrName, prefilter: Prefilter) -> Column:
+    """A prefilter's answer for a column of chunks. It is never null."""
+
+    def judge(chunks: pa.Array) -> pa.Array:
+        texts = chunks.fill_null("").to_pylist()
+        calls = (texts[at : at + _CHUNKS_PER_CALL] for at in range(0, len(texts), _CHUNKS_PER_CALL))
+        return pa.array([bool(flag) for call in calls for flag in prefilter(call)], pa.bool_())
+
+    return F.arrow_udf(judge, "boolean")(chunk)
+
+
 def spans_in(text: ColumnOrName, detector: Detector, nesting: int = 0) -> Column:
     """The spans that a detector finds anywhere in a text, or in each text of nested lists."""
     result = pa.list_(_SPAN)

@@ -17,17 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.spans import ENTITY_TYPES, valid_spans
-from ledgerlight.operators.ordering import top_per_group
 from ledgerlight.redaction.entities import chunk_batches
 from ledgerlight.redaction.token_features import Tokens
 
 LABELS = ("NONE", *ENTITY_TYPES)
 
-# A model keeps its most frequent features, which bounds what is sent to executors to 15 MB.
-# They are picked in shards, so that no single task has to see the candidates of all the others.
-MAX_FEATURES = 250_000
-_SHARDS = 500
-
 _MODEL_SCHEMA = ", ".join(f"{name} bigint" for name in ("feature", *LABELS))
 _MIN_SIGHTINGS = 2
 _SMOOTHING = 0.5
@@ -38,30 +32,30 @@ _HARMLESS_SHARE = 0.02
 
 
 class EntityTagger:
-    """A trained detector: call it with chunks of text."""
+    """A trained detector: call it with chunks of text. Its tables are broadcast once."""
 
-    def __init__(self, features: np.ndarray, counts: np.ndarray) -> None:
+    def __init__(self, spark: SparkSession, features: np.ndarray, counts: np.ndarray) -> None:
         seen = counts.sum(axis=1)
         prior = (counts.sum(axis=0) + 1) / (counts.sum() + len(LABELS))
         evidence = np.log(counts / prior + _SMOOTHING)
         harmless = (seen >= _HARMLESS_SIGHTINGS) & (counts[:, 0] >= seen * (1 - _HARMLESS_SHARE))
-        self._features = pd.Index(features)
         # An unknown feature is looked up as -1, which is this extra, neutral entry.
-        self._votes = np.vstack([evidence, np.zeros(len(LABELS))]).astype(np.float32)
-        self._harmless = np.r_[harmless, False]
+        votes = np.vstack([evidence, np.zeros(len(LABELS))]).astype(np.float32)
+        tables = (pd.Index(features), votes, np.r_[harmless, False])
+        self._features, self._votes, self._harmless = map(spark.sparkContext.broadcast, tables)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> EntityTagger:
         """Load a model that :func:`train_tagger` has saved."""
         model = spark.read.schema(_MODEL_SCHEMA).parquet(path).toArrow()
         counts = np.column_stack([model[label].to_numpy() for label in LABELS])
-        return cls(model["feature"].to_numpy(), counts)
+        return cls(spark, model["feature"].to_numpy(), counts)
 
     def __call__(self, chunks: Sequence[str]) -> Iterator[tuple[int, str, int, int]]:
         """Yield the chunk number, type, begin and end of each entity."""
         tokens = Tokens(chunks)
         doubtful = self.doubtful_tokens(tokens)
-        scores = sum(self._votes[self._find(row)] for row in tokens.features(doubtful))
+        scores = sum(self._votes.value[self._find(row)] for row in tokens.features(doubtful))
         labels = np.zeros(len(tokens.text), np.int64)
         labels[doubtful] = scores.argmax(axis=1)
 
@@ -77,14 +71,27 @@ class EntityTagger:
             (tokens.end[last] - origin).tolist(),
         )
 
+    def prefilter(self, chunks: Sequence[str]) -> np.ndarray:
+        """Whether each chunk may hold an entity, from lookups alone, without any vote.
+
+        It may if it has a token that neither its text nor its shape and neighbour prove harmless.
+        """
+        tokens = Tokens(chunks)
+        unusual = np.flatnonzero(self._is_unusual(tokens))
+        excused = [self._harmless.value[self._find(row)] for row in tokens.features(unusual, 3)[1:]]
+        return np.isin(np.arange(len(chunks)), tokens.chunk[unusual[~np.any(excused, axis=0)]])
+
     def doubtful_tokens(self, tokens: Tokens) -> np.ndarray:
-        """The cheap test: the tokens worth a vote. A chunk of harmless words has none."""
-        doubtful_word = ~tokens.is_sign & ~self._harmless[self._find(tokens.text.view(np.int64))]
+        """The tokens worth a vote. A chunk of harmless words has none."""
+        doubtful_word = self._is_unusual(tokens)
         in_doubtful_chunk = np.isin(tokens.chunk, tokens.chunk[doubtful_word]) & ~tokens.is_border
         return np.flatnonzero(doubtful_word | (tokens.is_sign & in_doubtful_chunk))
 
+    def _is_unusual(self, tokens: Tokens) -> np.ndarray:
+        return ~tokens.is_sign & ~self._harmless.value[self._find(tokens.text.view(np.int64))]
+
     def _find(self, features: np.ndarray) -> np.ndarray:
-        return self._features.get_indexer(features)
+        return self._features.value.get_indexer(features)
 
 
 def hold_out(df: DataFrame, id_col: str, folds: int = 5) -> tuple[DataFrame, DataFrame]:
@@ -93,9 +100,17 @@ def hold_out(df: DataFrame, id_col: str, folds: int = 5) -> tuple[DataFrame, Dat
     return df.filter(~held), df.filter(held)
 
 
-def train_tagger(df: DataFrame, text: str, labels: str, path: str) -> EntityTagger:
-    """Learn from the rows that have ``labels``, save the model at ``path`` and return it."""
-    examples = df.filter(F.isnotnull(labels) & F.isnotnull(text)).select(
+def train_tagger(
+    df: DataFrame, text: str, labels: str, path: str, max_texts: int = 50_000
+) -> EntityTagger:
+    """Learn from the rows that have ``labels``, save the model at ``path`` and return it.
+
+    At most ``max_texts`` distinct labelled texts are used, chosen by their hash. That bounds the
+    model, which keeps every feature that it has seen twice.
+    """
+    labelled, lot = df.filter(F.isnotnull(labels) & F.isnotnull(text)), F.xxhash64(text)
+    drawn = labelled.select(lot.alias("lot")).distinct().orderBy("lot").limit(max_texts)
+    examples = labelled.filter(lot <= drawn.agg(F.max("lot")).scalar()).select(
         F.col(text).alias("text"), valid_spans(text, labels).alias("spans")
     )
     per_label = [f"sum(if(label = {i}, times, 0)) AS {name}" for i, name in enumerate(LABELS)]
@@ -104,10 +119,8 @@ def train_tagger(df: DataFrame, text: str, labels: str, path: str) -> EntityTagg
         .groupBy("feature")
         .agg(F.sum("times").alias("seen"), *map(F.expr, per_label))
         .filter(F.col("seen") >= _MIN_SIGHTINGS)
-        .withColumn("shard", F.pmod("feature", _SHARDS))
     )
-    model = top_per_group(counted, ["shard"], [F.desc("seen"), "feature"], MAX_FEATURES // _SHARDS)
-    model.select("feature", *LABELS).write.parquet(path)
+    counted.select("feature", *LABELS).write.parquet(path)
     return EntityTagger.load(df.sparkSession, path)
 
 

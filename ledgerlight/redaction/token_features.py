@@ -45,8 +45,8 @@ class Tokens:
         self._first = np.where(self.is_sign, points[self.begin], kinds[self.begin])
         self._kinds = np.bitwise_or.reduceat(np.uint8(1) << kinds, edges)[visible]
 
-    def features(self, at: np.ndarray) -> np.ndarray:
-        """One row per kind of feature for the tokens ``at``. The first row is their text."""
+    def features(self, at: np.ndarray, kinds: int | None = None) -> np.ndarray:
+        """The text of the tokens ``at``, then a row for each of the first ``kinds`` of context."""
         text, length = self.text, self.end - self.begin
         outline = _mix(self._first, self._kinds)
         shape = _mix(outline, np.where(self._kinds & 1 << _DIGIT, length, 0))
@@ -72,7 +72,7 @@ class Tokens:
             (text[at], outline[at - 1]),
             (text[at], outline[at + 1]),
             (outline[at], outline[at - 2], outline[at - 1], outline[at + 1], outline[at + 2]),
-        ]
+        ][:kinds]
         hashed = [_mix(np.full(len(at), i), *parts) for i, parts in enumerate(conjunctions, 1)]
         return np.stack([text[at], *hashed]).view(np.int64)
 

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from ledgerlight.functions.spans import ENTITY_TYPES
 from ledgerlight.plans import redaction as reports
 from ledgerlight.redaction.chunks import MAX_CHUNK_BYTES, chunk_documents, cut
-from ledgerlight.redaction.entities import detect_entities
+from ledgerlight.redaction.entities import detect_entities, prefiltered
 from ledgerlight.redaction.records import redact_records
 from ledgerlight.redaction.tagger import EntityTagger, train_tagger
 from ledgerlight.redaction.texts import redact_spans
@@ -150,6 +150,37 @@ def test_saved_detector_generalises_and_skips_clean_chunks(spark, tmp_path):
     assert len(tagger.doubtful_tokens(Tokens(["We met today."]))) == 0
 
 
+def test_prefilter_keeps_labelled_chunks_and_skips_most_clean_ones(spark, sample_export):
+    flags = {(n, at): flag for n, _, at, flag in rows(reports.prefilter_chunks(spark, sample_export))}
+    positive, clean = [], []
+    for note in held_out(stored(sample_export, "case_notes")):
+        labels = brute_force.valid_labels(note["body"], note["entities"])
+        for at, chunk in brute_force.chunks(note["body"], MAX_CHUNK_BYTES):
+            if any(begin < at + len(chunk) and at < end for begin, end, _ in labels):
+                positive.append(flags[note["note_id"], at])
+            elif not note["entities"]:
+                clean.append(flags[note["note_id"], at])
+    assert positive.count(False) <= max(2, 0.02 * len(positive))
+    assert clean.count(True) <= max(3, 0.25 * len(clean))
+
+
+def test_a_plugged_in_detector_sees_only_flagged_chunks(spark):
+    def costly(chunks):
+        assert all("Quorra" in chunk for chunk in chunks)
+        return [(number, "NAME", 0, 6) for number in range(len(chunks))]
+
+    detector = prefiltered(costly, lambda chunks: ["Q" in chunk for chunk in chunks])
+    notes = local_table(spark, enumerate(["clean", "Quorra", None, "ok"]), "id int, body string")
+    assert_rows(detect_entities(notes.coalesce(1), "body", detector), [(1, "NAME", 0, 6)])
+
+
+def test_the_bound_on_labelled_texts_is_the_only_one(spark, tmp_path):
+    notes = table(spark, "case_notes", [{"body": f"met n{i}", "entities": []} for i in range(30)])
+    for bound, used in ((4, 4), (100, 30)):
+        train_tagger(notes, "body", "entities", str(tmp_path / str(bound)), max_texts=bound)
+        assert max(pq.read_table(tmp_path / str(bound))["NONE"].to_pylist()) == used
+
+
 def test_detector_without_any_training_finds_nothing(spark, tmp_path):
     notes = table(spark, "case_notes", [{"note_id": 1, "body": "We met Quorra."}])
     tagger = train_tagger(notes, "body", "entities", str(tmp_path / "model"))
