@@ -1,4 +1,4 @@
-"""Guarded, masked and audited read access to an export."""
+"""Guarded, masked and audited read access to stored records."""
 
 from __future__ import annotations
 
@@ -7,29 +7,25 @@ import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
-from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.analyses import alerts, catalog
 from ledgerlight.functions.access_rules import check_pattern, check_read_only
 from ledgerlight.functions.periods import ALL_TIME, Duration, Period
-from ledgerlight.operators.buckets import NONE, buckets, top_terms
+from ledgerlight.jobs.requests import Aggregation, Condition, aggregated, as_column, resolve
+from ledgerlight.operators.buckets import buckets
 from ledgerlight.operators.paging import DEFAULT_CAP, first_page
 from ledgerlight.redaction.entities import Detector
 from ledgerlight.redaction.records import redact_records
 from ledgerlight.runtime import checkpointed, spread
 from ledgerlight.sources.audit_log import append_audit_log
-from ledgerlight.sources.families import EVENT_TIME, RECORD_ID, read_families
+from ledgerlight.sources.families import EVENT_TIME, RECORD_ID
+from ledgerlight.sources.layouts import Export, Layout
 from ledgerlight.sources.tables import read_table, unreadable_files_reported
 
-_REPLY_MEASURES = (
-    "coalesce(sum(octet_length(to_json(struct(*)))), 0) AS reply_bytes",
-    "coalesce(sum(redaction_count), 0) AS redaction_count",
-    "sort_array(array_distinct(flatten(collect_set(redacted_types)))) AS redacted_types",
-)
 _NO_REPLY = """
     SELECT 0 AS reply_bytes, 0 AS redaction_count, array()::array<string> AS redacted_types"""
 
@@ -44,7 +40,8 @@ class Gateway:
     names of clusters, indices and fields and the ids of rules are never masked.
 
     ``allow`` lists the index globs that may be read, and ``cap`` limits the hits of a search. A
-    ``detector`` adds the second stage of redaction.
+    ``detector`` adds the second stage of redaction. ``layout`` says how the records lie in
+    ``data_dir``. Conditions and aggregations are those of :mod:`ledgerlight.jobs.requests`.
     """
 
     spark: SparkSession
@@ -55,69 +52,82 @@ class Gateway:
     redact: bool = True
     detector: Detector | None = None
     audit: bool = True
+    layout: Layout = Export()
 
     def search(
         self,
         index: str,
-        where: Column | None = None,
+        where: Condition | None = None,
         size: int = 10,
         time_range: Duration | Period = ALL_TIME,
         now: datetime | None = None,
         order: Sequence[str] = (f"-{EVENT_TIME}",),
         fields: Sequence[str] | None = None,
+        aggregations: Mapping[str, Aggregation] | None = None,
     ) -> DataFrame:
         """A page of matching records, newest first by default, and their exact ``total``.
 
         ``time_range`` is a period, or a duration that ends ``now``. ``fields`` are dotted paths,
         which come back with underscores for the dots; without them, whole records do.
+
+        ``aggregations`` of all matches add their buckets as further rows, with ``value`` as text. The
+        column ``part`` then holds the aggregation's name, or ``hit``.
         """
 
         def hits(matches: DataFrame) -> DataFrame:
-            page = first_page(matches, [RECORD_ID], order, size, self.cap)
+            def path(field: str) -> str:
+                return resolve(matches, field)[0]
+
+            directed = ["-" * by.startswith("-") + path(by.removeprefix("-")) for by in map(str, order)]
+            page = first_page(matches, [RECORD_ID], directed, int(size), self.cap)
             if fields is None:
                 return page.drop(RECORD_ID, EVENT_TIME)
-            chosen = [F.col(field).alias(field.replace(".", "_")) for field in fields]
+            chosen = [F.col(path(field)).alias(field.replace(".", "_")) for field in fields]
             return page.select("position", *chosen, "total")
 
-        request = {"size": size, "order": order, "fields": fields}
-        return self._query(index, where, time_range, now, hits, request)
+        def with_buckets(matches: DataFrame) -> DataFrame:
+            reply = hits(matches).select(F.lit("hit").alias("part"), "*").drop("total")
+            for name, aggregation in aggregations.items():
+                part = aggregated(matches, aggregation).withColumn("part", F.lit(str(name)))
+                if aggregation.field is not None:
+                    part = part.withColumn("value", F.col("value").cast("string"))
+                reply = reply.unionByName(part, allowMissingColumns=True)
+            return _with_total(reply, matches)
+
+        request = {"size": size, "order": order, "fields": fields, "aggregations": aggregations}
+        shape = with_buckets if aggregations else hits
+        return self._query(index, where, time_range, now, shape, request)
 
     def aggregate(
+        self, index: str, field: str, where: Condition | None = None, **options: Any
+    ) -> DataFrame:
+        """The commonest values of a field: :meth:`analyze` with the operator ``top_terms``."""
+        return self.analyze(index, "top_terms", where, field=field, **options)
+
+    def analyze(
         self,
         index: str,
-        field: str,
-        where: Column | None = None,
-        size: int = 10,
+        operator: str,
+        where: Condition | None = None,
         time_range: Duration | Period = ALL_TIME,
         now: datetime | None = None,
-        counts: Mapping[str, Column] = NONE,
-        metrics: Mapping[str, Column] = NONE,
+        **options: Any,
     ) -> DataFrame:
-        """The commonest values of a field among the matching records, and their ``total``.
+        """The buckets of one :class:`Aggregation` of the matching records, and their ``total``.
 
         Values are grouped as they are and masked afterwards, so those that mask alike stay apart.
         """
 
         def top_buckets(matches: DataFrame) -> DataFrame:
-            top = top_terms(matches, field, size, once=RECORD_ID, counts=counts, metrics=metrics)
-            return top.withColumn("total", buckets(matches, once=RECORD_ID).scalar())
+            result = aggregated(matches, aggregation := Aggregation(operator, **options))
+            if aggregation.field is not None:
+                path, _ = resolve(matches, aggregation.field)
+                result = result.withColumnRenamed("value", path.rpartition(".")[2])
+            return _with_total(result, matches)
 
-        request = {"field": field, "size": size, "counts": {**counts}, "metrics": {**metrics}}
+        request = {"operator": operator, **options}
         return self._query(index, where, time_range, now, top_buckets, request)
 
-    def analyze(
-        self,
-        index: str,
-        analysis: Callable[..., DataFrame],
-        where: Column | None = None,
-        time_range: Duration | Period = ALL_TIME,
-        now: datetime | None = None,
-        **options: Any,
-    ) -> DataFrame:
-        """The masked result of any operator or analysis, called with the matching records."""
-        request = {"analysis": analysis.__name__, **options}
-        return self._query(index, where, time_range, now, partial(analysis, **options), request)
-
     def discover(
         self, pattern: str = "*", include_hidden: bool = False, max_indices: int = 50
     ) -> DataFrame:
@@ -172,7 +182,7 @@ class Gateway:
     def _query(
         self,
         index: str,
-        where: Column | None,
+        where: Condition | None,
         time_range: Duration | Period,
         now: datetime | None,
         shape: Callable[[DataFrame], DataFrame],
@@ -184,10 +194,10 @@ class Gateway:
 
         def reply() -> DataFrame:
             check_read_only(_as_text(request))
-            records = read_families(self.spark, self.data_dir, index, self.allow)
+            check_pattern(index, self.allow)
             period = time_range if isinstance(time_range, Period) else Period.last(time_range, now)
-            matches = records.filter(period.covers(EVENT_TIME))
-            return shape(matches if where is None else matches.filter(where))
+            records = self.layout.read(self.spark, self.data_dir, index, period)
+            return shape(records if where is None else records.filter(as_column(records, where)))
 
         arguments = {"index": index, "time_range": time_range, "now": now, **request}
         return self._call("search", arguments, reply)
@@ -221,9 +231,22 @@ class Gateway:
         except Exception as error:
             log(self.spark.sql(_NO_REPLY), str(error))
             raise
-        log(delivered.selectExpr(*_REPLY_MEASURES))
+        log(_measures(delivered))
         return delivered
 
 
+def _with_total(reply: DataFrame, matches: DataFrame) -> DataFrame:
+    return reply.withColumn("total", buckets(matches, once=RECORD_ID).scalar())
+
+
+def _measures(reply: DataFrame) -> DataFrame:
+    count, types = reply.columns[-2:]
+    return reply.selectExpr(
+        "coalesce(sum(octet_length(to_json(struct(*)))), 0) AS reply_bytes",
+        f"coalesce(sum({count}), 0) AS redaction_count",
+        f"sort_array(array_distinct(flatten(collect_set({types})))) AS redacted_types",
+    )
+
+
 def _as_text(arguments: Mapping[str, Any]) -> str:
-    return json.dumps(arguments, default=str, ensure_ascii=False)
+    return json.dumps(arguments, default=str, ensure_ascii=False, skipkeys=True)

@@ -40,6 +40,12 @@ def first_page(
     ).distinct()
     directed = ["-" * field.startswith("-") + name for name, field in sort_keys.items()]
     page = top_rows(records, total_order(*directed, *key), page_size(size, cap))
+    if order:
+        # The page's last sort value lets the second scan skip the parts of files beyond it.
+        leading, descending = F.col(order[0].removeprefix("-")), order[0].startswith("-")
+        last = page.agg((F.min if descending else F.max)("_sort0")).scalar()
+        on_page = leading >= last if descending else leading <= last
+        matches = matches.filter(on_page | leading.isNull())
     return (
         matches.join(F.broadcast(page.select(*key, "position")), list(key))
         .dropDuplicates(["position"])

@@ -7,13 +7,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlight.analyses.failures import is_declined
 from ledgerlight.analyses.request_log import with_masked_replies
+from ledgerlight.analyses.terms import DECLINED
 from ledgerlight.functions.periods import DAY
 from ledgerlight.jobs.gateway import Gateway
+from ledgerlight.jobs.requests import Aggregation, term
 from ledgerlight.plans.defaults import ALLOW_LIST, AS_OF
 from ledgerlight.runtime import fresh_path, spread
 from ledgerlight.sources.audit_log import append_audit_log, read_audit_log
+from ledgerlight.sources.index_store import write_indices
+from ledgerlight.sources.layouts import IndexFolders
 from ledgerlight.sources.tables import read_table
 
 
@@ -23,7 +26,7 @@ def secure_search(
     """The newest declined payments of a week, masked. 500 are asked for; the cap allows 100."""
     hits = _gateway(spark, data_dir, out_dir).search(
         "transactions-*",
-        is_declined(),
+        term("status", *DECLINED),
         size=500,
         time_range=7 * DAY,
         now=now,
@@ -42,11 +45,43 @@ def secure_aggregation(
         size=50,
         time_range=30 * DAY,
         now=now,
-        counts={"failures": is_declined()},
+        counts={"failures": term("status", *DECLINED)},
     )
     return top.selectExpr("position", "iban AS bucket_key", "doc_count", "failures", "total")
 
 
+def search_stored_indices(
+    spark: SparkSession, data_dir: str, now: datetime = AS_OF, out_dir: str | None = None
+) -> DataFrame:
+    """Store the logs by index; then fetch a week's errors, their services and messages in one call."""
+    out_dir = out_dir or fresh_path(spark, "log-search")
+    schema = write_indices(read_table(spark, data_dir, "app_logs"), f"{out_dir}/indices")
+    layout = IndexFolders("log_id", schema=schema)
+    reply = Gateway(spark, f"{out_dir}/indices", f"{out_dir}/audit", ["logs-*"], layout=layout).search(
+        "logs-app-*,logs-gateway-*",
+        term("log_level.keyword", "ERROR"),
+        size=100,
+        time_range=7 * DAY,
+        now=now,
+        fields=["source_index", "log_id", "ts", "message"],
+        aggregations={
+            "service": Aggregation("top_terms", "service.keyword", size=20),
+            "message": Aggregation("top_terms", "message.keyword", size=1000),
+        },
+    )
+    return reply.select(
+        "part",
+        "position",
+        "source_index",
+        "log_id",
+        "ts",
+        F.coalesce("message", "value").alias("value"),
+        "doc_count",
+        "total",
+        reply.agg(F.sum("redaction_count")).scalar().alias("redaction_count"),
+    )
+
+
 def discover_indices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each cluster's fifty largest allowed indices, with their fields as ``path:type``."""
     indices = _gateway(spark, data_dir, out_dir).discover()

@@ -4,18 +4,22 @@ from __future__ import annotations
 
 import json
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from ledgerlight.errors import RequestRefused, SourceUnavailable
+from ledgerlight.errors import MissingFields, RequestRefused, SourceUnavailable
 from ledgerlight.functions.periods import DAY, HOUR, utc
 from ledgerlight.jobs.gateway import Gateway
-from ledgerlight.operators.buckets import time_histogram
+from ledgerlight.jobs.requests import Aggregation, exists, phrase, term, wildcard, within
 from ledgerlight.plans.gateway import write_audit_log
 from ledgerlight.sources.audit_log import read_audit_log
+from ledgerlight.sources.daily_slices import write_days
+from ledgerlight.sources.index_store import write_indices
+from ledgerlight.sources.layouts import DailySlices, IndexFolders
+from ledgerlight.sources.tables import read_table
 from tests import brute_force
 from tests.support import assert_rows, rows, stored, write_export
 
@@ -49,7 +53,7 @@ def entries(gateway, *fields):
 
 
 def test_search_matches_raw_values_and_returns_masked_ones(gateway):
-    wanted = F.col("memo").isin("ada@b.test", "900-11-2222")
+    wanted = term("memo", "ada@b.test", "900-11-2222")
     hits = gateway.search("transactions-*", wanted, time_range=DAY, now=NOW, fields=["memo"])
     assert_rows(hits, [(1, "a***@b.test", 2, 1, ["email"]), (2, "***-**-****", 2, 1, ["ssn"])])
     (entry,) = read_audit_log(gateway.spark, gateway.audit_path).collect()
@@ -77,24 +81,64 @@ def test_buckets_that_mask_alike_stay_apart(gateway):
     assert entries(gateway, "redaction_count", "redacted_types") == [(2, ["email"])]
 
 
-def test_any_aggregation_can_pass_through(gateway):
+def test_named_aggregations_pass_through(gateway):
     daily = gateway.analyze(
-        "transactions-*", time_histogram, F.col("payment_id") == 3, width=DAY, by=["memo"]
+        "transactions-*", "time_histogram", term("payment_id", 3), width=DAY, field="memo"
     )
-    assert rows(daily) == [(utc("2024-05-01"), "***-**-****", 1, 1, ["ssn"])]
+    assert rows(daily) == [(1, utc("2024-05-01"), "***-**-****", 1, 1, 1, ["ssn"])]
     assert "time_histogram" in entries(gateway, "input_parameters")[0][0]
+    metrics = {"last": ("max", "memo.keyword"), "mean": ("avg", "payment_id")}
+    summary = gateway.analyze("transactions-*", "summary", metrics=metrics)
+    assert rows(summary) == [(1, 4, "a***@b.test", 2.5, 4, 1, ["email"])]
+
+
+def test_conditions_combine_and_keyword_names_resolve(gateway):
+    def found(where):
+        hits = gateway.search("transactions-*", where, order=["-memo.keyword"], fields=["payment_id"])
+        return [row[1] for row in sorted(rows(hits))]
+
+    assert found(wildcard("memo.keyword", "a*") | ~exists("memo") | term("memo", 5)) == [1, 2, 4]
+    assert found(~phrase("memo", "ADA b") & within("ts", gt=NOW - DAY)) == [2, 4]
+    assert rows(gateway.aggregate("transactions-*", "memo.keyword", size=1).select("memo")) == [
+        ("***-**-****",)
+    ]
+
+
+def test_stored_layouts_leave_other_folders_unread(gateway, tmp_path):
+    spark, export = gateway.spark, gateway.data_dir
+    write_days(read_table(spark, export, "payments"), str(tmp_path / "days"))
+    write_indices(read_table(spark, export, "app_logs"), str(tmp_path / "indices"))
+    unread = [*tmp_path.glob("days/*05-01/*.parquet"), *tmp_path.glob("indices/*internal/*.parquet")]
+    for file in unread:
+        file.write_text("deliberately corrupted for this test")
+
+    layout = DailySlices("transactions-", "payment_id")
+    reply = replace(gateway, data_dir=str(tmp_path / "days"), layout=layout).search(
+        "transactions-*",
+        size=1,
+        time_range=3 * HOUR,
+        now=NOW,
+        aggregations={"ids": Aggregation("top_terms", "payment_id")},
+    )
+    assert_rows(
+        reply.select("part", "position", "memo", "value", "total"),
+        [("hit", 1, "a***@b.test", None, 2), ("ids", 1, None, "1", 2), ("ids", 2, None, "2", 2)],
+    )
+    logs = replace(gateway, data_dir=str(tmp_path / "indices"), layout=IndexFolders("log_id"))
+    assert rows(logs.search("logs-*").select("source_index")) == [("logs-app",)]
+    assert len(unread) == len(entries(gateway, "status")) == 2
 
 
 def test_refused_and_failed_calls_are_audited_too(gateway):
     calls = [
         (RequestRefused, lambda: gateway.search("../etc")),
         (RequestRefused, lambda: gateway.search("logs-*,customers-*")),
-        (RequestRefused, lambda: gateway.search("logs-*", F.col("message") == "_DELETE all")),
+        (RequestRefused, lambda: gateway.search("logs-*", term("message", "_DELETE all"))),
         (RequestRefused, lambda: gateway.aggregate("logs-*", "description")),
         (RequestRefused, lambda: gateway.discover("logs *")),
         (RequestRefused, lambda: gateway.cluster_health("nodes")),
         (SourceUnavailable, gateway.alert_status),
-        (AnalysisException, lambda: gateway.search("logs-*", F.col("mesage") == "ada@b.test")),
+        (MissingFields, lambda: gateway.search("logs-*", term("mesage", "ada@b.test"))),
     ]
     for error, call in calls:
         with pytest.raises(error):
@@ -104,6 +148,27 @@ def test_refused_and_failed_calls_are_audited_too(gateway):
     assert all(status == "error" and reason and "ada@" not in reason for status, reason in logged)
 
 
+def test_no_request_runs_code_reads_elsewhere_or_evades_the_caps(gateway):
+    search, analyze = (partial(call, "transactions-*") for call in (gateway.search, gateway.analyze))
+    subquery = F.expr(f"(SELECT max(log_id) FROM parquet.`{gateway.data_dir}/app_logs.parquet`)")
+    calls = [
+        lambda: analyze("summary", metrics={"name": F.max(subquery)}),
+        lambda: analyze("summary", metrics={"pan": ("max", "try_cast(card.pan AS bigint)")}),
+        lambda: analyze("summary", metrics={"pan": ("sum", "card.pan")}),
+        lambda: analyze("summary", counts={"n": subquery > 0}),
+        lambda: search(F.expr("reflect('java.lang.System', 'getenv') != ''")),
+        lambda: search(term("payment_id", subquery)),
+        lambda: search(fields=[F.expr("base64(memo)")]),
+        lambda: analyze(lambda df: df),
+        lambda: analyze(partial(max)),
+        lambda: analyze("top_terms", field="memo", size=1001),
+    ]
+    for call in calls:
+        with pytest.raises(RequestRefused):
+            call()
+    assert entries(gateway, "status") == [("error",)] * len(calls)
+
+
 def test_damaged_rules_give_a_clear_error(gateway):
     Path(gateway.data_dir, "alert_rules.parquet").write_text("deliberately corrupted for this test")
     with pytest.raises(SourceUnavailable, match="alert_rules"):
