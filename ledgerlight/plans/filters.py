@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.analyses.terms import REPORTING_THRESHOLD, SLOW_MS
+from ledgerlight.functions.masks import masked_text
 from ledgerlight.functions.periods import HOUR, Period, utc
 from ledgerlight.functions.predicates import (
     all_of,
@@ -26,6 +27,7 @@ from ledgerlight.operators.buckets import buckets
 from ledgerlight.operators.fields import with_fields_present
 from ledgerlight.operators.ordering import total_order
 from ledgerlight.operators.paging import first_page
+from ledgerlight.operators.relevance import best_matches
 from ledgerlight.plans.defaults import AS_OF
 from ledgerlight.sources.tables import read_table
 
@@ -159,6 +161,18 @@ def filter_match(spark: SparkSession, data_dir: str, text: str = "Pool TIMEOUT")
     )
 
 
+def relevance_search(
+    spark: SparkSession,
+    data_dir: str,
+    searches: str = "password access key;Refund blocked transfer;Rückruf café",
+) -> DataFrame:
+    """The hundred most relevant case notes for each of some search texts, masked."""
+    notes = read_table(spark, data_dir, "case_notes")
+    best = best_matches(notes, "note_id", "body", searches.split(";"))
+    body = masked_text("body").alias("body")
+    return best.select("search_text", "position", "note_id", "score", body, "total")
+
+
 def filter_phrase(spark: SparkSession, data_dir: str, phrase: str = "timed out") -> DataFrame:
     """The payments whose error message contains a phrase."""
     payments = read_table(spark, data_dir, "payments")
