@@ -9,7 +9,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.measures import sum_or_zero
-from ledgerlight.functions.periods import HOUR, SECOND, Period, utc_date
+from ledgerlight.functions.periods import (
+    HOUR,
+    MINUTE,
+    SECOND,
+    Period,
+    bucket_start,
+    elapsed,
+    utc_date,
+)
 from ledgerlight.functions.predicates import one_of
 from ledgerlight.operators.buckets import (
     NONE,
@@ -21,6 +29,7 @@ from ledgerlight.operators.buckets import (
 )
 from ledgerlight.operators.intervals import flag_corroborated
 from ledgerlight.operators.ordering import top_rows
+from ledgerlight.runtime import written
 
 # The fields without which an event does not say who did what, from where and with what result.
 REQUIRED_FIELDS = ("user_id", "session_id", "source_ip", "outcome")
@@ -49,29 +58,67 @@ def busiest_users(events: DataFrame, period: Period, size: int = 20) -> DataFram
     return top_terms(recent, "user_id", size, once="event_id", total="events")
 
 
-def unusual_days(
-    events: DataFrame, min_events: int = 5, factor: int = 3, lookback_days: int = 28
-) -> DataFrame:
-    """The days on which a user was far busier than on any of their own days before.
+def sessions(events: DataFrame, pause: timedelta = 30 * MINUTE) -> DataFrame:
+    """Rebuild each user's sessions, numbered in time order. Only a longer ``pause`` ends one.
 
-    Comparing users with their own past keeps batch accounts, which are always busy, off the list.
+    Time is cut into cells as long as the pause, none of which can hold two sessions. Sessions are
+    numbered over these cells, so that no task has to sort all the events of a busy user.
     """
+    dated = having(events, "user_id", "ts").withColumn("cell", bucket_start("ts", pause))
+    in_order = Window.partitionBy("user_id").orderBy("cell")
+    continues = elapsed(F.lag("last_event").over(in_order), "first_event", pause) <= 1
+    cells = written(
+        buckets(dated, ["user_id", "cell"], extremes=_FIRST_AND_LAST)
+        .withColumn("opens", ~continues.eqNullSafe(True))
+        .select("user_id", "cell", F.count_if("opens").over(in_order).alias("session_no"))
+    )
+    varying = ("resource", "source_ip", "session_id")
+    step = F.struct("ts", "event_id", "action")
+    return (
+        dated.join(cells, ["user_id", "cell"])
+        .select("user_id", "session_no", "event_id", "ts", "action", "outcome", *varying)
+        .distinct()
+        .groupBy("user_id", "session_no")
+        .agg(
+            F.min("ts").alias("started_at"),
+            F.max("ts").alias("ended_at"),
+            F.count("*").alias("events"),
+            F.count_if(one_of("outcome", "denied")).alias("denied"),
+            F.min(step)["action"].alias("first_action"),
+            F.max(step)["action"].alias("last_action"),
+            *(F.count_distinct(name).alias(f"{name}s") for name in varying),
+        )
+    )
+
+
+def daily_activity(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each user's ``events``, ``denied`` ones and ``exports`` per UTC ``day``, and per ``by``."""
     dated = having(events, "user_id", "ts").withColumn("day", utc_date("ts"))
     telling = {"denied": one_of("outcome", "denied"), "exports": one_of("action", "export")}
-    daily = buckets(dated, ["user_id", "day"], once="event_id", total="events", counts=telling)
-    past = Window.partitionBy("user_id").orderBy(F.unix_date("day"))
-    peak = F.coalesce(F.max("events").over(past.rangeBetween(-lookback_days, -1)), F.lit(0))
-    return daily.withColumn("earlier_peak", peak).filter(
-        F.col("events") >= F.greatest(F.lit(min_events), factor * F.col("earlier_peak"))
-    )
+    return buckets(dated, ["user_id", "day", *by], once="event_id", total="events", counts=telling)
+
+
+def unusual_days(daily: DataFrame, factor: int = 3) -> DataFrame:
+    """The days of :func:`daily_activity` with ``factor`` times the user's highest count before.
+
+    All earlier days count, however old. A user's first day has nothing to be compared with and is
+    never listed. Batch accounts, which are always busy, stay off the list.
+    """
+    past = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    compared = daily.withColumn("earlier_peak", F.max("events").over(past))
+    return compared.filter(F.col("events") >= factor * F.col("earlier_peak"))
 
 
 def coverage_gaps(events: DataFrame, period: Period, width: timedelta = HOUR) -> DataFrame:
     """The time buckets of a period that have no event at all, which points to lost data."""
-    counted = time_histogram(events.filter(period.covers()), width)
+    return empty_buckets(time_histogram(events.filter(period.covers()), width), period, width)
+
+
+def empty_buckets(histogram: DataFrame, period: Period, width: timedelta = HOUR) -> DataFrame:
+    """The same from a histogram of the events."""
     end = F.timestamp_add("SECOND", F.lit(width // SECOND), "bucket")
     return (
-        fill_empty_buckets(counted, width, period)
+        fill_empty_buckets(histogram, width, period)
         .filter(F.col("doc_count") == 0)
         .select(F.col("bucket").alias("gap_start"), end.alias("gap_end"))
     )

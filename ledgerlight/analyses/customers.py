@@ -22,6 +22,11 @@ def current_profiles(profiles: DataFrame) -> DataFrame:
     return latest_versions(profiles, ["user_id"], PROFILE_VERSION)
 
 
+def current_segments(profiles: DataFrame) -> DataFrame:
+    """The segment in the newest version of each customer's profile."""
+    return current_profiles(profiles).select("user_id", "segment")
+
+
 def onboarding_funnel(profiles: DataFrame, payments: DataFrame) -> DataFrame:
     """Per month of application, how many customers reached each stage, in the proper order."""
     applicants = having(current_profiles(profiles).select("user_id", "kyc.*"), "started_at")
@@ -42,11 +47,15 @@ def onboarding_funnel(profiles: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def unverified_payments(profiles: DataFrame, payments: DataFrame) -> DataFrame:
-    """Per customer and currency, what was paid before, or without, a verified identity."""
+    """Per customer and currency, what was paid before, or without, a verified identity.
+
+    Payments without a currency form a group of their own. An undated payment counts only if the
+    customer was never verified, since nothing shows that it came too early.
+    """
     checks = current_profiles(profiles).selectExpr(
         "user_id", "kyc.status AS kyc_status", "kyc.verified_at"
     )
-    paid = having(_completed(payments), "currency")
+    paid = having(payments.filter(one_of("status", COMPLETED)), "user_id")
     too_early = lookup_join(paid, checks, ["user_id"], "left", salt_by=["payment_id"]).filter(
         F.isnull("verified_at") | (F.col("ts") < F.col("verified_at"))
     )

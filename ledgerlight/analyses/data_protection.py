@@ -6,15 +6,18 @@ import warnings
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlight.functions.masks import identifiers_sql
 from ledgerlight.functions.periods import DAY, MONTH, Duration, Period, elapsed, utc
 from ledgerlight.functions.predicates import all_of, in_range, one_of
 from ledgerlight.operators.buckets import buckets, having
+from ledgerlight.operators.fields import require_fields
+from ledgerlight.operators.ordering import running_total, total_order
 from ledgerlight.operators.skew import has_few_rows, lookup_join
 from ledgerlight.operators.unions import union_all
-from ledgerlight.runtime import written
+from ledgerlight.runtime import run_together, spread, written
 from ledgerlight.sources.tables import TABLES
 
 # The tables that hold records about persons.
@@ -27,6 +30,13 @@ PERSONAL_TABLES = (
     "case_notes",
 )
 
+# Their fields of free text, in which personal data has no business.
+FREE_TEXT = {
+    "payments": ("memo", "error_message"),
+    "app_logs": ("message", "context"),
+    "case_notes": ("body",),
+}
+
 _WHOLE_RECORD = {
     "ignoreNullFields": "false",
     "timeZone": "UTC",
@@ -85,6 +95,95 @@ def verify_erasure(requests: DataFrame, tables: Mapping[str, DataFrame]) -> Data
     )
 
 
+def subject_exposure(profiles: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Whose emails, phones, cards, IBANs and SSNs stand in the ``FREE_TEXT`` of which records.
+
+    A customer owns whatever any version of their profile holds, and a shared identifier counts for
+    each owner. ``linked`` says that the record is filed under that customer; the others are those
+    that a search by ``user_id`` would miss. Identifiers are only ever stored as digests.
+    """
+
+    def identifiers(df: DataFrame, texts: str) -> DataFrame:
+        found = F.expr(f"flatten(transform({texts}, _text -> {identifiers_sql('_text')}))")
+        return df.select("*", F.posexplode(found).alias("place", "found")).withColumns(
+            {"category": F.col("found.category"), "digest": F.sha2("found.identifier", 256)}
+        )
+
+    lists = ("contact.emails", "accounts.iban", "accounts.card_number")
+    held = " || ".join(["array(ssn, contact.phone)", *(f"nvl({name}, array())" for name in lists)])
+    records = union_all(
+        df.select(
+            F.lit(name).alias("source_table"),
+            F.col(TABLES[name].key).alias("record_id"),
+            F.col("user_id").alias("filed_under"),
+            F.array(*FREE_TEXT[name]).alias("texts"),
+        )
+        for name, df in tables.items()
+    )
+    owned = identifiers(spread(profiles), held).select("user_id", "category", "digest")
+    mentioned = identifiers(spread(records), "texts").drop("texts", "found")
+    owners, mentions = run_together(
+        profiles.sparkSession, lambda: written(owned.distinct()), lambda: written(mentioned.distinct())
+    )
+    is_linked = F.col("filed_under").eqNullSafe(F.col("user_id"))
+    return (
+        mentions.join(owners, ["category", "digest"])
+        .groupBy("user_id", "source_table", "record_id", "category")
+        .agg(F.count("*").alias("mentions"), F.bool_or(is_linked).alias("linked"))
+    )
+
+
+def verify_consent(requests: DataFrame, profiles: DataFrame) -> DataFrame:
+    """For each withdrawal of consent: had it taken effect when it was closed, and did it last?
+
+    The ``verdict`` is ``no_profile``, ``open``, ``not_applied``, ``reinstated`` or ``honoured``.
+    Versions and requests share one timeline per person. Its running count of versions tells which
+    one is in force, so many requests never meet many versions.
+    """
+    consent = F.max(F.struct("profile_id", "marketing_consent"))["marketing_consent"]
+    versions = profiles.groupBy("user_id", F.col("updated_at").alias("at")).agg(
+        consent.alias("consent")
+    )
+    moments = requests.filter(one_of("kind", "consent_withdrawal")).selectExpr(
+        "request_id",
+        "user_id",
+        "stack(3, 'request', requested_at, 'close', closed_at, 'latest', NULL) AS (moment, at)",
+    )
+    is_version = F.isnull("moment")
+    timeline = written(
+        running_total(
+            versions.unionByName(moments, allowMissingColumns=True),
+            ["user_id"],
+            [*total_order("at"), "moment", "request_id"],
+            is_version.cast("int"),
+        )
+    )
+    numbered = timeline.filter(is_version).select("user_id", "so_far", "consent")
+    last_yes = numbered.filter("consent").groupBy("user_id").agg(F.max("so_far").alias("last_yes"))
+    in_force = timeline.filter(~is_version).drop("consent").join(numbered, ["user_id", "so_far"], "left")
+
+    def at(moment: str, name: str) -> Column:
+        applies = one_of("moment", moment) & (F.isnotnull("at") | one_of("moment", "latest"))
+        return F.max(F.when(applies, F.col(name)))
+
+    verdict = (
+        F.when(at("latest", "so_far") == 0, "no_profile")
+        .when(at("close", "at").isNull(), "open")
+        .when(at("close", "consent"), "not_applied")
+        .when(F.max("last_yes") > at("close", "so_far"), "reinstated")
+    )
+    return (
+        lookup_join(in_force, last_yes, ["user_id"], "left", salt_by=["request_id"])
+        .groupBy("request_id", "user_id")
+        .agg(
+            at("request", "consent").alias("consent_at_request"),
+            at("close", "consent").alias("consent_at_close"),
+            at("latest", "consent").alias("consent_latest"),
+            verdict.otherwise("honoured").alias("verdict"),
+        )
+    )
+
+
 def overdue_requests(requests: DataFrame, now: datetime, deadline_days: int = 30) -> DataFrame:
     """The requests that were answered after their deadline, or are still open beyond it."""
     days = elapsed("requested_at", F.least("closed_at", F.lit(utc(now))), DAY)
@@ -140,7 +239,12 @@ def retention_check(
 
 
 def _about(persons: DataFrame, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Join each table to some persons. While they are few, no table has to be shuffled."""
+    """Join each table to some persons. While they are few, no table has to be shuffled.
+
+    A table that cannot say whose records it holds stops the job, since it would look empty.
+    """
+    for name, df in tables.items():
+        require_fields(df, ["user_id", TABLES[name].key], name)
     few = has_few_rows(persons)
     return {
         name: lookup_join(df, persons, ["user_id"], salt_by=[TABLES[name].key], broadcast=few)

@@ -61,6 +61,11 @@ _EMAIL_START = (
     r"|\G(?<=\w))"  # or carry on directly behind the previous address.
 )
 
+# In each pair of digits the first counts double, less 9 if that makes it 10 or more.
+_PASSES_LUHN = r"""aggregate(
+    CAST(regexp_extract_all(_card, r'\d\d', 0) AS array<int>), 0L,
+    (_sum, _pair) -> _sum + 2 * (_pair DIV 10) - 9 * (_pair DIV 50) + _pair % 10) % 10 = 0"""
+
 
 def masked(field: str, categories: Sequence[str] = CATEGORIES) -> Column:
     """The ``struct<text, found>`` for a string field. A null stays null, with nothing found."""
@@ -88,14 +93,19 @@ def suspect_sql(text: str, categories: Sequence[str] = CATEGORIES) -> str:
 
 def apply_masks_sql(text: str, categories: Sequence[str] = CATEGORIES) -> str:
     """SQL that applies each mask to the output of the one before, without the cheap test."""
-    order = _ordered(categories)
-    versions = [text, *(f"_after_{category}" for category in order)]
-    steps = list(zip(order, versions, versions[1:]))
+    steps = _steps(text, categories)
     found = ", ".join(_found_sql(*step) for step in steps)
-    sql = f"named_struct('text', {versions[-1]}, 'found', flatten(array({found})))"
-    for category, before, after in reversed(steps):
-        sql = let(after, _replace_sql(category, before), sql)
-    return sql
+    return _in_turn(steps, f"named_struct('text', {steps[-1][2]}, 'found', flatten(array({found})))")
+
+
+def identifiers_sql(text: str) -> str:
+    """SQL for all that the masks would replace, as an ``array<struct<category, identifier>>``.
+
+    Email addresses are in lower case, and cards and phones reduced to their digits.
+    """
+    steps = _steps(text, CATEGORIES)
+    matches = _in_turn(steps, f"concat({', '.join(_identifiers_sql(*step) for step in steps)})")
+    return f"if({suspect_sql(text)}, {matches}, array())"
 
 
 def redaction_totals(found: Column) -> dict[str, Column]:
@@ -112,6 +122,33 @@ def _ordered(categories: Sequence[str]) -> list[str]:
     return [category for category in PATTERNS if category in categories]
 
 
+def _steps(text: str, categories: Sequence[str]) -> list[tuple[str, str, str]]:
+    """Each category with the names of the text before and after its mask."""
+    order = _ordered(categories)
+    versions = [text, *(f"_after_{category}" for category in order)]
+    return list(zip(order, versions, versions[1:]))
+
+
+def _in_turn(steps: Sequence[tuple[str, str, str]], body: str) -> str:
+    for category, before, after in reversed(steps):
+        body = let(after, _replace_sql(category, before), body)
+    return body
+
+
+def _identifiers_sql(category: str, before: str, after: str) -> str:
+    def group(number: int) -> str:
+        return f"regexp_extract_all({before}, r'{_java_pattern(category)}', {number})"
+
+    matches = {
+        "credit_card": f"filter({group(0)}, _card -> {_PASSES_LUHN})",
+        "email": f"zip_with({group(0)}, {group(1)}, (_all, _lead) -> substr(_all, length(_lead) + 1))",
+    }.get(category, group(0))
+    digits = r"regexp_replace(_match, r'\D', '')"
+    plain = {"credit_card": digits, "phone": digits, "email": "lower(_match)"}.get(category, "_match")
+    described = f"named_struct('category', '{category}', 'identifier', {plain})"
+    return f"if({after} = {before}, array(), transform({matches}, _match -> {described}))"
+
+
 def _java_pattern(category: str) -> str:
     """Adapt a pattern to Java, whose ``\\b`` counts accented letters and ``\\s`` is ASCII."""
     pattern = PATTERNS[category].replace(r"\s", SPACES).removesuffix(r"\b") + r"(?!\w)"
@@ -137,15 +174,11 @@ def _replace_sql(category: str, text: str) -> str:
 
 def _replace_cards_sql(text: str, pattern: str) -> str:
     """Take the text apart at the candidates, mask those that pass Luhn, and put it together."""
-    # In each pair of digits the first counts double, less 9 if that makes it 10 or more.
-    passes_luhn = r"""aggregate(
-        CAST(regexp_extract_all(_card, r'\d\d', 0) AS array<int>), 0L,
-        (_sum, _pair) -> _sum + 2 * (_pair DIV 10) - 9 * (_pair DIV 50) + _pair % 10) % 10 = 0"""
     separator = "CASE WHEN contains(_card, '-') THEN '-' WHEN contains(_card, ' ') THEN ' ' ELSE ''"
     hidden = f"replace('{REPLACEMENTS['credit_card']}', '-', {separator} END) || right(_card, 4)"
     return f"""array_join(zip_with(
         split({text}, r'{pattern}'), regexp_extract_all({text}, r'{pattern}', 0),
-        (_gap, _card) -> _gap || if({passes_luhn}, {hidden}, coalesce(_card, ''))), '')"""
+        (_gap, _card) -> _gap || if({_PASSES_LUHN}, {hidden}, coalesce(_card, ''))), '')"""
 
 
 def _found_sql(category: str, before: str, after: str) -> str:

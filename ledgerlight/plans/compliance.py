@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlight.analyses import aml, audit_trail, data_protection
-from ledgerlight.analyses.data_protection import PERSONAL_TABLES
+from ledgerlight.analyses.data_protection import FREE_TEXT, PERSONAL_TABLES
 from ledgerlight.functions.periods import DAY, YEAR, Period
 from ledgerlight.operators.ordering import numbered, total_order
 from ledgerlight.plans.defaults import AS_OF
@@ -30,7 +30,12 @@ def top_access_users(spark: SparkSession, data_dir: str, now: datetime = AS_OF)
 
 def access_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a user had at least three times their earlier peak of events."""
-    return audit_trail.unusual_days(_events(spark, data_dir))
+    return audit_trail.unusual_days(audit_trail.daily_activity(_events(spark, data_dir)))
+
+
+def access_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's sessions, rebuilt from pauses of over half an hour rather than from their ids."""
+    return audit_trail.sessions(_events(spark, data_dir))
 
 
 def audit_gaps(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
@@ -91,6 +96,18 @@ def verify_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     return data_protection.verify_erasure(requests, _tables(spark, data_dir, PERSONAL_TABLES))
 
 
+def subject_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers whose identifiers have leaked into memos, logs and notes, record by record."""
+    profiles = read_table(spark, data_dir, "customer_profiles")
+    return data_protection.subject_exposure(profiles, _tables(spark, data_dir, FREE_TEXT))
+
+
+def verify_consent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each withdrawal of consent reached the customer's profile, and stayed there."""
+    requests = read_table(spark, data_dir, "privacy_requests")
+    return data_protection.verify_consent(requests, read_table(spark, data_dir, "customer_profiles"))
+
+
 def overdue_privacy_requests(
     spark: SparkSession, data_dir: str, now: datetime = AS_OF
 ) -> DataFrame:
@@ -112,4 +129,4 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    return {name: read_table(spark, data_dir, name) for name in names}
+    return {name: read_table(spark, data_dir, name, as_stored=True) for name in names}

@@ -6,8 +6,8 @@ WITH daily AS (
     WHERE user_id IS NOT NULL AND ts IS NOT NULL
     GROUP BY user_id, day
 ), compared AS (
-    SELECT *, (SELECT coalesce(max(events), 0) FROM daily p
-               WHERE p.user_id = d.user_id AND d.day - p.day BETWEEN 1 AND 28) AS earlier_peak
+    SELECT *, (SELECT max(events) FROM daily p
+               WHERE p.user_id = d.user_id AND p.day < d.day) AS earlier_peak
     FROM daily d
 )
-SELECT * FROM compared WHERE events >= 5 AND events >= 3 * earlier_peak
+SELECT * FROM compared WHERE events >= 3 * earlier_peak

@@ -7,6 +7,5 @@ SELECT user_id, kyc_status, currency, count(*) AS tx_count,
        coalesce(sum(amount), 0)::DECIMAL(28, 2) AS total_amount, max(ts) AS last_ts
 FROM (SELECT DISTINCT payment_id, user_id, ts, status, currency, amount FROM payments)
 LEFT JOIN latest USING (user_id)
-WHERE status = 'completed' AND user_id IS NOT NULL AND ts IS NOT NULL AND currency IS NOT NULL
-  AND (ts >= verified_at) IS NOT TRUE
+WHERE status = 'completed' AND user_id IS NOT NULL AND (verified_at IS NULL OR ts < verified_at)
 GROUP BY user_id, kyc_status, currency

@@ -23,8 +23,10 @@ SHAPES = {
 }
 
 
-def mask(text: str | None, found: list[str] | None = None) -> str | None:
-    """Mask a text, and note the category of each mask in ``found``."""
+def mask(
+    text: str | None, found: list[str] | None = None, values: list[str] | None = None
+) -> str | None:
+    """Mask a text. Note the category of each mask in ``found``, and what it hides in ``values``."""
     for category, shape in SHAPES.items() if text else ():
         pattern = re.compile(shape.replace(r"\s", r"\s" + UNICODE_SPACES), re.ASCII)
         for hit in reversed(list(pattern.finditer(text))):
@@ -33,6 +35,8 @@ def mask(text: str | None, found: list[str] | None = None) -> str | None:
                 text = text[: hit.start()] + cover + text[hit.end() :]
                 if found is not None:
                     found.append(category)
+                if values is not None:
+                    values.append(hit[0])
     return text
 
 
