@@ -1,4 +1,7 @@
-"""How often payments fail, and what the failures have in common."""
+"""How often payments fail, and what the failures have in common.
+
+Copies of a payment count once. Pass ``once=None`` for a table that is known to have none.
+"""
 
 from __future__ import annotations
 
@@ -55,14 +58,18 @@ def failure_rate_by_type(
 
 
 def error_rate_over_time(
-    payments: DataFrame, period: Period = ALL_TIME, width: timedelta = HOUR, by: Sequence[str] = ()
+    payments: DataFrame,
+    period: Period = ALL_TIME,
+    width: timedelta = HOUR,
+    by: Sequence[str] = (),
+    once: str | None = "payment_id",
 ) -> DataFrame:
     """The share of failures in each time bucket that has a payment."""
     counted = time_histogram(
         payments.filter(period.covers()),
         width,
         by,
-        once="payment_id",
+        once=once,
         total="total",
         counts={"errors": is_failure()},
     )
@@ -87,22 +94,26 @@ def top_errors_with_samples(
     )
 
 
-def failure_overview(payments: DataFrame, period: Period, width: timedelta = HOUR) -> DataFrame:
+def failure_overview(
+    payments: DataFrame, period: Period, width: timedelta = HOUR, once: str | None = "payment_id"
+) -> DataFrame:
     """Failure counts by status and by time, from one pass. ``dimension`` says which a row is."""
     failures = payments.filter(is_failure() & period.covers())
     by_time = "hour" if width == HOUR else "time"
     return (
-        time_histogram(failures, width, ["status"], once="payment_id")
+        time_histogram(failures, width, ["status"], once=once)
         .groupingSets([["status"], ["bucket"]], "status", "bucket")
         .agg(F.sum("doc_count").alias("failures"))
         .select(F.when(F.isnull("bucket"), "status").otherwise(by_time).alias("dimension"), "*")
     )
 
 
-def failure_concentration(payments: DataFrame, period: Period, size: int = 10) -> DataFrame:
+def failure_concentration(
+    payments: DataFrame, period: Period, size: int = 10, once: str | None = "payment_id"
+) -> DataFrame:
     """The commonest values of each of the ``DIMENSIONS``, with their share of all failures."""
     failures = payments.filter(is_failure() & period.covers()).withColumn("corridor", corridor())
-    combinations = buckets(failures, DIMENSIONS, once="payment_id")
+    combinations = buckets(failures, DIMENSIONS, once=once)
     counted = (
         having(combinations.unpivot("doc_count", list(DIMENSIONS), "dimension", "value"), "value")
         .groupBy("dimension", "value")
@@ -114,14 +125,16 @@ def failure_concentration(payments: DataFrame, period: Period, size: int = 10) -
     )
 
 
-def compare_outcomes(payments: DataFrame, period: Period) -> DataFrame:
+def compare_outcomes(
+    payments: DataFrame, period: Period, once: str | None = "payment_id"
+) -> DataFrame:
     """The mix of payment types and the mean processing time of failures and of successes."""
     outcome = F.when(is_failure(), "failure").otherwise("success")
     decided = payments.filter(one_of("status", COMPLETED, *FAILURES) & period.covers())
     counted = buckets(
         having(decided, "payment_type").withColumn("outcome", outcome),
         ["outcome", "payment_type"],
-        once="payment_id",
+        once=once,
         total="tx_count",
         metrics=_timing(),
     )
@@ -147,19 +160,23 @@ def failure_only_fields(payments: DataFrame, period: Period) -> DataFrame:
     )
 
 
-def failure_course(payments: DataFrame, period: Period) -> DataFrame:
+def failure_course(
+    payments: DataFrame, period: Period, once: str | None = "payment_id"
+) -> DataFrame:
     """Per payment type, when failures rose, and whether suddenly or gradually.
 
     It follows their rate, since their number also rises with the daily rhythm of payments.
     """
     by = ["payment_type"]
-    rates = error_rate_over_time(having(payments, *by), period, NARROW_BUCKET, by)
+    rates = error_rate_over_time(having(payments, *by), period, NARROW_BUCKET, by, once)
     return find_rise(rates, "error_rate_pct", by, weight="total").withColumnsRenamed(
         {"before": "before_pct", "after": "after_pct"}
     )
 
 
-def failure_summary(payments: DataFrame, period: Period) -> DataFrame:
+def failure_summary(
+    payments: DataFrame, period: Period, once: str | None = "payment_id"
+) -> DataFrame:
     """One line per failing payment type: volume, common pattern, timeline and processing time."""
     _, end = period.bounds()
     facets = {
@@ -174,7 +191,7 @@ def failure_summary(payments: DataFrame, period: Period) -> DataFrame:
             {name: F.when(is_failure(), value) for name, value in facets.items()}
         ),
         ["payment_type", "status", *facets],
-        once="payment_id",
+        once=once,
         metrics={**_timing(), "first_ts": F.min("ts"), "last_ts": F.max("ts")},
     )
 

@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlight.analyses.customers import current_profiles
+from ledgerlight.analyses.customers import current_segments
 from ledgerlight.analyses.failures import NARROW_BUCKET, is_failure
 from ledgerlight.analyses.terms import SLOW_MS
 from ledgerlight.functions.measures import percent, sum_or_zero
@@ -42,15 +42,41 @@ def latency_series(
     return time_histogram(timed, width, [by], total="calls", metrics=mean)
 
 
-def slowdown_course(spans: DataFrame, period: Period) -> DataFrame:
-    """Per service, when latency rose and in what shape, seen together with the period before."""
-    with_baseline = Period(period.preceding().start, period.end, period.include_end)
-    minutes = latency_series(spans, "service", MINUTE, with_baseline)
-    return find_rise(minutes, "avg_ms", ["service"], weight="calls", recent=30).withColumnsRenamed(
-        {"before": "before_ms", "after": "after_ms"}
+def latency_cells(spans: DataFrame, period: Period, slow_ms: int = SLOW_MS) -> DataFrame:
+    """Counts and sums per minute, service and dependency, for a period and the one before it.
+
+    ``phase`` is ``current`` or ``baseline``. Most findings about a slowdown add up these cells.
+    """
+    duration = F.col("duration_ms")
+    return time_histogram(
+        _phased(spans, period),
+        MINUTE,
+        ["service", "dependency", "phase"],
+        total="spans",
+        counts={"errors": F.col("is_error"), "slow_spans": is_slow(slow_ms)},
+        metrics={
+            "calls": F.count(duration),
+            "total_ms": F.sum(duration.cast("double")),
+            "slow_ms": F.sum(F.when(is_slow(slow_ms), duration)),
+        },
+    )
+
+
+def latency_by_minute(cells: DataFrame) -> DataFrame:
+    """Each service's timed ``calls`` and their ``avg_ms`` per minute, without empty minutes."""
+    return (
+        cells.filter(F.col("calls") > 0)
+        .groupBy("bucket", "service")
+        .agg(F.sum("calls").alias("calls"), (F.sum("total_ms") / F.sum("calls")).alias("avg_ms"))
     )
 
 
+def slowdown_course(cells: DataFrame) -> DataFrame:
+    """Per service, when latency rose, in what shape, and when that ended."""
+    rises = find_rise(latency_by_minute(cells), "avg_ms", ["service"], weight="calls", recent=5)
+    return rises.withColumnsRenamed({"before": "before_ms", "after": "after_ms"})
+
+
 def correlate_sources(
     spans: DataFrame,
     logs: DataFrame,
@@ -59,22 +85,37 @@ def correlate_sources(
     slow_ms: int = SLOW_MS,
 ) -> DataFrame:
     """Slow spans, log errors and warnings, and failed payments on one timeline."""
+    slow = spans.filter(is_slow(slow_ms)).selectExpr("ts", "1L AS slow_spans")
+    return timeline(slow, logs, payments, width)
+
+
+def timeline(
+    slow: DataFrame,
+    logs: DataFrame | None,
+    payments: DataFrame | None,
+    width: timedelta = NARROW_BUCKET,
+) -> DataFrame:
+    """The same from counts of ``slow_spans`` by ``ts``. The signals of a missing source are null."""
     levels = {"log_errors": "ERROR", "log_warnings": "WARN"}
-    slow = time_histogram(spans.filter(is_slow(slow_ms)), width, total="slow_spans")
-    logged = time_histogram(
-        logs.filter(one_of("log_level", *levels.values())),
-        width,
-        counts={name: one_of("log_level", level) for name, level in levels.items()},
-    )
-    failed = time_histogram(
-        payments.filter(is_failure()), width, once="payment_id", total="failed_payments"
-    )
-    signals = ["slow_spans", *levels, "failed_payments"]
-    return (
-        slow.unionByName(logged, allowMissingColumns=True)
-        .unionByName(failed, allowMissingColumns=True)
-        .groupBy("bucket")
-        .agg(*(sum_or_zero(name).alias(name) for name in signals))
+    slow_spans = {"slow_spans": F.sum("slow_spans")}
+    counted = time_histogram(slow.filter(F.col("slow_spans") > 0), width, metrics=slow_spans)
+    if logs is not None:
+        logged = time_histogram(
+            logs.filter(one_of("log_level", *levels.values())),
+            width,
+            counts={name: one_of("log_level", level) for name, level in levels.items()},
+        )
+        counted = counted.unionByName(logged, allowMissingColumns=True)
+    if payments is not None:
+        failed = time_histogram(
+            payments.filter(is_failure()), width, once="payment_id", total="failed_payments"
+        )
+        counted = counted.unionByName(failed, allowMissingColumns=True)
+    return counted.groupBy("bucket").agg(
+        *(
+            (sum_or_zero(name) if name in counted.columns else F.lit(None).cast("bigint")).alias(name)
+            for name in ["slow_spans", *levels, "failed_payments"]
+        )
     )
 
 
@@ -100,28 +141,34 @@ def segment_impact(
     spans: DataFrame, profiles: DataFrame, period: Period, slow_ms: int = SLOW_MS
 ) -> DataFrame:
     """Per customer segment, the share of active users who met a slow or failed call."""
-    segments = current_profiles(profiles).select("user_id", "segment")
-    users = _active_users(spans, period, slow_ms).join(segments, "user_id", "left")
-    return _affected_share(users.fillna({"segment": "unknown"}), "segment")
+    activity = spans.filter(period.covers()).withColumn("affected", is_degraded(slow_ms))
+    return affected_segments(activity, current_segments(profiles))
 
 
-def service_impact(spans: DataFrame, period: Period, slow_ms: int = SLOW_MS) -> DataFrame:
-    """Per service, the share of its active users who met a slow or failed call there."""
-    return _affected_share(_active_users(spans, period, slow_ms, "service"), "service")
+def affected_segments(activity: DataFrame, segments: DataFrame | None) -> DataFrame:
+    """The same from rows that say whether a ``user_id`` was ``affected``."""
+    users = _active_users(activity)
+    if segments is None:
+        return _affected_share(users.withColumn("segment", F.lit("unknown")), "segment")
+    users = users.join(segments, "user_id", "left").fillna({"segment": "unknown"})
+    return _affected_share(users, "segment")
 
 
-def baseline_comparison(spans: DataFrame, period: Period) -> DataFrame:
-    """Each service's latency, throughput and error rate against the period just before."""
-    baseline = period.preceding()
-    phased = spans.filter(Period(baseline.start, period.end, period.include_end).covers()).select(
-        "service",
-        F.when(baseline.covers(), "baseline").otherwise("current").alias("phase"),
-        "duration_ms",
-        "is_error",
-    )
-    by = ["service", "phase"]
-    latency = exact_percentiles(phased, by, "duration_ms", {"p95_ms": 0.95})
-    traffic = buckets(phased, by, total="spans", counts={"errors": F.col("is_error")})
+def service_impact(activity: DataFrame) -> DataFrame:
+    """Per service, the share of its active users who were ``affected`` there."""
+    return _affected_share(_active_users(activity, "service"), "service")
+
+
+def baseline_comparison(
+    spans: DataFrame, period: Period, cells: DataFrame | None = None
+) -> DataFrame:
+    """Each service's latency, throughput and error rate against the period just before.
+
+    Stored :func:`latency_cells` spare a scan of the spans.
+    """
+    by, cells = ["service", "phase"], latency_cells(spans, period) if cells is None else cells
+    latency = exact_percentiles(_phased(spans, period), by, "duration_ms", {"p95_ms": 0.95})
+    traffic = cells.groupBy(by).agg(F.sum("spans").alias("spans"), F.sum("errors").alias("errors"))
     figures = {
         "avg_ms": F.col("mean"),
         "p95_ms": F.col("p95_ms"),
@@ -150,19 +197,19 @@ def baseline_comparison(spans: DataFrame, period: Period) -> DataFrame:
 
 
 def slowdown_summary(
-    spans: DataFrame, logs: DataFrame | None, period: Period, slow_ms: int = SLOW_MS
+    spans: DataFrame, cells: DataFrame, logs: DataFrame | None, period: Period
 ) -> DataFrame:
     """The baseline comparison with each service's likely ``bottleneck`` and its ``log_errors``.
 
     Without logs, ``log_errors`` is null: unknown rather than zero.
     """
-    waits = buckets(
-        having(spans.filter(period.covers() & is_slow(slow_ms)), "dependency"),
-        ["service", "dependency"],
-        metrics={"slow_ms": F.sum("duration_ms")},
+    waits = (
+        having(cells.filter(one_of("phase", "current")), "dependency", "slow_ms")
+        .groupBy("service", "dependency")
+        .agg(F.sum("slow_ms").alias("slow_ms"))
     )
     worst = top_per_group(waits, ["service"], total_order("-slow_ms", "dependency"), 1)
-    summary = baseline_comparison(spans, period).join(
+    summary = baseline_comparison(spans, period, cells).join(
         worst.select("service", F.col("dependency").alias("bottleneck")), "service", "left"
     )
     if logs is None:
@@ -172,9 +219,15 @@ def slowdown_summary(
     return summary.join(counted, "service", "left").fillna({"log_errors": 0})
 
 
-def _active_users(spans: DataFrame, period: Period, slow_ms: int, *by: str) -> DataFrame:
-    active = having(spans.filter(period.covers()), "user_id")
-    return active.groupBy(*by, "user_id").agg(F.bool_or(is_degraded(slow_ms)).alias("affected"))
+def _phased(spans: DataFrame, period: Period) -> DataFrame:
+    baseline = period.preceding()
+    both = spans.filter(Period(baseline.start, period.end, period.include_end).covers())
+    return both.withColumn("phase", F.when(baseline.covers(), "baseline").otherwise("current"))
+
+
+def _active_users(activity: DataFrame, *by: str) -> DataFrame:
+    by_user = having(activity, "user_id").groupBy(*by, "user_id")
+    return by_user.agg(F.bool_or("affected").alias("affected"))
 
 
 def _affected_share(users: DataFrame, by: str) -> DataFrame:

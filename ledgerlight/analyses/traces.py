@@ -18,6 +18,9 @@ from ledgerlight.runtime import written
 # The kinds of record in a journey, in their order when they share a time.
 JOURNEY_SOURCES = ["payment", "log", "span"]
 
+# What a running span adds to its own count of running children: more than there can ever be.
+_ITSELF = 1 << 48
+
 
 def payment_journeys(payments: DataFrame, logs: DataFrame, spans: DataFrame) -> DataFrame:
     """For each payment that logs or spans mention, all its records as numbered ``step``s."""
@@ -71,6 +74,57 @@ def call_trees(spans: DataFrame) -> DataFrame:
     )
 
 
+def attribute_latency(spans: DataFrame) -> DataFrame:
+    """Per service and dependency, the time and the errors that are its own.
+
+    ``own_ms`` is the part of a span's run, in whole milliseconds, during which none of its children
+    runs. An error is an origin if no child failed. A null or negative duration counts as zero.
+
+    The starts and ends of a span and its children go on one timeline, whose running count shows
+    when the span runs alone. That takes no join, and a span with very many children is split.
+    """
+    began, ran = F.unix_millis("ts"), F.greatest("duration_ms", F.lit(0))
+    own = F.struct("service", "dependency", ran.alias("duration_ms"), "is_error")
+
+    def edges(owner: str, weight: int, details: Column, failed: Column) -> list[Column]:
+        return [
+            F.struct(
+                F.col(owner).alias("owner"),
+                at.alias("at"),
+                F.lit(change).cast("bigint").alias("change"),
+                F.when(F.lit(change > 0), details).alias("span"),
+                failed.alias("child_failed"),
+            )
+            for at, change in ((began, weight), (began + ran, -weight))
+        ]
+
+    as_itself = edges("span_id", _ITSELF, own, F.lit(False))
+    as_child = edges("parent_span_id", 1, F.lit(None), F.col("is_error"))
+    change, so_far = F.col("change"), F.col("so_far")
+    timeline = spans.select("trace_id", "span_id", F.inline(F.array(*as_itself, *as_child))).filter(
+        (F.abs(change) == _ITSELF) | (F.col("owner") != F.col("span_id"))
+    )
+    stops_alone = (so_far - change == _ITSELF).cast("int") - (so_far == _ITSELF).cast("int")
+    return (
+        running_total(timeline, ["trace_id", "owner"], ["at", "span_id", "change"], change)
+        .groupBy("trace_id", "owner")
+        .agg(
+            F.max("span").alias("span"),
+            F.sum(F.col("at").cast("decimal(19)") * stops_alone).alias("own_ms"),
+            F.bool_or("child_failed").alias("child_failed"),
+        )
+        .filter(F.isnotnull("span"))
+        .groupBy("span.service", "span.dependency")
+        .agg(
+            F.count("*").alias("spans"),
+            F.sum("span.duration_ms").alias("total_ms"),
+            F.sum("own_ms").cast("bigint").alias("own_ms"),
+            F.count_if("span.is_error").alias("errors"),
+            F.count_if(F.col("span.is_error") & ~F.col("child_failed")).alias("error_origins"),
+        )
+    )
+
+
 def direct_calls(spans: DataFrame) -> DataFrame:
     """How often each ``source`` service calls a ``target`` service or dependency."""
     link = ["trace_id", "parent_span_id"]

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from ledgerlight import __version__
 from ledgerlight.analyses import audit_trail
-from ledgerlight.functions.periods import SECOND, Period
+from ledgerlight.functions.measures import sum_or_zero
+from ledgerlight.functions.periods import HOUR, SECOND, Period
 from ledgerlight.jobs.findings import Findings, write_findings
-from ledgerlight.operators.buckets import buckets, without_copies
+from ledgerlight.operators.buckets import buckets, time_histogram, without_copies
 from ledgerlight.operators.fields import require_fields
 from ledgerlight.redaction.records import redact_records
-from ledgerlight.runtime import local_table, written
+from ledgerlight.runtime import local_table, run_together, written
 
 EVENT_FIELDS = ("event_id", "ts", "action", "resource", *audit_trail.REQUIRED_FIELDS)
 LOG_FIELDS = ("log_id", "ts", "user_id", "action")
@@ -39,26 +40,44 @@ def run_audit(
     ``summary`` has one line per action and one overall. ``gaps`` lists the hours without any
     event, and ``completeness`` compares the volume with the expected one. ``evidence`` holds
     every event in scope, masked, and ``uncorroborated`` those that the logs do not confirm.
-    ``manifest`` has all that :func:`repeat_audit` needs.
+    ``anomalies`` are the days on which a user was far busier in scope than ever before, and
+    ``manifest`` has all that :func:`repeat_audit` needs. No event is stored unmasked on the way.
     """
     start, end = period.bounds()
     events, logs = spark.read.parquet(events_path), spark.read.parquet(logs_path)
     require_fields(events, EVENT_FIELDS, "audit")
     require_fields(logs, LOG_FIELDS, "log")
 
-    checked = audit_trail.corroborate(events.filter(scope), logs, period, tolerance)
-    in_scope = written(without_copies(checked, "event_id"))
-    unconfirmed = ~F.col("corroborated")
+    hours, activity = run_together(
+        spark,
+        lambda: written(time_histogram(events.filter(period.covers()), HOUR, once="event_id")),
+        lambda: written(audit_trail.daily_activity(events.filter(scope), by=["action"])),
+    )
+    in_period = F.col("day").between(start.date(), end.date())
+    witnesses = logs.join(activity.filter(in_period), ["user_id", "action"], "left_semi")
+    checked = audit_trail.corroborate(events.filter(scope), witnesses, period, tolerance)
+    # Values that mask alike stay apart in the summary, which so gets the action and a user's digest.
+    exact = F.struct("action", F.sha2("user_id", 256).alias("user_id"))
+    distinct = without_copies(checked, "event_id").withColumn("_exact", exact)
+    in_scope = written(redact_records(distinct, events.columns))
+    evidence, unconfirmed = in_scope.drop("_exact"), ~F.col("corroborated")
+    gaps = audit_trail.empty_buckets(hours, period)
 
     def summary() -> DataFrame:
         counts = {**audit_trail.missing_values(), "uncorroborated": unconfirmed}
-        return audit_trail.action_summary(in_scope, counts).withColumns(
+        grouped = in_scope.drop("action", "user_id").select("*", "_exact.*")
+        return audit_trail.action_summary(grouped, counts).withColumns(
             {
-                "period_events": buckets(events.filter(period.covers()), once="event_id").scalar(),
-                "gap_hours": buckets(audit_trail.coverage_gaps(events, period)).scalar(),
+                "period_events": hours.agg(sum_or_zero("doc_count")).scalar(),
+                "gap_hours": buckets(gaps).scalar(),
             }
         )
 
+    def anomalies() -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("events", "denied", "exports"))
+        unusual = audit_trail.unusual_days(activity.groupBy("user_id", "day").agg(*sums))
+        return redact_records(unusual.filter(in_period))
+
     bounds = (start.isoformat(), end.isoformat(), period.include_end)
     settings = (expected_events, tolerance / SECOND, __version__)
     manifest = local_table(spark, [(events_path, logs_path, scope, *bounds, *settings)], _MANIFEST)
@@ -67,10 +86,11 @@ def run_audit(
         out_dir,
         {
             "summary": summary,
-            "gaps": lambda: audit_trail.coverage_gaps(events, period),
-            "completeness": lambda: audit_trail.completeness(in_scope, expected=expected_events),
-            "evidence": lambda: redact_records(in_scope),
-            "uncorroborated": lambda: redact_records(in_scope.filter(unconfirmed)),
+            "gaps": lambda: gaps,
+            "completeness": lambda: audit_trail.completeness(evidence, expected=expected_events),
+            "evidence": lambda: evidence,
+            "uncorroborated": lambda: evidence.filter(unconfirmed),
+            "anomalies": anomalies,
             "manifest": lambda: manifest,
         },
     )

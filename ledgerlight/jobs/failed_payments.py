@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerlight.analyses import failures
 from ledgerlight.functions.periods import DAY, Duration, Period
 from ledgerlight.jobs.findings import Findings, write_findings
 from ledgerlight.operators.fields import require_fields
-from ledgerlight.operators.paging import first_page
+from ledgerlight.operators.ordering import top_rows, total_order
+from ledgerlight.operators.paging import page_size
 from ledgerlight.redaction.records import redact_records
+from ledgerlight.runtime import written
 
 NEEDED_FIELDS = (
     "payment_id",
@@ -35,24 +40,34 @@ def investigate_failed_payments(
     and ``concentration`` shows what they share. ``samples`` holds the newest ones, whole but
     masked. ``outcomes`` and ``fields`` compare them with completed payments, and ``course`` says
     when they rose and how.
+
+    The period is deduplicated once, into a narrow table. Only ``samples`` and ``fields`` go back to
+    the source, for whole records.
     """
     require_fields(payments, NEEDED_FIELDS, "payments")
     period = Period.last(time_range, now)
+    recent = written(payments.filter(period.covers()).select(*NEEDED_FIELDS).distinct())
+
+    def of_recent(analysis: Callable[..., DataFrame]) -> Callable[[], DataFrame]:
+        return partial(analysis, recent, period, once=None)
 
     def newest_failures() -> DataFrame:
+        order = total_order("-ts", "payment_id")
+        newest = top_rows(recent.filter(failures.is_failure()), order, page_size(samples))
         failed = payments.filter(failures.is_failure() & period.covers())
-        return redact_records(first_page(failed, ["payment_id"], ["-ts"], samples).drop("total"))
+        whole = failed.join(F.broadcast(newest.select("position", "payment_id")), "payment_id")
+        return redact_records(whole.dropDuplicates(["position"]).select("position", *failed.columns))
 
     return write_findings(
         payments.sparkSession,
         out_dir,
         {
-            "summary": lambda: failures.failure_summary(payments, period),
-            "overview": lambda: failures.failure_overview(payments, period),
-            "concentration": lambda: failures.failure_concentration(payments, period),
+            "summary": of_recent(failures.failure_summary),
+            "overview": of_recent(failures.failure_overview),
+            "concentration": of_recent(failures.failure_concentration),
             "samples": newest_failures,
-            "outcomes": lambda: failures.compare_outcomes(payments, period),
+            "outcomes": of_recent(failures.compare_outcomes),
             "fields": lambda: failures.failure_only_fields(payments, period),
-            "course": lambda: failures.failure_course(payments, period),
+            "course": of_recent(failures.failure_course),
         },
     )

@@ -1,19 +1,46 @@
-"""The investigation of a slowdown."""
+"""The investigation of a slowdown, and the assessment of what it hit.
+
+Spans are scanned three times in all: into cells of a minute, into the contacts of each trace, and
+for percentiles. Every other finding derives from those.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlight.analyses import telemetry
+from ledgerlight.analyses import impact, telemetry
+from ledgerlight.analyses.customers import current_segments
 from ledgerlight.errors import SourceUnavailable
-from ledgerlight.functions.periods import HOUR, MINUTE, Duration, Period
+from ledgerlight.functions.periods import HOUR, Duration, Period
 from ledgerlight.jobs.findings import Findings, write_findings
-from ledgerlight.runtime import local_table
+from ledgerlight.runtime import local_table, run_together, written
 from ledgerlight.sources.tables import read_table
 
+OPTIONAL_SOURCES = ("app_logs", "payments", "customer_profiles")
+
+Steps = dict[str, Callable[[], DataFrame]]
+
+
+def assess_slowdown(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    now: datetime,
+    time_range: Duration = 6 * HOUR,
+    service: str | None = None,
+) -> Findings:
+    """Say whom the slow calls of the last ``time_range`` hit; return the findings by name.
+
+    ``dependencies`` follows each slow dependency through its traces. ``timeline`` lines up slow
+    spans, log errors and failed payments, and ``segments`` gives the share of affected users.
+    ``sources`` says which telemetry there was: spans are needed, the other tables are not.
+    """
+    return write_findings(spark, out_dir, _Slowdown(spark, data_dir, now, time_range, service).reach())
+
 
 def investigate_slowdown(
     spark: SparkSession,
@@ -25,32 +52,73 @@ def investigate_slowdown(
 ) -> Findings:
     """Compare the last ``time_range`` with the one before; return the findings by name.
 
-    ``summary`` has one line per service. ``sources`` says which telemetry there was: spans are
-    needed, logs are not. ``trend`` is the latency per minute, and ``course`` says when it rose,
-    in what shape and whether it is still high. ``users`` counts who was affected, and ``impact``
-    brings together duration, severity, scope and likely cause.
+    ``summary`` has one line per service. ``trend`` is the latency per minute, and ``course`` says
+    when it rose, in what shape and whether it is still high. ``users`` counts who was affected, and
+    ``impact`` brings together duration, severity, scope and likely cause. The findings of
+    :func:`assess_slowdown` are included.
     """
-    period = Period.last(time_range, now)
-    of_service = F.lit(True) if service is None else F.col("service") == service
-    spans = read_table(spark, data_dir, "apm_spans").filter(of_service)
+    slowdown = _Slowdown(spark, data_dir, now, time_range, service)
+
+    def diagnose() -> Findings:
+        findings = write_findings(spark, out_dir, slowdown.diagnosis())
+        return findings | write_findings(spark, out_dir, {"impact": lambda: _impact(findings)})
+
+    diagnosis, reach = run_together(
+        spark, diagnose, lambda: write_findings(spark, out_dir, slowdown.reach())
+    )
+    return diagnosis | reach
+
+
+class _Slowdown:
+    """The sources of one period, and the stored tables that its findings share."""
+
+    def __init__(
+        self, spark: SparkSession, data_dir: str, now: datetime, length: Duration, service: str | None
+    ) -> None:
+        self.spark, self.period = spark, Period.last(length, now)
+        self.in_scope: Column = F.lit(True) if service is None else F.col("service") == service
+        all_spans = read_table(spark, data_dir, "apm_spans")
+        self.spans = all_spans.filter(self.in_scope)
+        self.sources = {name: _optional(spark, data_dir, name) for name in OPTIONAL_SOURCES}
+        logs, _, profiles = self.sources.values()
+        self.logs = None if logs is None else logs.filter(self.in_scope & self.period.covers())
+        self.cells, self.contacts, self.segments = run_together(
+            spark,
+            lambda: written(telemetry.latency_cells(self.spans, self.period)),
+            lambda: written(impact.trace_contacts(all_spans, self.period, service)),
+            lambda: None if profiles is None else written(current_segments(profiles)),
+        )
+
+    def diagnosis(self) -> Steps:
+        cells = self.cells
+        return {
+            "summary": lambda: telemetry.slowdown_summary(self.spans, cells, self.logs, self.period),
+            "trend": lambda: telemetry.latency_by_minute(cells.filter("phase = 'current'")),
+            "course": lambda: telemetry.slowdown_course(cells),
+            "users": lambda: telemetry.service_impact(self.contacts.filter(self.in_scope)),
+        }
+
+    def reach(self) -> Steps:
+        logs, payments, _ = self.sources.values()
+        recent_payments = None if payments is None else payments.filter(self.period.covers())
+        slow = self.cells.filter("phase = 'current'").selectExpr("bucket AS ts", "slow_spans")
+        own_contacts = self.contacts.filter(self.in_scope)
+        listed = [("apm_spans", True), *((name, df is not None) for name, df in self.sources.items())]
+        return {
+            "dependencies": lambda: impact.dependency_impact(
+                self.contacts, payments, self.segments, logs
+            ),
+            "timeline": lambda: telemetry.timeline(slow, self.logs, recent_payments),
+            "segments": lambda: telemetry.affected_segments(own_contacts, self.segments),
+            "sources": lambda: local_table(self.spark, listed, "source string, available boolean"),
+        }
+
+
+def _optional(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
     try:
-        logs = read_table(spark, data_dir, "app_logs").filter(of_service)
+        return read_table(spark, data_dir, name)
     except SourceUnavailable:
-        logs = None
-    sources = [("apm_spans", True), ("app_logs", logs is not None)]
-
-    findings = write_findings(
-        spark,
-        out_dir,
-        {
-            "summary": lambda: telemetry.slowdown_summary(spans, logs, period),
-            "sources": lambda: local_table(spark, sources, "source string, available boolean"),
-            "trend": lambda: telemetry.latency_series(spans, "service", MINUTE, period),
-            "course": lambda: telemetry.slowdown_course(spans, period),
-            "users": lambda: telemetry.service_impact(spans, period),
-        },
-    )
-    return findings | write_findings(spark, out_dir, {"impact": lambda: _impact(findings)})
+        return None
 
 
 def _impact(findings: Findings) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The three whole investigations. Each writes its findings and returns its summary."""
+"""The whole investigations. Each writes its findings and returns its summary."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlight.functions.periods import DAY, HOUR, Period
 from ledgerlight.jobs.compliance_audit import run_audit
 from ledgerlight.jobs.failed_payments import investigate_failed_payments
-from ledgerlight.jobs.slowdown import investigate_slowdown
+from ledgerlight.jobs.slowdown import assess_slowdown, investigate_slowdown
 from ledgerlight.plans.defaults import AS_OF
 from ledgerlight.runtime import fresh_path
 from ledgerlight.sources.tables import read_table, table_path
@@ -59,3 +59,16 @@ def performance_investigation(
     """Each service's last six hours against the six before, with its likely bottleneck."""
     out_dir = out_dir or fresh_path(spark, "slowdown")
     return investigate_slowdown(spark, data_dir, out_dir, now, hours * HOUR, service)["summary"]
+
+
+def slowdown_impact(
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = AS_OF,
+    hours: int = 6,
+    service: str | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """The services, payment types and customer segments that each slow dependency hit."""
+    out_dir = out_dir or fresh_path(spark, "slowdown-impact")
+    return assess_slowdown(spark, data_dir, out_dir, now, hours * HOUR, service)["dependencies"]

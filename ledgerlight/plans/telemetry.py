@@ -40,7 +40,8 @@ def classify_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slowdown_course(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """When each service's latency moved to a higher level, judged on twelve hours as a whole."""
-    return telemetry.slowdown_course(_spans(spark, data_dir), Period.last(INCIDENT_WINDOW, now))
+    cells = telemetry.latency_cells(_spans(spark, data_dir), Period.last(INCIDENT_WINDOW, now))
+    return telemetry.slowdown_course(cells)
 
 
 def baseline_comparison(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
@@ -70,6 +71,11 @@ def trace_call_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return traces.call_trees(_spans(spark, data_dir))
 
 
+def latency_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time and errors by the service and dependency in which they arise, not by who waits for it."""
+    return traces.attribute_latency(_spans(spark, data_dir))
+
+
 def service_dependency_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """All that each service depends on, directly or not."""
     return traces.dependency_map(_spans(spark, data_dir))

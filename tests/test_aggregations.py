@@ -3,22 +3,22 @@
 from __future__ import annotations
 
 import math
+import random
+import statistics
 from collections import Counter, defaultdict
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlight.analyses.terms import FAILURES
+from ledgerlight.analyses.failures import failure_course
+from ledgerlight.analyses.telemetry import latency_cells, slowdown_course
 from ledgerlight.functions.periods import EPOCH, HOUR, MINUTE, Period
 from ledgerlight.operators import buckets, series, sketches
 from ledgerlight.operators.paging import first_page, page_size
 from ledgerlight.plans import aggregations as reports
 from ledgerlight.plans.defaults import AS_OF
-from ledgerlight.plans.failures import failure_course
-from ledgerlight.plans.telemetry import slowdown_course
 from ledgerlight.runtime import local_table
-from tests.support import assert_rows, rows, stored
+from tests.support import assert_rows, rows, stored, table
 
 
 @pytest.mark.parametrize("id_type", ["bigint", "string"])
@@ -144,41 +144,49 @@ def test_a_rise_is_found_in_noise_and_noise_alone_is_none(spark):
     )
 
 
-def best_fit(points):
-    """Onset and shape of a significant rise, from one regression per bucket and shape."""
-    buckets_in_order = sorted(points)
-    values = np.array([np.mean(points[bucket]) for bucket in buckets_in_order])
-    weights = np.array([len(points[bucket]) for bucket in buckets_in_order])
-    if values.min() == values.max():
-        return None, "flat"
-    fits = []
-    for start, bucket in enumerate(buckets_in_order[1:], 1):
-        ramp = np.maximum(np.arange(len(values)) - start + 1, 0)
-        for trend, heights in (("gradual", ramp), ("step", ramp > 0)):
-            (spread, together), (_, variance) = np.cov(heights, values, fweights=weights)
-            share = together**2 / spread / variance
-            if together > 0 and len(values) > 12 and share * (len(values) - 2) > 16 * (1 - share):
-                fits.append((share, trend, bucket))
-    _, trend, onset = max(fits, default=(0, "oscillating", None))
-    return onset, trend
-
-
-def test_courses_of_the_exported_incident(spark, sample_export):
-    latencies, rates = (defaultdict(lambda: defaultdict(list)) for _ in range(2))
-    for span in stored(sample_export, "apm_spans"):
-        if span["duration_ms"] is not None and AS_OF - 12 * HOUR <= span["ts"] <= AS_OF:
-            minute = span["ts"] - (span["ts"] - EPOCH) % MINUTE
-            latencies[span["service"]][minute].append(span["duration_ms"])
-    for row in {row["payment_id"]: row for row in stored(sample_export, "payments")}.values():
-        if row["payment_type"] is not None and AS_OF - 24 * HOUR <= (row["ts"] or EPOCH) <= AS_OF:
-            bucket = row["ts"] - (row["ts"] - EPOCH) % (5 * MINUTE)
-            rates[row["payment_type"]][bucket].append(100 * (row["status"] in FAILURES))
-    for report, courses in ((slowdown_course, latencies), (failure_course, rates)):
-        result = report(spark, sample_export)
-        assert_rows(
-            result.select(result.columns[0], "onset", "trend"),
-            [(name, *best_fit(points)) for name, points in courses.items()],
-        )
+def test_a_short_series_gets_its_onset(spark):
+    courses = {"twelve": [5] * 6 + [90] * 6, "four": [5, 5, 90, 90], "two": [5, 90], "one": [5]}
+    assert_rows(
+        series.find_rise(histogram(spark, courses), "value", ["name"]).select("name", "onset"),
+        [("twelve", EPOCH + 6 * HOUR), ("four", EPOCH + 2 * HOUR), ("two", None), ("one", None)],
+    )
+
+
+def test_planted_outages_get_their_start_level_and_end(spark):
+    outages = {"first": (0, 90), "early": (120, 240), "midway": (600, 660), "late": (1320, 1415)}
+    outages |= {"lasting": (1380, 1440), "none": (0, 0)}
+    dice, day = random.Random(0), Period.last(24 * HOUR, AS_OF)
+    sent = [
+        {
+            "ts": day.start + minute * MINUTE,
+            "payment_type": name,
+            "status": "failed" if dice.random() < (0.9 if start <= minute < end else 0.05) else "ok",
+        }
+        for name, (start, end) in outages.items()
+        for minute in [*range(1440)] * 4
+    ]
+    payments = table(spark, "payments", [{"payment_id": i, **row} for i, row in enumerate(sent)])
+    found = {name: rest for name, *rest in rows(failure_course(payments, day))}
+    assert found.pop("none") == [None, None, None, False, "oscillating", None]
+    for name, (onset, before, after, ongoing, trend, ended) in found.items():
+        start, end = (day.start + minute * MINUTE for minute in outages[name])
+        assert (onset, ended or AS_OF, ongoing, trend) == (start, end, name == "lasting", "step")
+        failed = defaultdict(list)
+        for row in sent:
+            failed[row["payment_type"], start <= row["ts"] < end].append(row["status"] == "failed")
+        levels = [100 * statistics.mean(failed[name, inside]) for inside in (False, True)]
+        assert [before, after] == pytest.approx(levels)
+
+
+def test_a_quarter_of_an_hour_of_slow_calls_keeps_its_own_level(spark):
+    spans = [
+        {"ts": AS_OF - ago * MINUTE, "service": "cards", "duration_ms": 100 + ago % 7}
+        | ({"duration_ms": 5000} if 300 < ago <= 315 else {})
+        for ago in range(720)
+    ]
+    cells = latency_cells(table(spark, "apm_spans", spans), Period.last(6 * HOUR, AS_OF))
+    course = slowdown_course(cells).select("onset", "ended", "after_ms", "ongoing")
+    assert rows(course) == [(AS_OF - 315 * MINUTE, AS_OF - 300 * MINUTE, 5000, False)]
 
 
 def test_estimated_users_are_close(spark, export):

@@ -96,6 +96,7 @@ def test_a_planted_slowdown_is_found_without_logs(spark, tmp_path):
     spans = [
         {
             "span_id": minute,
+            "trace_id": minute,
             "ts": NOW - minute * MINUTE,
             "service": service,
             "dependency": "ledger",
@@ -107,7 +108,13 @@ def test_a_planted_slowdown_is_found_without_logs(spark, tmp_path):
     ]
     export = write_export(tmp_path, apm_spans=spans)
     findings = investigate_slowdown(spark, export, str(tmp_path / "out"), NOW, service="cards")
-    assert_rows(findings["sources"], [("apm_spans", True), ("app_logs", False)])
+    assert_rows(findings["sources"].filter("available"), [("apm_spans", True)])
+    assert_rows(findings["timeline"].drop("bucket"), [(5, None, None, None)] * 24)
+    assert_rows(findings["segments"], [("unknown", 360, 120, 100 / 3)])
+    assert_rows(
+        findings["dependencies"],
+        [("ledger", "service", name, 360, 120, 100 / 3, 0, None) for name in ("cards", "loans")],
+    )
     assert findings["trend"].count() == 360
     course, severity = (NOW - 2 * HOUR, True, "step"), (22 / 3, 1.0, None)
     users = (360, 120, 100 / 3)

@@ -16,12 +16,14 @@ STATED = [name for name, report in REPORTS.items() if equivalent_sql(report)]
 OPEN_COLUMNS = ("store_bytes", "record_json")
 
 SPLITTING_HEAVY_KEYS = [
+    "latency_attribution",
     "payment_journey",
     "reconcile_sources",
     "replay_searches",
     "service_dependency_map",
     "subject_records",
     "trace_call_trees",
+    "verify_consent",
     "verify_erasure",
 ]
 
