@@ -105,20 +105,21 @@ def format_conversations(
     content: str = "text",
     visitor: PartVisitor = PartVisitor(),
     trained_roles: Sequence[str] = ("assistant",),
-    turns_per_example: int | None = None,
+    turns_per_example: int = 1_000,
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``content``, a text or an array of parts.
 
-    Returns ``conv_id``, ``example``, ``text``, ``loss_spans`` (the text parts of the trained roles),
-    ``attachments`` (type, URI, turn, span and tokens of each placeholder) and ``expanded_tokens``
-    (of all parts, and four for the marks of each turn). A conversation is one example, and so one
-    row. If some are too long for that, ``turns_per_example`` cuts them by turn number before the
-    shuffle, and no task gets more than one example of them at a time.
+    Returns ``conv_id``, ``example``, ``text``, ``loss_spans`` (the text parts of the trained
+    roles), ``attachments`` (type, URI, turn, span and tokens of each placeholder) and
+    ``expanded_tokens`` (of all parts, and four for the marks of each turn). An example is a
+    conversation's turns whose numbers lie in one block of ``turns_per_example``, so a giant
+    conversation is split over tasks. Turns with a null or negative number belong to the first
+    example.
 
     Turns go by ``turn``, nulls last, then by role and content. A repeated row is said twice. A null
     role, text, part or list of parts is empty. Rows with a null ``conv_id`` are one conversation.
     """
-    example = F.floor(F.col("turn") / turns_per_example) if turns_per_example else F.lit(0)
+    example = F.greatest(F.floor(F.col("turn") / turns_per_example), F.lit(0))
     keys = ["conv_id", "example"]
     in_example = Window.partitionBy(*keys)
     turns = messages.select(
@@ -132,18 +133,22 @@ def format_conversations(
     )
     parts = (
         turns.withColumn("n_parts", F.size("parts"))
-        .select(*keys, "turn", "role", "place", "n_parts", F.posexplode("parts").alias("nth", "part"))
+        .select(
+            *keys, "turn", "role", "place", "n_parts", F.posexplode("parts").alias("nth", "part")
+        )
         .withColumn("visited", visitor.visit(F.col("part")))
         .select("*", "visited.*")
     )
 
-    so_far, placeholder, nth = in_example.orderBy("place", "nth"), F.col("placeholder"), F.col("nth")
+    so_far = in_example.orderBy("place", "nth")
+    placeholder, nth = F.col("placeholder"), F.col("nth")
     header = F.concat(F.lit(TURN_START), escape(F.col("role")), F.lit(ROLE_END))
     numbered = F.format_string("<|%s_%d|>", placeholder, F.count(placeholder).over(so_far))
+    said = F.when(placeholder.isNull(), escape(whole_text("part.text")))
     rendered = parts.withColumns(
         {
             "opening": F.when(nth == 0, header).otherwise("\n"),
-            "body": F.when(placeholder.isNull(), escape(whole_text("part.text"))).otherwise(numbered),
+            "body": said.otherwise(numbered),
             "closing": F.when(nth == F.col("n_parts") - 1, TURN_END).otherwise(""),
         }
     )

@@ -19,7 +19,9 @@ def benchmark_windows(benchmark: DataFrame, window_words: int = 13) -> DataFrame
     starts = F.sequence(F.lit(1), F.greatest(F.size(words) - window_words + 1, F.lit(1)))
     windows = F.transform(starts, lambda at: F.array_join(F.slice(words, at, window_words), " "))
     return (
-        benchmark.select("item_id", F.regexp_extract_all(whole_text(), F.lit(WORD), 0).alias("words"))
+        benchmark.select(
+            "item_id", F.regexp_extract_all(whole_text(), F.lit(WORD), 0).alias("words")
+        )
         .filter(F.size(words) > 0)
         .select("item_id", F.explode(windows).alias("phrase"))
         .distinct()

@@ -37,11 +37,12 @@ def derive_records(records: DataFrame, max_unpacked_bytes: int = 256 << 20) -> D
     A ``metadata`` record holds, as JSON, all of the source's WARC and HTTP headers in their order,
     its digests, and its title and links. A ``conversion`` record holds the text of an HTML or plain
     text payload. Both refer to the source's id and to each other, and keep its URI and date. Their
-    ids follow from the source, so a repeated row gives the same records again. No shuffle is needed.
+    ids follow from the source, so a repeated row gives the same records again. No shuffle is
+    needed.
 
-    ``digests_verified`` is null if the source states no digest. A response that is cut off or cannot
-    be unpacked, and a null or unreadable record, still get their metadata, with the ``problem``
-    named. Records of other types give nothing. Other columns are ignored.
+    ``digests_verified`` is null if the source states no digest. A response that is cut off or
+    cannot be unpacked, and a null or unreadable record, still get their metadata, with the
+    ``problem`` named. Records of other types give nothing. Other columns are ignored.
     """
     schema = to_arrow_schema(StructType.fromDDL(DERIVATIVE_SCHEMA))
 

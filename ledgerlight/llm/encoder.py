@@ -36,7 +36,7 @@ _PROBE = "It's  ready, Dr. Müller...\n\n\tΟΔΟΣ 12,500.75 (e\u0301)\u00a0 
 
 
 class Segments(NamedTuple):
-    """Texts cut into segments. Those of text ``i`` are numbered ``first[i]`` to ``first[i + 1]``."""
+    """Texts cut into segments. Those of text ``i`` run from ``first[i]`` to ``first[i + 1]``."""
 
     texts: pa.Array
     ids: pa.ListArray

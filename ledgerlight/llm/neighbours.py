@@ -42,10 +42,10 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Each query's ``k`` nearest other vectors: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    Both tables have ``vec_id`` and ``embedding``; normalise the vectors for cosine similarity. Ranks
-    start at 1, and ties go to the smaller id. Rows with a null id, and vectors that are null, zero
-    or hold a null or non-finite value, take no part. Of rows that share an id, the one with the
-    smallest vector counts. Only vectors of equal length are compared. A block holds about
+    Both tables have ``vec_id`` and ``embedding``; normalise the vectors for cosine similarity.
+    Ranks start at 1, and ties go to the smaller id. Rows with a null id, and vectors that are null,
+    zero or hold a null or non-finite value, take no part. Of rows that share an id, the one with
+    the smallest vector counts. Only vectors of equal length are compared. A block holds about
     ``values_per_block`` numbers, which does not change the result.
     """
     queries, corpus = written(_usable(queries)), written(_usable(corpus))
@@ -121,7 +121,8 @@ def _search_block(left: pa.Table, right: pa.Table, k: int) -> Iterator[list[tupl
         asked = _quantise(queries[tile])
         products = asked.codes.astype(exact_type) @ stored_codes
         estimate = products * np.outer(asked.scale, stored.scale)
-        bound = np.outer(asked.error, stored.norm) + np.outer(asked.norm + asked.error, stored.error)
+        bound = np.outer(asked.error, stored.norm)
+        bound += np.outer(asked.norm + asked.error, stored.error)
         is_other = query_ids[tile, None] != ids
         lower = np.where(is_other, estimate - bound, -np.inf)
         threshold = np.partition(lower, kth_best, axis=1)[:, kth_best, None]
@@ -147,7 +148,7 @@ def _without_surplus_copies(
 
 
 def _quantise(vectors: np.ndarray) -> _Quantised:
-    """Codes with a scale per vector. ``error`` is the length of what they miss, rounding included."""
+    """Codes with a scale per vector. ``error`` bounds the length of what they miss."""
     scale = np.abs(vectors).max(axis=1) / 127
     codes = np.rint(vectors / scale[:, None]).astype(np.int8)
     norm = np.linalg.norm(vectors, axis=1)

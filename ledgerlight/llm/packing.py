@@ -32,9 +32,9 @@ def cut_pieces(
 ) -> DataFrame:
     """Encode each whole text, append ``end_id``, and cut what exceeds ``capacity`` into pieces.
 
-    Returns ``doc_id``, ``piece``, ``start`` (the document's ids before it), ``length``, ``ids_crc32``
-    (over little-endian 32-bit ids) and optionally ``ids``. A null or empty text is just ``end_id``.
-    Every row is a document, also if it is repeated or its id is null.
+    Returns ``doc_id``, ``piece``, ``start`` (the document's ids before it), ``length``,
+    ``ids_crc32`` (over little-endian 32-bit ids) and optionally ``ids``. A null or empty text is
+    just ``end_id``. Every row is a document, also if it is repeated or its id is null.
     """
     definition = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
 
@@ -90,7 +90,7 @@ def pack(
     n_groups = max(1, math.ceil(n_items / items_per_group))
     levels = [_best_fit(items.withColumn("group", F.xxhash64("item")), n_groups, capacity)]
     while n_groups > 1:
-        bins = levels[-1].filter("item = bin").select("group", "item", F.col("fill").alias("length"))
+        bins = levels[-1].filter("item = bin").selectExpr("group", "item", "fill AS length")
         underfull = bins.filter(length < nearly_full * capacity)
         # A bin that has no room even for the emptiest one is final too.
         emptiest = underfull.agg(F.min(length)).first()[0] or 0
@@ -112,7 +112,7 @@ def pack(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence of packed pieces with ``ids``: its ids, and where each document begins."""
+    """Join packed pieces that have ``ids`` into sequences, and say where each document begins."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return packed.groupBy("sequence_id").agg(
         F.flatten(pieces["ids"]).alias("ids"),
@@ -122,7 +122,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def _best_fit(items: DataFrame, n_groups: int, capacity: int) -> DataFrame:
-    """Merge the items' groups into ``n_groups`` and pack each. A bin is named after its first item."""
+    """Merge the groups into ``n_groups`` and pack each. A bin is named after its first item."""
 
     def pack_group(group: pa.Table) -> pa.Table:
         group = group.sort_by([("length", "descending"), ("item", "ascending")])

@@ -50,11 +50,11 @@ def find_personal_data(
 ) -> DataFrame:
     """Return ``doc_id`` and ``spans``, each a ``struct<kind, start, end, confidence, discovered>``.
 
-    Per kind, the leftmost matches of ``FORMATS`` that do not overlap are taken, and kept if they are
-    valid: parts of an IP address up to 255, cards of 12 to 19 digits that pass Luhn, phones of 9 to
-    15 digits. ``seeds`` may name further known ``(kind, value)`` pairs. A discovered span matches
-    ``identifier``, has six characters or more, overlaps no format's span, and its value lies within
-    ``max_hops`` confident patterns of a seed. Spans are sorted by start, then by kind.
+    Per kind, the leftmost matches of ``FORMATS`` that do not overlap are taken, and kept if they
+    are valid: parts of an IP address up to 255, cards of 12 to 19 digits that pass Luhn, phones of
+    9 to 15 digits. ``seeds`` may name further known ``(kind, value)`` pairs. A discovered span
+    matches ``identifier``, has six characters or more, overlaps no format's span, and its value
+    lies within ``max_hops`` confident patterns of a seed. Spans are sorted by start, then by kind.
 
     Every input row gives one row, also if it is repeated or its id is null. Null and empty texts
     have no spans. Copies of a text add nothing to the confidence of its patterns.
@@ -160,7 +160,8 @@ def _mentions(scanned: DataFrame) -> DataFrame:
     seeds_reach = F.max(F.when(is_seed, F.col("end"))).over(in_row.orderBy("start"))
     next_seed = F.min(F.when(is_seed, F.col("start"))).over(in_row.orderBy(F.desc("start")))
     overlaps = (seeds_reach > F.col("start")) | (next_seed < F.col("end"))
-    return placed.withColumn("kept", is_seed | ~overlaps.eqNullSafe(True)).filter("kept").drop("kept")
+    judged = placed.withColumn("kept", is_seed | ~overlaps.eqNullSafe(True))
+    return judged.filter("kept").drop("kept")
 
 
 def _is_valid(kind: Column, value: Column) -> Column:

@@ -154,7 +154,9 @@ def _intersect(
     data, byte_bounds = utf8(lists_by_term)
     positions, list_bounds = data.view("<u4").astype(np.int64), byte_bounds // 4
     list_sizes, terms = np.diff(list_bounds), terms.astype(np.int64)
-    postings = np.append(np.repeat(np.arange(len(list_sizes)) << 32, list_sizes) | positions, 1 << 62)
+    # With its term in the upper half of each posting, all lists form one sorted array.
+    postings = np.repeat(np.arange(len(list_sizes)) << 32, list_sizes) | positions
+    postings = np.append(postings, 1 << 62)
 
     def next_occurrence(slot: np.ndarray, position: np.ndarray) -> np.ndarray:
         base = terms[slot] << 32

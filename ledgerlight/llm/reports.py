@@ -21,8 +21,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many verified values of each kind it holds, their digest, and all spans."""
 
     def listed(spans: Column) -> Column:
-        written_out = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
-        return F.array_join(written_out, ",")
+        entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(entries, ",")
 
     def count(spans: Column, kind: str) -> Column:
         return F.size(F.filter(spans, lambda span: span["kind"] == kind)).cast("bigint")
@@ -50,7 +50,9 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_secrets(docs, train_secret_filter(docs), path="source").drop("row_key")
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """The place of every piece of every document in sequences of 2,048 tokens."""
     tokenizer = tokenizer_file("word_bpe_49k.json", tokenizer_dir)
     return pack(cut_pieces(read_corpus(spark, data_dir), tokenizer, with_ids=False))

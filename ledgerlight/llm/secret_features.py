@@ -35,14 +35,14 @@ RULES = {
 
 # Words that speak for or against a secret, in its path or next to it.
 PATH_WORDS = (
-    {"test", "tests", "spec", "fixtures", "mock", "example", "examples", "sample", "docs", "readme"},
-    {"env", "config", "settings", "credentials", "secrets", "deploy", "prod", "production"},
-    {"lock", "sum", "vendor", "dist", "static", "assets", "changelog"},
+    set("test tests spec fixtures mock example examples sample docs readme".split()),
+    set("env config settings credentials secrets deploy prod production".split()),
+    set("lock sum vendor dist static assets changelog".split()),
 )
 NEIGHBOUR_WORDS = (
-    {"key", "apikey", "token", "secret", "password", "passwd", "pwd", "credentials", "bearer"},
-    {"commit", "sha", "md", "hash", "digest", "checksum", "integrity", "etag", "uuid", "id", "base"},
-    {"example", "sample", "dummy", "fake", "placeholder", "public"},
+    set("key apikey token secret password passwd pwd credentials bearer".split()),
+    set("commit sha md hash digest checksum integrity etag uuid id base".split()),
+    set("example sample dummy fake placeholder public".split()),
 )
 
 ANY_RULE = "|".join(RULES.values())

@@ -82,10 +82,10 @@ def train_secret_filter(
 ) -> SecretModel:
     """Take the dictionary from all of ``docs``, and grow the forest on labelled ``findings``.
 
-    Findings have ``value``, the text ``before`` and ``after`` it, its ``path`` and ``is_secret``; the
-    default is ``starter_findings``. At most ``max_findings`` are used, chosen by their hash. Repeated
-    and unlabelled ones are ignored, and null texts are empty. Raises ``ValueError`` unless there are
-    both secrets and false alarms among them.
+    Findings have ``value``, the text ``before`` and ``after`` it, its ``path`` and ``is_secret``;
+    the default is ``starter_findings``. At most ``max_findings`` are used, chosen by their hash.
+    Repeated and unlabelled ones are ignored, and null texts are empty. Raises ``ValueError`` unless
+    there are both secrets and false alarms among them.
     """
     spark, words = docs.sparkSession, sorted({*common_words(docs), *CODE_WORDS})
     dictionary = spark.sparkContext.broadcast(frozenset(words))
@@ -126,9 +126,9 @@ def scan_secrets(
 ) -> DataFrame:
     """One row for each candidate in each whole text. ``path`` names a column with its origin.
 
-    Returns ``doc_id``, ``rule``, ``start``, ``end``, ``value_sha256``, ``score``, ``is_secret`` (the
-    score reaches ``threshold``) and ``row_key``. Null and empty texts give no rows, a null path is
-    empty, a null id stays null, and a repeated row repeats its candidates.
+    Returns ``doc_id``, ``rule``, ``start``, ``end``, ``value_sha256``, ``score``, ``is_secret``
+    (the score reaches ``threshold``) and ``row_key``. Null and empty texts give no rows, a null
+    path is empty, a null id stays null, and a repeated row repeats its candidates.
     """
     dictionary, schema = model.dictionary, to_arrow_schema(StructType.fromDDL(_CANDIDATE_SCHEMA))
 
@@ -178,7 +178,8 @@ def redact_secrets(
     """All rows and columns, with ``marker`` in place of each secret in ``text``.
 
     ``length`` names a column that is to follow the length of a redacted text. Rows without a secret
-    stay exactly as they are. Rows with the same id and text are redacted alike, whatever their paths.
+    stay exactly as they are. Rows with the same id and text are redacted alike, whatever their
+    paths.
     """
     secrets = scan_secrets(docs, model, path).filter("is_secret")
     secrets = written(secrets.select("row_key", "start", "end").distinct())

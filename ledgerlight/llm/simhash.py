@@ -189,9 +189,16 @@ def _verify(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             for part in runs(np.full(len(starts), size * size), _COMPARISONS_AT_ONCE):
                 members = values[starts[part, None] + seats]
                 differences = (members[:, :, None] ^ members[:, None, :]).view(np.uint64)
-                is_close = np.bitwise_count(differences) <= max_distance
-                reached = is_close.argmax(axis=2)
-                while ((lower := np.where(is_close, reached[:, None], size).min(2)) < reached).any():
-                    reached = np.take_along_axis(lower, lower, axis=1)
+                reached = _lowest_reached(np.bitwise_count(differences) <= max_distance)
                 others, moved = np.take_along_axis(members, reached, axis=1), reached != seats
                 yield pa.record_batch({"node": members[moved], "other": others[moved]})
+
+
+def _lowest_reached(is_close: np.ndarray) -> np.ndarray:
+    """For a stack of adjacency matrices, the lowest seat that is connected to each seat."""
+    reached = is_close.argmax(axis=2)
+    while True:
+        lower = np.where(is_close, reached[:, None], reached.shape[1]).min(axis=2)
+        if (lower == reached).all():
+            return reached
+        reached = np.take_along_axis(lower, lower, axis=1)

@@ -38,8 +38,8 @@ def build_trees(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Count the tokens of each whole text, and return the rows of ``TREE_SCHEMA``.
 
     Every input row gives one row, also if it is repeated or its id is null. A null text is empty
-    and has no tokens. ``added_tokens`` and ``encoded_chars`` say by how much the latest step changed
-    the count, and how much text it had to encode.
+    and has no tokens. ``added_tokens`` and ``encoded_chars`` say by how much the latest step
+    changed the count, and how much text it had to encode.
     """
     definition = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
 

@@ -51,7 +51,7 @@ _ROWS_PER_FITTING_TASK = 20_000
 
 
 class ToxicityModel(NamedTuple):
-    """A character model, and the sorted cues with their weights. The last weight is the length's."""
+    """A character model, and the sorted cues with their weights and the weight of length."""
 
     characters: CharacterModel
     cues_and_weights: Broadcast[tuple[np.ndarray, np.ndarray]]

@@ -36,7 +36,7 @@ class Message(NamedTuple):
 
 
 def parse_message(data: bytes) -> Message:
-    """Split any bytes at the first blank line. Bytes of the header that are no UTF-8 are replaced."""
+    """Split any bytes at the first blank line. Invalid UTF-8 in the header is replaced."""
     head, *body = _BLANK_LINE.split(data, maxsplit=1)
     header = head.decode("utf-8", "replace")
     if "\n " in header or "\n\t" in header:
@@ -50,7 +50,8 @@ def parse_message(data: bytes) -> Message:
 def format_record(fields: Mapping[str, str | None], block: bytes) -> bytes:
     """A WARC 1.1 record with the fields that are not null, and its ``Content-Length``."""
     lines = [f"{name}: {' '.join(value.splitlines())}" for name, value in fields.items() if value]
-    return "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}", "", ""]).encode() + block
+    header = "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}", "", ""])
+    return header.encode() + block
 
 
 def digest(data: bytes) -> str:

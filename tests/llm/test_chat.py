@@ -36,7 +36,8 @@ def test_typed_parts_become_ordered_placeholders(spark):
         "<s>user<|says|></s><s>user<|says|></s>"
     )
     assert [text[span["start"] : span["end"]] for span in loss_spans] == ["<\\|image_1|>"]
-    assert [(text[a["start"] : a["end"]], a["uri"], a["turn"], a["tokens"]) for a in attachments] == [
+    shown = [(text[a["start"] : a["end"]], a["uri"], a["turn"], a["tokens"]) for a in attachments]
+    assert shown == [
         ("<|image_1|>", "a.png", 0, 4 * 256),
         ("<|audio_2|>", "b.wav", 0, 3 * 25),
         ("<|document_3|>", "c.pdf", 1, 512),
@@ -53,7 +54,8 @@ def test_hostile_and_odd_turns_survive_the_round_trip(spark):
         return "".join(dice.choices(signs, k=dice.randint(0, 6)))
 
     turns = [
-        (n % 150, n // 150, dice.choice(["user", "assistant", noise()]), noise()) for n in range(900)
+        (n % 150, n // 150, dice.choice(["user", "assistant", noise()]), noise())
+        for n in range(900)
     ]
     turns += [(None, 0, None, None), (None, None, "assistant", None), (None, 0, "assistant", "tie")]
     turns += [(200, 1, "assistant", "twice")] * 2 + [(200, 0, "assistant", prose(0, 70_000))]

@@ -65,10 +65,10 @@ def benchmark(spark, items):
 def test_report_equals_a_scan(spark, sample_export):
     texts = [(doc["doc_id"], doc["text"]) for doc in stored(sample_export, "documents")]
     items = [(item["item_id"], item["text"]) for item in stored(sample_export, "benchmark")]
-    expected = [
-        (*counts, len(ids), hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest(), bad)
-        for *counts, ids, bad in expected_verdicts(texts, items)
-    ]
+    expected = []
+    for *counts, ids, contaminated in expected_verdicts(texts, items):
+        digest = hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest()
+        expected.append((*counts, len(ids), digest, contaminated))
     assert_rows(benchmark_overlap(spark, sample_export), expected)
 
 

@@ -48,7 +48,16 @@ def test_copies_near_ties_and_odd_vectors(spark, values_per_block):
     # These differ by far less than a step of their codes.
     matrix[100:160] = 9 + dice.normal(size=(60, 8)) * 1e-3
     vectors = list(enumerate(matrix.astype(np.float32).tolist()))
-    odd = [None, [], [0.0] * 8, [1.0, None], [math.nan] * 8, [-math.inf] * 8, [1.0, 2.0], [-2.0, 1.0]]
+    odd = [
+        None,
+        [],
+        [0.0] * 8,
+        [1.0, None],
+        [math.nan] * 8,
+        [-math.inf] * 8,
+        [1.0, 2.0],
+        [-2.0, 1.0],
+    ]
     vectors += [*zip(range(400, 480, 10), odd), vectors[10], vectors[200], (None, [99.0] * 8)]
     corpus = table(spark, vectors)
     found = nearest_neighbours(corpus.filter("vec_id % 10 = 0"), corpus, 5, values_per_block)

@@ -47,7 +47,10 @@ def plain_spans(text):
 
 def spans_of(found, discovered):
     return [
-        (doc_id, [(s["kind"], s["start"], s["end"]) for s in spans if s["discovered"] == discovered])
+        (
+            doc_id,
+            [(s["kind"], s["start"], s["end"]) for s in spans if s["discovered"] == discovered],
+        )
         for doc_id, spans in rows(found)
     ]
 
@@ -58,7 +61,9 @@ def test_report_equals_plain_expressions(spark, typical_export):
         spans = plain_spans(doc["text"])
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in PLAIN_FORMATS]
-        expected.append((doc["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
+        expected.append(
+            (doc["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
+        )
     assert_rows(personal_data_spans(spark, typical_export).drop("n_discovered"), expected)
 
 

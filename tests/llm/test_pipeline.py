@@ -32,7 +32,9 @@ def test_each_stage_acts_on_its_own_cases_only(spark, typical_export):
         (5, f"{prose(5, 40)} {leak}"),
     ]
     results = stage_results(spark, typical_export, planted + ODD_ROWS)
-    ids = {name: sorted(n or 0 for (n,) in rows(df.select("doc_id"))) for name, df in results.items()}
+    ids = {
+        name: sorted(n or 0 for (n,) in rows(df.select("doc_id"))) for name, df in results.items()
+    }
     assert ids["toxicity"] == [0, 0, 1, 3, 4, 5, 900, 901, 902, 903, 903, 904, 904, 905, 906]
     assert ids["near_duplicates"] == [0, 1, 4, 5, 900, 903, 904, 904, 905, 906]
     assert ids["decontamination"] == ids["secrets"] == [0, 1, 5, 900, 903, 904, 904, 905, 906]

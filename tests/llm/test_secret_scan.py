@@ -64,7 +64,9 @@ def test_own_findings_teach_paths_and_neighbouring_words(spark):
         yield "signing ", "tests/app.yml", noise(seed, 32), False
         yield "nonce ", "deploy/app.yml", noise(seed, 32), False
 
-    labelled = [(v, before, None, path, s) for n in range(60) for before, path, v, s in situations(n)]
+    labelled = [
+        (v, before, None, path, s) for n in range(60) for before, path, v, s in situations(n)
+    ]
     findings = with_clashes(local_table(spark, [*labelled, (None,) * 5], FINDING_SCHEMA))
     own = train_secret_filter(documents(spark, []), findings)
     unseen = list(enumerate(situations(999)))
