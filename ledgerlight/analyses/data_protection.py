@@ -123,7 +123,9 @@ def subject_exposure(profiles: DataFrame, tables: Mapping[str, DataFrame]) -> Da
     owned = identifiers(spread(profiles), held).select("user_id", "category", "digest")
     mentioned = identifiers(spread(records), "texts").drop("texts", "found")
     owners, mentions = run_together(
-        profiles.sparkSession, lambda: written(owned.distinct()), lambda: written(mentioned.distinct())
+        profiles.sparkSession,
+        lambda: written(owned.distinct()),
+        lambda: written(mentioned.distinct()),
     )
     is_linked = F.col("filed_under").eqNullSafe(F.col("user_id"))
     return (
@@ -160,7 +162,8 @@ def verify_consent(requests: DataFrame, profiles: DataFrame) -> DataFrame:
     )
     numbered = timeline.filter(is_version).select("user_id", "so_far", "consent")
     last_yes = numbered.filter("consent").groupBy("user_id").agg(F.max("so_far").alias("last_yes"))
-    in_force = timeline.filter(~is_version).drop("consent").join(numbered, ["user_id", "so_far"], "left")
+    asked = timeline.filter(~is_version).drop("consent")
+    in_force = asked.join(numbered, ["user_id", "so_far"], "left")
 
     def at(moment: str, name: str) -> Column:
         applies = one_of("moment", moment) & (F.isnotnull("at") | one_of("moment", "latest"))

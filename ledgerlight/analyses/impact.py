@@ -30,7 +30,9 @@ def trace_contacts(
     return (
         spans.filter(period.covers())
         .groupBy("trace_id", "service", "user_id", "payment_id", slow_dependency)
-        .agg(F.bool_or("is_error").alias("failed"), F.bool_or(is_degraded(slow_ms)).alias("affected"))
+        .agg(
+            F.bool_or("is_error").alias("failed"), F.bool_or(is_degraded(slow_ms)).alias("affected")
+        )
     )
 
 
@@ -42,8 +44,9 @@ def dependency_impact(
 ) -> DataFrame:
     """For each slow dependency, its share of the traces of each service, payment type and segment.
 
-    ``contacts`` and the customers' ``segments`` should be stored tables. Without payments or segments
-    that dimension is left out, and without logs ``log_errors`` is null: unknown rather than zero.
+    ``contacts`` and the customers' ``segments`` should be stored tables. Without payments or
+    segments that dimension is left out, and without logs ``log_errors`` is null: unknown rather
+    than zero.
     """
 
     def facts(df: DataFrame, dimension: str, value: Column) -> DataFrame:
@@ -54,7 +57,9 @@ def dependency_impact(
     if payments is not None:
         types = having(payments, "payment_type").select("payment_id", "payment_type")
         types = written(types.join(contacts, "payment_id", "left_semi").distinct())
-        known.append(facts(contacts.join(types, "payment_id"), "payment_type", F.col("payment_type")))
+        known.append(
+            facts(contacts.join(types, "payment_id"), "payment_type", F.col("payment_type"))
+        )
     if segments is not None:
         users = having(contacts, "user_id").join(segments, "user_id", "left")
         known.append(facts(users, "segment", F.coalesce("segment", F.lit("unknown"))))
@@ -77,7 +82,8 @@ def dependency_impact(
     )
     if logs is None:
         return impact.withColumn("log_errors", F.lit(None).cast("bigint"))
-    return impact.join(_log_errors(hits, contacts, logs), _FINDING, "left").fillna({"log_errors": 0})
+    logged = _log_errors(hits, contacts, logs)
+    return impact.join(logged, _FINDING, "left").fillna({"log_errors": 0})
 
 
 def _log_errors(hits: DataFrame, contacts: DataFrame, logs: DataFrame) -> DataFrame:

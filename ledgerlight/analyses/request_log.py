@@ -101,7 +101,8 @@ def validate_fields(calls: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     pattern = ["cluster_name", "target"]
     questions = written(asked.select(*pattern, "field").distinct())
-    globs = questions.select(pattern).distinct().withColumn("glob", F.explode(F.split("target", ",")))
+    patterns = questions.select(pattern).distinct()
+    globs = patterns.withColumn("glob", F.explode(F.split("target", ",")))
     entries = catalog.select("entry_id", "cluster_name", "index_name")
     matched = glob_join(entries, globs, "index_name", "glob", within="cluster_name")
     targets = written(matched.select("entry_id", *pattern).distinct())

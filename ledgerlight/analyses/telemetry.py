@@ -95,7 +95,7 @@ def timeline(
     payments: DataFrame | None,
     width: timedelta = NARROW_BUCKET,
 ) -> DataFrame:
-    """The same from counts of ``slow_spans`` by ``ts``. The signals of a missing source are null."""
+    """The same from counts of ``slow_spans`` by ``ts``. A missing source gives nulls."""
     levels = {"log_errors": "ERROR", "log_warnings": "WARN"}
     slow_spans = {"slow_spans": F.sum("slow_spans")}
     counted = time_histogram(slow.filter(F.col("slow_spans") > 0), width, metrics=slow_spans)
@@ -111,12 +111,12 @@ def timeline(
             payments.filter(is_failure()), width, once="payment_id", total="failed_payments"
         )
         counted = counted.unionByName(failed, allowMissingColumns=True)
-    return counted.groupBy("bucket").agg(
-        *(
-            (sum_or_zero(name) if name in counted.columns else F.lit(None).cast("bigint")).alias(name)
-            for name in ["slow_spans", *levels, "failed_payments"]
-        )
+    unknown = F.lit(None).cast("bigint")
+    signals = (
+        (sum_or_zero(name) if name in counted.columns else unknown).alias(name)
+        for name in ["slow_spans", *levels, "failed_payments"]
     )
+    return counted.groupBy("bucket").agg(*signals)
 
 
 def bottleneck_ranking(spans: DataFrame, period: Period, slow_ms: int = SLOW_MS) -> DataFrame:

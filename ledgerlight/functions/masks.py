@@ -95,7 +95,8 @@ def apply_masks_sql(text: str, categories: Sequence[str] = CATEGORIES) -> str:
     """SQL that applies each mask to the output of the one before, without the cheap test."""
     steps = _steps(text, categories)
     found = ", ".join(_found_sql(*step) for step in steps)
-    return _in_turn(steps, f"named_struct('text', {steps[-1][2]}, 'found', flatten(array({found})))")
+    _, _, result = steps[-1]
+    return _in_turn(steps, f"named_struct('text', {result}, 'found', flatten(array({found})))")
 
 
 def identifiers_sql(text: str) -> str:
@@ -139,12 +140,14 @@ def _identifiers_sql(category: str, before: str, after: str) -> str:
     def group(number: int) -> str:
         return f"regexp_extract_all({before}, r'{_java_pattern(category)}', {number})"
 
-    matches = {
-        "credit_card": f"filter({group(0)}, _card -> {_PASSES_LUHN})",
-        "email": f"zip_with({group(0)}, {group(1)}, (_all, _lead) -> substr(_all, length(_lead) + 1))",
-    }.get(category, group(0))
-    digits = r"regexp_replace(_match, r'\D', '')"
-    plain = {"credit_card": digits, "phone": digits, "email": "lower(_match)"}.get(category, "_match")
+    matches, plain = group(0), "_match"
+    if category == "email":
+        matches = f"zip_with({matches}, {group(1)}, (_all, _gap) -> substr(_all, length(_gap) + 1))"
+        plain = "lower(_match)"
+    if category == "credit_card":
+        matches = f"filter({matches}, _card -> {_PASSES_LUHN})"
+    if category in ("credit_card", "phone"):
+        plain = r"regexp_replace(_match, r'\D', '')"
     described = f"named_struct('category', '{category}', 'identifier', {plain})"
     return f"if({after} = {before}, array(), transform({matches}, _match -> {described}))"
 

@@ -63,10 +63,12 @@ class StringSlots:
     def _copy_variant(self, value: str, around: tuple[str, ...]) -> str:
         """Take its JSON apart at the strings, and parse it again if any of them has changed."""
         tokens = f"regexp_extract_all(to_json({value}), {_JSON_STRING}, 0)"
-        old = f"transform({tokens}, _json -> if(endswith(_json, ':'), NULL, parse_json(_json)::string))"
+        unquoted = "if(endswith(_json, ':'), NULL, parse_json(_json)::string)"
+        old = f"transform({tokens}, _json -> {unquoted})"
         spelled = f"zip_with({tokens}, _new, (_json, _own) -> nvl(to_json(_own::variant), _json))"
         gaps = f"split(to_json({value}), {_JSON_STRING})"
-        text = f"array_join(zip_with({gaps}, {spelled}, (_gap, _json) -> _gap || nvl(_json, '')), '')"
+        pieces = f"zip_with({gaps}, {spelled}, (_gap, _json) -> _gap || nvl(_json, ''))"
+        text = f"array_join({pieces}, '')"
         new = self._copy(old, ArrayType(StringType()), around)
         return let("_new", new, f"if(_new <=> {old}, {value}, parse_json({text}))")
 

@@ -56,7 +56,7 @@ def run_audit(
     in_period = F.col("day").between(start.date(), end.date())
     witnesses = logs.join(activity.filter(in_period), ["user_id", "action"], "left_semi")
     checked = audit_trail.corroborate(events.filter(scope), witnesses, period, tolerance)
-    # Values that mask alike stay apart in the summary, which so gets the action and a user's digest.
+    # Users and actions that mask alike must stay apart in the summary.
     exact = F.struct("action", F.sha2("user_id", 256).alias("user_id"))
     distinct = without_copies(checked, "event_id").withColumn("_exact", exact)
     in_scope = written(redact_records(distinct, events.columns))

@@ -56,7 +56,9 @@ def investigate_failed_payments(
         newest = top_rows(recent.filter(failures.is_failure()), order, page_size(samples))
         failed = payments.filter(failures.is_failure() & period.covers())
         whole = failed.join(F.broadcast(newest.select("position", "payment_id")), "payment_id")
-        return redact_records(whole.dropDuplicates(["position"]).select("position", *failed.columns))
+        return redact_records(
+            whole.dropDuplicates(["position"]).select("position", *failed.columns)
+        )
 
     return write_findings(
         payments.sparkSession,

@@ -70,15 +70,16 @@ class Gateway:
         ``time_range`` is a period, or a duration that ends ``now``. ``fields`` are dotted paths,
         which come back with underscores for the dots; without them, whole records do.
 
-        ``aggregations`` of all matches add their buckets as further rows, with ``value`` as text. The
-        column ``part`` then holds the aggregation's name, or ``hit``.
+        ``aggregations`` of all matches add their buckets as further rows, with ``value`` as text.
+        The column ``part`` then holds the aggregation's name, or ``hit``.
         """
 
         def hits(matches: DataFrame) -> DataFrame:
             def path(field: str) -> str:
                 return resolve(matches, field)[0]
 
-            directed = ["-" * by.startswith("-") + path(by.removeprefix("-")) for by in map(str, order)]
+            keys = map(str, order)
+            directed = ["-" * key.startswith("-") + path(key.removeprefix("-")) for key in keys]
             page = first_page(matches, [RECORD_ID], directed, int(size), self.cap)
             if fields is None:
                 return page.drop(RECORD_ID, EVENT_TIME)

@@ -70,7 +70,9 @@ def term(field: str, *values: Any) -> Condition:
     return Condition("term", field, values)
 
 
-def within(field: str, *, gte: Any = None, gt: Any = None, lte: Any = None, lt: Any = None) -> Condition:
+def within(
+    field: str, *, gte: Any = None, gt: Any = None, lte: Any = None, lt: Any = None
+) -> Condition:
     """The field lies within all the bounds that are given."""
     return Condition("within", field, (gte, gt, lte, lt))
 
@@ -109,9 +111,10 @@ def at_least(minimum: int, *conditions: Condition) -> Condition:
 class Aggregation:
     """Buckets of the matching records, each with its ``doc_count``.
 
-    The ``operator`` is ``top_terms`` (the ``size`` commonest values of a ``field``), ``time_histogram``
-    (time buckets of a ``width``, per value of an optional ``field``) or ``summary`` (a single bucket).
-    ``counts`` name conditions to count, and ``metrics`` name pairs of one of ``METRICS`` and a field.
+    The ``operator`` is ``top_terms`` (the ``size`` commonest values of a ``field``),
+    ``time_histogram`` (time buckets of a ``width``, per value of an optional ``field``) or
+    ``summary`` (a single bucket). ``counts`` name conditions to count, and ``metrics`` name pairs
+    of one of ``METRICS`` and a field.
     """
 
     operator: str
@@ -168,7 +171,9 @@ def as_column(records: DataFrame, condition: Condition) -> Column:
 def aggregated(records: DataFrame, aggregation: Aggregation) -> DataFrame:
     """An aggregation's buckets, with ``position`` and any field's ``value``, or else a refusal."""
     if not isinstance(aggregation, Aggregation):
-        raise RequestRefused("Aggregations must come from ledgerlight.jobs.requests, not from code.")
+        raise RequestRefused(
+            "Aggregations must come from ledgerlight.jobs.requests, not from code."
+        )
     counts, metrics = aggregation.counts or {}, aggregation.metrics or {}
     if not all(re.fullmatch(r"[a-zA-Z]\w*", name) for name in (*counts, *metrics)):
         raise RequestRefused("Counts and metrics need plain names.")

@@ -39,7 +39,8 @@ def assess_slowdown(
     spans, log errors and failed payments, and ``segments`` gives the share of affected users.
     ``sources`` says which telemetry there was: spans are needed, the other tables are not.
     """
-    return write_findings(spark, out_dir, _Slowdown(spark, data_dir, now, time_range, service).reach())
+    slowdown = _Slowdown(spark, data_dir, Period.last(time_range, now), service)
+    return write_findings(spark, out_dir, slowdown.reach())
 
 
 def investigate_slowdown(
@@ -57,7 +58,7 @@ def investigate_slowdown(
     ``impact`` brings together duration, severity, scope and likely cause. The findings of
     :func:`assess_slowdown` are included.
     """
-    slowdown = _Slowdown(spark, data_dir, now, time_range, service)
+    slowdown = _Slowdown(spark, data_dir, Period.last(time_range, now), service)
 
     def diagnose() -> Findings:
         findings = write_findings(spark, out_dir, slowdown.diagnosis())
@@ -73,9 +74,9 @@ class _Slowdown:
     """The sources of one period, and the stored tables that its findings share."""
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, now: datetime, length: Duration, service: str | None
+        self, spark: SparkSession, data_dir: str, period: Period, service: str | None
     ) -> None:
-        self.spark, self.period = spark, Period.last(length, now)
+        self.spark, self.period = spark, period
         self.in_scope: Column = F.lit(True) if service is None else F.col("service") == service
         all_spans = read_table(spark, data_dir, "apm_spans")
         self.spans = all_spans.filter(self.in_scope)
@@ -90,9 +91,9 @@ class _Slowdown:
         )
 
     def diagnosis(self) -> Steps:
-        cells = self.cells
+        spans, cells = self.spans, self.cells
         return {
-            "summary": lambda: telemetry.slowdown_summary(self.spans, cells, self.logs, self.period),
+            "summary": lambda: telemetry.slowdown_summary(spans, cells, self.logs, self.period),
             "trend": lambda: telemetry.latency_by_minute(cells.filter("phase = 'current'")),
             "course": lambda: telemetry.slowdown_course(cells),
             "users": lambda: telemetry.service_impact(self.contacts.filter(self.in_scope)),
@@ -103,7 +104,10 @@ class _Slowdown:
         recent_payments = None if payments is None else payments.filter(self.period.covers())
         slow = self.cells.filter("phase = 'current'").selectExpr("bucket AS ts", "slow_spans")
         own_contacts = self.contacts.filter(self.in_scope)
-        listed = [("apm_spans", True), *((name, df is not None) for name, df in self.sources.items())]
+        listed = [
+            ("apm_spans", True),
+            *((name, df is not None) for name, df in self.sources.items()),
+        ]
         return {
             "dependencies": lambda: impact.dependency_impact(
                 self.contacts, payments, self.segments, logs

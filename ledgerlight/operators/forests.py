@@ -37,7 +37,7 @@ def resolve_forest(nodes: DataFrame, inherit: Sequence[str] = ()) -> DataFrame:
 
 
 def follow_to_roots(links: DataFrame) -> DataFrame:
-    """The ``root`` of each ``node`` that has a ``parent``, where trees are unknown and loops absent."""
+    """The ``root`` of each ``node`` that has a ``parent``, by joins. There must be no loop."""
     pointers = written(links.select("node", F.col("parent").alias("root")))
     while True:
         above = pointers.selectExpr("node AS root", "root AS next_root")

@@ -103,17 +103,19 @@ def find_rise(
     """Find the stretch over which each series moved to a higher level, if it did.
 
     :func:`detect_onset` reacts to one bucket, as an alarm should. This looks back on the whole
-    series, so noise does not mislead it. A sudden ``step`` and a ``gradual`` ramp are fitted by least
-    squares, with and without a return to the old level. The best fit that reaches ``significance``
-    standard errors gives the ``onset``, the ``trend``, and the bucket by which it had ``ended``; else
-    the series is ``flat`` or ``oscillating``. ``after`` is the mean within the rise and ``before`` the
-    mean outside it. It is ``ongoing`` if it has no end, or if the ``recent`` buckets are high again.
-    ``weight`` counts the records behind each value.
+    series, so noise does not mislead it. A sudden ``step`` and a ``gradual`` ramp are fitted by
+    least squares, with and without a return to the old level. The best fit that reaches
+    ``significance`` standard errors gives the ``onset``, the ``trend``, and the bucket by which it
+    had ``ended``; else the series is ``flat`` or ``oscillating``. ``after`` is the mean within the
+    rise and ``before`` the mean outside it. It is ``ongoing`` if it has no end, or if the
+    ``recent`` buckets are high again. ``weight`` counts the records behind each value.
     """
 
     @F.arrow_udf(from_arrow_type(_RISE))
     def fit(values: pa.Array, weights: pa.Array) -> pa.Array:
-        series = (_Series(y.values.to_numpy(), w.values.to_numpy()) for y, w in zip(values, weights))
+        series = (
+            _Series(y.values.to_numpy(), w.values.to_numpy()) for y, w in zip(values, weights)
+        )
         return pa.array([one.describe(significance, recent) for one in series], _RISE)
 
     point = F.expr(f"struct(bucket, double({metric}) AS y, double({weight or 1}) AS w)")
@@ -211,7 +213,8 @@ class _Series:
         w, y, _, t, tt, ty = self._sums[:, end] - self._sums[:, start]
         heights, squares, products, zero = w, w, y, start - 1
         if trend == "gradual":
-            heights, squares, products = t - zero * w, tt - 2 * zero * t + zero**2 * w, ty - zero * y
+            heights, products = t - zero * w, ty - zero * y
+            squares = tt - 2 * zero * t + zero**2 * w
         return np.maximum(products, 0) ** 2 / (squares - heights**2 / self._weight)
 
     def _mean(self, buckets: np.ndarray) -> float:

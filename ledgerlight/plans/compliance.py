@@ -34,7 +34,7 @@ def access_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def access_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every user's sessions, rebuilt from pauses of over half an hour rather than from their ids."""
+    """Every user's sessions, rebuilt from pauses of over half an hour, whatever their ids."""
     return audit_trail.sessions(_events(spark, data_dir))
 
 
@@ -105,7 +105,8 @@ def subject_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 def verify_consent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each withdrawal of consent reached the customer's profile, and stayed there."""
     requests = read_table(spark, data_dir, "privacy_requests")
-    return data_protection.verify_consent(requests, read_table(spark, data_dir, "customer_profiles"))
+    profiles = read_table(spark, data_dir, "customer_profiles")
+    return data_protection.verify_consent(requests, profiles)
 
 
 def overdue_privacy_requests(

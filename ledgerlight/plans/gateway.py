@@ -53,11 +53,12 @@ def secure_aggregation(
 def search_stored_indices(
     spark: SparkSession, data_dir: str, now: datetime = AS_OF, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the logs by index; then fetch a week's errors, their services and messages in one call."""
+    """Store the logs by index, then get a week's errors and their commonest values in one call."""
     out_dir = out_dir or fresh_path(spark, "log-search")
     schema = write_indices(read_table(spark, data_dir, "app_logs"), f"{out_dir}/indices")
     layout = IndexFolders("log_id", schema=schema)
-    reply = Gateway(spark, f"{out_dir}/indices", f"{out_dir}/audit", ["logs-*"], layout=layout).search(
+    gateway = Gateway(spark, f"{out_dir}/indices", f"{out_dir}/audit", ["logs-*"], layout=layout)
+    reply = gateway.search(
         "logs-app-*,logs-gateway-*",
         term("log_level.keyword", "ERROR"),
         size=100,

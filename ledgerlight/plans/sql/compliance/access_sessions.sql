@@ -4,7 +4,8 @@ WITH marked AS (
     FROM (SELECT DISTINCT * FROM audit_events)
     WHERE user_id IS NOT NULL AND ts IS NOT NULL
 ), numbered AS (
-    SELECT *, (sum(opens::INT) OVER (PARTITION BY user_id ORDER BY ts, event_id))::BIGINT AS session_no
+    SELECT *,
+           (sum(opens::INT) OVER (PARTITION BY user_id ORDER BY ts, event_id))::BIGINT AS session_no
     FROM marked
 )
 SELECT user_id, session_no, min(ts) AS started_at, max(ts) AS ended_at, count(*) AS events,

@@ -72,7 +72,7 @@ def trace_call_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latency_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Time and errors by the service and dependency in which they arise, not by who waits for it."""
+    """Time and errors by the service and dependency in which they arise, not by who waits."""
     return traces.attribute_latency(_spans(spark, data_dir))
 
 

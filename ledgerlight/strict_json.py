@@ -32,7 +32,9 @@ def parse_each(texts: pa.Array) -> Iterator[tuple[bool, Any]]:
 
 
 def write(
-    node: Any, write_value: Callable[[str], str] = _quoted, write_key: Callable[[str], str] = _quoted
+    node: Any,
+    write_value: Callable[[str], str] = _quoted,
+    write_key: Callable[[str], str] = _quoted,
 ) -> str:
     """Write a parsed value as compact JSON. The two functions spell its strings, in their order."""
     parts, stack = [], [node]

@@ -160,7 +160,7 @@ def test_planted_outages_get_their_start_level_and_end(spark):
         {
             "ts": day.start + minute * MINUTE,
             "payment_type": name,
-            "status": "failed" if dice.random() < (0.9 if start <= minute < end else 0.05) else "ok",
+            "status": "failed" if dice.random() < (0.9 if start <= minute < end else 0.05) else "",
         }
         for name, (start, end) in outages.items()
         for minute in [*range(1440)] * 4

@@ -151,7 +151,9 @@ def test_saved_detector_generalises_and_skips_clean_chunks(spark, tmp_path):
 
 
 def test_prefilter_keeps_labelled_chunks_and_skips_most_clean_ones(spark, sample_export):
-    flags = {(n, at): flag for n, _, at, flag in rows(reports.prefilter_chunks(spark, sample_export))}
+    flags = {
+        (n, at): flag for n, _, at, flag in rows(reports.prefilter_chunks(spark, sample_export))
+    }
     positive, clean = [], []
     for note in held_out(stored(sample_export, "case_notes")):
         labels = brute_force.valid_labels(note["body"], note["entities"])

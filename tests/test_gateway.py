@@ -94,7 +94,9 @@ def test_named_aggregations_pass_through(gateway):
 
 def test_conditions_combine_and_keyword_names_resolve(gateway):
     def found(where):
-        hits = gateway.search("transactions-*", where, order=["-memo.keyword"], fields=["payment_id"])
+        hits = gateway.search(
+            "transactions-*", where, order=["-memo.keyword"], fields=["payment_id"]
+        )
         return [row[1] for row in sorted(rows(hits))]
 
     assert found(wildcard("memo.keyword", "a*") | ~exists("memo") | term("memo", 5)) == [1, 2, 4]
@@ -108,7 +110,10 @@ def test_stored_layouts_leave_other_folders_unread(gateway, tmp_path):
     spark, export = gateway.spark, gateway.data_dir
     write_days(read_table(spark, export, "payments"), str(tmp_path / "days"))
     write_indices(read_table(spark, export, "app_logs"), str(tmp_path / "indices"))
-    unread = [*tmp_path.glob("days/*05-01/*.parquet"), *tmp_path.glob("indices/*internal/*.parquet")]
+    unread = [
+        *tmp_path.glob("days/*05-01/*.parquet"),
+        *tmp_path.glob("indices/*internal/*.parquet"),
+    ]
     for file in unread:
         file.write_text("deliberately corrupted for this test")
 
@@ -149,7 +154,9 @@ def test_refused_and_failed_calls_are_audited_too(gateway):
 
 
 def test_no_request_runs_code_reads_elsewhere_or_evades_the_caps(gateway):
-    search, analyze = (partial(call, "transactions-*") for call in (gateway.search, gateway.analyze))
+    search, analyze = (
+        partial(call, "transactions-*") for call in (gateway.search, gateway.analyze)
+    )
     subquery = F.expr(f"(SELECT max(log_id) FROM parquet.`{gateway.data_dir}/app_logs.parquet`)")
     calls = [
         lambda: analyze("summary", metrics={"name": F.max(subquery)}),

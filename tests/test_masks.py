@@ -128,8 +128,9 @@ def test_variants_are_masked_at_any_depth(spark):
     masked = '{"a@b.test":["a***@b.test",1.5,null],"q":"\\":\\n***-**-****","z":":"}'
     texts = local_table(spark, [(document,), ("7",), (None,)], "doc string")
     variants = texts.selectExpr("parse_json(doc) AS top", "array(struct(top)) AS nested")
+    redacted = redact_records(variants)
     assert_rows(
-        redact_records(variants).selectExpr("to_json(top)", "to_json(nested[0].top)", "redaction_count"),
+        redacted.selectExpr("to_json(top)", "to_json(nested[0].top)", "redaction_count"),
         [(masked, masked, 4), ("7", "7", 0), (None, None, 0)],
     )
 

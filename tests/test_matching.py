@@ -146,7 +146,9 @@ def test_later_lines_separate_causes_and_no_message_is_lost(spark, options):
         "Access token has expired",
     ]
     failed = [{"payment_id": i, "error_message": m} for i, m in enumerate([*messages, " \n\t"])]
-    found = error_clusters(table(spark, "app_logs", []), table(spark, "payments", failed), **options)
+    found = error_clusters(
+        table(spark, "app_logs", []), table(spark, "payments", failed), **options
+    )
     assert_rows(found.select("cluster_occurrences"), [(1,)] * len(messages))
 
 

@@ -28,11 +28,15 @@ def test_a_very_deep_mapping_has_all_its_fields(spark):
     nested = '{"properties":{"n":' * 6_000 + '{"type":"long"}' + "}}" * 6_000
     mapping = '{"m":{"mappings":{"properties":{"top":{"type":"text"},"n":' + nested + "}}}}"
     fields = flatten_mappings(table(spark, "index_catalog", [{"entry_id": 1, "mapping": mapping}]))
-    assert_rows(fields.select("field", "field_type"), [("top", "text"), ("n" + ".n" * 6_000, "long")])
+    assert_rows(
+        fields.select("field", "field_type"), [("top", "text"), ("n" + ".n" * 6_000, "long")]
+    )
 
 
 def test_a_very_deep_document_is_stored_and_read(spark, tmp_path):
     document = '{"deep":' + "[" * DEPTH + "]" * DEPTH + ',\n"status":200}'
     docs = local_table(spark, [(1, "logs", document)], "id bigint, index_name string, doc string")
     write_json_indices(docs, str(tmp_path), "id", "doc")
-    assert_rows(read_json_indices(spark, str(tmp_path), "status: int"), [(1, "logs", {"status": 200})])
+    assert_rows(
+        read_json_indices(spark, str(tmp_path), "status: int"), [(1, "logs", {"status": 200})]
+    )

@@ -50,7 +50,8 @@ def given(spark):
     """Build a table from tuples of some fields. Keys count from 0 unless they are among them."""
 
     def build(name, fields, *values, copies=None):
-        records = [{TABLES[name].key: i} | dict(zip(fields.split(), v)) for i, v in enumerate(values)]
+        key, names = TABLES[name].key, fields.split()
+        records = [{key: i} | dict(zip(names, row)) for i, row in enumerate(values)]
         return table(spark, name, records * (copies or 1 + TABLES[name].redelivered))
 
     return build
@@ -144,7 +145,14 @@ def test_onboarding_funnel(given):
         names = ("started_at", "documents_at", "verified_at")
         return {name: MONDAY + day * DAY for name, day in zip(names, days) if day is not None}
 
-    checks = [steps(0, 0, 0), steps(0, 1, 2), steps(0, 2, 1), steps(0, None, 1), steps(None, 1), None]
+    checks = [
+        steps(0, 0, 0),
+        steps(0, 1, 2),
+        steps(0, 2, 1),
+        steps(0, None, 1),
+        steps(None, 1),
+        None,
+    ]
     profiles = given(
         "customer_profiles", "user_id updated_at kyc", *zip("abcdef", [MONDAY] * 6, checks)
     )
@@ -205,7 +213,9 @@ def test_volumes_rates_and_structuring(given):
         payments.volume_by_currency(paid, TODAY).drop("avg_amount"),
         [("EUR", 3, Decimal("28999.99")), ("USD", 1, 0)],
     )
-    assert_rows(payments.volume_by_status(paid).filter("in_flight"), [("pending", "USD", True, 1, 0)])
+    assert_rows(
+        payments.volume_by_status(paid).filter("in_flight"), [("pending", "USD", True, 1, 0)]
+    )
     latency = payments.processing_latency(paid).select("measured", "avg_ms", "p95_ms")
     assert_rows(latency, [(3, 20.0, 29.0)])
     assert_rows(failures.failure_rate_by_type(paid), [("SEPA", 4, 1, 25.0)])
@@ -235,7 +245,11 @@ def test_bottlenecks_and_segments(given):
     )
     assert_rows(
         telemetry.bottleneck_ranking(spans, TODAY),
-        [("ledger", 1, 2, 2, 2000, 1000), ("rates", 1, 1, 1, 2000, 2000), ("cache", 3, 2, 0, 0, 999)],
+        [
+            ("ledger", 1, 2, 2, 2000, 1000),
+            ("rates", 1, 1, 1, 2000, 2000),
+            ("cache", 3, 2, 0, 0, 999),
+        ],
     )
     versions = [("a", MONDAY, "old"), ("a", MONDAY, "retail"), ("b", MONDAY, "retail")]
     profiles = given("customer_profiles", "user_id updated_at segment", *versions)
@@ -299,7 +313,9 @@ def test_alert_false_positives(given):
 
 def test_relevance(given):
     bodies = ["Key, KEY!", "key lock", "key lock", "a b c d e f", "", None]
-    best = best_matches(given("case_notes", "body", *zip(bodies)), "note_id", "body", ["key", "?"], 2)
+    best = best_matches(
+        given("case_notes", "body", *zip(bodies)), "note_id", "body", ["key", "?"], 2
+    )
     assert_rows(
         best.selectExpr("position", "note_id", "round(score, 4)", "total"),
         [(1, 0, 0.2460, 3), (2, 1, 0.1877, 3)],
