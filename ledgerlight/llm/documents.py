@@ -12,8 +12,9 @@ import codecs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlight.functions.columns import ColumnOrName, column
+from ledgerlight.functions.columns import ColumnOrName, column, quoted
 from ledgerlight.operators.skew import has_few_rows, never_broadcast
+from ledgerlight.runtime import written
 from ledgerlight.sources.tables import read_table
 
 ROW_KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
@@ -52,6 +53,37 @@ def rows_without(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return _match(docs, keys, "left_anti")
 
 
+def replace_spans(
+    docs: DataFrame, spans: DataFrame, marker: str, length: str | None = None
+) -> DataFrame:
+    """All rows and columns, with ``marker`` in ``text`` for each ``(row_key, start, end)``.
+
+    Spans that overlap share one marker. ``length`` names a column that is to follow the length of a
+    changed text. Rows without a span stay exactly as they are.
+    """
+    spans = written(spans.select("row_key", "start", "end").distinct())
+    sorted_edges = (F.sort_array(F.collect_list(edge)).alias(edge) for edge in ("start", "end"))
+    edges = spans.groupBy("row_key").agg(*sorted_edges)
+    edges = F.broadcast(edges) if has_few_rows(spans) else never_broadcast(written(edges))
+
+    # With starts and ends sorted apart, text is kept from each end to the next start beyond it.
+    text = whole_text(docs["text"])
+    gaps = F.zip_with(
+        F.array_prepend(edges["end"], F.lit(0).cast("bigint")),
+        F.array_append(edges["start"], F.length(text).cast("bigint")),
+        lambda start, end: F.struct(start.alias("start"), end.alias("end")),
+    )
+    kept = excerpts(text, F.filter(gaps, lambda gap: gap["start"] <= gap["end"]))
+    replaced = F.array_join(kept, marker)
+    columns = {name: docs[quoted(name)] for name in docs.columns}
+    for name, value in (("text", replaced), (length, F.length(replaced))):
+        if name in columns:
+            columns[name] = F.when(edges["row_key"].isNull(), columns[name]).otherwise(value)
+    return docs.join(edges, row_key(docs) == edges["row_key"], "left").select(
+        *(value.alias(name) for name, value in columns.items())
+    )
+
+
 def excerpts(text: Column, spans: Column) -> Column:
     """The parts of a text that an array of ``struct<start, end>`` names, in linear time.
 

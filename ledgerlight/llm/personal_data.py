@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlight.llm.documents import whole_text
+from ledgerlight.llm.documents import replace_spans, row_key, whole_text
 from ledgerlight.runtime import spread, written
 
 # The formats of the seeds, in the order that breaks ties. Look-behinds and possessive quantifiers
@@ -26,9 +26,11 @@ FORMATS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 
-# What else may be an identifier: groups of digits, or a token with a digit or an at sign in it.
+# What else may be an identifier: groups of digits, an address with "at" and "dot" spelled out, or
+# a token with a digit or an at sign in it.
 IDENTIFIER = (
     r"(?<![\p{L}\p{N}._@/+-])(?:\(?[0-9][0-9\x20().-]{5,}[0-9](?![\p{L}\p{N}])"
+    r"|[\w.+-]++\x20?[\[(]at[\])]\x20?[\w-]++(?:(?:\.|\x20?[\[(]dot[\])]\x20?)[\w-]++)++"
     r"|[\p{L}._/+-]*+[0-9@][\p{L}\p{N}._@/+-]*(?<![._@/+-]))"
 )
 
@@ -48,22 +50,24 @@ def find_personal_data(
     max_hops: int = 5,
     identifier: str = IDENTIFIER,
 ) -> DataFrame:
-    """Return ``doc_id`` and ``spans``, each a ``struct<kind, start, end, confidence, discovered>``.
+    """Return each document's ``doc_id``, ``spans`` and ``row_key``.
 
-    Per kind, the leftmost matches of ``FORMATS`` that do not overlap are taken, and kept if they
-    are valid: parts of an IP address up to 255, cards of 12 to 19 digits that pass Luhn, phones of
-    9 to 15 digits. ``seeds`` may name further known ``(kind, value)`` pairs. A discovered span
-    matches ``identifier``, has six characters or more, overlaps no format's span, and its value
-    lies within ``max_hops`` confident patterns of a seed. Spans are sorted by start, then by kind.
+    A span has its ``kind``, ``start``, ``end`` and ``confidence``, and says if it was
+    ``discovered``. Per kind, the leftmost matches of ``FORMATS`` that do not overlap are taken, and
+    kept if they are valid: parts of an IP address up to 255, cards of 12 to 19 digits that pass
+    Luhn, phones of 9 to 15 digits. ``seeds`` may name further known ``(kind, value)`` pairs. A
+    discovered span matches ``identifier``, has six characters or more, overlaps no format's span,
+    and its value lies within ``max_hops`` confident patterns of a seed. Spans are sorted by start,
+    then by kind.
 
     Every input row gives one row, also if it is repeated or its id is null. Null and empty texts
     have no spans. Copies of a text add nothing to the confidence of its patterns.
     """
     finders, text = {**FORMATS, _CANDIDATE: identifier}, F.col("text")
     scanned = written(
-        spread(docs.select("doc_id", whole_text().alias("text"))).select(
+        spread(docs.select(row_key(docs).alias("row_key"), whole_text().alias("text"))).select(
             F.monotonically_increasing_id().alias("row"),
-            "doc_id",
+            "row_key",
             F.concat(*(_matches(text, *finder) for finder in finders.items())).alias("matches"),
         )
     )
@@ -81,10 +85,15 @@ def find_personal_data(
     precedence = F.array_position(F.lit(list(FORMATS)), F.col("kind"))
     in_order = F.sort_array(F.collect_list(F.struct("start", precedence, span)))["span"]
     return scanned.join(spans.groupBy("row").agg(in_order.alias("spans")), "row", "left").select(
-        "doc_id", F.coalesce("spans", F.array()).alias("spans")
+        "row_key.doc_id", F.coalesce("spans", F.array()).alias("spans"), "row_key"
     )
 
 
+def mask_personal_data(docs: DataFrame, found: DataFrame, marker: str = "[PERSONAL]") -> DataFrame:
+    """All rows and columns, with ``marker`` for the spans that ``find_personal_data`` has found."""
+    return replace_spans(docs, found.select("row_key", F.inline("spans")), marker)
+
+
 def score_graph(
     edges: DataFrame, seeds: DataFrame, min_confidence: float = 0.6, max_hops: int = 5
 ) -> DataFrame:

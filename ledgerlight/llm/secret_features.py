@@ -27,7 +27,7 @@ RULES = {
     **{name: f"({pattern})" for name, pattern in KNOWN_FORMATS.items()},
     "url_password": r"://[^\s:/@]+:([^\s/@]{4,})@",
     "assignment": (
-        r"(?i:key|token|secret|password|passwd|pwd|credentials?)"
+        r"[\w+/-]*(?i:key|token|secret|password|passwd|pwd|credentials?)"
         r"""["']?[ \t]*[:=]>?[ \t]*["']?([^\s"',;]{8,})"""
     ),
     "opaque_string": r"([\w+/-]{20,}={0,2})",

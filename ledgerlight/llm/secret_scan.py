@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ledgerlight.functions.columns import quoted
-from ledgerlight.llm.documents import ROW_KEY_TYPE, excerpts, row_key, whole_text
+from ledgerlight.llm.documents import ROW_KEY_TYPE, replace_spans, row_key, whole_text
 from ledgerlight.llm.secret_features import (
     ANY_RULE,
     LONGEST_WORD,
@@ -32,7 +31,6 @@ from ledgerlight.llm.secret_features import (
 )
 from ledgerlight.llm.starter_findings import CODE_WORDS, starter_findings
 from ledgerlight.llm.text_arrays import chunks, split_words
-from ledgerlight.operators.skew import has_few_rows, never_broadcast
 from ledgerlight.runtime import spread, written
 
 _CANDIDATE_SCHEMA = f"""
@@ -181,23 +179,4 @@ def redact_secrets(
     stay exactly as they are. Rows with the same id and text are redacted alike, whatever their
     paths.
     """
-    secrets = scan_secrets(docs, model, path).filter("is_secret")
-    secrets = written(secrets.select("row_key", "start", "end").distinct())
-    starts, ends = (F.sort_array(F.collect_list(edge)).alias(edge) for edge in ("start", "end"))
-    spans = secrets.groupBy("row_key").agg(starts, ends)
-    spans = F.broadcast(spans) if has_few_rows(secrets) else never_broadcast(spans)
-
-    text = whole_text(docs["text"])
-    between = F.zip_with(
-        F.array_prepend(spans["end"], F.lit(0).cast("bigint")),
-        F.array_append(spans["start"], F.length(text).cast("bigint")),
-        lambda start, end: F.struct(start.alias("start"), end.alias("end")),
-    )
-    redacted = F.array_join(excerpts(text, between), marker)
-    columns = {name: docs[quoted(name)] for name in docs.columns}
-    for name, value in (("text", redacted), (length, F.length(redacted))):
-        if name in columns:
-            columns[name] = F.when(spans["row_key"].isNull(), columns[name]).otherwise(value)
-    return docs.join(spans, row_key(docs) == spans["row_key"], "left").select(
-        *(value.alias(name) for name, value in columns.items())
-    )
+    return replace_spans(docs, scan_secrets(docs, model, path).filter("is_secret"), marker, length)

@@ -10,7 +10,7 @@ import random
 import re
 
 from ledgerlight.llm import personal_data
-from ledgerlight.llm.personal_data import find_personal_data
+from ledgerlight.llm.personal_data import find_personal_data, mask_personal_data
 from ledgerlight.llm.reports import personal_data_spans
 from ledgerlight.runtime import local_table, written
 from tests.llm.corpus import ODD_ROWS, documents, runs_python
@@ -51,7 +51,7 @@ def spans_of(found, discovered):
             doc_id,
             [(s["kind"], s["start"], s["end"]) for s in spans if s["discovered"] == discovered],
         )
-        for doc_id, spans in rows(found)
+        for doc_id, spans, _ in rows(found)
     ]
 
 
@@ -115,5 +115,15 @@ def test_patterns_discover_unseen_identifiers_over_two_hops(spark):
     assert discovered() == near | {("phone", "555-0199")}
 
 
+def test_masking_covers_overlapping_and_discovered_spans(spark, either_path):
+    known = [(n, f"é mail to user{n}@example.test") for n in range(9)]
+    spelled = [(None, "é mail to ada [at] example (dot) test"), (9, "+4111 1111 1117 or 1.2.3.4")]
+    docs = documents(spark, known + spelled + ODD_ROWS)
+    assert_rows(
+        mask_personal_data(docs, find_personal_data(docs), "#").select("doc_id", "text"),
+        [*((n, "é mail to #") for n in [*range(9), None]), (9, "# or #"), *ODD_ROWS],
+    )
+
+
 def test_empty_table(spark):
     assert find_personal_data(documents(spark, [])).isEmpty()

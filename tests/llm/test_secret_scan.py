@@ -37,7 +37,7 @@ def test_accuracy_on_lines_that_the_forest_has_not_seen(spark, model):
     for n in range(20):
         secrets += [
             f'{prose(n, 9)} token = "{noise(n, 40, HEX)}" {prose(-n, 9)}',
-            f"export SERVICE_API_KEY={noise(n, 28)}",
+            f"export PRODUCTION_BILLING_API_KEY={noise(n, 12 + n)}",
             f"{prose(n, 5)} AKIA{noise(n, 16, BASE32)} {prose(n, 3)}",
             f"git clone with ghp_{noise(n, 36)} please",
             f"mysql://root:{noise(n, 14)}@10.0.0.{n}/shop",
