@@ -55,7 +55,7 @@ def _secret(dice: random.Random) -> str:
         return "".join(dice.choices(alphabet, k=dice.choice(lengths)))
 
     recognisable = [
-        "AKIA" + noise(16, alphabet=ascii_uppercase + digits),
+        "AKIA" + noise(16, alphabet=ascii_uppercase + dice.choice(["", "234567", digits])),
         "ghp_" + noise(36),
         f"xoxb-{noise(12, alphabet=digits)}-{noise(24)}",
         "AIza" + noise(35),
@@ -68,12 +68,12 @@ def _secret(dice: random.Random) -> str:
         f"Authorization: Bearer {noise(32, 40, 64)}",
     ]
     opaque = [
-        noise(32, 40, 64, alphabet=_HEX),
+        noise(*range(12, 32, 4), 32, 40, 64, alphabet=_HEX),
         noise(20, 32, 40, 44, alphabet=_ALPHANUMERIC + dice.choice(["", "+/", "_-"])),
         noise(10, 12, 16, alphabet=_ALPHANUMERIC + "!#%&*?"),
         dice.choice(recognisable),
     ]
-    if dice.random() < 0.4:
+    if dice.random() < 0.5:
         return dice.choice(recognisable + unnamed)
     return _assigned(dice, _SECRET_NAMES, dice.choice(opaque))
 
