@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlight.analyses.customers import current_segments
@@ -21,6 +21,7 @@ from ledgerlight.operators.buckets import buckets, having, time_histogram
 from ledgerlight.operators.ordering import numbered, top_per_group, total_order
 from ledgerlight.operators.percentiles import exact_percentiles
 from ledgerlight.operators.series import find_rise
+from ledgerlight.operators.skew import lookup_join
 
 
 def is_slow(slow_ms: int = SLOW_MS) -> Column:
@@ -131,10 +132,10 @@ def bottleneck_ranking(spans: DataFrame, period: Period, slow_ms: int = SLOW_MS)
             "max_ms": F.max("duration_ms"),
         },
     )
-    shared = F.min("position").over(Window.partitionBy("slow_ms"))
-    return numbered(load, total_order("-slow_ms", "dependency")).select(
-        "dependency", shared.alias("position"), *load.columns[1:]
-    )
+    ranked = numbered(load, total_order("-slow_ms", "dependency"))
+    shared = ranked.groupBy("slow_ms").agg(F.min("position").alias("position"))
+    placed = lookup_join(ranked.drop("position"), shared, ["slow_ms"], salt_by=["dependency"])
+    return placed.select("dependency", "position", *load.columns[1:])
 
 
 def segment_impact(
