@@ -11,18 +11,21 @@ an empty table stays empty.
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlight.llm.decontamination import decontaminate
 from ledgerlight.llm.documents import read_corpus
 from ledgerlight.llm.encoder import tokenizer_file
-from ledgerlight.llm.packing import cut_pieces, pack
+from ledgerlight.llm.packing import assemble_sequences, cut_pieces, pack
 from ledgerlight.llm.secret_scan import redact_secrets, train_secret_filter
 from ledgerlight.llm.simhash import drop_near_duplicates
 from ledgerlight.llm.toxicity import drop_toxic, is_held_out, train_toxicity
 from ledgerlight.runtime import build_session, fresh_path, written
 
+Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop each row that scores 0.5 or more, by a model of the folder's labelled documents."""
@@ -45,9 +48,11 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return redact_secrets(docs, train_secret_filter(docs), path="source", length="n_chars")
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def pack_sequences(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, with_ids: bool = False
+) -> DataFrame:
     """Place every row's tokens in sequences of 2,048, and return one row per piece."""
-    return pack(cut_pieces(docs, tokenizer_file("word_bpe_49k.json"), with_ids=False))
+    return pack(cut_pieces(docs, tokenizer_file("word_bpe_49k.json"), with_ids=with_ids))
 
 
 STAGES = [
@@ -59,17 +64,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to the shared folder and reread."""
+def run(spark: SparkSession, sf_dir: str, stages: Sequence[Stage] = STAGES) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written to the shared folder and reread."""
     docs = read_corpus(spark, sf_dir)
-    for name, stage in STAGES:
+    for name, stage in stages:
         docs = written(stage(spark, docs, sf_dir), fresh_path(spark, name))
     return docs
 
 
+def write_sequences(spark: SparkSession, sf_dir: str, out_dir: str) -> None:
+    """Run the pipeline, and write one row of token ids per sequence, ready for a trainer."""
+    cleaned = run(spark, sf_dir, STAGES[:-1])
+    assemble_sequences(pack_sequences(spark, cleaned, sf_dir, with_ids=True)).write.parquet(out_dir)
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Clean a corpus and pack it into sequences.")
     parser.add_argument("data_dir")
     parser.add_argument("out_dir")
     args = parser.parse_args()
-    run(build_session(), args.data_dir).write.parquet(args.out_dir)
+    write_sequences(build_session(), args.data_dir, args.out_dir)
