@@ -48,7 +48,9 @@ def test_an_empty_table_passes_every_stage(spark, tiny_export):
     assert all(result.isEmpty() for result in stage_results(spark, tiny_export, []).values())
 
 
-def test_most_of_a_sample_corpus_ends_up_in_sequences(spark, tiny_export):
-    packed = corpus_pipeline.run(spark, tiny_export)
-    kept = packed.filter("piece = 0").count() / len(stored(tiny_export, "documents"))
-    assert kept == pytest.approx(0.8, abs=0.15)
+def test_most_of_a_sample_corpus_ends_up_in_sequences(spark, tiny_export, tmp_path):
+    corpus_pipeline.write_sequences(spark, tiny_export, str(tmp_path / "sequences.parquet"))
+    sequences = stored(str(tmp_path), "sequences")
+    assert all(0 < len(sequence["ids"]) <= 2048 for sequence in sequences)
+    kept = {doc_id for sequence in sequences for doc_id in sequence["doc_ids"]}
+    assert len(kept) / len(stored(tiny_export, "documents")) == pytest.approx(0.8, abs=0.15)
