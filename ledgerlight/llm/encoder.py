@@ -16,9 +16,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from ledgerlight.llm.text_arrays import from_utf8, utf8
+from ledgerlight.llm.text_arrays import chunks, from_utf8, lists, running_total, utf8
 
 _REMEMBERED_SEGMENTS = 600_000
+_BYTES_PER_CALL = 8192
+_PLAIN_WORD = r"^[ \n][A-Za-zÀ-ÿ]+$"
 
 _SPACE, _STOP, _LETTER, _VISIBLE, _WIDE, _AHEAD_OF_WIDE_SPACE = (1 << bit for bit in range(6))
 _BYTE_KINDS = bytes(
@@ -97,12 +99,21 @@ class Encoder:
         wanted_as = pc.index_in(self._known, value_set=distinct).fill_null(-1).to_numpy()
         places = np.full(len(distinct), -1)
         places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
-        new = distinct.filter(places < 0)
-        places[places < 0] = len(self._known) + np.arange(len(new))
-        new_ids = [
-            pa.array(self.ids(new[start : start + 1024].to_pylist()), self._known_ids.type)
-            for start in range(0, len(new), 1024)
-        ]
-        self._known = pa.concat_arrays([self._known, new])
-        self._known_ids = pa.concat_arrays([self._known_ids, *new_ids])
+        is_new, is_plain = places < 0, np.asarray(pc.match_substring_regex(distinct, _PLAIN_WORD))
+        for suits, encode in ((is_plain, self._together), (~is_plain, self._apart)):
+            new = distinct.filter(chosen := is_new & suits)
+            places[chosen] = len(self._known) + np.arange(len(new))
+            new_ids = [encode(new[rows]) for rows in chunks(new, _BYTES_PER_CALL)]
+            self._known = pa.concat_arrays([self._known, new])
+            self._known_ids = pa.concat_arrays([self._known_ids, *new_ids])
         return self._known_ids.take(places)
+
+    def _apart(self, segments: pa.Array) -> pa.ListArray:
+        return pa.array(self.ids(segments.to_pylist()), self._known_ids.type)
+
+    def _together(self, words: pa.Array) -> pa.ListArray:
+        """Plain words in a row are a text with just those segments, which is cheaper to encode."""
+        encoding = self._tokenizer.encode(str(utf8(words)[0], "utf-8"), add_special_tokens=False)
+        starts = [start for start, _ in encoding.offsets]
+        bounds = np.searchsorted(starts, running_total(pc.utf8_length(words).to_numpy()))
+        return lists(pa.array(encoding.ids, pa.int32()), bounds)
