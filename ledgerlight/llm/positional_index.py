@@ -2,8 +2,9 @@
 
 The index is a table that is partitioned by document, as in a search engine. Each row is the shard
 of a few megabytes of text: its ``documents``, its ``terms``, and for each term the ``positions`` of
-its occurrences as ascending little-endian 32-bit numbers. So the postings of even the commonest
-word are spread evenly, and neither building nor searching shuffles any of them.
+its occurrences. So the postings of even the commonest word are spread evenly, and neither building
+nor searching shuffles any of them. To compress well, each position is stored as its distance from
+the one written before it in the shard, in 32 little-endian bits that wrap around.
 """
 
 from __future__ import annotations
@@ -41,6 +42,8 @@ _WRITE_OPTIONS = {
     "parquet.page.size.row.check.min": "1",
     "parquet.block.size": str(16 << 20),
     "parquet.enable.dictionary": "false",
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
 }
 _CANDIDATES_AT_ONCE = 1 << 19
 
@@ -96,13 +99,14 @@ def find_phrases(
 def _shard(docs: pa.RecordBatch) -> pa.RecordBatch:
     terms, codes, bounds = split_words(docs["text"])
     postings = np.sort(codes.astype(np.int64) << 32 | np.arange(len(codes)))
+    gaps = np.diff(postings, prepend=0).astype("<u4")
     list_bounds = 4 * running_total(np.bincount(codes))
     columns = {
         "documents": pa.StructArray.from_arrays(
             [docs["row"], docs["row_key"], pa.array(np.diff(bounds))], ["row", "row_key", "n_words"]
         ),
         "terms": terms,
-        "positions": from_utf8(postings.astype("<u4"), list_bounds, pa.binary()),
+        "positions": from_utf8(gaps, list_bounds, pa.binary()),
     }
     return pa.record_batch({name: lists(part, [0, len(part)]) for name, part in columns.items()})
 
@@ -152,7 +156,8 @@ def _intersect(
     lists of its other terms strike them out, from the rarest to the commonest.
     """
     data, byte_bounds = utf8(lists_by_term)
-    positions, list_bounds = data.view("<u4").astype(np.int64), byte_bounds // 4
+    positions = np.cumsum(data.view("<u4"), dtype=np.uint32).astype(np.int64)
+    list_bounds = byte_bounds // 4
     list_sizes, terms = np.diff(list_bounds), terms.astype(np.int64)
     # With its term in the upper half of each posting, all lists form one sorted array.
     postings = np.repeat(np.arange(len(list_sizes)) << 32, list_sizes) | positions
