@@ -1,31 +1,35 @@
 """Exact token ids for many texts, by encoding each distinct segment once.
 
-A segment begins at white space, a full stop or a comma that follows a word. Byte-level and
-word-level BPE never join characters across such a place, so the ids of a text are those of its
-segments in a row. ``read_tokenizer`` refuses a tokenizer for which that is not so.
+A segment begins at white space or punctuation that follows a word. Byte-level and word-level BPE
+never join characters across such a place, so the ids of a text are those of its segments in a
+row. ``read_tokenizer`` refuses a tokenizer for which that is not so.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterable
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from ledgerlight.llm.text_arrays import chunks, from_utf8, lists, running_total, utf8
+from ledgerlight.llm.text_arrays import chunks, from_utf8, utf8
 
-_REMEMBERED_SEGMENTS = 600_000
+_REMEMBERED_SEGMENTS = 1_000_000
 _BYTES_PER_CALL = 8192
-_PLAIN_WORD = r"^[ \n][A-Za-zÀ-ÿ]+$"
+
+# Latin, Greek and Cyrillic letters, which no normalisation joins with a neighbouring letter.
+_ALPHABET = [letter for letter in map(chr, range(0x500)) if letter.isalpha()]
 
 _SPACE, _STOP, _LETTER, _VISIBLE, _WIDE, _AHEAD_OF_WIDE_SPACE = (1 << bit for bit in range(6))
 _BYTE_KINDS = bytes(
     _SPACE * (byte in b" \t\n\r")
-    | _STOP * (byte in b".,")
+    | _STOP * (byte in b'.,!?:;)"#$%&*')
     | _LETTER * bytes([byte]).isalpha()
     | _VISIBLE * (0x20 < byte < 0x7F)
     | _WIDE * (byte > 0x7F)
@@ -34,7 +38,7 @@ _BYTE_KINDS = bytes(
     for byte in range(256)
 )
 
-_PROBE = "It's  ready, Dr. Müller...\n\n\tΟΔΟΣ 12,500.75 (e\u0301)\u00a0 漢字 x.'s a.b!\r\n end "
+_PROBE = "It's  ready, Dr. McMüller...\n\n\tΟΔΟΣ 12,500.75 (e\u0301)\u00a0 漢字 x.'s a.b!\r\n end "
 
 
 class Segments(NamedTuple):
@@ -54,13 +58,29 @@ def read_tokenizer(path: str) -> str:
     """Read a file of the ``tokenizers`` library, so that executors need no copy of it."""
     definition = Path(path).read_text(encoding="utf-8")
     encoder = Encoder(definition)
-    if encoder.segments(pa.array([_PROBE])).ids.flatten().to_pylist() != encoder.ids([_PROBE])[0]:
+    probe = " ".join([_PROBE, *encoder.added_tokens()])
+    if encoder.segments(pa.array([probe])).ids.flatten().to_pylist() != encoder.ids([probe])[0]:
         raise ValueError(f"The tokens of {path} reach across words, which is not supported.")
     return definition
 
 
+def shared_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:
+    """Broadcast a tokenizer, and return a function that gives a task its worker's encoder.
+
+    A Python worker keeps a broadcast's value between tasks, and with it what the encoder remembers.
+    """
+    shared = spark.sparkContext.broadcast({"definition": read_tokenizer(path)})
+
+    def encoder() -> Encoder:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
+        return shared.value["encoder"]
+
+    return encoder
+
+
 class Encoder:
-    """A tokenizer that remembers a bounded number of segments. Make one per task."""
+    """A tokenizer that remembers a bounded number of segments."""
 
     def __init__(self, definition: str) -> None:
         # Spark already runs one task on each core.
@@ -68,9 +88,14 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._spellings, self._plain_word = self._learn_spellings()
         self._known = pa.array([], pa.string())
         self._known_ids = pa.array([], pa.list_(pa.int32()))
 
+    def added_tokens(self) -> list[str]:
+        """The strings that become one token wherever they stand."""
+        return [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+
     def ids(self, texts: list[str]) -> list[list[int]]:
         """Encode a few texts directly, adding no special tokens."""
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -94,13 +119,14 @@ class Encoder:
     def _look_up(self, distinct: pa.Array) -> pa.ListArray:
         if len(self._known) > _REMEMBERED_SEGMENTS:
             # Frequent segments turn up early, so the later ones are forgotten.
-            kept = slice(_REMEMBERED_SEGMENTS // 2)
+            kept = slice(_REMEMBERED_SEGMENTS * 3 // 4)
             self._known, self._known_ids = self._known[kept], self._known_ids[kept]
         wanted_as = pc.index_in(self._known, value_set=distinct).fill_null(-1).to_numpy()
         places = np.full(len(distinct), -1)
         places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
-        is_new, is_plain = places < 0, np.asarray(pc.match_substring_regex(distinct, _PLAIN_WORD))
-        for suits, encode in ((is_plain, self._together), (~is_plain, self._apart)):
+        is_new = places < 0
+        is_plain = np.asarray(pc.match_substring_regex(distinct, self._plain_word))
+        for suits, encode in ((is_plain, self._encode_words), (~is_plain, self._encode_any)):
             new = distinct.filter(chosen := is_new & suits)
             places[chosen] = len(self._known) + np.arange(len(new))
             new_ids = [encode(new[rows]) for rows in chunks(new, _BYTES_PER_CALL)]
@@ -108,12 +134,32 @@ class Encoder:
             self._known_ids = pa.concat_arrays([self._known_ids, *new_ids])
         return self._known_ids.take(places)
 
-    def _apart(self, segments: pa.Array) -> pa.ListArray:
+    def _encode_any(self, segments: pa.Array) -> pa.ListArray:
         return pa.array(self.ids(segments.to_pylist()), self._known_ids.type)
 
-    def _together(self, words: pa.Array) -> pa.ListArray:
-        """Plain words in a row are a text with just those segments, which is cheaper to encode."""
-        encoding = self._tokenizer.encode(str(utf8(words)[0], "utf-8"), add_special_tokens=False)
-        starts = [start for start, _ in encoding.offsets]
-        bounds = np.searchsorted(starts, running_total(pc.utf8_length(words).to_numpy()))
-        return lists(pa.array(encoding.ids, pa.int32()), bounds)
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """A plain word is one pre-token, and goes straight to the model at a third of the cost."""
+        tokenize = self._tokenizer.model.tokenize
+        spelled = "\0".join(words.to_pylist()).translate(self._spellings).split("\0")
+        ids = [[token.id for token in tokenize(word)] for word in spelled]
+        return pa.array(ids, self._known_ids.type)
+
+    def _learn_spellings(self) -> tuple[dict[int, str], str]:
+        """How the model gets the characters that stay in a word, and a pattern of such words."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+
+        def within_word(characters: Iterable[str], before: str) -> dict[str, str]:
+            found = {}
+            for character in characters:
+                text = f"{before}{character}a"
+                text = normalizer.normalize_str(text) if normalizer else text
+                match splitter.pre_tokenize_str(text):
+                    case [(whole, _)]:
+                        found[character] = whole[len(before) : -1]
+            return found
+
+        if splitter and not any(token.strip().isalpha() for token in self.added_tokens()):
+            gaps, letters = within_word(" \n", ""), within_word(_ALPHABET, "a")
+            if gaps and letters:
+                return str.maketrans(gaps | letters), f"^[{''.join(gaps)}][{''.join(letters)}]+$"
+        return {}, "^$"

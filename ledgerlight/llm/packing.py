@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlight.llm.documents import whole_text
-from ledgerlight.llm.encoder import Encoder, read_tokenizer
+from ledgerlight.llm.encoder import shared_encoder
 from ledgerlight.llm.text_arrays import chunks, lists, ranks, running_total
 from ledgerlight.runtime import spread, written
 
@@ -36,10 +36,10 @@ def cut_pieces(
     ``ids_crc32`` (over little-endian 32-bit ids) and optionally ``ids``. A null or empty text is
     just ``end_id``. Every row is a document, also if it is repeated or its id is null.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
+    get_encoder = shared_encoder(docs.sparkSession, tokenizer_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(definition.value)
+        encoder = get_encoder()
         for chunk in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
             segments = encoder.segments(chunk["text"])
             bounds = segments.ids.offsets.to_numpy()[segments.first]

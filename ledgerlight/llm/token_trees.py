@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlight.llm.documents import whole_text
-from ledgerlight.llm.encoder import Encoder, read_tokenizer
+from ledgerlight.llm.encoder import Encoder, shared_encoder
 from ledgerlight.llm.text_arrays import chunks, lists, running_total
 from ledgerlight.runtime import spread
 
@@ -41,10 +41,10 @@ def build_trees(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     and has no tokens. ``added_tokens`` and ``encoded_chars`` say by how much the latest step
     changed the count, and how much text it had to encode.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
+    get_encoder = shared_encoder(docs.sparkSession, tokenizer_path)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(definition.value)
+        encoder = get_encoder()
         for chunk in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
             segments = encoder.segments(chunk["text"])
             sizes = pc.utf8_length(segments.texts), segments.ids.value_lengths()
@@ -78,10 +78,10 @@ def apply_edits(trees: DataFrame, tokenizer_path: str) -> DataFrame:
     and a null replacement deletes. The result has ``TREE_SCHEMA`` again. Use the tokenizer with
     which the trees were built.
     """
-    definition = trees.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
+    get_encoder = shared_encoder(trees.sparkSession, tokenizer_path)
 
     def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(definition.value)
+        encoder = get_encoder()
         for chunk in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
             edited = []
             for text, chars, tokens, edits in zip(*chunk.columns[1:]):

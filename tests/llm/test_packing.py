@@ -22,7 +22,7 @@ from ledgerlight.runtime import local_table
 from tests.llm.corpus import ODD_ROWS, documents, with_clashes
 from tests.support import assert_rows, rows, stored
 
-FRAGMENTS = [*" \n\t\r.,'sAé1Σ\0\x1c\x85\xa0\u0301\u2003\u3000\u1680漢😀", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r.,!$:'sAé1Σ\0\x1c\x85\xa0\u0301\u2003\u3000\u1680漢😀", "'ll", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -40,6 +40,11 @@ def expected_pieces(path, texts, capacity):
             yield doc_id, piece, start, len(part), checksum, part
 
 
+def ids_by_segments(encoder, texts):
+    _, ids, first = encoder.segments(pa.array(["ahead", *texts])[1:])
+    return [ids[start:end].flatten().to_pylist() for start, end in zip(first, first[1:])]
+
+
 def sequence_lengths(packed, capacity):
     fills = defaultdict(int)
     for sequence, offset, length in sorted(rows(packed.select("sequence_id", "offset", "length"))):
@@ -50,19 +55,26 @@ def sequence_lengths(packed, capacity):
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_segments_give_the_ids_of_the_whole_text(name):
+def test_segments_give_the_ids_of_the_whole_text(name, monkeypatch):
+    monkeypatch.setattr("ledgerlight.llm.encoder._REMEMBERED_SEGMENTS", 100)
     encoder = Encoder(read_tokenizer(tokenizer_file(name)))
 
     @settings(max_examples=300, deadline=None)
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join) | st.text()))
     def check(texts):
-        _, ids, first = encoder.segments(pa.array(["ahead", *texts])[1:])
-        found = [ids[start:end].flatten().to_pylist() for start, end in zip(first, first[1:])]
-        assert found == encoder.ids(texts)
+        assert ids_by_segments(encoder, texts) == encoder.ids(texts)
 
     check()
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_plain_words_keep_their_own_ids(name):
+    encoder = Encoder(read_tokenizer(tokenizer_file(name)))
+    frames = (" {}", "\n{}s", " Z{}", " {0}{0}é", " a{}a")
+    plain = [frame.format(chr(point)) for frame in frames for point in range(0x520)]
+    assert ids_by_segments(encoder, plain) == encoder.ids(plain)
+
+
 def test_a_tokenizer_that_depends_on_the_start_of_a_text_is_refused(tmp_path):
     definition = json.loads(Path(tokenizer_file("byte_bpe_50k.json")).read_text(encoding="utf-8"))
     definition["pre_tokenizer"]["add_prefix_space"] = True
