@@ -19,6 +19,7 @@ from ledgerlight.analyses import (
     audit_trail,
     customers,
     data_protection,
+    error_messages,
     failures,
     payments,
     telemetry,
@@ -231,6 +232,90 @@ def test_volumes_rates_and_structuring(given):
     assert_rows(suspects, [(MONDAY.date(), 2, Decimal("18999.99"))])
 
 
+def test_failure_patterns_and_throughput(given):
+    paid = given(
+        "payments",
+        "status error_code ts payment_type currency sender_country receiver_country amount",
+        ("failed", "E2", MONDAY, "SEPA", "EUR", "NL", "DE", Decimal(1)),
+        ("rejected", "E1", MONDAY, "SEPA", "EUR", "NL", None, Decimal(2)),
+        ("error", "E1", MONDAY + 2 * HOUR, "SEPA"),
+        ("failed", None, MONDAY + HOUR - MICROSECOND),
+        ("failed", "E3", None),
+    )
+    samples = failures.top_errors_with_samples(paid, TODAY, size=1)
+    assert_rows(samples.select("error_code", "failures", "payment_id"), [("E1", 1, 1)])
+    assert_rows(
+        failures.failure_overview(paid, TODAY).filter("failures > 1"),
+        [("status", "failed", None, 2), ("hour", None, MONDAY, 3)],
+    )
+    assert_rows(
+        failures.failure_concentration(paid, TODAY, size=1).select("value", "share_pct"),
+        [("E1", 50.0), ("SEPA", 75.0), ("EUR", 50.0), ("NL->DE", 25.0)],
+    )
+    assert_rows(payments.volume_over_time(paid, TODAY), [(MONDAY, "EUR", 2, 3)])
+    hourly = payments.throughput(paid, Period(MONDAY, MONDAY + 3 * HOUR))
+    assert_rows(
+        hourly.select("bucket", "tx_count"), [
+            (MONDAY, 2),
+            (MONDAY + HOUR, 0),
+            (MONDAY + 2 * HOUR, 1),
+        ]
+    )
+
+
+def test_trail_summary_completeness_and_retention(given):
+    events = given(
+        "audit_events",
+        "user_id action ts session_id",
+        ("u", "read", MONDAY, ""),
+        ("u", "read", MONDAY, None),
+        (None, None, MONDAY - 10 * DAY, "s"),
+        ("v", "read", None, "s"),
+    )
+    trail = audit_trail.access_trail(events, "u", TODAY, size=1)
+    assert_rows(trail.select("event_id", "total"), [(0, 2)])
+    assert_rows(
+        audit_trail.action_summary(events).drop("first_event", "last_event"),
+        [(False, "read", 3, 2), (False, None, 1, 0), (True, None, 4, 2)],
+    )
+    assert_rows(
+        audit_trail.completeness(events, ["user_id", "session_id"], expected=3),
+        [(4, 1, 1, MONDAY - 10 * DAY, MONDAY, 3, 0)],
+    )
+    ages = data_protection.retention_check({"audit_events": events}, 10 * DAY, TODAY, MONDAY, DAY)
+    assert_rows(ages, [("audit_events", 4, 0, 1, 2, 0, 1, MONDAY - 10 * DAY, True)])
+
+
+def test_baseline_timeline_dependencies_and_error_patterns(given):
+    spans = given(
+        "apm_spans",
+        "trace_id parent_span_id service dependency ts duration_ms is_error",
+        (1, None, "gate", None, MONDAY - MINUTE, 500),
+        (1, 0, "gate", None, MONDAY, 1000, True),
+        (1, 0, "gate", None, MONDAY + MINUTE, None),
+        (1, 2, "store", "db", MONDAY - MINUTE - MICROSECOND, 999),
+        copies=1,
+    )
+    compared = telemetry.baseline_comparison(spans, Period(MONDAY, MONDAY + MINUTE))
+    assert_rows(compared, [("gate", 500, 1000, 500, 1000, 1, 2, 0, 50, 2, 2, None)])
+    assert_rows(
+        traces.dependency_map(spans.union(spans)),
+        [("gate", "store", 1, 1), ("store", "db", 1, 1), ("gate", "db", 2, 0)],
+    )
+    logs = given(
+        "app_logs",
+        "log_level ts service message",
+        ("ERROR", MONDAY, "gate", "Row 7  lost\nat once"),
+        ("ERROR", None, "store", "row 81 LOST"),
+        ("WARN", MONDAY + 5 * MINUTE, "gate", "Row 9 lost"),
+    )
+    assert_rows(error_messages.error_patterns(logs), [("row <*> lost", 4, 2, MONDAY, MONDAY)])
+    assert_rows(
+        telemetry.correlate_sources(spans, logs, given("payments", "status ts", ("error", MONDAY))),
+        [(MONDAY, 1, 2, 0, 1), (MONDAY + 5 * MINUTE, 0, 0, 2, 0)],
+    )
+
+
 def test_bottlenecks_and_segments(given):
     spans = given(
         "apm_spans",
