@@ -18,9 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.columns import ColumnOrName
-from ledgerlight.llm.documents import whole_text
+from ledgerlight.llm.documents import for_workers, whole_text
 from ledgerlight.llm.text_arrays import by_chunk, chunks, lists, ranks, running_total, utf8
-from ledgerlight.runtime import spread
 
 # The letters that a sign may stand for.
 LOOKALIKES = {
@@ -75,7 +74,7 @@ def train_character_model(docs: DataFrame) -> CharacterModel:
     The result is a table of costs with a fixed size of 2.5 MB. Without any text it is uniform.
     """
     counted = (
-        spread(docs.select(whole_text().alias("text")))
+        for_workers(docs.select(whole_text().alias("text")))
         .mapInArrow(_count_grams, "gram bigint, n bigint")
         .groupBy("gram")
         .agg(F.sum("n").alias("n"))

@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from ledgerlight.functions.columns import ColumnOrName, column, quoted
 from ledgerlight.operators.skew import has_few_rows, never_broadcast
-from ledgerlight.runtime import written
+from ledgerlight.runtime import spread, written
 from ledgerlight.sources.tables import read_table
 
 ROW_KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
     """Read one table from a folder that holds a ``NAME.parquet`` for each."""
@@ -35,6 +37,17 @@ def row_key(docs: DataFrame) -> Column:
     return F.struct(docs["doc_id"], F.xxhash64(docs["text"])).cast(ROW_KEY_TYPE)
 
 
+def for_workers(texts: DataFrame) -> DataFrame:
+    """Prepare texts for Python workers: on all cores, and in small batches.
+
+    A batch is held several times over outside the heap. Unless the session has a limit of its own,
+    it gets one of just under 8 MiB, which changes no result.
+    """
+    if texts.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        texts.sparkSession.conf.set(_BATCH_SETTING, 8_000_000)
+    return spread(texts)
+
+
 def sized(table: DataFrame) -> DataFrame:
     """Mark a written table of narrow rows for a broadcast if a count allows it, else for a shuffle.
 

@@ -17,10 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlight.llm.documents import whole_text
+from ledgerlight.llm.documents import for_workers, whole_text
 from ledgerlight.llm.encoder import shared_encoder
 from ledgerlight.llm.text_arrays import chunks, lists, ranks, running_total
-from ledgerlight.runtime import spread, written
+from ledgerlight.runtime import written
 
 
 def cut_pieces(
@@ -58,7 +58,7 @@ def cut_pieces(
             yield pa.record_batch(columns | ({"ids": lists(ids, cuts)} if with_ids else {}))
 
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
-    texts = spread(docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text")))
+    texts = for_workers(docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text")))
     return texts.mapInArrow(cut, f"{schema}, ids array<int>" if with_ids else schema)
 
 

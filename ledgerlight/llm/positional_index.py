@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlight.llm.documents import ROW_KEY_TYPE, row_key, whole_text
+from ledgerlight.llm.documents import ROW_KEY_TYPE, for_workers, row_key, whole_text
 from ledgerlight.llm.text_arrays import (
     chunks,
     from_utf8,
@@ -30,7 +30,7 @@ from ledgerlight.llm.text_arrays import (
     split_words,
     utf8,
 )
-from ledgerlight.runtime import fresh_path, spread
+from ledgerlight.runtime import fresh_path
 
 INDEX_SCHEMA = f"""
     documents array<struct<row: bigint, row_key: {ROW_KEY_TYPE}, n_words: bigint>>,
@@ -61,7 +61,7 @@ def build_index(docs: DataFrame, path: str | None = None, shard_bytes: int = 4 <
             for rows in chunks(batch["text"], shard_bytes):
                 yield _shard(batch[rows])
 
-    spark, texts = docs.sparkSession, spread(docs.select("doc_id", "text"))
+    spark, texts = docs.sparkSession, for_workers(docs.select("doc_id", "text"))
     path = path or fresh_path(spark, "index")
     texts.select(
         F.monotonically_increasing_id().alias("row"),

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ledgerlight.llm.documents import ROW_KEY_TYPE, replace_spans, row_key, whole_text
+from ledgerlight.llm.documents import ROW_KEY_TYPE, for_workers, replace_spans, row_key, whole_text
 from ledgerlight.llm.secret_features import (
     ANY_RULE,
     LONGEST_WORD,
@@ -31,11 +31,12 @@ from ledgerlight.llm.secret_features import (
 )
 from ledgerlight.llm.starter_findings import CODE_WORDS, starter_findings
 from ledgerlight.llm.text_arrays import chunks, split_words
-from ledgerlight.runtime import spread, written
+from ledgerlight.runtime import written
 
 _CANDIDATE_SCHEMA = f"""
     row_key {ROW_KEY_TYPE}, rule string, start bigint, end bigint, value_sha256 string,
     features array<double>"""
+_CHUNKS_PER_COUNT = 16
 _FINDINGS_PER_FITTING_TASK = 25_000
 
 
@@ -54,17 +55,19 @@ def common_words(docs: DataFrame, min_share: float = 1e-5) -> list[str]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters = f"^[a-z]{{{SHORTEST_WORD},{LONGEST_WORD}}}$"
-        for batch in filter(len, batches):
-            parts = []
-            for rows in chunks(batch["text"]):
-                words, codes, _ = split_words(batch["text"][rows])
-                counts = pa.table({"word": words, "n": np.bincount(codes)})
-                parts.append(counts.filter(pc.match_substring_regex(words, letters)))
-            by_word = pa.concat_tables(parts).group_by("word", use_threads=False)
-            yield from by_word.aggregate([("n", "sum")]).to_batches()
+        parts = []
+        for texts in (batch["text"][rows] for batch in batches for rows in chunks(batch["text"])):
+            words, codes, _ = split_words(texts)
+            counts = pa.table({"word": words, "n": np.bincount(codes)})
+            parts.append(counts.filter(pc.match_substring_regex(words, letters)))
+            if len(parts) == _CHUNKS_PER_COUNT:
+                yield from _summed(parts)
+                parts = []
+        if parts:
+            yield from _summed(parts)
 
     counts = (
-        spread(docs.select(whole_text().alias("text")))
+        for_workers(docs.select(whole_text().alias("text")))
         .mapInArrow(count, "word string, n_sum bigint")
         .groupBy("word")
         .agg(F.sum("n_sum").alias("n"))
@@ -152,7 +155,7 @@ def scan_secrets(
         whole_text().alias("text"),
         whole_text(path or F.lit("")).alias("path"),
     )
-    proposed = spread(texts).mapInArrow(propose, _CANDIDATE_SCHEMA)
+    proposed = for_workers(texts).mapInArrow(propose, _CANDIDATE_SCHEMA)
     judged = model.forest.transform(proposed.withColumn("features", array_to_vector("features")))
     return judged.withColumn("score", vector_to_array("probability")[1]).select(
         "row_key.doc_id",
@@ -180,3 +183,8 @@ def redact_secrets(
     paths.
     """
     return replace_spans(docs, scan_secrets(docs, model, path).filter("is_secret"), marker, length)
+
+
+def _summed(counts: list[pa.Table]) -> list[pa.RecordBatch]:
+    by_word = pa.concat_tables(counts).group_by("word", use_threads=False)
+    return by_word.aggregate([("n", "sum")]).to_batches()

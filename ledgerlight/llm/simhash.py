@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 
 from ledgerlight.functions.columns import ColumnOrName
 from ledgerlight.llm.components import connected_components
-from ledgerlight.llm.documents import row_key, rows_with, rows_without, whole_text
+from ledgerlight.llm.documents import for_workers, row_key, rows_with, rows_without, whole_text
 from ledgerlight.llm.text_arrays import running_total, runs
 from ledgerlight.operators.skew import never_broadcast
-from ledgerlight.runtime import spread, written
+from ledgerlight.runtime import written
 
 SEED = 42
 
@@ -56,7 +56,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     a group of only such rows has a null ``component_id``. The leader has the smallest id, and among
     equal ids the smallest text hash. Null and blank texts are copies of each other.
     """
-    texts = spread(docs.select("doc_id", "text"))
+    texts = for_workers(docs.select("doc_id", "text"))
     hashed = fingerprint("text", shingle_words).alias("fingerprint")
     rows = written(texts.select(row_key(texts).alias("row_key"), hashed))
     precedence = F.struct(F.col("row_key.doc_id").isNull().alias("unnamed"), "row_key")

@@ -17,10 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlight.llm.documents import whole_text
+from ledgerlight.llm.documents import for_workers, whole_text
 from ledgerlight.llm.encoder import Encoder, shared_encoder
 from ledgerlight.llm.text_arrays import chunks, lists, running_total
-from ledgerlight.runtime import spread
 
 TREE_SCHEMA = """
     doc_id bigint, text string, n_tokens bigint, added_tokens bigint, encoded_chars bigint,
@@ -55,7 +54,7 @@ def build_trees(docs: DataFrame, tokenizer_path: str) -> DataFrame:
             ]
             yield _rows(chunk["doc_id"], chunk["text"], trees, [tree[1] for tree in trees])
 
-    texts = spread(docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text")))
+    texts = for_workers(docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text")))
     return texts.mapInArrow(build, TREE_SCHEMA)
 
 

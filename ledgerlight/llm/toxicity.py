@@ -28,7 +28,7 @@ from ledgerlight.llm.deobfuscation import (
     restored,
     train_character_model,
 )
-from ledgerlight.llm.documents import sized, whole_text
+from ledgerlight.llm.documents import for_workers, sized, whole_text
 from ledgerlight.llm.text_arrays import (
     by_chunk,
     chunks,
@@ -38,7 +38,7 @@ from ledgerlight.llm.text_arrays import (
     split_words,
     utf8,
 )
-from ledgerlight.runtime import spread, written
+from ledgerlight.runtime import written
 
 _HASH_BITS = 22
 _STEM_BYTES = (4, 5, 7)
@@ -120,7 +120,7 @@ def toxicity(text: ColumnOrName, model: ToxicityModel) -> Column:
 
 def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and ``score`` for every row, also if it is repeated or its id is null."""
-    texts = spread(docs.select("doc_id", "text"))
+    texts = for_workers(docs.select("doc_id", "text"))
     return texts.select("doc_id", toxicity("text", model).alias("score"))
 
 
