@@ -118,6 +118,7 @@ def format_conversations(
 
     Turns go by ``turn``, nulls last, then by role and content. A repeated row is said twice. A null
     role, text, part or list of parts is empty. Rows with a null ``conv_id`` are one conversation.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     example = F.greatest(F.floor(F.col("turn") / turns_per_example), F.lit(0))
     keys = ["conv_id", "example"]

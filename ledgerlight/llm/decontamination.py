@@ -42,7 +42,8 @@ def contamination(
     ``row_key``. With ``slop``, a window may have that many other words among its own.
 
     Repeated documents give repeated rows. Null and empty texts have no words, on either side. Items
-    with the same id count as one, and an item with a null id hits words without being listed.
+    with the same id count as one, and an item with a null id hits words without being listed. An
+    empty benchmark hits nothing, and its other columns are ignored.
     """
     windows = written(benchmark_windows(benchmark, window_words))
     matches = find_phrases(index, windows, slop)

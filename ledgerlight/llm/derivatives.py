@@ -42,7 +42,9 @@ def derive_records(records: DataFrame, max_unpacked_bytes: int = 256 << 20) -> D
 
     ``digests_verified`` is null if the source states no digest. A response that is cut off or
     cannot be unpacked, and a null or unreadable record, still get their metadata, with the
-    ``problem`` named. Records of other types give nothing. Other columns are ignored.
+    ``problem`` named. Records of other types give nothing. Other columns are ignored. Pages of any
+    length are read whole; only a compressed payload that swells beyond ``max_unpacked_bytes`` is
+    such a problem. An empty table gives no rows.
     """
     schema = to_arrow_schema(StructType.fromDDL(DERIVATIVE_SCHEMA))
 

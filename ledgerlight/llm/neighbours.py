@@ -46,7 +46,8 @@ def nearest_neighbours(
     Ranks start at 1, and ties go to the smaller id. Rows with a null id, and vectors that are null,
     zero or hold a null or non-finite value, take no part. Of rows that share an id, the one with
     the smallest vector counts. Only vectors of equal length are compared. A block holds about
-    ``values_per_block`` numbers, which does not change the result.
+    ``values_per_block`` numbers, which does not change the result. Other columns are ignored, and
+    an empty side gives no rows.
     """
     queries, corpus = written(_usable(queries)), written(_usable(corpus))
     n_query_blocks, n_corpus_blocks = (

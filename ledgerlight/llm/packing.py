@@ -34,7 +34,8 @@ def cut_pieces(
 
     Returns ``doc_id``, ``piece``, ``start`` (the document's ids before it), ``length``,
     ``ids_crc32`` (over little-endian 32-bit ids) and optionally ``ids``. A null or empty text is
-    just ``end_id``. Every row is a document, also if it is repeated or its id is null.
+    just ``end_id``. Every row is a document, also if it is repeated or its id is null. Texts of any
+    length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     get_encoder = shared_encoder(docs.sparkSession, tokenizer_path)
 
@@ -74,6 +75,7 @@ def pack(
     All other columns are kept, but those two are replaced. Repeated rows are separate items, equal
     lengths go in input order, and a null or negative length takes no room. A piece that is longer
     than ``capacity`` raises ``ValueError``. A task packs about ``items_per_group`` lengths at once.
+    An empty table stays empty.
     """
     length = F.col("length")
     items = written(

@@ -61,7 +61,8 @@ def find_personal_data(
     then by kind.
 
     Every input row gives one row, also if it is repeated or its id is null. Null and empty texts
-    have no spans. Copies of a text add nothing to the confidence of its patterns.
+    have no spans. Copies of a text add nothing to the confidence of its patterns. Texts of any
+    length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     finders, text = {**FORMATS, _CANDIDATE: identifier}, F.col("text")
     scanned = written(

@@ -53,7 +53,8 @@ def build_index(docs: DataFrame, path: str | None = None, shard_bytes: int = 4 <
 
     Words are those of ``split_words``. Every input row is indexed under a ``row`` number of its
     own, also if it is repeated or has a null id. A null text has no words. A text that is longer
-    than ``shard_bytes`` gets a shard to itself.
+    than ``shard_bytes`` gets a shard to itself. Texts of any length are read whole, other columns
+    are ignored, and an empty table gives no rows.
     """
 
     def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

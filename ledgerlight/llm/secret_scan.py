@@ -129,7 +129,8 @@ def scan_secrets(
 
     Returns ``doc_id``, ``rule``, ``start``, ``end``, ``value_sha256``, ``score``, ``is_secret``
     (the score reaches ``threshold``) and ``row_key``. Null and empty texts give no rows, a null
-    path is empty, a null id stays null, and a repeated row repeats its candidates.
+    path is empty, a null id stays null, and a repeated row repeats its candidates. Texts of any
+    length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     dictionary, schema = model.dictionary, to_arrow_schema(StructType.fromDDL(_CANDIDATE_SCHEMA))
 

@@ -54,7 +54,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     Every input row, repeated or not, gives one row of ``doc_id``, ``fingerprint``, ``component_id``
     (the group's smallest id), ``row_key`` and ``is_leader``. Rows with a null id link like others;
     a group of only such rows has a null ``component_id``. The leader has the smallest id, and among
-    equal ids the smallest text hash. Null and blank texts are copies of each other.
+    equal ids the smallest text hash. Null and blank texts are copies of each other. Texts of any
+    length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     texts = for_workers(docs.select("doc_id", "text"))
     hashed = fingerprint("text", shingle_words).alias("fingerprint")

@@ -38,7 +38,8 @@ def build_trees(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     Every input row gives one row, also if it is repeated or its id is null. A null text is empty
     and has no tokens. ``added_tokens`` and ``encoded_chars`` say by how much the latest step
-    changed the count, and how much text it had to encode.
+    changed the count, and how much text it had to encode. Texts of any length are read whole, other
+    columns are ignored, and an empty table gives no rows.
     """
     get_encoder = shared_encoder(docs.sparkSession, tokenizer_path)
 

@@ -119,7 +119,11 @@ def toxicity(text: ColumnOrName, model: ToxicityModel) -> Column:
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id`` and ``score`` for every row, also if it is repeated or its id is null."""
+    """``doc_id`` and ``score`` for every row, also if it is repeated or its id is null.
+
+    A null text scores as the empty one. Texts of any length are read whole, other columns are
+    ignored, and an empty table gives no rows.
+    """
     texts = for_workers(docs.select("doc_id", "text"))
     return texts.select("doc_id", toxicity("text", model).alias("score"))
 
