@@ -5,28 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlight.operators.unions import union_all
 from ledgerlight.runtime import written
 
 
 def shortest_hops(edges: DataFrame) -> DataFrame:
     """For each ``source``, every other ``target`` that it reaches, and in how few ``hops``.
 
-    ``edges`` holds distinct pairs of names and is read once per hop, so it should be stored. All
-    searches advance together, by a join of two stored tables in which Spark can split a hub.
+    ``edges`` holds distinct pairs of names and is read several times, so it should be stored. Each
+    pass extends the longest known paths by all known ones, which doubles the reach: a chain of
+    length d takes about log2(d) joins of stored tables, in which Spark can split a hub.
     """
-    edges = edges.select("source", "target").filter(F.col("source") != F.col("target"))
-    onward = edges.select(F.col("source").alias("via"), "target")
-    layers = [edges.withColumn("hops", F.lit(1))]
-    while not layers[-1].isEmpty():
-        reached = (
-            layers[-1]
-            .select("source", F.col("target").alias("via"))
-            .join(onward, "via")
-            .filter(F.col("source") != F.col("target"))
-            .select("source", "target")
-            .distinct()
-            .join(union_all(layers), ["source", "target"], "left_anti")
+    hops, is_other = F.col("hops"), F.col("source") != F.col("target")
+    known, reach = edges.filter(is_other).select("source", "target", F.lit(1).alias("hops")), 1
+    while not (longest := known.filter(hops == reach)).isEmpty():
+        further = (
+            longest.select("source", F.col("target").alias("via"))
+            .join(known.withColumnRenamed("source", "via"), "via")
+            .filter(is_other)
+            .select("source", "target", hops + reach)
         )
-        layers.append(written(reached.withColumn("hops", F.lit(len(layers) + 1))))
-    return union_all(layers)
+        shortest = known.union(further).groupBy("source", "target").agg(F.min(hops).alias("hops"))
+        known, reach = written(shortest), 2 * reach
+    return known

@@ -201,6 +201,14 @@ def test_shortest_hops_in_a_graph_with_cycles(spark, either_path, chance):
     )
 
 
+def test_shortest_hops_around_a_long_ring(spark):
+    ring = [(str(n), str((n + 1) % 21)) for n in range(21)]
+    assert_rows(
+        shortest_hops(local_table(spark, ring, "source string, target string")),
+        [(str(a), str(b), (b - a) % 21) for a, b in product(range(21), repeat=2) if a != b],
+    )
+
+
 def test_glob_join(spark, either_path, chance):
     def words(letters, count):
         made = {"".join(chance.choices(letters, k=chance.randint(0, 5))) for _ in range(count)}
