@@ -6,28 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlight.llm.documents import rows_without, whole_text
-from ledgerlight.llm.positional_index import build_index, find_phrases, indexed_documents
+from ledgerlight.llm.positional_index import build_index, find_windows, indexed_documents
 from ledgerlight.runtime import written
 
 # A word of the index: ASCII letters and digits, and everything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
-def benchmark_windows(benchmark: DataFrame, window_words: int = 13) -> DataFrame:
-    """Each distinct ``(item_id, phrase)`` of consecutive words. A shorter item is one window."""
-    words = F.col("words")
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - window_words + 1, F.lit(1)))
-    windows = F.transform(starts, lambda at: F.array_join(F.slice(words, at, window_words), " "))
-    return (
-        benchmark.select(
-            "item_id", F.regexp_extract_all(whole_text(), F.lit(WORD), 0).alias("words")
-        )
-        .filter(F.size(words) > 0)
-        .select("item_id", F.explode(windows).alias("phrase"))
-        .distinct()
-    )
-
-
 def contamination(
     index: DataFrame,
     benchmark: DataFrame,
@@ -45,25 +30,16 @@ def contamination(
     with the same id count as one, and an item with a null id hits words without being listed. An
     empty benchmark hits nothing, and its other columns are ignored.
     """
-    windows = written(benchmark_windows(benchmark, window_words))
-    matches = find_phrases(index, windows, slop)
-    spans = F.sort_array(F.collect_set(F.struct("start", "end")))
-    hits = matches.groupBy("row").agg(_covered(spans).alias("n_hit"))
-    items = (
-        matches.join(windows, "phrase")
-        .groupBy("row")
-        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-    )
-    n_hit = F.coalesce("n_hit", F.lit(0))
+    windows, matches = _search(index, benchmark, window_words, slop)
     return (
-        indexed_documents(index)
-        .join(hits.join(items, "row"), "row", "left")
+        _verdicts(index, matches, min_percent)
+        .join(_quoted_items(windows, matches), "row", "left")
         .select(
             "row_key.doc_id",
             "n_words",
-            n_hit.alias("n_hit"),
+            "n_hit",
             F.coalesce("item_ids", F.array()).alias("item_ids"),
-            ((n_hit > 0) & (100 * n_hit >= min_percent * F.col("n_words"))).alias("contaminated"),
+            "contaminated",
             "row_key",
         )
     )
@@ -73,8 +49,66 @@ def decontaminate(
     docs: DataFrame, benchmark: DataFrame, window_words: int = 13, min_percent: int = 5
 ) -> DataFrame:
     """The rows that are not contaminated, unchanged. Each is judged on its own text."""
-    verdicts = contamination(build_index(docs), benchmark, window_words, min_percent)
-    return rows_without(docs, written(verdicts.filter("contaminated").select("row_key")))
+    index = build_index(docs)
+    _, matches = _search(index, benchmark, window_words, slop=0)
+    contaminated = _verdicts(index, matches, min_percent).filter("contaminated")
+    return rows_without(docs, written(contaminated.select("row_key")))
+
+
+def _search(
+    index: DataFrame, benchmark: DataFrame, window_words: int, slop: int
+) -> tuple[DataFrame, DataFrame]:
+    """The distinct windows with their ``item_ids``, and all their occurrences.
+
+    A window is named after its first ``(passage, offset)``, so it is searched for only once however
+    many items share it. An item with fewer words is one window.
+    """
+    number = F.monotonically_increasing_id().alias("passage")
+    items = written(benchmark.select(number, "item_id", whole_text().alias("text")))
+    words = F.col("words")
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - window_words + 1, F.lit(1)))
+    phrases = F.transform(starts, lambda at: F.array_join(F.slice(words, at, window_words), " "))
+    windows = written(
+        items.withColumn("words", F.regexp_extract_all("text", F.lit(WORD), 0))
+        .filter(F.size(words) > 0)
+        .select("passage", "item_id", F.posexplode(phrases).alias("offset", "phrase"))
+        .groupBy("phrase")
+        .agg(
+            F.min(F.struct("passage", "offset")).alias("first"),
+            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        )
+        .select("first.*", "item_ids")
+    )
+    offsets = windows.groupBy("passage").agg(F.collect_list("offset").alias("offsets"))
+    return windows, find_windows(index, offsets.join(items, "passage"), window_words, slop)
+
+
+def _verdicts(index: DataFrame, matches: DataFrame, min_percent: int) -> DataFrame:
+    spans = F.sort_array(F.collect_set(F.struct("start", "end")))
+    hits = matches.groupBy("row").agg(_covered(spans).alias("n_hit"))
+    n_hit = F.coalesce("n_hit", F.lit(0))
+    contaminated = (n_hit > 0) & (100 * n_hit >= min_percent * F.col("n_words"))
+    judged = indexed_documents(index).join(hits, "row", "left")
+    return judged.withColumns({"n_hit": n_hit, "contaminated": contaminated})
+
+
+def _quoted_items(windows: DataFrame, matches: DataFrame) -> DataFrame:
+    """The ``item_ids`` of each ``row``.
+
+    Windows of the same items become one before those are listed. Otherwise an instruction that
+    opens every item would give each document that quotes it a row per window and item.
+    """
+    named = windows.withColumn("sharers", F.unhex(F.sha2(F.to_json("item_ids"), 256)))
+    members = named.select("sharers", F.explode("item_ids").alias("item_id")).distinct()
+    return (
+        matches.join(named.drop("item_ids"), ["passage", "offset"])
+        .groupBy("row")
+        .agg(F.collect_set("sharers").alias("quoted"))
+        .select("row", F.explode("quoted").alias("sharers"))
+        .join(written(members), "sharers")
+        .groupBy("row")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    )
 
 
 def _covered(sorted_spans: Column) -> Column:

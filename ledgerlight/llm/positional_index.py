@@ -30,12 +30,16 @@ from ledgerlight.llm.text_arrays import (
     split_words,
     utf8,
 )
-from ledgerlight.runtime import fresh_path
+from ledgerlight.runtime import fresh_path, written
 
 INDEX_SCHEMA = f"""
     documents array<struct<row: bigint, row_key: {ROW_KEY_TYPE}, n_words: bigint>>,
     terms array<string>, positions array<binary>"""
-MATCH_SCHEMA = "row bigint, doc_id bigint, phrase string, start bigint, end bigint"
+MATCH_SCHEMA = "row bigint, doc_id bigint, passage bigint, offset int, start bigint, end bigint"
+
+_BLOCK_SCHEMA = pa.schema(
+    {"passage": pa.int64(), "text": pa.string(), "offsets": pa.list_(pa.int32())}
+)
 
 # Rows are large, so the writer has to look at the size of its buffers after each one.
 _WRITE_OPTIONS = {
@@ -46,6 +50,7 @@ _WRITE_OPTIONS = {
     "parquet.compression.codec.zstd.level": "1",
 }
 _CANDIDATES_AT_ONCE = 1 << 19
+_TERMS_AT_ONCE = 1 << 20
 
 
 def build_index(docs: DataFrame, path: str | None = None, shard_bytes: int = 4 << 20) -> DataFrame:
@@ -84,14 +89,37 @@ def find_phrases(
 
     Positions count words. The words must come in order, with up to ``slop`` others among them in
     all; each start is reported once, with its nearest end. A repeated phrase counts once, and one
-    without words matches nothing. Phrases are broadcast in blocks of about ``block_chars``
-    characters, and each block takes one scan of the index.
+    without words matches nothing. ``block_chars`` is that of ``find_windows``.
+    """
+    distinct = phrases.select(whole_text("phrase").alias("text")).distinct()
+    passages = written(distinct.withColumn("passage", F.monotonically_increasing_id()))
+    whole = passages.withColumn("offsets", F.array(F.lit(0)))
+    return (
+        find_windows(index, whole, None, slop, block_chars)
+        .join(passages, "passage")
+        .select("row", "doc_id", F.col("text").alias("phrase"), "start", "end")
+    )
+
+
+def find_windows(
+    index: DataFrame,
+    passages: DataFrame,
+    window_words: int | None,
+    slop: int = 0,
+    block_chars: int = 16 << 20,
+) -> DataFrame:
+    """The same for phrases that overlap in longer texts. Returns rows of ``MATCH_SCHEMA``.
+
+    ``passages`` has a ``passage`` number, its ``text``, and the ``offsets`` of the words at which
+    its windows begin. A window has ``window_words`` words, or else all that are left. Passages are
+    broadcast in blocks of about ``block_chars`` characters, and each block takes one scan of the
+    index. A word is sent once, however many windows it lies in.
     """
     spark = index.sparkSession
     path = fresh_path(spark, "matches")
-    for block in _blocks(phrases, block_chars):
+    for block in _blocks(passages, block_chars):
         shared = spark.sparkContext.broadcast(block)
-        matches = index.mapInArrow(partial(_search, shared, slop), MATCH_SCHEMA)
+        matches = index.mapInArrow(partial(_search, shared, window_words, slop), MATCH_SCHEMA)
         matches.write.mode("append").parquet(path)
         shared.destroy()
     return spark.read.schema(MATCH_SCHEMA).parquet(path)
@@ -112,42 +140,60 @@ def _shard(docs: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({name: lists(part, [0, len(part)]) for name, part in columns.items()})
 
 
-def _blocks(phrases: DataFrame, block_chars: int) -> Iterator[pa.Array]:
-    distinct = phrases.select(whole_text("phrase")).distinct()
+def _blocks(passages: DataFrame, block_chars: int) -> Iterator[pa.RecordBatch]:
+    wanted = passages.select("passage", whole_text().alias("text"), "offsets")
     block, size = [], 0
-    for (phrase,) in distinct.toLocalIterator(prefetchPartitions=True):
-        if block and size + len(phrase) > block_chars:
-            yield pa.array(block, pa.string())
+    for passage in wanted.toLocalIterator(prefetchPartitions=True):
+        if block and size + len(passage.text) > block_chars:
+            yield pa.RecordBatch.from_pylist(block, _BLOCK_SCHEMA)
             block, size = [], 0
-        block.append(phrase)
-        size += len(phrase)
-    yield pa.array(block, pa.string())
+        block.append(passage.asDict())
+        size += len(passage.text)
+    yield pa.RecordBatch.from_pylist(block, _BLOCK_SCHEMA)
 
 
 def _search(
-    block: Broadcast[pa.Array], slop: int, batches: Iterator[pa.RecordBatch]
+    block: Broadcast[pa.RecordBatch],
+    window_words: int | None,
+    slop: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    vocabulary, codes, bounds = split_words(block.value)
-    lengths = np.diff(bounds)
+    passages, texts, offset_lists = block.value.columns
+    vocabulary, codes, bounds = split_words(texts)
+    owners, offsets = offset_lists.value_parent_indices().to_numpy(), offset_lists.flatten()
+    firsts = np.clip(bounds[owners] + offsets.to_numpy(), bounds[owners], bounds[owners + 1])
+    lengths = np.minimum(bounds[owners + 1] - firsts, window_words or len(codes))
     for batch in batches:
         for shard in zip(batch["documents"], batch["terms"], batch["positions"]):
             documents, terms, positions = (cell.values for cell in shard)
             wanted = pc.index_in(vocabulary, value_set=terms).fill_null(-1).to_numpy()[codes]
-            possible = (np.diff(running_total(wanted < 0)[bounds]) == 0) & (lengths > 0)
-            phrases, wanted = block.value.filter(possible), wanted[np.repeat(possible, lengths)]
             doc_bounds = running_total(documents.field("n_words").to_numpy())
-            for phrase, start, end in _intersect(positions, wanted, lengths[possible], slop):
+            for window, start, end in _occurrences(positions, wanted, firsts, lengths, slop):
                 doc = np.searchsorted(doc_bounds, start, "right") - 1
                 matches = {
                     "row": documents.field("row").take(doc),
                     "doc_id": documents.field("row_key").field("doc_id").take(doc),
-                    "phrase": phrases.take(phrase),
+                    "passage": passages.take(owners[window]),
+                    "offset": offsets.take(window),
                     "start": start - doc_bounds[doc],
                     "end": end - doc_bounds[doc],
                 }
                 yield pa.record_batch(matches).filter(end <= doc_bounds[doc + 1])
 
 
+def _occurrences(
+    lists_by_term: pa.Array, terms: np.ndarray, firsts: np.ndarray, lengths: np.ndarray, slop: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Search one shard for the windows of ``terms`` in which none is missing, that is, negative."""
+    missing = running_total(terms < 0)
+    possible = np.flatnonzero((missing[firsts + lengths] == missing[firsts]) & (lengths > 0))
+    for windows in (possible[part] for part in runs(lengths[possible], _TERMS_AT_ONCE)):
+        owner, place = ranks(lengths[windows])
+        spelled_out = terms[firsts[windows][owner] + place]
+        for phrase, start, end in _intersect(lists_by_term, spelled_out, lengths[windows], slop):
+            yield windows[phrase], start, end
+
+
 def _intersect(
     lists_by_term: pa.Array, terms: np.ndarray, lengths: np.ndarray, slop: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

@@ -9,7 +9,7 @@ import re
 import pytest
 
 from ledgerlight.llm.decontamination import contamination, decontaminate
-from ledgerlight.llm.positional_index import build_index, find_phrases
+from ledgerlight.llm.positional_index import build_index, find_phrases, find_windows
 from ledgerlight.llm.reports import benchmark_overlap
 from ledgerlight.runtime import local_table
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashes
@@ -83,6 +83,27 @@ def test_odd_rows_short_items_and_the_threshold(spark):
     assert_rows(kept, [row for row, verdict in zip(rows(docs), expected) if not verdict[-1]])
 
 
+def test_an_instruction_that_opens_every_item_and_many_documents(spark):
+    opening = prose(100, 40)
+    items = [(n, f"{opening} {prose(n, 15)}") for n in range(50)] + [(50, opening.title())]
+    texts = [(n, f"{opening if n % 3 else ''} {prose(n, 15 * (n % 2))}") for n in range(30, 70)]
+    found = contamination(build_index(documents(spark, texts)), benchmark(spark, items))
+    assert_rows(found.drop("row_key"), expected_verdicts(texts, items))
+
+
+def test_only_the_listed_windows_are_searched(spark):
+    index = build_index(documents(spark, [(1, "a b c d e"), (2, "x e"), (3, "c"), (4, "d")]))
+    passages = local_table(
+        spark,
+        [(7, "A b, c d e", [0, 2, 4, 5, 99]), (8, None, [0]), (9, "x e", None)],
+        "passage bigint, text string, offsets array<int>",
+    )
+    assert_rows(
+        find_windows(index, passages, window_words=2).drop("row"),
+        [(1, 7, 0, 0, 2), (1, 7, 2, 2, 4), (1, 7, 4, 4, 5), (2, 7, 4, 1, 2)],
+    )
+
+
 @pytest.mark.parametrize("slop", [0, 2])
 def test_phrases_of_very_common_words_in_several_blocks(spark, slop):
     dice = random.Random(slop)
