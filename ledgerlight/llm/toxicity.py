@@ -43,8 +43,12 @@ from ledgerlight.runtime import written
 _HASH_BITS = 22
 _STEM_BYTES = (4, 5, 7)
 
-# A cue passes a G-test at the level 0.001, and is four times as common in toxic text.
-_MIN_G, _MIN_LIFT = 10.83, 4
+# A cue passes a G-test at the level 0.0001, is four times as common in toxic text, and occurs in
+# two toxic texts.
+_MIN_G, _MIN_LIFT, _MIN_TOXIC_TEXTS = 15.14, 4, 2
+
+# Weights are added up in whole steps, so that their sums do not depend on partitioning.
+_STEPS_PER_WEIGHT = 16
 
 _PENALTY = 0.2
 _ROWS_PER_FITTING_TASK = 20_000
@@ -134,22 +138,33 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 
 
 def _find_cues(examples: DataFrame) -> np.ndarray:
-    """The hashes that point to toxicity. The width of the hash bounds their number."""
+    """The hashes that point to toxicity. The width of the hash bounds their number.
+
+    A text that has a hash n times weighs log2(1 + n). So a stray use in a clean text counts for
+    less than a tirade, and yet no single text can make a cue by repeating it.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, 1 << _HASH_BITS), np.int32)
+        sums = np.zeros((3, 1 << _HASH_BITS), np.int32)
+        clean, toxic, n_toxic = sums
         for chunk in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
-            row, feature, _ = _evidence(chunk["text"])
-            is_hash = feature < counts.shape[1]
-            label = chunk["label"].to_numpy()[row[is_hash]]
-            np.add.at(counts.ravel(), label << _HASH_BITS | feature[is_hash], np.int32(1))
-        seen = np.flatnonzero(counts.any(axis=0))
-        yield pa.record_batch({"cue": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
+            row, feature, value = _evidence(chunk["text"])
+            steps = np.rint(value / math.log(2) * _STEPS_PER_WEIGHT).astype(np.int32)
+            is_hash, is_toxic = feature < len(clean), chunk["label"].to_numpy()[row] == 1
+            np.add.at(clean, feature[is_hash & ~is_toxic], steps[is_hash & ~is_toxic])
+            np.add.at(toxic, feature[is_hash & is_toxic], steps[is_hash & is_toxic])
+            np.add.at(n_toxic, feature[is_hash & is_toxic], np.int32(1))
+        seen = np.flatnonzero(sums.any(axis=0))
+        yield pa.record_batch([seen, *sums[:, seen]], ["cue", "clean", "toxic", "n_toxic"])
 
     clean, toxic = F.col("clean"), F.col("toxic")
     totals = [F.sum(clean).alias("clean"), F.sum(toxic).alias("toxic")]
-    partial_counts = examples.mapInArrow(count, "cue bigint, clean int, toxic int")
-    counts = written(partial_counts.groupBy("cue").agg(*totals))
+    counts = written(
+        examples.mapInArrow(count, "cue bigint, clean int, toxic int, n_toxic int")
+        .groupBy("cue")
+        .agg(*totals, F.sum("n_toxic").alias("n_toxic"))
+        .withColumns({"clean": clean / _STEPS_PER_WEIGHT, "toxic": toxic / _STEPS_PER_WEIGHT})
+    )
     all_clean, all_toxic = (1 + (total or 0) for total in counts.agg(*totals).first())
 
     def surprise(seen: Column, overall: int) -> Column:
@@ -157,7 +172,8 @@ def _find_cues(examples: DataFrame) -> np.ndarray:
         return F.coalesce(2 * seen * F.log(seen / expected), F.lit(0.0))
 
     is_significant = surprise(clean, all_clean) + surprise(toxic, all_toxic) > _MIN_G
-    cues = counts.filter(is_significant & (toxic / all_toxic > _MIN_LIFT * clean / all_clean))
+    is_lifted = toxic / all_toxic > _MIN_LIFT * clean / all_clean
+    cues = counts.filter(is_significant & is_lifted & (F.col("n_toxic") >= _MIN_TOXIC_TEXTS))
     return np.sort(cues.select("cue").toArrow()["cue"].to_numpy())
 
 

@@ -69,6 +69,18 @@ def test_the_end_of_a_long_text_counts(spark, model):
     assert 0 <= scores[0] < 0.5 < scores[1] <= 1 and scores[2] == scores[3] < 0.5
 
 
+def test_a_rare_insult_is_learned_from_two_tirades_despite_a_stray_clean_use(spark):
+    tirade = "zorblat " * 12
+    endings = {0: tirade, 10: tirade, 1: "zorblat", 20: "idiot " + "kettle " * 900}
+    texts = [
+        (n, f"{prose(n, 60)} {endings.get(n, 'book' if n % 10 else 'idiot')}") for n in range(300)
+    ]
+    marks = labels(spark, [(n, int(n % 10 == 0)) for n in range(300)])
+    learned = train_toxicity(documents(spark, texts), marks)
+    unseen = [(0, prose(500, 60) + " zorblat" * 9), (1, prose(501, 60) + " kettle" * 900)]
+    assert_rows(drop_toxic(documents(spark, unseen), learned).select("doc_id"), [(1,)])
+
+
 def test_without_toxic_examples_nothing_is_toxic(spark):
     docs = documents(spark, [(1, "idiot"), (2, None)])
     for texts, marks in (([], []), ([(1, "idiot")], [(1, 0)])):
