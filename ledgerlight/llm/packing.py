@@ -22,6 +22,9 @@ from ledgerlight.llm.encoder import shared_encoder
 from ledgerlight.llm.text_arrays import chunks, lists, ranks, running_total
 from ledgerlight.runtime import written
 
+# A table that one task could hold is shared out too, while that leaves best fit enough choice.
+_FEWEST_GROUPS, _ITEMS_WORTH_A_GROUP = 4, 256
+
 
 def cut_pieces(
     docs: DataFrame,
@@ -73,9 +76,9 @@ def pack(
     """Give each row a ``sequence_id`` and a gapless ``offset`` there, by its ``length``.
 
     All other columns are kept, but those two are replaced. Repeated rows are separate items, equal
-    lengths go in input order, and a null or negative length takes no room. A piece that is longer
-    than ``capacity`` raises ``ValueError``. A task packs about ``items_per_group`` lengths at once.
-    An empty table stays empty.
+    lengths in a group go in input order, and a null or negative length takes no room. A piece that
+    is longer than ``capacity`` raises ``ValueError``. A task packs up to about ``items_per_group``
+    lengths at once. An empty table stays empty.
     """
     length = F.col("length")
     items = written(
@@ -89,7 +92,8 @@ def pack(
     if n_items and longest > capacity:
         raise ValueError(f"A piece of {longest} tokens does not fit into {capacity}.")
 
-    n_groups = max(1, math.ceil(n_items / items_per_group))
+    fewest = min(_FEWEST_GROUPS, max(1, n_items // _ITEMS_WORTH_A_GROUP))
+    n_groups = max(fewest, math.ceil(n_items / items_per_group))
     levels = [_best_fit(items.withColumn("group", F.xxhash64("item")), n_groups, capacity)]
     while n_groups > 1:
         bins = levels[-1].filter("item = bin").selectExpr("group", "item", "fill AS length")

@@ -116,6 +116,14 @@ def test_underfull_bins_merge_over_several_levels(spark):
     assert sequence_lengths(pack(crumbs, 200, items_per_group=20, fan_in=3), 200) == [200]
 
 
+def test_a_table_that_fits_one_task_is_shared_out_and_merged_again(spark):
+    crumbs = local_table(spark, [(n, 1) for n in range(1_200)], "n bigint, length bigint")
+    packed = pack(crumbs, 1_200)
+    assert sequence_lengths(packed, 1_200) == [1_200]
+    # A single group would have kept equal lengths in their order.
+    assert not packed.filter("n != offset").isEmpty()
+
+
 def test_null_lengths_take_no_room_and_long_ones_are_refused(spark):
     table = local_table(spark, [(None,), (-4,), (10,)], "length bigint")
     assert_rows(pack(table, 10).select("length", "offset"), [(10, 0), (None, 10), (-4, 10)])
