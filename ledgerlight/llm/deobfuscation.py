@@ -1,4 +1,4 @@
-"""Restoring words that were disguised by leetspeak, spacing or repeated letters.
+"""Restoring words that were disguised by leetspeak, other scripts, spacing or repeated letters.
 
 The disguise is taken for a noisy channel. Each character of a suspicious stretch has a few
 readings, which makes a lattice. Viterbi finds the path that is cheapest under the channel's costs
@@ -39,12 +39,33 @@ LOOKALIKES = {
     "|": "il",
     "+": "t",
 }
-# The signs that may have been put between the letters of a word.
-FILLERS = " ._*~-"
+# Letters of other scripts that pass for Latin ones. They are suspicious only beside a Latin letter.
+HOMOGLYPHS = {
+    "\N{CYRILLIC SMALL LETTER A}": "a",
+    "\N{CYRILLIC SMALL LETTER ES}": "c",
+    "\N{CYRILLIC SMALL LETTER IE}": "e",
+    "\N{CYRILLIC SMALL LETTER BYELORUSSIAN-UKRAINIAN I}": "i",
+    "\N{CYRILLIC SMALL LETTER O}": "o",
+    "\N{CYRILLIC SMALL LETTER ER}": "p",
+    "\N{CYRILLIC SMALL LETTER DZE}": "s",
+    "\N{CYRILLIC SMALL LETTER HA}": "x",
+    "\N{CYRILLIC SMALL LETTER U}": "y",
+    "\N{GREEK SMALL LETTER ALPHA}": "a",
+    "\N{GREEK SMALL LETTER IOTA}": "i",
+    "\N{GREEK SMALL LETTER OMICRON}": "o",
+    "\N{GREEK SMALL LETTER UPSILON}": "u",
+}
+# The signs that may have been put between the letters of a word, invisible ones among them.
+FILLERS = " \N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}\N{ZERO WIDTH NON-JOINER}\N{ZERO WIDTH JOINER}._*~-"
 
 # What the channel charges, in nats: for undoing a disguise, and for a sign that means itself.
 _UNDO_COST = 1.0
-_LITERAL_COSTS = {" ": 0.0, **dict.fromkeys("._*~-!|+", 1.0), **dict.fromkeys("0123456789@$", 4.0)}
+_LITERAL_COSTS = {
+    " ": 0.0,
+    **dict.fromkeys([*FILLERS.strip(), *"!|+"], 1.0),
+    **dict.fromkeys([*"0123456789@$", *HOMOGLYPHS], 4.0),
+}
+_DISGUISES = LOOKALIKES | HOMOGLYPHS
 
 # The model's symbols: a gap between words, a to z, and one for all characters beyond ASCII.
 _GAP, _WIDE, _SYMBOLS, _ORDER = 0, 27, 28, 4
@@ -59,8 +80,11 @@ _DOUBLE = "|".join(letter * 2 for letter in ascii_lowercase)
 _TRIPLE = "|".join(letter * 3 for letter in ascii_lowercase)
 _SINGLE, _OUTSIDE = f"[{_LETTERS}{_SIGNS}]", f"[^{_LETTERS}{_SIGNS}]"
 _TOKEN = f"[{_LETTERS}{_SIGNS}{FILLERS.strip()}]*"
+_FOREIGN = "".join(HOMOGLYPHS)
+_MIXED = f"[{_LETTERS}{_SIGNS}{_FOREIGN}{FILLERS.strip()}]*"
 _SUSPICIOUS = (
     f"(?:^|{_OUTSIDE}){_SINGLE}(?:[{FILLERS}]{_SINGLE}){{2,}}!*(?:$|{_OUTSIDE})"
+    f"|{_MIXED}(?:[{_FOREIGN}][{_LETTERS}]|[{_LETTERS}][{_FOREIGN}]){_MIXED}"
     f"|{_TOKEN}(?:[{_SIGNS}][{_LETTERS}]|[{_LETTERS}][0-9@$]"
     f"|[{_LETTERS}][{FILLERS.strip()}]+[{_LETTERS}]|(?i:{_TRIPLE}|(?:{_DOUBLE}){{2}})){_TOKEN}"
 )
@@ -134,7 +158,7 @@ def _viterbi(stretch: str, costs: Sequence[float]) -> str:
     paths = {_GAP: (0.0, ("", None))}
     for seen in stretch + "\0":
         readings = [(seen, _LITERAL_COSTS.get(seen, 0.0))]
-        readings += [(letter, _UNDO_COST) for letter in LOOKALIKES.get(seen, "")]
+        readings += [(letter, _UNDO_COST) for letter in _DISGUISES.get(seen, "")]
         steps = []
         for state, (cost, path) in paths.items():
             if seen in FILLERS and state != _GAP:

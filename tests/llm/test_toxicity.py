@@ -50,6 +50,19 @@ def test_disguises_are_undone_and_plain_text_is_kept(spark, model):
     assert_rows(docs.select("text", restored("text", model.characters)), cases)
 
 
+def test_other_scripts_are_undone_only_within_latin_words(spark, model):
+    cases = [
+        ("you idi\N{CYRILLIC SMALL LETTER O}t", "you idiot"),
+        ("1\N{GREEK SMALL LETTER OMICRON}s\N{CYRILLIC SMALL LETTER IE}rrr", "loser"),
+        ("\N{CYRILLIC SMALL LETTER DZE}tu\N{ZERO WIDTH SPACE}pid", "stupid"),
+        ("wor\N{SOFT HYPHEN}thle\N{ZERO WIDTH JOINER}ss", "worthless"),
+    ]
+    plain = ["это с его сестрой, а у нас a good book", "ο καιρός", "👩\N{ZERO WIDTH JOINER}🔬"]
+    cases += zip(plain, plain)
+    docs = documents(spark, [(0, text) for text, _ in cases])
+    assert_rows(docs.select("text", restored("text", model.characters)), cases)
+
+
 def test_the_character_model_is_a_distribution(model):
     chances = np.exp(-model.characters.value.reshape(-1, 28))
     assert np.allclose(chances.sum(axis=1), 1, atol=1e-4)
