@@ -12,6 +12,7 @@ import io
 import re
 import zlib
 from collections.abc import Iterator, Mapping
+from itertools import groupby
 from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 _BLANK_LINE = re.compile(rb"\n\r?\n")
 _FOLD = re.compile(r"\r?\n[ \t]+")
 _BYTES_AT_ONCE = 4 << 20
+_SEPARATOR = "\r\n\r\n"
+_RECORD_SCHEMA = "file string, number bigint, record binary"
 
 
 class Message(NamedTuple):
@@ -85,18 +88,31 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema({"file": pa.string(), "number": pa.int64(), "record": pa.binary()})
         for file, content in (row for batch in batches for row in zip(*batch.columns)):
-            name, rows, size = file.as_py(), [], 0
-            for number, record in enumerate(_records(content.as_buffer())):
-                rows.append({"file": name, "number": number, "record": record})
-                if (size := size + len(record or b"")) >= _BYTES_AT_ONCE:
-                    yield pa.RecordBatch.from_pylist(rows, schema)
-                    rows, size = [], 0
-            yield pa.RecordBatch.from_pylist(rows, schema)
+            yield from _batches(file.as_py(), pa.BufferReader(content.as_buffer()))
 
     files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(split, "file string, number bigint, record binary")
+    return files.mapInArrow(split, _RECORD_SCHEMA)
+
+
+def read_large_warc(spark: SparkSession, path: str) -> DataFrame:
+    """The same for ``.gz`` archives of any size, such as those of a public crawl.
+
+    Spark unpacks each file in one task and hands it over in order, cut at blank lines, so no file
+    is ever held whole. Unlike ``read_warc``, it fails on a file that cannot be unpacked. It also
+    fails on a file with another ending, since Spark might split that in the middle of a record.
+    """
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.columns))
+        for file, pieces in groupby(rows, lambda row: row[0].as_py()):
+            if not file.endswith(".gz"):
+                raise ValueError(f"{file} does not end in .gz.")
+            yield from _batches(file, _Joined(piece.as_py() for _, piece in pieces))
+
+    piece = F.concat(F.lit(_SEPARATOR.encode()), F.col("value").cast("binary")).alias("piece")
+    pieces = spark.read.text(path, lineSep=_SEPARATOR).select("_metadata.file_path", piece)
+    return pieces.mapInArrow(split, _RECORD_SCHEMA)
 
 
 def write_warc(
@@ -108,11 +124,38 @@ def write_warc(
     """
     raw = records.dropna(subset="record").select(F.col("record").cast("string"))
     writer = raw.write.option("maxRecordsPerFile", records_per_file)
-    writer.text(path, compression="gzip" if compress else "none", lineSep="\r\n\r\n")
+    writer.text(path, compression="gzip" if compress else "none", lineSep=_SEPARATOR)
+
+
+class _Joined(io.RawIOBase):
+    """Pieces of bytes, none of them empty, read as one stream."""
+
+    def __init__(self, pieces: Iterator[bytes]) -> None:
+        self._pieces, self._rest = pieces, memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        rest = self._rest or memoryview(next(self._pieces, b""))
+        size = min(len(buffer), len(rest))
+        buffer[:size], self._rest = rest[:size], rest[size:]
+        return size
+
+
+def _batches(file: str, content: io.RawIOBase) -> Iterator[pa.RecordBatch]:
+    schema = pa.schema({"file": pa.string(), "number": pa.int64(), "record": pa.binary()})
+    rows, size = [], 0
+    for number, record in enumerate(_records(content)):
+        rows.append({"file": file, "number": number, "record": record})
+        if (size := size + len(record or b"")) >= _BYTES_AT_ONCE:
+            yield pa.RecordBatch.from_pylist(rows, schema)
+            rows, size = [], 0
+    yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def _records(content: pa.Buffer) -> Iterator[bytes | None]:
-    stream = io.BufferedReader(pa.BufferReader(content), 1 << 16)
+def _records(content: io.RawIOBase) -> Iterator[bytes | None]:
+    stream = io.BufferedReader(content, 1 << 16)
     if stream.peek(2).startswith(b"\x1f\x8b"):
         stream = gzip.GzipFile(fileobj=stream, mode="rb")
     try:

@@ -6,16 +6,18 @@ import base64
 import gzip
 import hashlib
 import json
+import random
 import zlib
 
 import pytest
+from pyspark.errors import PythonException
 
 from ledgerlight.llm.derivatives import derive_records
-from ledgerlight.llm.warc import parse_message, read_warc, write_warc
+from ledgerlight.llm.warc import parse_message, read_large_warc, read_warc, write_warc
 from ledgerlight.llm.web_pages import read_html
 from ledgerlight.runtime import local_table
 from tests.llm.corpus import prose, with_clashes
-from tests.support import assert_rows, rows
+from tests.support import assert_rows, rows, setting
 
 PAGE = (
     '<html><head><title>Caf&eacute;\n menu</title><script>a = "</p>";</script></head><body>'
@@ -128,6 +130,28 @@ def test_reading_survives_stray_bytes_and_a_cut_file(spark, tmp_path):
     assert found == [(first,), (second[:-9],), (first,), (None,)]
 
 
+def test_streamed_archives_keep_every_byte_and_their_order(spark, tmp_path):
+    dice = random.Random(0)
+    parts = [b"\r", b"\n", b"\r\n", b"\r\n\r\n", b"WARC/1.0", b"\xff", b"\0"]
+    sizes = [0, 1, 2, 3, 700_000, *range(0, 9000, 300)]
+    expected = []
+    for name in "abc":
+        raw = [response(name, b"".join(dice.choices(parts, k=size))) for size in [*sizes, 0]]
+        members = [gzip.compress(record + b"\r\n\r\n", 1) for record in [b"junk", *raw]]
+        (tmp_path / f"{name}.warc.gz").write_bytes(b"".join(members))
+        expected += enumerate(raw)
+    (tmp_path / "empty.warc.gz").write_bytes(gzip.compress(b""))
+    with setting(spark, "spark.sql.files.minPartitionNum", 1):
+        found = read_large_warc(spark, str(tmp_path)).orderBy("file", "number").drop("file")
+        assert rows(found) == expected
+
+
+def test_streaming_refuses_a_file_that_spark_could_split(spark, tmp_path):
+    (tmp_path / "a.warc").write_bytes(response("a", PAGE))
+    with pytest.raises(PythonException, match="does not end in .gz"):
+        read_large_warc(spark, str(tmp_path)).collect()
+
+
 @pytest.mark.parametrize("opening", ["<", "<a ", '<a href="', "<script>", "<!--", "<p '", "&"])
 def test_unclosed_markup_takes_linear_time(opening):
     assert read_html("kept" + opening * 100_000).text.startswith("kept")
