@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 CHUNK_BYTES = 2 << 20
 
@@ -87,3 +88,26 @@ def split_words(texts: pa.Array) -> Words:
     encoded = words.dictionary_encode()
     first_words = np.searchsorted(np.flatnonzero(starts), bounds)
     return Words(encoded.dictionary, encoded.indices.to_numpy(), first_words)
+
+
+def coded_words(split: pa.ListArray) -> Words:
+    """The words of texts that have been split already, without the empty ones."""
+    parts = split.flatten()
+    is_word = np.diff(utf8(parts)[1]) > 0
+    encoded = parts.filter(is_word).dictionary_encode()
+    bounds = running_total(is_word)[running_total(split.value_lengths().to_numpy())]
+    return Words(encoded.dictionary, encoded.indices.to_numpy(), bounds)
+
+
+def spelled(words: Words, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """One text for each stretch of words, with a space between them."""
+    bounds = running_total(lengths)
+    places = np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
+    return pc.binary_join(lists(words.vocabulary.take(words.codes[places]), bounds), " ")
+
+
+def scrambled(numbers: np.ndarray) -> np.ndarray:
+    """Mix the bits of unsigned 64-bit numbers. The constants are those of SplitMix64."""
+    numbers = (numbers ^ numbers >> 30) * 0xBF58476D1CE4E5B9
+    numbers = (numbers ^ numbers >> 27) * 0x94D049BB133111EB
+    return numbers ^ numbers >> 31
