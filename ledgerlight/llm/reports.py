@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlight.llm.collocations import mine_collocations, strongest
 from ledgerlight.llm.decontamination import contamination
 from ledgerlight.llm.documents import read_corpus
 from ledgerlight.llm.encoder import tokenizer_file
+from ledgerlight.llm.mixing import plan_mix
 from ledgerlight.llm.neighbours import nearest_neighbours
 from ledgerlight.llm.packing import cut_pieces, pack
 from ledgerlight.llm.personal_data import FORMATS, find_personal_data
@@ -15,6 +17,7 @@ from ledgerlight.llm.positional_index import build_index
 from ledgerlight.llm.secret_scan import scan_secrets, train_secret_filter
 from ledgerlight.llm.simhash import near_duplicates
 from ledgerlight.llm.toxicity import is_held_out, score_documents, train_toxicity
+from ledgerlight.operators.ordering import numbered
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,3 +91,18 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two to five words that occur a hundred times."""
+    best = strongest(mine_collocations(read_corpus(spark, data_dir)), 2000)
+    counts = ("count AS a", "left_count AS l", "right_count AS r", "total AS n")
+    return best.selectExpr("lang", "rank", "phrase", *counts, "score")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that a mix takes of each document if the sources weigh 1, 2 and 3 in turn."""
+    docs = read_corpus(spark, data_dir)
+    sources = numbered(docs.select("source").distinct(), [F.asc_nulls_last("source")])
+    mix = plan_mix(docs, sources.withColumn("weight", (F.col("position") - 1) % 3 + 1))
+    return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "source")
