@@ -26,6 +26,9 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
+# Spark only tells the subfolder that it made for checkpoints, not the folder that it was given.
+_CHECKPOINT_FOLDERS: dict[str, str] = {}
+
 _MAX_FILES_TO_MEASURE = 64
 _BYTES_WORTH_A_TASK = 128 << 10
 _BYTES_OF_A_FULL_SPLIT = 16 << 20
@@ -45,17 +48,20 @@ def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
     Only a local session may leave it unset. It then gets a temporary folder, which is removed
-    when the process ends.
+    when the process ends. If the setting changes, checkpoints follow it.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    subfolder = context.getCheckpointDir()
+    in_use = _CHECKPOINT_FOLDERS.get(subfolder, subfolder)
+    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if folder is None:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="ledgerlight-")
         atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    if context.getCheckpointDir() is None:
+    if folder != in_use:
         context.setCheckpointDir(folder)
+        _CHECKPOINT_FOLDERS[context.getCheckpointDir()] = folder
     return folder.rstrip("/")
 
 

@@ -97,6 +97,13 @@ def test_work_goes_to_the_folder_that_the_session_names(spark):
     assert fresh_path(spark, "x").startswith(named)
 
 
+def test_checkpoints_follow_a_change_of_the_setting(spark, tmp_path):
+    usual = spark.conf.get("spark.checkpoint.dir")
+    for folder in (usual, str(tmp_path), usual):
+        checkpointed(spark.builder.config("spark.checkpoint.dir", folder).getOrCreate().range(1))
+    assert len(list(tmp_path.glob("*/rdd-*"))) == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
