@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlight.operators.batches import whole_groups
 from ledgerlight.operators.skew import heavy_keys, lookup_join, split_heavy
 from ledgerlight.operators.unions import union_all
 from ledgerlight.runtime import written
@@ -49,7 +50,7 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
 
 def _resolve_in_tasks(nodes: DataFrame, inherit: Sequence[str]) -> DataFrame:
     def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for trees in _whole_trees(batches):
+        for trees in whole_groups(batches, ["tree"]):
             yield from _resolve_table(trees, inherit).to_batches()
 
     schema = "tree bigint, node bigint, root bigint, depth bigint, descendants bigint"
@@ -59,20 +60,6 @@ def _resolve_in_tasks(nodes: DataFrame, inherit: Sequence[str]) -> DataFrame:
     return by_tree.mapInArrow(resolve, schema)
 
 
-def _whole_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Regroup batches that are sorted by tree, so that no tree is cut in two."""
-    held: list[pa.RecordBatch] = []
-    for batch in filter(len, batches):
-        trees = batch["tree"].to_numpy()
-        last_tree_at = int(np.searchsorted(trees, trees[-1]))
-        if last_tree_at or (held and held[-1]["tree"][-1].as_py() != trees[-1]):
-            yield pa.Table.from_batches([*held, batch[:last_tree_at]])
-            held = []
-        held.append(batch[last_tree_at:])
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def _resolve_table(nodes: pa.Table, inherit: Sequence[str]) -> pa.Table:
     tree = nodes["tree"].to_numpy()
     parent = pc.index_in(nodes["parent"], nodes["node"].combine_chunks()).fill_null(-1).to_numpy()

@@ -19,6 +19,7 @@ from ledgerlight.runtime import local_table, written
 # Up to this size, Spark cuts each group down to its best rows ahead of the shuffle by itself.
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 _HEATS = 1024
+_SLICES_PER_TASK = 4
 
 
 def total_order(*fields: str) -> list[Column]:
@@ -86,6 +87,15 @@ def numbered(
     )
 
 
+def sliced(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Add each row's ``place`` in one total order, and its ``slice`` of that order, from 0.
+
+    A slice is small enough to be worked on in memory, however many rows share a key.
+    """
+    size = max(2, rows_per_task(df.sparkSession) // _SLICES_PER_TASK)
+    return numbered(df, order, "place").withColumn("slice", F.expr(f"(place - 1) DIV {size}"))
+
+
 def running_total(
     df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], value: Column
 ) -> DataFrame:

@@ -6,12 +6,13 @@ how many rows may be broadcast. It changes how work is divided, never a result.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlight.functions.columns import ColumnOrName
+from ledgerlight.functions.columns import ColumnOrName, quoted
 from ledgerlight.runtime import local_table, stored_bytes
 
 ROWS_PER_TASK_SETTING = "spark.ledgerlight.rowsPerTask"
@@ -22,6 +23,7 @@ MAX_HEAVY_KEYS = 10_000
 
 _SAMPLED_ROWS_PER_TASK = 200
 _STORED_BYTES_PER_ROW = 16
+_MAX_BROADCAST_TEXT_BYTES = 64 << 20
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -35,8 +37,11 @@ def is_light(df: DataFrame) -> bool:
 
 
 def has_few_rows(df: DataFrame) -> bool:
-    """Count whether ``df`` is small enough to be broadcast."""
-    return df.count() <= rows_per_task(df.sparkSession)
+    """Count whether ``df`` is small enough to be broadcast, in rows and in bytes of text."""
+    texts = (name for name, kind in df.dtypes if re.search("string|binary|array|map", kind))
+    size = F.octet_length(F.concat_ws("", *(df[quoted(name)].cast("string") for name in texts)))
+    n_rows, n_bytes = df.agg(F.count("*"), F.sum(size)).first()
+    return n_rows <= rows_per_task(df.sparkSession) and (n_bytes or 0) <= _MAX_BROADCAST_TEXT_BYTES
 
 
 def heavy_keys(df: DataFrame, keys: Sequence[str]) -> dict[int, int]:

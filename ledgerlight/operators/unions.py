@@ -23,9 +23,9 @@ from ledgerlight.functions.columns import quoted
 _NESTED = (StructType, ArrayType, MapType)
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack tables that have the same column names."""
-    return reduce(lambda left, right: left.unionByName(right), frames)
+def union_all(frames: Iterable[DataFrame], fill_in: bool = False) -> DataFrame:
+    """Stack tables that have the same column names, or ``fill_in`` nulls for those that differ."""
+    return reduce(lambda left, right: left.unionByName(right, fill_in), frames)
 
 
 def union_tables(frames: Sequence[DataFrame]) -> DataFrame:
