@@ -18,11 +18,24 @@ from ledgerlight.functions.periods import ALL_TIME, HOUR, MINUTE, Period, bucket
 from ledgerlight.functions.predicates import one_of
 from ledgerlight.operators.buckets import buckets, having, time_histogram, top_terms
 from ledgerlight.operators.fields import field_presence
+from ledgerlight.operators.itemsets import contrast_sets
 from ledgerlight.operators.ordering import top_per_group, total_order
-from ledgerlight.operators.series import find_rise
+from ledgerlight.operators.segmentation import find_incidents
 
 DIMENSIONS = ("error_code", "payment_type", "currency", "corridor")
 
+# What a payment can have in common with others, whether it fails or not.
+SIGNATURE_FIELDS = (
+    "payment_type",
+    "currency",
+    "sender_country",
+    "receiver_country",
+    "sender_id",
+    "receiver_id",
+    "card.card_type",
+    "sepa.sepa_type",
+)
+
 # Narrow enough to tie the start of an incident to a deployment.
 NARROW_BUCKET = 5 * MINUTE
 
@@ -163,14 +176,31 @@ def failure_only_fields(payments: DataFrame, period: Period) -> DataFrame:
 def failure_course(
     payments: DataFrame, period: Period, once: str | None = "payment_id"
 ) -> DataFrame:
-    """Per payment type, when failures rose, and whether suddenly or gradually.
+    """Per payment type, every time that failures rose, and whether suddenly or gradually.
 
     It follows their rate, since their number also rises with the daily rhythm of payments.
     """
     by = ["payment_type"]
     rates = error_rate_over_time(having(payments, *by), period, NARROW_BUCKET, by, once)
-    return find_rise(rates, "error_rate_pct", by, weight="total").withColumnsRenamed(
-        {"before": "before_pct", "after": "after_pct"}
+    incidents = find_incidents(rates, "error_rate_pct", by, weight="total", scale="percent")
+    return incidents.withColumnsRenamed({"before": "before_pct", "after": "after_pct"})
+
+
+def failure_signatures(
+    payments: DataFrame,
+    period: Period,
+    fields: Sequence[str] = SIGNATURE_FIELDS,
+    once: str | None = "payment_id",
+) -> DataFrame:
+    """The combinations of values under which payments fail more often than under any part of them.
+
+    Failures are set against completed payments; see :func:`contrast_sets` for the thresholds.
+    """
+    names = [field.rpartition(".")[2] for field in fields]
+    decided = payments.filter(period.covers() & one_of("status", *FAILURES, COMPLETED))
+    flat = decided.withColumns({name: F.col(field) for name, field in zip(names, fields)})
+    return contrast_sets(flat, names, is_failure(), once=once).withColumnsRenamed(
+        {"cases": "failures", "others": "successes", "rate_pct": "failure_rate_pct"}
     )
 
 

@@ -17,11 +17,14 @@ from ledgerlight.analyses.terms import SLOW_MS
 from ledgerlight.functions.measures import percent, sum_or_zero
 from ledgerlight.functions.periods import ALL_TIME, MINUTE, Period
 from ledgerlight.functions.predicates import one_of
-from ledgerlight.operators.buckets import buckets, having, time_histogram
+from ledgerlight.operators.buckets import buckets, fill_empty_buckets, having, time_histogram
+from ledgerlight.operators.lags import cross_correlation
 from ledgerlight.operators.ordering import numbered, top_per_group, total_order
 from ledgerlight.operators.percentiles import exact_percentiles
-from ledgerlight.operators.series import find_rise
+from ledgerlight.operators.periodogram import find_cycles
+from ledgerlight.operators.segmentation import find_incidents
 from ledgerlight.operators.skew import lookup_join
+from ledgerlight.runtime import written
 
 
 def is_slow(slow_ms: int = SLOW_MS) -> Column:
@@ -35,12 +38,12 @@ def is_degraded(slow_ms: int = SLOW_MS) -> Column:
 
 
 def latency_series(
-    spans: DataFrame, by: str, width: timedelta, period: Period = ALL_TIME
+    spans: DataFrame, by: str, width: timedelta, period: Period = ALL_TIME, once: str | None = None
 ) -> DataFrame:
     """The number of timed ``calls`` and their ``avg_ms`` per time bucket, without empty ones."""
     timed = having(spans.filter(period.covers()), by, "duration_ms")
     mean = {"avg_ms": F.avg("duration_ms")}
-    return time_histogram(timed, width, [by], total="calls", metrics=mean)
+    return time_histogram(timed, width, [by], once=once, total="calls", metrics=mean)
 
 
 def latency_cells(spans: DataFrame, period: Period, slow_ms: int = SLOW_MS) -> DataFrame:
@@ -73,9 +76,25 @@ def latency_by_minute(cells: DataFrame) -> DataFrame:
 
 
 def slowdown_course(cells: DataFrame) -> DataFrame:
-    """Per service, when latency rose, in what shape, and when that ended."""
-    rises = find_rise(latency_by_minute(cells), "avg_ms", ["service"], weight="calls", recent=5)
-    return rises.withColumnsRenamed({"before": "before_ms", "after": "after_ms"})
+    """Per service, every time that latency rose, in what shape, and when that ended."""
+    return slowdowns(latency_by_minute(cells), "service")
+
+
+def slowdowns(latency: DataFrame, by: str) -> DataFrame:
+    """The same for any :func:`latency_series`."""
+    incidents = find_incidents(latency, "avg_ms", [by], weight="calls", scale="log")
+    return incidents.withColumnsRenamed({"before": "before_ms", "after": "after_ms"})
+
+
+def latency_cycles(spans: DataFrame, period: Period, by: str = "dependency") -> DataFrame:
+    """Whose latency truly oscillates, and with how many minutes to a cycle. Copies count once.
+
+    The logarithm is followed, so that a few very slow calls do not drown a rhythm.
+    """
+    timed = spans.filter(F.col("duration_ms") >= 0)
+    latency = latency_series(timed, by, MINUTE, period, once="span_id")
+    cycles = find_cycles(latency.withColumn("log", F.log1p("avg_ms")), "log", MINUTE, period, [by])
+    return cycles.withColumnsRenamed({"buckets": "minutes", "cycle_buckets": "period_minutes"})
 
 
 def correlate_sources(
@@ -120,6 +139,18 @@ def timeline(
     return counted.groupBy("bucket").agg(*signals)
 
 
+def lead_and_lag(
+    spans: DataFrame, logs: DataFrame, payments: DataFrame, period: Period, max_minutes: int = 30
+) -> DataFrame:
+    """Which signal of :func:`correlate_sources` moves first, and by how many minutes."""
+    recent = (source.filter(period.covers()) for source in (spans, logs, payments))
+    counts = correlate_sources(*recent, width=MINUTE)
+    signals = counts.drop("bucket").columns
+    minutes = written(fill_empty_buckets(counts, MINUTE, period, zeros=signals))
+    shifts = cross_correlation(minutes, signals, MINUTE, max_minutes)
+    return shifts.withColumnRenamed("lag", "lag_minutes")
+
+
 def bottleneck_ranking(spans: DataFrame, period: Period, slow_ms: int = SLOW_MS) -> DataFrame:
     """Rank dependencies by the time spent in slow calls to them. Ties share a ``position``."""
     load = buckets(

@@ -17,6 +17,7 @@ from ledgerlight.analyses.customers import current_segments
 from ledgerlight.errors import SourceUnavailable
 from ledgerlight.functions.periods import HOUR, Duration, Period
 from ledgerlight.jobs.findings import Findings, write_findings
+from ledgerlight.operators.ordering import latest_versions
 from ledgerlight.runtime import local_table, run_together, written
 from ledgerlight.sources.tables import read_table
 
@@ -53,9 +54,9 @@ def investigate_slowdown(
 ) -> Findings:
     """Compare the last ``time_range`` with the one before; return the findings by name.
 
-    ``summary`` has one line per service. ``trend`` is the latency per minute, and ``course`` says
-    when it rose, in what shape and whether it is still high. ``users`` counts who was affected, and
-    ``impact`` brings together duration, severity, scope and likely cause. The findings of
+    ``summary`` has one line per service. ``trend`` is the latency per minute, and ``course`` lists
+    each time that it rose, in what shape and until when. ``users`` counts who was affected, and
+    ``impact`` brings together the latest rise, severity, scope and likely cause. The findings of
     :func:`assess_slowdown` are included.
     """
     slowdown = _Slowdown(spark, data_dir, Period.last(time_range, now), service)
@@ -126,7 +127,8 @@ def _optional(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None
 
 
 def _impact(findings: Findings) -> DataFrame:
-    duration = findings["course"].select("service", "onset", "ongoing", "trend")
+    latest = latest_versions(findings["course"], ["service"], ["incident"])
+    duration = latest.select("service", "onset", "ongoing", "trend")
     severity = ["latency_ratio", "throughput_ratio", "error_ratio"]
     return (
         findings["summary"]

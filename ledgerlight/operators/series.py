@@ -7,27 +7,9 @@ than there are time buckets.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import Any, NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
-
-_RISE = pa.struct(
-    {
-        "start": pa.int32(),
-        "end": pa.int32(),
-        "before": pa.float64(),
-        "after": pa.float64(),
-        "ongoing": pa.bool_(),
-        "trend": pa.string(),
-    }
-)
-
-# An end has to improve the fit by this many standard errors, so a noisy last bucket is none.
-_SIGNIFICANCE_OF_AN_END = 3
 
 
 def detect_onset(
@@ -90,132 +72,3 @@ def classify_trend(histogram: DataFrame, metric: str, by: Sequence[str] = ()) ->
         .when(F.abs(F.col("last") - F.col("first")) >= half, "gradual")
         .otherwise("oscillating"),
     )
-
-
-def find_rise(
-    histogram: DataFrame,
-    metric: str,
-    by: Sequence[str] = (),
-    weight: str | None = None,
-    significance: float = 4.0,
-    recent: int = 3,
-) -> DataFrame:
-    """Find the stretch over which each series moved to a higher level, if it did.
-
-    :func:`detect_onset` reacts to one bucket, as an alarm should. This looks back on the whole
-    series, so noise does not mislead it. A sudden ``step`` and a ``gradual`` ramp are fitted by
-    least squares, with and without a return to the old level. The best fit that reaches
-    ``significance`` standard errors gives the ``onset``, the ``trend``, and the bucket by which it
-    had ``ended``; else the series is ``flat`` or ``oscillating``. ``after`` is the mean within the
-    rise and ``before`` the mean outside it. It is ``ongoing`` if it has no end, or if the
-    ``recent`` buckets are high again. ``weight`` counts the records behind each value.
-    """
-
-    @F.arrow_udf(from_arrow_type(_RISE))
-    def fit(values: pa.Array, weights: pa.Array) -> pa.Array:
-        series = (
-            _Series(y.values.to_numpy(), w.values.to_numpy()) for y, w in zip(values, weights)
-        )
-        return pa.array([one.describe(significance, recent) for one in series], _RISE)
-
-    point = F.expr(f"struct(bucket, double({metric}) AS y, double({weight or 1}) AS w)")
-    points = F.sort_array(F.collect_list(F.when(F.isnotnull(metric), point)))
-    return (
-        histogram.groupBy(*by)
-        .agg(points.alias("points"))
-        .withColumn("rise", fit("points.y", "points.w"))
-        .select(
-            *by,
-            F.get("points.bucket", "rise.start").alias("onset"),
-            "rise.before",
-            "rise.after",
-            "rise.ongoing",
-            "rise.trend",
-            F.get("points.bucket", "rise.end").alias("ended"),
-        )
-    )
-
-
-class _Fit(NamedTuple):
-    explained: float
-    trend: str
-    start: int
-    end: int
-
-
-class _Series:
-    """One series with the running sums from which any shape is fitted in constant time."""
-
-    def __init__(self, values: np.ndarray, weights: np.ndarray) -> None:
-        self.values, self.weights, self.size = values, weights, len(values)
-        y, t = values - values @ weights / max(weights.sum(), 1e-300), np.arange(self.size)
-        terms = np.stack([np.ones(self.size), y, y * y, t, t * t, t * y]) * weights
-        self._sums = np.pad(terms.cumsum(axis=1), [(0, 0), (1, 0)])
-        self._weight, _, self._variance = self._sums[:3, -1]
-
-    def describe(self, significance: float, recent: int) -> dict[str, Any]:
-        if len(np.unique(self.values)) < 2:
-            return {"ongoing": False, "trend": "flat"}
-        if (fit := self._significant_fit(significance)) is None:
-            return {"ongoing": False, "trend": "oscillating"}
-        before = self._mean(np.r_[: fit.start, fit.end : self.size])
-        after = self._mean(np.r_[fit.start : fit.end])
-        lately = np.r_[max(fit.end, self.size - recent) : self.size]
-        ongoing = fit.end == self.size or 2 * self._mean(lately) > before + after
-        return {**fit._asdict(), "before": before, "after": after, "ongoing": ongoing}
-
-    def _significant_fit(self, significance: float) -> _Fit | None:
-        def gains(fit: _Fit, errors: float, over: float = 0) -> bool:
-            residual = max(self._variance - fit.explained, self._variance * 1e-9)
-            return (fit.explained - over) * (self.size - 2) > errors**2 * residual
-
-        lasting = self._best(np.arange(1, self.size), self.size)
-        if not gains(lasting, significance):
-            lasting = None
-        # With a free end there are many more stretches to choose from, so the bar is higher.
-        ended = self._ended_rise(np.sqrt(significance**2 + 2 * np.log(self.size)))
-        if lasting and not (ended and gains(ended, _SIGNIFICANCE_OF_AN_END, lasting.explained)):
-            return lasting
-        return ended
-
-    def _ended_rise(self, errors: float) -> _Fit | None:
-        """Scan stretches of some lengths for one that stands out, then move its ends in turn.
-
-        A stretch is measured against its own scatter too, so a single spike does not make one.
-        """
-        lengths = np.unique(np.geomspace(2, self.size, 48).round().astype(int))
-        start, which = np.nonzero(np.arange(self.size)[:, None] + lengths < self.size)
-        end = start + lengths[which]
-        weight, total, squares = self._sums[:3, end] - self._sums[:3, start]
-        explained = self._explained(start, end, "step")
-        inside = (squares - total**2 / weight) / (end - start - 1)
-        noise = np.maximum(inside, (self._variance - explained) / max(self.size - 2, 1))
-        if not (stands_out := explained > errors**2 * noise).any():
-            return None
-        fit = self._best(start[stands_out], end[stands_out])
-        for _ in range(2):
-            fit = self._best(fit.start, np.arange(fit.start + 2, self.size))
-            fit = self._best(np.arange(fit.end - 1), fit.end)
-        # A stretch from the very start is a rise only if the lower level is the usual one.
-        return fit if fit.start > 0 or 2 * fit.end < self.size else None
-
-    def _best(self, start: np.ndarray | int, end: np.ndarray | int) -> _Fit:
-        start, end = np.broadcast_arrays(start, end)
-        fits = []
-        for trend in ("step", "gradual"):
-            at = (explained := self._explained(start, end, trend)).argmax()
-            fits.append(_Fit(explained[at], trend, int(start[at]), int(end[at])))
-        step, ramp = fits
-        return ramp if ramp.explained > step.explained * (1 + 1e-6) else step
-
-    def _explained(self, start: np.ndarray, end: np.ndarray, trend: str) -> np.ndarray:
-        """The variance that a shape explains. A step has the height 1, a ramp 1, 2, 3 and so on."""
-        w, y, _, t, tt, ty = self._sums[:, end] - self._sums[:, start]
-        heights, squares, products, zero = w, w, y, start - 1
-        if trend == "gradual":
-            heights, products = t - zero * w, ty - zero * y
-            squares = tt - 2 * zero * t + zero**2 * w
-        return np.maximum(products, 0) ** 2 / (squares - heights**2 / self._weight)
-
-    def _mean(self, buckets: np.ndarray) -> float:
-        return float(np.average(self.values[buckets], weights=self.weights[buckets]))

@@ -15,6 +15,7 @@ from ledgerlight.analyses.telemetry import latency_cells, slowdown_course
 from ledgerlight.functions.periods import EPOCH, HOUR, MINUTE, Period
 from ledgerlight.operators import buckets, series, sketches
 from ledgerlight.operators.paging import first_page, page_size
+from ledgerlight.operators.segmentation import find_incidents
 from ledgerlight.plans import aggregations as reports
 from ledgerlight.plans.defaults import AS_OF
 from ledgerlight.runtime import local_table
@@ -129,7 +130,7 @@ def test_a_rise_is_found_in_noise_and_noise_alone_is_none(spark):
         "spike": [10] * 50 + [90] + [10] * 49,
     }
     noisy = {name: [v + i * 7 % 5 for i, v in enumerate(course)] for name, course in levels.items()}
-    rises = series.find_rise(histogram(spark, {**noisy, "still": [5] * 20}), "value", ["name"])
+    rises = find_incidents(histogram(spark, {**noisy, "still": [5] * 20}), "value", ["name"])
     assert_rows(
         rises.select("name", "onset", "ongoing", "trend"),
         [
@@ -147,7 +148,7 @@ def test_a_rise_is_found_in_noise_and_noise_alone_is_none(spark):
 def test_a_short_series_gets_its_onset(spark):
     courses = {"twelve": [5] * 6 + [90] * 6, "four": [5, 5, 90, 90], "two": [5, 90], "one": [5]}
     assert_rows(
-        series.find_rise(histogram(spark, courses), "value", ["name"]).select("name", "onset"),
+        find_incidents(histogram(spark, courses), "value", ["name"]).select("name", "onset"),
         [("twelve", EPOCH + 6 * HOUR), ("four", EPOCH + 2 * HOUR), ("two", None), ("one", None)],
     )
 
@@ -166,7 +167,9 @@ def test_planted_outages_get_their_start_level_and_end(spark):
         for minute in [*range(1440)] * 4
     ]
     payments = table(spark, "payments", [{"payment_id": i, **row} for i, row in enumerate(sent)])
-    found = {name: rest for name, *rest in rows(failure_course(payments, day))}
+    incidents = rows(failure_course(payments, day).drop("incident"))
+    found = {name: rest for name, *rest in incidents}
+    assert len(incidents) == len(outages)
     assert found.pop("none") == [None, None, None, False, "oscillating", None]
     for name, (onset, before, after, ongoing, trend, ended) in found.items():
         start, end = (day.start + minute * MINUTE for minute in outages[name])
