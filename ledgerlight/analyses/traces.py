@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlight.analyses.failures import is_failure
+from ledgerlight.functions.measures import percent
 from ledgerlight.functions.predicates import one_of
 from ledgerlight.operators.buckets import having
+from ledgerlight.operators.critical_path import critical_nodes
 from ledgerlight.operators.forests import resolve_forest
-from ledgerlight.operators.ordering import running_total, total_order
+from ledgerlight.operators.ordering import numbered, running_total, total_order
 from ledgerlight.operators.reachability import shortest_hops
 from ledgerlight.operators.skew import lookup_join
 from ledgerlight.operators.unions import union_all
@@ -125,6 +127,41 @@ def attribute_latency(spans: DataFrame) -> DataFrame:
     )
 
 
+def critical_spans(spans: DataFrame) -> DataFrame:
+    """The spans that decide how long their trace takes, with the ``critical_ms`` that each adds.
+
+    A call beside a slower parallel one is not among them, since speeding it up gains nothing. Runs
+    are in whole milliseconds, and a null or negative duration counts as zero.
+    """
+    nodes = spans.selectExpr(
+        "trace_id AS tree",
+        "span_id AS node",
+        "parent_span_id AS parent",
+        "unix_millis(ts) AS start",
+        "unix_millis(ts) + greatest(duration_ms, 0) AS end",
+        "service",
+        "dependency",
+    )
+    return critical_nodes(nodes, ["service", "dependency"]).selectExpr(
+        "node AS span_id",
+        "tree AS trace_id",
+        "root AS root_span_id",
+        "service",
+        "dependency",
+        "own_time AS critical_ms",
+    )
+
+
+def critical_dependencies(critical: DataFrame) -> DataFrame:
+    """Rank the dependencies of :func:`critical_spans` by their share of all traces' length."""
+    waits = critical.groupBy("dependency").agg(
+        F.count("*").alias("critical_calls"), F.sum("critical_ms").alias("critical_ms")
+    )
+    share = percent("critical_ms", waits.agg(F.sum("critical_ms")).scalar())
+    shares = having(waits.withColumn("share_pct", share), "dependency")
+    return numbered(shares, total_order("-critical_ms", "dependency"))
+
+
 def direct_calls(spans: DataFrame) -> DataFrame:
     """How often each ``source`` service calls a ``target`` service or dependency."""
     link = ["trace_id", "parent_span_id"]
