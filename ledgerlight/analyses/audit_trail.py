@@ -29,6 +29,8 @@ from ledgerlight.operators.buckets import (
 )
 from ledgerlight.operators.intervals import flag_corroborated
 from ledgerlight.operators.ordering import top_rows
+from ledgerlight.operators.pairing import pair_in_time
+from ledgerlight.operators.seasonality import flag_dips
 from ledgerlight.runtime import written
 
 # The fields without which an event does not say who did what, from where and with what result.
@@ -124,12 +126,15 @@ def empty_buckets(histogram: DataFrame, period: Period, width: timedelta = HOUR)
     )
 
 
-def corroborate(
-    events: DataFrame, logs: DataFrame, period: Period, tolerance: timedelta = CLOCK_TOLERANCE
-) -> DataFrame:
-    """The audit events of a period, each marked as ``corroborated`` if the logs saw it too."""
-    both = _side_by_side(events, logs, period, tolerance)
-    return both.filter("_audited").select(*events.columns, "corroborated")
+def volume_dips(histogram: DataFrame, period: Period) -> DataFrame:
+    """From events per hour, each hour's ``expected`` volume and whether it ``is_dip``.
+
+    This finds the hours that were lost only in part, and leaves quiet nights and weekends alone.
+    """
+    hours = flag_dips(fill_empty_buckets(histogram, HOUR, period), "doc_count")
+    return hours.selectExpr(
+        "bucket AS hour_start", "doc_count AS events", "expected", "allowed_deficit", "is_dip"
+    )
 
 
 def reconcile(
@@ -145,6 +150,26 @@ def reconcile(
     )
 
 
+def pair_with_logs(
+    events: DataFrame, logs: DataFrame, tolerance: timedelta = CLOCK_TOLERANCE
+) -> DataFrame:
+    """Pair events and logged actions one to one; the rest is ``audit_only`` or ``log_only``.
+
+    In :func:`reconcile`, one log entry vouches for a whole burst. Here a record lost within a burst
+    shows.
+    """
+    sides = (events.withColumn("id", F.col("event_id")), logs.withColumn("id", F.col("log_id")))
+    state = F.when(F.isnull("second_id"), "audit_only").when(F.isnull("first_id"), "log_only")
+    return pair_in_time(*sides, _SAME_ACTION, tolerance).select(
+        state.otherwise("paired").alias("state"),
+        F.col("first_id").alias("event_id"),
+        F.col("second_id").alias("log_id"),
+        *_SAME_ACTION,
+        F.col("first_ts").alias("event_ts"),
+        F.col("second_ts").alias("log_ts"),
+    )
+
+
 def missing_values(fields: Sequence[str] = REQUIRED_FIELDS) -> dict[str, Column]:
     """For each field, the condition that it is null, named ``missing_<field>``."""
     return {f"missing_{field}": F.isnull(field) for field in fields}

@@ -8,58 +8,63 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight import __version__
-from ledgerlight.analyses import audit_trail
+from ledgerlight.analyses import audit_trail, witnesses
 from ledgerlight.functions.measures import sum_or_zero
 from ledgerlight.functions.periods import HOUR, SECOND, Period
+from ledgerlight.jobs.cross_check import UNWITNESSED, available_witnesses
 from ledgerlight.jobs.findings import Findings, write_findings
-from ledgerlight.operators.buckets import buckets, time_histogram, without_copies
+from ledgerlight.operators.buckets import buckets, time_histogram
 from ledgerlight.operators.fields import require_fields
 from ledgerlight.redaction.records import redact_records
 from ledgerlight.runtime import local_table, run_together, written
 
 EVENT_FIELDS = ("event_id", "ts", "action", "resource", *audit_trail.REQUIRED_FIELDS)
-LOG_FIELDS = ("log_id", "ts", "user_id", "action")
 
 _MANIFEST = """
     events_path string, logs_path string, scope string, period_start string, period_end string,
-    include_end boolean, expected_events bigint, tolerance_seconds double, version string"""
+    include_end boolean, expected_events bigint, tolerance_seconds double, version string,
+    spans_path string"""
 
 
 def run_audit(
     spark: SparkSession,
     events_path: str,
-    logs_path: str,
+    logs_path: str | None,
     scope: str,
     period: Period,
     out_dir: str,
     expected_events: int | None = None,
     tolerance: timedelta = audit_trail.CLOCK_TOLERANCE,
+    spans_path: str | None = None,
 ) -> Findings:
     """Audit the events that meet ``scope``, a SQL condition; return the findings by name.
 
     ``summary`` has one line per action and one overall. ``gaps`` lists the hours without any
-    event, and ``completeness`` compares the volume with the expected one. ``evidence`` holds
-    every event in scope, masked, and ``uncorroborated`` those that the logs do not confirm.
-    ``anomalies`` are the days on which a user was far busier in scope than ever before, and
-    ``manifest`` has all that :func:`repeat_audit` needs. No event is stored unmasked on the way.
+    event, ``dips`` those with far too few, and ``completeness`` compares the volume with the
+    expected one. ``evidence`` holds every event in scope, masked. Of these, ``uncorroborated`` has
+    those that the logs do not confirm, and ``unwitnessed`` those that the traces do not confirm
+    either. Both sources may be missing; ``sources`` says what each covers. ``anomalies`` are the
+    days on which a user was far busier in scope than ever before, and ``manifest`` has all that
+    :func:`repeat_audit` needs. No whole event is stored unmasked on the way.
     """
     start, end = period.bounds()
-    events, logs = spark.read.parquet(events_path), spark.read.parquet(logs_path)
+    events = spark.read.parquet(events_path)
     require_fields(events, EVENT_FIELDS, "audit")
-    require_fields(logs, LOG_FIELDS, "log")
+    heard = available_witnesses(spark, logs_path, spans_path)
 
-    hours, activity = run_together(
+    def checked() -> DataFrame:
+        # Users and actions that mask alike must stay apart in the summary.
+        exact = F.struct("action", F.sha2("user_id", 256).alias("user_id"))
+        added = {"corroborated": F.col("log_state") == "confirmed", "_exact": exact}
+        judged = witnesses.with_verdicts(events.filter(scope), heard, period, tolerance)
+        return written(redact_records(judged.withColumns(added), events.columns))
+
+    hours, activity, in_scope = run_together(
         spark,
         lambda: written(time_histogram(events.filter(period.covers()), HOUR, once="event_id")),
-        lambda: written(audit_trail.daily_activity(events.filter(scope), by=["action"])),
+        lambda: written(audit_trail.daily_activity(events.filter(scope))),
+        checked,
     )
-    in_period = F.col("day").between(start.date(), end.date())
-    witnesses = logs.join(activity.filter(in_period), ["user_id", "action"], "left_semi")
-    checked = audit_trail.corroborate(events.filter(scope), witnesses, period, tolerance)
-    # Users and actions that mask alike must stay apart in the summary.
-    exact = F.struct("action", F.sha2("user_id", 256).alias("user_id"))
-    distinct = without_copies(checked, "event_id").withColumn("_exact", exact)
-    in_scope = written(redact_records(distinct, events.columns))
     evidence, unconfirmed = in_scope.drop("_exact"), ~F.col("corroborated")
     gaps = audit_trail.empty_buckets(hours, period)
 
@@ -74,12 +79,11 @@ def run_audit(
         )
 
     def anomalies() -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in ("events", "denied", "exports"))
-        unusual = audit_trail.unusual_days(activity.groupBy("user_id", "day").agg(*sums))
-        return redact_records(unusual.filter(in_period))
+        in_period = F.col("day").between(start.date(), end.date())
+        return redact_records(audit_trail.unusual_days(activity).filter(in_period))
 
     bounds = (start.isoformat(), end.isoformat(), period.include_end)
-    settings = (expected_events, tolerance / SECOND, __version__)
+    settings = (expected_events, tolerance / SECOND, __version__, spans_path)
     manifest = local_table(spark, [(events_path, logs_path, scope, *bounds, *settings)], _MANIFEST)
     return write_findings(
         spark,
@@ -87,9 +91,12 @@ def run_audit(
         {
             "summary": summary,
             "gaps": lambda: gaps,
+            "dips": lambda: audit_trail.volume_dips(hours, period).filter("is_dip"),
             "completeness": lambda: audit_trail.completeness(evidence, expected=expected_events),
             "evidence": lambda: evidence,
             "uncorroborated": lambda: evidence.filter(unconfirmed),
+            "unwitnessed": lambda: evidence.filter(UNWITNESSED),
+            "sources": lambda: witnesses.coverage(spark, heard),
             "anomalies": anomalies,
             "manifest": lambda: manifest,
         },
@@ -108,4 +115,5 @@ def repeat_audit(spark: SparkSession, earlier_dir: str, out_dir: str) -> Finding
         out_dir,
         earlier.expected_events,
         earlier.tolerance_seconds * SECOND,
+        earlier.spans_path,
     )
