@@ -2,20 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlight.analyses.terms import COMPLETED
+from ledgerlight.functions.masks import masked_text
 from ledgerlight.functions.measures import money_sum, percent
 from ledgerlight.functions.periods import utc_date
 from ledgerlight.functions.predicates import one_of
 from ledgerlight.operators.buckets import buckets, having
+from ledgerlight.operators.history import change_history
 from ledgerlight.operators.ordering import latest_versions
 from ledgerlight.operators.skew import lookup_join
 
 # What makes one version of a profile newer than another.
 PROFILE_VERSION = ("updated_at", "profile_id")
 
+# The fields whose changes an auditor asks about.
+TRACKED_FIELDS = (
+    "segment",
+    "marketing_consent",
+    "ssn",
+    "kyc.status",
+    "contact.phone",
+    "contact.address.country",
+)
+
 
 def current_profiles(profiles: DataFrame) -> DataFrame:
     """The newest version of each customer's profile."""
@@ -91,3 +105,13 @@ def cohort_retention(payments: DataFrame) -> DataFrame:
 
 def _completed(payments: DataFrame) -> DataFrame:
     return having(payments.filter(one_of("status", COMPLETED)), "user_id", "ts")
+
+
+def profile_history(profiles: DataFrame, fields: Sequence[str] = TRACKED_FIELDS) -> DataFrame:
+    """Which value each field of a profile had, from when until when.
+
+    Values are compared as they are and masked afterwards, so a change between two values that mask
+    alike still shows.
+    """
+    history = change_history(profiles, "user_id", "updated_at", "profile_id", fields)
+    return history.withColumns({name: masked_text(name) for name in ("value", "previous_value")})
