@@ -13,11 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.analyses import alerts, catalog
+from ledgerlight.errors import RequestRefused
 from ledgerlight.functions.access_rules import check_pattern, check_read_only
 from ledgerlight.functions.periods import ALL_TIME, Duration, Period
-from ledgerlight.jobs.requests import Aggregation, Condition, aggregated, as_column, resolve
+from ledgerlight.jobs.drilldown import aggregated
+from ledgerlight.jobs.requests import (
+    NEWEST_FIRST,
+    Aggregation,
+    Condition,
+    as_column,
+    resolve,
+    sort_keys,
+)
 from ledgerlight.operators.buckets import buckets
 from ledgerlight.operators.paging import DEFAULT_CAP, first_page
+from ledgerlight.operators.relevance import with_relevance
 from ledgerlight.redaction.entities import Detector
 from ledgerlight.redaction.records import redact_records
 from ledgerlight.runtime import checkpointed, spread
@@ -61,43 +71,55 @@ class Gateway:
         size: int = 10,
         time_range: Duration | Period = ALL_TIME,
         now: datetime | None = None,
-        order: Sequence[str] = (f"-{EVENT_TIME}",),
+        order: Sequence[str] | None = None,
         fields: Sequence[str] | None = None,
         aggregations: Mapping[str, Aggregation] | None = None,
+        text: Condition | None = None,
     ) -> DataFrame:
         """A page of matching records, newest first by default, and their exact ``total``.
 
         ``time_range`` is a period, or a duration that ends ``now``. ``fields`` are dotted paths,
         which come back with underscores for the dots; without them, whole records do.
 
+        ``text`` is a search for ``words``. Unless an ``order`` is given, hits then go by their
+        relevance, ``_score``. It is measured on all records of the indices that the pattern names,
+        so neither the condition nor the time range changes a score.
+
         ``aggregations`` of all matches add their buckets as further rows, with ``value`` as text.
         The column ``part`` then holds the aggregation's name, or ``hit``.
         """
 
         def hits(matches: DataFrame) -> DataFrame:
-            def path(field: str) -> str:
-                return resolve(matches, field)[0]
-
-            keys = map(str, order)
-            directed = ["-" * key.startswith("-") + path(key.removeprefix("-")) for key in keys]
+            is_ranked = text is not None and order is None
+            if is_ranked:
+                matches, directed = self._scored(matches, index, text), ["-_rank"]
+            else:
+                keys = sort_keys(matches, NEWEST_FIRST if order is None else order)
+                directed = [sign + path for sign, path in keys]
             page = first_page(matches, [RECORD_ID], directed, int(size), self.cap)
             if fields is None:
-                return page.drop(RECORD_ID, EVENT_TIME)
-            chosen = [F.col(path(field)).alias(field.replace(".", "_")) for field in fields]
-            return page.select("position", *chosen, "total")
-
-        def with_buckets(matches: DataFrame) -> DataFrame:
+                return page.drop(RECORD_ID, EVENT_TIME, "_rank")
+            chosen = [F.col(resolve(matches, f)[0]).alias(f.replace(".", "_")) for f in fields]
+            return page.select("position", *chosen, *["_score"] * is_ranked, "total")
+
+        def shape(matches: DataFrame, period: Period) -> DataFrame:
+            if text is not None:
+                matches = matches.filter(as_column(matches, text))
+            if not aggregations:
+                return hits(matches)
             reply = hits(matches).select(F.lit("hit").alias("part"), "*").drop("total")
             for name, aggregation in aggregations.items():
-                part = aggregated(matches, aggregation).withColumn("part", F.lit(str(name)))
+                part = aggregated(matches, aggregation, period, self.cap)
                 if aggregation.field is not None:
                     part = part.withColumn("value", F.col("value").cast("string"))
+                part = part.withColumn("part", F.lit(str(name)))
                 reply = reply.unionByName(part, allowMissingColumns=True)
             return _with_total(reply, matches)
 
-        request = {"size": size, "order": order, "fields": fields, "aggregations": aggregations}
-        shape = with_buckets if aggregations else hits
-        return self._query(index, where, time_range, now, shape, request)
+        page = {"text": text, "size": size, "order": order, "fields": fields}
+        return self._query(
+            index, where, time_range, now, shape, {**page, "aggregations": aggregations}
+        )
 
     def aggregate(
         self, index: str, field: str, where: Condition | None = None, **options: Any
@@ -119,8 +141,9 @@ class Gateway:
         Values are grouped as they are and masked afterwards, so those that mask alike stay apart.
         """
 
-        def top_buckets(matches: DataFrame) -> DataFrame:
-            result = aggregated(matches, aggregation := Aggregation(operator, **options))
+        def top_buckets(matches: DataFrame, period: Period) -> DataFrame:
+            aggregation = Aggregation(operator, **options)
+            result = aggregated(matches, aggregation, period, self.cap)
             if aggregation.field is not None:
                 path, _ = resolve(matches, aggregation.field)
                 result = result.withColumnRenamed("value", path.rpartition(".")[2])
@@ -180,13 +203,21 @@ class Gateway:
     def _table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
+    def _scored(self, matches: DataFrame, index: str, text: Condition) -> DataFrame:
+        if text.test != "words":
+            raise RequestRefused("Only a search for words has a relevance.")
+        corpus = self.layout.read(self.spark, self.data_dir, index, ALL_TIME)
+        path, _ = resolve(matches, text.field)
+        scored = with_relevance(matches, corpus, path, text.arguments[0], once=RECORD_ID)
+        return scored.withColumn("_rank", F.round("_score", 9))
+
     def _query(
         self,
         index: str,
         where: Condition | None,
         time_range: Duration | Period,
         now: datetime | None,
-        shape: Callable[[DataFrame], DataFrame],
+        shape: Callable[[DataFrame, Period], DataFrame],
         request: Mapping[str, Any],
     ) -> DataFrame:
         """Check a request for records, find those that match and ``shape`` them into a reply."""
@@ -198,7 +229,8 @@ class Gateway:
             check_pattern(index, self.allow)
             period = time_range if isinstance(time_range, Period) else Period.last(time_range, now)
             records = self.layout.read(self.spark, self.data_dir, index, period)
-            return shape(records if where is None else records.filter(as_column(records, where)))
+            matches = records if where is None else records.filter(as_column(records, where))
+            return shape(matches, period)
 
         arguments = {"index": index, "time_range": time_range, "now": now, **request}
         return self._call("search", arguments, reply)
@@ -226,8 +258,8 @@ class Gateway:
             append_audit_log(measures.withColumns(call), self.audit_path, self.audit)
 
         try:
-            reply = redact_records(answer(), personal if self.redact else [], self.detector)
             with unreadable_files_reported():
+                reply = redact_records(answer(), personal if self.redact else [], self.detector)
                 delivered = checkpointed(reply)
         except Exception as error:
             log(self.spark.sql(_NO_REPLY), str(error))

@@ -8,34 +8,21 @@ expression, so it cannot run code, read another source or carry a value past the
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, fields
 from datetime import date, timedelta
 from decimal import Decimal
 from typing import Any
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, NumericType, StringType
+from pyspark.sql.types import ArrayType, DataType, StringType
 
 from ledgerlight.errors import MissingFields, RequestRefused
 from ledgerlight.functions import predicates
-from ledgerlight.operators.buckets import buckets, time_histogram, top_terms
-from ledgerlight.operators.ordering import top_rows
-from ledgerlight.runtime import written
-from ledgerlight.sources.families import EVENT_TIME, RECORD_ID
-
-MAX_BUCKETS = 1000
-
-METRICS = {
-    "count": F.count,
-    "distinct": F.count_distinct,
-    "min": F.min,
-    "max": F.max,
-    "sum": F.sum,
-    "avg": F.avg,
-}
+from ledgerlight.sources.families import EVENT_TIME
+
+NEWEST_FIRST = (f"-{EVENT_TIME}",)
 
 _TEXT_TESTS = {
     "words": predicates.matches_words,
@@ -108,13 +95,35 @@ def at_least(minimum: int, *conditions: Condition) -> Condition:
 
 
 @dataclass(frozen=True)
-class Aggregation:
-    """Buckets of the matching records, each with its ``doc_count``.
+class Samples:
+    """Some ``fields`` of the first records of each bucket, by default the newest."""
+
+    fields: Sequence[str]
+    size: int = 3
+    order: Sequence[str] = NEWEST_FIRST
 
-    The ``operator`` is ``top_terms`` (the ``size`` commonest values of a ``field``),
-    ``time_histogram`` (time buckets of a ``width``, per value of an optional ``field``) or
-    ``summary`` (a single bucket). ``counts`` name conditions to count, and ``metrics`` name pairs
-    of one of ``METRICS`` and a field.
+
+@dataclass(frozen=True)
+class Aggregation:
+    """Buckets of the matching records, each with its ``position`` and ``doc_count``, by operator:
+
+    ``top_terms``
+        The ``size`` commonest of a ``field``, each as ``value``.
+    ``time_histogram``
+        A ``bucket`` of time of some ``width``, per ``value`` of an optional ``field``. With
+        ``empty``, all buckets of the time range, or from first to last if that range is open.
+    ``conditions``
+        One for each of the named ``conditions``, which may overlap. The name is its ``value``.
+    ``pages``
+        All combinations of some ``keys`` in their order, ``size`` to a page. Ask for a ``page`` by
+        number, or resume ``after`` the last keys that you have seen, unless those were masked.
+    ``summary``
+        A single bucket.
+
+    Any bucket can have ``counts`` of conditions, ``metrics`` (pairs of ``count``, ``distinct``,
+    ``min``, ``max``, ``sum`` or ``avg`` and a field), exact ``percentiles`` (pairs of a field and a
+    fraction) and an array of ``samples``. ``inner`` aggregations work within each bucket. Each of
+    their buckets is a row, in which their columns start with their name and an underscore.
     """
 
     operator: str
@@ -123,6 +132,20 @@ class Aggregation:
     width: timedelta | None = None
     counts: Mapping[str, Condition] | None = None
     metrics: Mapping[str, tuple[str, str]] | None = None
+    percentiles: Mapping[str, tuple[str, float]] | None = None
+    samples: Samples | None = None
+    inner: Mapping[str, Aggregation] | None = None
+    empty: bool = False
+    conditions: Mapping[str, Condition] | None = None
+    keys: Sequence[str] = ()
+    page: int = 1
+    after: Sequence[Any] | None = None
+
+    def __repr__(self) -> str:
+        """Only what was asked, since an audit entry has little room."""
+        given = ((field, getattr(self, field.name)) for field in fields(self))
+        asked = (f"{field.name}={value!r}" for field, value in given if value is not field.default)
+        return f"Aggregation({', '.join(asked)})"
 
 
 def resolve(records: DataFrame, field: str) -> tuple[str, DataType]:
@@ -151,68 +174,32 @@ def as_column(records: DataFrame, condition: Condition) -> Column:
         return predicates.all_of(parts) if every else predicates.at_least(minimum, parts)
 
     path, kind = resolve(records, condition.field)
-    if not all(isinstance(value, _LITERALS) for value in values):
-        raise RequestRefused(f"{condition.field} can only be compared with plain values.")
+    literals = comparable(records, condition.field, values)
     if test in _TEXT_TESTS:
         return _TEXT_TESTS[test](path, *values)
     if test == "exists":
         return predicates.is_present(path, kind)
-    # Otherwise Spark would cast the stored text, and quote it in the error if that fails.
-    if _element(kind) == StringType():
-        values = [None if value is None else str(value) for value in values]
     if test == "within":
-        return predicates.in_range(path, **dict(zip(("gte", "gt", "lte", "lt"), values)))
+        return predicates.in_range(path, **dict(zip(("gte", "gt", "lte", "lt"), literals)))
     if test == "term":
         is_list = isinstance(kind, ArrayType)
-        return (predicates.lists_any if is_list else predicates.one_of)(path, *values)
+        return (predicates.lists_any if is_list else predicates.one_of)(path, *literals)
     raise RequestRefused(f"There is no test {test!r}.")
 
 
-def aggregated(records: DataFrame, aggregation: Aggregation) -> DataFrame:
-    """An aggregation's buckets, with ``position`` and any field's ``value``, or else a refusal."""
-    if not isinstance(aggregation, Aggregation):
-        raise RequestRefused(
-            "Aggregations must come from ledgerlight.jobs.requests, not from code."
-        )
-    counts, metrics = aggregation.counts or {}, aggregation.metrics or {}
-    if not all(re.fullmatch(r"[a-zA-Z]\w*", name) for name in (*counts, *metrics)):
-        raise RequestRefused("Counts and metrics need plain names.")
-    options = {
-        "once": RECORD_ID,
-        "counts": {name: as_column(records, test) for name, test in counts.items()},
-        "metrics": {name: _metric(records, metric) for name, metric in metrics.items()},
-    }
-    by = [] if aggregation.field is None else ["_value"]
-    if by:
-        records = records.withColumn("_value", F.col(resolve(records, aggregation.field)[0]))
-
-    operator = str(aggregation.operator)
-    if operator == "top_terms" and by:
-        result = top_terms(records, "_value", _few(int(aggregation.size)), **options)
-    elif operator == "time_histogram" and isinstance(aggregation.width, timedelta):
-        histogram = written(time_histogram(records, aggregation.width, by, EVENT_TIME, **options))
-        result = top_rows(histogram, ["bucket", *by], _few(histogram.count()))
-    elif operator == "summary" and not by:
-        result = buckets(records, **options).selectExpr("1L AS position", "*")
-    else:
-        raise RequestRefused("Ask for top_terms of a field, time_histogram of a width, or summary.")
-    return result.withColumnRenamed("_value", "value")
-
-
-def _few(n_buckets: int) -> int:
-    if n_buckets > MAX_BUCKETS:
-        raise RequestRefused(f"{n_buckets} buckets are more than the {MAX_BUCKETS} allowed.")
-    return n_buckets
-
-
-def _metric(records: DataFrame, metric: tuple[str, str]) -> Column:
-    match metric:
-        case (str() as function, field) if function in METRICS:
-            path, kind = resolve(records, field)
-            if function in ("sum", "avg") and not isinstance(kind, NumericType):
-                raise RequestRefused(f"{field} is no number, so it has no {function}.")
-            return METRICS[function](path)
-    raise RequestRefused(f"A metric is a pair of one of {', '.join(METRICS)} and a field.")
+def comparable(records: DataFrame, field: str, values: Sequence[Any]) -> list[Any]:
+    """Literals in the form in which they can be compared with a field. Others are refused."""
+    if not all(isinstance(value, _LITERALS) for value in values):
+        raise RequestRefused(f"{field} can only be compared with plain values.")
+    # Otherwise Spark would cast the stored text, and quote it in the error if that fails.
+    is_text = _element(resolve(records, field)[1]) == StringType()
+    return [str(value) if is_text and value is not None else value for value in values]
+
+
+def sort_keys(records: DataFrame, order: Sequence[str]) -> list[tuple[str, str]]:
+    """For each field of a sort order: its ``-`` if it is descending, and its path."""
+    keys = list(map(str, order))
+    return [("-" * key.startswith("-"), resolve(records, key.removeprefix("-"))[0]) for key in keys]
 
 
 def _element(kind: DataType) -> DataType:

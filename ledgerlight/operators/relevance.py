@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlight.functions.measures import sum_or_zero
 from ledgerlight.functions.predicates import tokens
+from ledgerlight.operators.buckets import buckets
 from ledgerlight.operators.ordering import top_per_group
 from ledgerlight.runtime import spread, written
 
@@ -28,30 +30,56 @@ def best_matches(
     and go by the unique ``key``. Texts are tokenised once for all searches, and never shuffled.
     """
     terms = sorted({token for search in searches for token in tokens(search)})
+    counted = written(_tokenised(spread(df), field, terms).select(key, "_length", "_sought"))
+    score = _scorer(counted, terms, None, saturation, length_weight)
+    scores = (
+        F.struct(F.lit(search).alias("search_text"), score(search).alias("score"))
+        for search in dict.fromkeys(searches)
+    )
+    with_tokens = counted.filter(F.col("_length") > 0)
+    matches = with_tokens.select(key, F.inline(F.array(*scores))).filter(F.col("score") > 0)
+    totals = matches.groupBy("search_text").agg(F.count("*").alias("total"))
+    best = top_per_group(matches, ["search_text"], [F.round("score", 9).desc(), key], size)
+    return df.join(F.broadcast(best.join(totals, "search_text")), key)
+
+
+def with_relevance(
+    matches: DataFrame, corpus: DataFrame, field: str, search: str, once: str | None = None
+) -> DataFrame:
+    """Add the ``_score`` of some rows of a corpus, each of which has a token of the search.
+
+    The whole corpus says how rare a token is, so the choice of rows never changes a score.
+    """
+    terms = sorted(set(tokens(search)))
+    score = _scorer(_tokenised(corpus, field, terms), terms, once)(search)
+    return _tokenised(matches, field, terms).withColumn("_score", score).drop("_length", "_sought")
+
+
+def _tokenised(df: DataFrame, field: str, terms: Sequence[str]) -> DataFrame:
     own = F.regexp_extract_all(F.lower(field), F.lit(r"[\p{L}\p{Nd}]+"), 0)
     sought = F.filter("_tokens", lambda token: token.isin(terms))
-    counted = written(
-        spread(df)
-        .select(key, own.alias("_tokens"))
-        .select(key, F.size("_tokens").alias("_length"), sought.alias("_sought"))
-    ).filter(F.col("_length") > 0)
-    holding = (F.count_if(F.array_contains("_sought", term)) for term in terms)
-    n_texts, mean_length, *n_holding = counted.agg(F.count("*"), F.avg("_length"), *holding).first()
+    counts = {"_length": F.size("_tokens"), "_sought": sought}
+    return df.withColumn("_tokens", own).withColumns(counts).drop("_tokens")
+
+
+def _scorer(
+    corpus: DataFrame,
+    terms: Sequence[str],
+    once: str | None,
+    saturation: float = 1.2,
+    length_weight: float = 0.75,
+) -> Callable[[str], Column]:
+    """Measure a tokenised corpus, and return the score of a row for any search among the terms."""
+    holding = {f"n{i}": F.array_contains("_sought", term) for i, term in enumerate(terms)}
+    by_length = buckets(corpus, ["_length"], once=once, counts=holding)
+    sums = ("if(_length > 0, doc_count, 0)", "_length * doc_count", *holding)
+    n_texts, n_tokens, *n_holding = by_length.agg(*(sum_or_zero(F.expr(n)) for n in sums)).first()
     rarity = {t: math.log(1 + (n_texts - n + 0.5) / (n + 0.5)) for t, n in zip(terms, n_holding)}
-    relative_length = 1 - length_weight + length_weight * F.col("_length") / (mean_length or 1)
+    mean_length = n_tokens / n_texts if n_texts else 1
+    relative_length = 1 - length_weight + length_weight * F.col("_length") / mean_length
 
     def weight(term: str) -> Column:
         times = F.size("_sought") - F.size(F.array_remove("_sought", term))
         return rarity[term] * times / (times + saturation * relative_length)
 
-    scores = (
-        F.struct(
-            F.lit(search).alias("search_text"),
-            sum(map(weight, sorted(set(tokens(search)))), F.lit(0.0)).alias("score"),
-        )
-        for search in dict.fromkeys(searches)
-    )
-    matches = counted.select(key, F.inline(F.array(*scores))).filter(F.col("score") > 0)
-    totals = matches.groupBy("search_text").agg(F.count("*").alias("total"))
-    best = top_per_group(matches, ["search_text"], [F.round("score", 9).desc(), key], size)
-    return df.join(F.broadcast(best.join(totals, "search_text")), key)
+    return lambda search: sum(map(weight, sorted(set(tokens(search)))), F.lit(0.0))
