@@ -13,6 +13,7 @@ from ledgerlight.operators.skew import is_light
 from ledgerlight.runtime import fresh_path
 from ledgerlight.sources.tables import read_table
 from ledgerlight.streaming import monitors
+from ledgerlight.streaming.alerts import alert_monitor
 from ledgerlight.streaming.files import stream_table
 from ledgerlight.streaming.ingest import MaskedCopy, customer_lookup
 from ledgerlight.streaming.keyed_table import KeyedTable
@@ -65,6 +66,19 @@ def stream_error_monitor(
     return _caught_up(monitors.error_monitor(payments, job_dir, minutes * MINUTE, threshold))
 
 
+def stream_alert_transitions(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    minutes: int = 60,
+    threshold: float = 0.2,
+) -> DataFrame:
+    """When each payment type's error alert opened or recovered, and when it fell silent."""
+    payments = stream_table(spark, data_dir, "payments")
+    job_dir = out_dir or fresh_path(spark, "alerts")
+    return _caught_up(alert_monitor(payments, job_dir, minutes * MINUTE, threshold))
+
+
 def stream_recovery_monitor(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -36,6 +36,7 @@ def in_three_deliveries(spark, report, name, records, folder):
     ("report", "name"),
     [
         (streams.stream_error_monitor, "payments"),
+        (streams.stream_alert_transitions, "payments"),
         (streams.stream_aml_monitor, "payments"),
         (streams.stream_recovery_monitor, "apm_spans"),
         (streams.stream_profile_upsert, "customer_profiles"),
@@ -46,6 +47,39 @@ def test_arrival_order_and_restarts_do_not_matter(spark, typical_export, tmp_pat
     assert_rows(result, rows(run_sql(typical_export, equivalent_sql(report))))
 
 
+def test_alerts_open_fall_silent_recover_and_are_withdrawn(spark, tmp_path):
+    def deliver(*payments):
+        records = [
+            {"payment_id": 1, "payment_type": name, "ts": NOON + hour * HOUR, "status": status}
+            for name, hour, status in payments
+        ]
+        export = write_export(tmp_path / "export", payments=records)
+        table = streams.stream_alert_transitions(spark, export, f"{tmp_path}/job", threshold=0.5)
+        return [
+            ((at - NOON) // HOUR, state, until and (until - NOON) // HOUR, event)
+            for name, at, state, _, until, event in sorted(rows(table))
+            if name == "SEPA"
+        ]
+
+    opening = [(0, "ok", 1, None), (1, "active", 2, "opened")]
+    assert deliver(("SEPA", 0, "completed"), ("SEPA", 1, "error")) == [
+        (0, "ok", 1, None),
+        (1, "active", None, "opened"),
+    ]
+    assert deliver(("CARD", 4, "completed")) == [*opening, (2, "silent", None, None)]
+    assert deliver(("SEPA", 3, "failed"), ("SEPA", 4, "completed")) == [
+        *opening,
+        (2, "silent", 3, None),
+        (3, "active", 4, None),
+        (4, "ok", None, "recovered"),
+    ]
+    assert deliver(("SEPA", 1, "completed"), ("SEPA", 2, "completed")) == [
+        (0, "ok", 3, None),
+        (3, "active", 4, "opened"),
+        (4, "ok", None, "recovered"),
+    ]
+
+
 def test_every_payment_is_stored_once_and_masked(spark, export, tmp_path):
     payments, expected = stored(export, "payments"), []
     for payment in payments:
