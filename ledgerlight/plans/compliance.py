@@ -7,9 +7,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlight.analyses import aml, audit_trail, data_protection
+from ledgerlight.analyses import aml, audit_trail, customers, data_protection, layering
 from ledgerlight.analyses.data_protection import FREE_TEXT, PERSONAL_TABLES
-from ledgerlight.functions.periods import DAY, YEAR, Period
+from ledgerlight.functions.periods import DAY, HOUR, YEAR, Period
+from ledgerlight.operators.buckets import time_histogram
 from ledgerlight.operators.ordering import numbered, total_order
 from ledgerlight.plans.defaults import AS_OF
 from ledgerlight.runtime import fresh_path
@@ -43,6 +44,13 @@ def audit_gaps(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> Dat
     return audit_trail.coverage_gaps(_events(spark, data_dir), Period.last(30 * DAY, now))
 
 
+def audit_volume_dips(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """Each hour of the last thirty days against the volume expected for its day and time of day."""
+    period = Period.last(30 * DAY, now)
+    hours = time_histogram(_events(spark, data_dir).filter(period.covers()), HOUR, once="event_id")
+    return audit_trail.volume_dips(hours, period)
+
+
 def audit_completeness(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """The number, time span and missing values of all events of the last ninety days."""
     events = _events(spark, data_dir).filter(Period.last(90 * DAY, now).covers())
@@ -73,6 +81,19 @@ def reconcile_sources(spark: SparkSession, data_dir: str, now: datetime = AS_OF)
     return audit_trail.reconcile(_events(spark, data_dir), logs, Period.last(30 * DAY, now))
 
 
+def pair_audit_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All audit events and logged actions, paired one to one, with those that are left over."""
+    logs = read_table(spark, data_dir, "app_logs")
+    return audit_trail.pair_with_logs(_events(spark, data_dir), logs)
+
+
+def aml_layering(
+    spark: SparkSession, data_dir: str, hours: int = 72, min_pct: int = 90
+) -> DataFrame:
+    """The accounts between which money was passed on quickly through others, and where it split."""
+    return layering.layering(read_table(spark, data_dir, "payments"), hours * HOUR, min_pct)
+
+
 def aml_structuring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts that sent several amounts just under the reporting threshold in one week."""
     return aml.structuring(read_table(spark, data_dir, "payments"))
@@ -109,6 +130,11 @@ def verify_consent(spark: SparkSession, data_dir: str) -> DataFrame:
     return data_protection.verify_consent(requests, profiles)
 
 
+def profile_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which value the main fields of each customer's profile had, from when until when, masked."""
+    return customers.profile_history(read_table(spark, data_dir, "customer_profiles"))
+
+
 def overdue_privacy_requests(
     spark: SparkSession, data_dir: str, now: datetime = AS_OF
 ) -> DataFrame:

@@ -38,10 +38,15 @@ def failure_concentration(spark: SparkSession, data_dir: str, now: datetime = AS
 
 
 def failure_course(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
-    """When the last day's failure rate of each payment type rose, and in what shape."""
+    """Every rise of each payment type's failure rate in the last day: its start, shape and end."""
     return failures.failure_course(_payments(spark, data_dir), Period.last(DAY, now))
 
 
+def failure_signatures(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """The combinations of attributes that set the last day's failures apart from its successes."""
+    return failures.failure_signatures(_payments(spark, data_dir), Period.last(DAY, now))
+
+
 def compare_outcomes(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """The last day's failures against its successes, by type and processing time."""
     return failures.compare_outcomes(_payments(spark, data_dir), Period.last(DAY, now))

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.analyses.request_log import with_masked_replies
-from ledgerlight.analyses.terms import DECLINED
-from ledgerlight.functions.periods import DAY
+from ledgerlight.analyses.terms import DECLINED, LATENCY_PERCENTILES
+from ledgerlight.functions.periods import DAY, HOUR
 from ledgerlight.jobs.gateway import Gateway
-from ledgerlight.jobs.requests import Aggregation, term
+from ledgerlight.jobs.requests import Aggregation, Samples, term, words
 from ledgerlight.plans.defaults import ALLOW_LIST, AS_OF
 from ledgerlight.runtime import fresh_path, spread
 from ledgerlight.sources.audit_log import append_audit_log, read_audit_log
@@ -54,11 +54,7 @@ def search_stored_indices(
     spark: SparkSession, data_dir: str, now: datetime = AS_OF, out_dir: str | None = None
 ) -> DataFrame:
     """Store the logs by index, then get a week's errors and their commonest values in one call."""
-    out_dir = out_dir or fresh_path(spark, "log-search")
-    schema = write_indices(read_table(spark, data_dir, "app_logs"), f"{out_dir}/indices")
-    layout = IndexFolders("log_id", schema=schema)
-    gateway = Gateway(spark, f"{out_dir}/indices", f"{out_dir}/audit", ["logs-*"], layout=layout)
-    reply = gateway.search(
+    reply = _stored_logs(spark, data_dir, out_dir).search(
         "logs-app-*,logs-gateway-*",
         term("log_level.keyword", "ERROR"),
         size=100,
@@ -83,6 +79,63 @@ def search_stored_indices(
     )
 
 
+def secure_ranked_search(
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = AS_OF,
+    text: str = "Mailbox full, posting rolled back",
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Store the logs by index, then get the week's errors that are most relevant to a text."""
+    hits = _stored_logs(spark, data_dir, out_dir).search(
+        "logs-app-*,logs-batch-*",
+        term("log_level", "ERROR"),
+        size=500,
+        time_range=7 * DAY,
+        now=now,
+        fields=["source_index", "log_id", "ts", "message"],
+        text=words("message", text),
+    )
+    found = ("source_index", "log_id", "ts", "_score AS score", "message")
+    return hits.selectExpr("position", *found, "redaction_count", "total")
+
+
+def secure_drilldown(
+    spark: SparkSession, data_dir: str, now: datetime = AS_OF, out_dir: str | None = None
+) -> DataFrame:
+    """A day's declined payments by type, error code and hour, with latencies and masked samples."""
+    hours = Aggregation(
+        "time_histogram",
+        width=HOUR,
+        empty=True,
+        percentiles={name: ("processing_time_ms", at) for name, at in LATENCY_PERCENTILES.items()},
+        samples=Samples(["payment_id", "error_message"]),
+    )
+    reply = _gateway(spark, data_dir, out_dir).aggregate(
+        "transactions-*",
+        "payment_type",
+        term("status", *DECLINED),
+        time_range=DAY,
+        now=now,
+        inner={"code": Aggregation("top_terms", "error_code", inner={"hour": hours})},
+    )
+    samples = F.posexplode_outer("hour_samples").alias("place", "sample")
+    with_code = reply.filter(F.isnotnull("code_position")).select("*", samples)
+    return with_code.selectExpr(
+        "position AS type_position",
+        "code_position",
+        "hour_bucket AS hour_start",
+        "nvl(place + 1, 0) AS sample_no",
+        "payment_type",
+        "code_value AS error_code",
+        "total",
+        "doc_count AS type_count",
+        "code_doc_count AS code_count",
+        *(f"hour_{name} AS {name}" for name in ("doc_count", *LATENCY_PERCENTILES)),
+        "sample.*",
+    )
+
+
 def discover_indices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each cluster's fifty largest allowed indices, with their fields as ``path:type``."""
     indices = _gateway(spark, data_dir, out_dir).discover()
@@ -133,3 +186,10 @@ def write_audit_log(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def _gateway(spark: SparkSession, data_dir: str, audit_path: str | None) -> Gateway:
     return Gateway(spark, data_dir, audit_path or fresh_path(spark, "audit-log"), ALLOW_LIST)
+
+
+def _stored_logs(spark: SparkSession, data_dir: str, out_dir: str | None) -> Gateway:
+    out_dir = out_dir or fresh_path(spark, "log-search")
+    schema = write_indices(read_table(spark, data_dir, "app_logs"), f"{out_dir}/indices")
+    layout = IndexFolders("log_id", schema=schema)
+    return Gateway(spark, f"{out_dir}/indices", f"{out_dir}/audit", ["logs-*"], layout=layout)

@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlight.functions.periods import DAY, HOUR, Period
 from ledgerlight.jobs.compliance_audit import run_audit
+from ledgerlight.jobs.cross_check import cross_check
 from ledgerlight.jobs.failed_payments import investigate_failed_payments
 from ledgerlight.jobs.slowdown import assess_slowdown, investigate_slowdown
 from ledgerlight.plans.defaults import AS_OF
 from ledgerlight.runtime import fresh_path
 from ledgerlight.sources.tables import read_table, table_path
 
+CARDHOLDER_DATA = "startswith(resource, 'cardholder')"
+
 
 def failed_payment_investigation(
     spark: SparkSession,
@@ -33,7 +36,7 @@ def compliance_audit(
     data_dir: str,
     now: datetime = AS_OF,
     days: int = 30,
-    scope: str = "startswith(resource, 'cardholder')",
+    scope: str = CARDHOLDER_DATA,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Thirty days of access to cardholder data, checked for completeness and against the logs."""
@@ -44,10 +47,32 @@ def compliance_audit(
         scope,
         Period.last(days * DAY, now),
         out_dir or fresh_path(spark, "compliance-audit"),
+        spans_path=table_path(data_dir, "apm_spans"),
     )
     return findings["summary"]
 
 
+def corroborate_access(
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = AS_OF,
+    days: int = 30,
+    scope: str = CARDHOLDER_DATA,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Whether logs or traces confirm each access to cardholder data of the last thirty days."""
+    findings = cross_check(
+        spark,
+        table_path(data_dir, "audit_events"),
+        scope,
+        Period.last(days * DAY, now),
+        out_dir or fresh_path(spark, "cross-check"),
+        logs_path=table_path(data_dir, "app_logs"),
+        spans_path=table_path(data_dir, "apm_spans"),
+    )
+    return findings["verdicts"]
+
+
 def performance_investigation(
     spark: SparkSession,
     data_dir: str,

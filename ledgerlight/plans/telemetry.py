@@ -7,9 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlight.analyses import error_messages, telemetry, traces
-from ledgerlight.functions.periods import HOUR, MINUTE, Period
-from ledgerlight.operators import series
+from ledgerlight.functions.periods import DAY, HOUR, MINUTE, Period
+from ledgerlight.jobs.critical_paths import explain_trace_lengths
+from ledgerlight.operators import segmentation, series
 from ledgerlight.plans.defaults import AS_OF
+from ledgerlight.runtime import fresh_path
 from ledgerlight.sources.tables import read_table
 
 INCIDENT_WINDOW = 6 * HOUR
@@ -21,6 +23,30 @@ def correlate_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return telemetry.correlate_sources(_spans(spark, data_dir), logs, payments)
 
 
+def signal_lead_lag(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """Which of slow spans, log errors, warnings and failed payments moved first in the last day."""
+    logs, payments = _logs(spark, data_dir), read_table(spark, data_dir, "payments")
+    return telemetry.lead_and_lag(_spans(spark, data_dir), logs, payments, Period.last(DAY, now))
+
+
+def detect_incidents(spark: SparkSession, data_dir: str, minutes: int = 5) -> DataFrame:
+    """Every slowdown of every dependency on record, with its normal level, shape and end."""
+    latency = telemetry.latency_series(_spans(spark, data_dir), "dependency", minutes * MINUTE)
+    return telemetry.slowdowns(latency, "dependency")
+
+
+def latency_levels(spark: SparkSession, data_dir: str, minutes: int = 5) -> DataFrame:
+    """Each service's latency as steady stretches, whose rises and falls point to deployments."""
+    latency = telemetry.latency_series(_spans(spark, data_dir), "service", minutes * MINUTE)
+    levels = segmentation.levels(latency, "avg_ms", ["service"], weight="calls", scale="log")
+    return levels.withColumnsRenamed({"level": "avg_ms", "change": "change_ms"})
+
+
+def latency_cycles(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """The dependencies whose latency truly oscillated in the last two days, and their periods."""
+    return telemetry.latency_cycles(_spans(spark, data_dir), Period.last(2 * DAY, now))
+
+
 def detect_onset(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """When each dependency began to slow down in the last six hours, and whether it still is."""
     period = Period.last(INCIDENT_WINDOW, now)
@@ -39,7 +65,7 @@ def classify_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def slowdown_course(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
-    """When each service's latency moved to a higher level, judged on twelve hours as a whole."""
+    """Every rise of each service's latency in the last twelve hours: its start, shape and end."""
     cells = telemetry.latency_cells(_spans(spark, data_dir), Period.last(INCIDENT_WINDOW, now))
     return telemetry.slowdown_course(cells)
 
@@ -76,6 +102,14 @@ def latency_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return traces.attribute_latency(_spans(spark, data_dir))
 
 
+def trace_critical_paths(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """The spans that decide each trace's length. A ranking of dependencies is written with them."""
+    out_dir = out_dir or fresh_path(spark, "critical-paths")
+    return explain_trace_lengths(_spans(spark, data_dir), out_dir)["spans"]
+
+
 def service_dependency_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """All that each service depends on, directly or not."""
     return traces.dependency_map(_spans(spark, data_dir))

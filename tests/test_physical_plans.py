@@ -74,7 +74,9 @@ def test_python_runs_once_per_row_and_through_arrow(plan_of, name):
     assert count("ArrowEvalPython", plan) == 1 and count("BatchEvalPython", plan) == 0
 
 
-@pytest.mark.parametrize("name", ["payment_journey", "trace_call_trees"])
+@pytest.mark.parametrize(
+    "name", ["payment_journey", "trace_call_trees", "pair_audit_logs", "profile_change_history"]
+)
 def test_ordinary_groups_are_shuffled_once(plan_of, name):
     assert count("Exchange", plan_of(name)) == 1
 
@@ -88,7 +90,8 @@ def test_groups_are_cut_down_ahead_of_the_shuffle(plan_of, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["replay_searches", "validate_query_fields", "verify_erasure", "throughput", "limit_capped"],
+    ["replay_searches", "validate_query_fields", "verify_erasure", "throughput", "limit_capped"]
+    + ["signal_lead_lag", "audit_volume_dips"],
 )
 def test_no_join_pairs_everything(plan_of, name):
     assert not re.search("CartesianProduct|NestedLoopJoin", plan_of(name))
