@@ -3,7 +3,7 @@
 A turn is written ``<s>role<|says|>parts</s>``, with a line feed between its parts. An attachment
 becomes a placeholder such as ``<|image_2|>``, numbered through the conversation. Control strings
 in a text get a backslash after their first character, which ``unescape`` takes out again. All of
-it is Spark SQL expressions, behind one shuffle.
+it is Spark SQL expressions, and texts are shuffled once.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from ledgerlight.functions.columns import ColumnOrName, column
-from ledgerlight.llm.documents import excerpts, whole_text
+from ledgerlight.llm.documents import excerpts, sized, whole_text
+from ledgerlight.runtime import written
 
 TURN_START, ROLE_END, TURN_END = "<s>", "<|says|>", "</s>"
 
@@ -105,46 +106,96 @@ def format_conversations(
     content: str = "text",
     visitor: PartVisitor = PartVisitor(),
     trained_roles: Sequence[str] = ("assistant",),
-    turns_per_example: int = 1_000,
+    turns_per_segment: int = 1_000,
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``content``, a text or an array of parts.
 
-    Returns ``conv_id``, ``example``, ``text``, ``loss_spans`` (the text parts of the trained
-    roles), ``attachments`` (type, URI, turn, span and tokens of each placeholder) and
-    ``expanded_tokens`` (of all parts, and four for the marks of each turn). An example is a
-    conversation's turns whose numbers lie in one block of ``turns_per_example``, so a giant
-    conversation is split over tasks. Turns with a null or negative number belong to the first
-    example.
+    A conversation is one example. Returns ``conv_id``, ``segment``, ``offset``, ``text``,
+    ``loss_spans`` (the text parts of the trained roles), ``attachments`` (type, URI, turn, span and
+    tokens of each placeholder), their sum as ``attachment_tokens``, and ``estimated_text_tokens``
+    (from the size of the texts, and four for the marks of each turn).
+
+    A conversation of up to ``turns_per_segment`` turns is a single row, however its turns are
+    numbered. A longer one may be stored in several, so that no task holds all of it. Their texts in
+    the order of ``segment`` are the example: placeholders are numbered through, and spans count
+    from the row's ``offset`` in it.
 
     Turns go by ``turn``, nulls last, then by role and content. A repeated row is said twice. A null
     role, text, part or list of parts is empty. Rows with a null ``conv_id`` are one conversation.
     Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
-    example = F.greatest(F.floor(F.col("turn") / turns_per_example), F.lit(0))
-    keys = ["conv_id", "example"]
-    in_example = Window.partitionBy(*keys)
-    turns = messages.select(
-        "conv_id",
-        example.cast("bigint").alias("example"),
-        "turn",
-        whole_text("role").alias("role"),
-        _parts(messages, content).alias("parts"),
-    ).withColumn(
-        "place", F.row_number().over(in_example.orderBy(F.asc_nulls_last("turn"), "role", "parts"))
+    block = F.struct("conv_id", F.floor(F.col("turn") / turns_per_segment).alias("number"))
+    said = [whole_text("role").alias("role"), _parts(messages, content).alias("parts")]
+    turns = messages.select(block.alias("block"), "turn", *said)
+    segments = sized(written(_segments(turns, visitor, turns_per_segment)))
+
+    def rendered(how: str) -> DataFrame:
+        planned = turns.join(segments, "block", how).fillna(0, ["segment", "earlier_placeholders"])
+        keyed = planned.withColumn("key", F.struct("block.conv_id", "segment"))
+        return _render(keyed, visitor, trained_roles)
+
+    earlier = Window.partitionBy("key.conv_id").orderBy("key.segment")
+    lengths = rendered("inner").select("key", F.length("text").alias("size"))
+    offsets = lengths.select("key", (F.sum("size").over(earlier) - F.col("size")).alias("offset"))
+    examples = rendered("left")
+    return (
+        examples.join(sized(written(offsets)), "key", "left")
+        .fillna({"offset": 0})
+        .select("key.*", "offset", *examples.columns[1:])
+    )
+
+
+def read_turns(text: ColumnOrName = "text") -> Column:
+    """Read a formatted text back into an array of ``struct<role, text>``."""
+
+    def read(turn: Column) -> Column:
+        role = F.substr(F.substring_index(turn, ROLE_END, 1), F.lit(len(TURN_START) + 1))
+        said = F.substring_index(turn, ROLE_END, -1)
+        return F.struct(unescape(role).alias("role"), unescape(said).alias("text"))
+
+    turns = F.split(column(text), re.escape(TURN_END))
+    return F.transform(F.filter(turns, lambda turn: turn != ""), read)
+
+
+def trained_texts(text: ColumnOrName = "text", spans: ColumnOrName = "loss_spans") -> Column:
+    """The unescaped texts under the loss mask, in order."""
+    return F.transform(excerpts(column(text), column(spans)), lambda part: unescape(part))
+
+
+def _segments(turns: DataFrame, visitor: PartVisitor, turns_per_segment: int) -> DataFrame:
+    """For the blocks of turn numbers of each long conversation, their ``segment``."""
+    attachments = F.filter("parts", lambda part: visitor.visit(part)["placeholder"].isNotNull())
+    whole = Window.partitionBy("block.conv_id")
+    in_order = whole.orderBy(F.asc_nulls_last("block.number"))
+    turns_before, placeholders_before = (F.sum(n).over(in_order) - F.col(n) for n in ("n", "shown"))
+    in_segment = Window.partitionBy("block.conv_id", "segment")
+    return (
+        turns.groupBy("block")
+        .agg(F.count("*").alias("n"), F.sum(F.size(attachments)).alias("shown"))
+        .withColumn("filled", F.floor(turns_before / turns_per_segment))
+        .withColumn("shown", placeholders_before)
+        .withColumn("segment", F.dense_rank().over(whole.orderBy("filled")) - 1)
+        .withColumn("is_long", F.max("segment").over(whole) > 0)
+        .filter("is_long")
+        .select("block", "segment", F.min("shown").over(in_segment).alias("earlier_placeholders"))
     )
+
+
+def _render(turns: DataFrame, visitor: PartVisitor, trained_roles: Sequence[str]) -> DataFrame:
+    in_segment = Window.partitionBy("key")
+    place = F.row_number().over(in_segment.orderBy(F.asc_nulls_last("turn"), "role", "parts"))
     parts = (
-        turns.withColumn("n_parts", F.size("parts"))
-        .select(
-            *keys, "turn", "role", "place", "n_parts", F.posexplode("parts").alias("nth", "part")
-        )
+        turns.withColumns({"place": place, "n_parts": F.size("parts")})
+        .select("*", F.posexplode("parts").alias("nth", "part"))
         .withColumn("visited", visitor.visit(F.col("part")))
         .select("*", "visited.*")
     )
 
-    so_far = in_example.orderBy("place", "nth")
+    so_far = in_segment.orderBy("place", "nth")
     placeholder, nth = F.col("placeholder"), F.col("nth")
     header = F.concat(F.lit(TURN_START), escape(F.col("role")), F.lit(ROLE_END))
-    numbered = F.format_string("<|%s_%d|>", placeholder, F.count(placeholder).over(so_far))
+    number = F.col("earlier_placeholders") + F.count(placeholder).over(so_far)
+    numbered = F.format_string("<|%s_%d|>", placeholder, number)
     said = F.when(placeholder.isNull(), escape(whole_text("part.text")))
     rendered = parts.withColumns(
         {
@@ -163,31 +214,16 @@ def format_conversations(
 
     is_trained = placeholder.isNull() & F.col("role").isin(*trained_roles)
     attachment = F.struct(placeholder.alias("type"), "part.uri", "turn", "start", "end", "tokens")
-    return placed.groupBy(*keys).agg(
+    attached = F.sum(F.when(placeholder.isNotNull(), F.col("tokens")).otherwise(0))
+    return placed.groupBy("key").agg(
         F.array_join(in_order(piece), "").alias("text"),
         in_order(F.struct("start", "end"), is_trained).alias("loss_spans"),
         in_order(attachment, placeholder.isNotNull()).alias("attachments"),
-        (F.sum("tokens") + 4 * F.max("place").cast("bigint")).alias("expanded_tokens"),
+        attached.alias("attachment_tokens"),
+        (F.sum("tokens") - attached + 4 * F.max("place")).alias("estimated_text_tokens"),
     )
 
 
-def read_turns(text: ColumnOrName = "text") -> Column:
-    """Read a formatted text back into an array of ``struct<role, text>``."""
-
-    def read(turn: Column) -> Column:
-        role = F.substr(F.substring_index(turn, ROLE_END, 1), F.lit(len(TURN_START) + 1))
-        said = F.substring_index(turn, ROLE_END, -1)
-        return F.struct(unescape(role).alias("role"), unescape(said).alias("text"))
-
-    turns = F.split(column(text), re.escape(TURN_END))
-    return F.transform(F.filter(turns, lambda turn: turn != ""), read)
-
-
-def trained_texts(text: ColumnOrName = "text", spans: ColumnOrName = "loss_spans") -> Column:
-    """The unescaped texts under the loss mask, in order."""
-    return F.transform(excerpts(column(text), column(spans)), lambda part: unescape(part))
-
-
 def _units(size: Column, unit: int) -> Column:
     return F.greatest(F.ceil(size / unit), F.lit(1))
 

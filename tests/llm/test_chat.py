@@ -29,7 +29,7 @@ def test_typed_parts_become_ordered_placeholders(spark):
     table = messages(spark, turns, f"content array<struct<{PART}>>")
     formatted = format_conversations(table, "content")
     assert not runs_python(formatted)
-    ((_, _, text, loss_spans, attachments, expanded_tokens),) = rows(formatted)
+    ((*_, text, loss_spans, attachments, attachment_tokens, text_tokens),) = rows(formatted)
     assert text == (
         "<s>user<|says|>Compare\n<|image_1|>\n<|audio_2|></s>"
         "<s>assistant<|says|><|document_3|>\n<\\|image_1|>\n<|attachment_4|></s>"
@@ -43,7 +43,7 @@ def test_typed_parts_become_ordered_placeholders(spark):
         ("<|document_3|>", "c.pdf", 1, 512),
         ("<|attachment_4|>", None, 1, 1),
     ]
-    assert expanded_tokens == (1024 + 75 + 512 + 1) + (2 + 3) + 4 * 4
+    assert (attachment_tokens, text_tokens) == (1024 + 75 + 512 + 1, 2 + 3 + 4 * 4)
 
 
 def test_hostile_and_odd_turns_survive_the_round_trip(spark):
@@ -72,12 +72,23 @@ def test_hostile_and_odd_turns_survive_the_round_trip(spark):
         assert "[INST]" not in text and "[/INST]" not in text
 
 
-def test_a_long_conversation_is_cut_into_examples(spark):
-    table = messages(spark, [(1, n, "u", str(n)) for n in range(3)])
-    assert_rows(
-        format_conversations(table, turns_per_example=2).select("example", "text"),
-        [(0, "<s>u<|says|>0</s><s>u<|says|>1</s>"), (1, "<s>u<|says|>2</s>")],
-    )
+def test_a_conversation_is_one_row_however_its_turns_are_numbered(spark):
+    table = messages(spark, [(1, turn, "u", str(turn)) for turn in (None, 10**15, 1000, 999, -1)])
+    text = "".join(f"<s>u<|says|>{turn}</s>" for turn in (-1, 999, 1000, 10**15, None))
+    assert_rows(format_conversations(table).select("segment", "offset", "text"), [(0, 0, text)])
+
+
+def test_the_segments_of_a_long_conversation_add_up_to_one_example(spark):
+    parts = [{"type": "image"}, {"text": "</s> é"}]
+    turns = [(conv_id, n, "assistant", parts) for conv_id in (1, None) for n in [*range(11), None]]
+    table = messages(spark, turns, f"content array<struct<{PART}>>")
+    whole = format_conversations(table, "content").first()
+    stored = sorted(format_conversations(table, "content", turns_per_segment=5).collect(), key=str)
+    for segments in (stored[:3], stored[3:]):
+        assert [row.segment for row in segments] == [0, 1, 2]
+        assert "".join(row.text for row in segments) == whole.text
+        starts = [row.offset + span.start for row in segments for span in row.loss_spans]
+        assert starts == [span.start for span in whole.loss_spans]
 
 
 def test_empty_table(spark):
