@@ -9,6 +9,8 @@ All of it is Spark SQL expressions, and texts are read once and never shuffled.
 
 from __future__ import annotations
 
+from itertools import count, islice
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,27 +29,28 @@ FORMATS = {
 }
 
 # What else may be an identifier: groups of digits, an address with "at" and "dot" spelled out, or
-# a token with a digit or an at sign in it.
+# a token of six characters or more with a digit or an at sign in it.
 IDENTIFIER = (
     r"(?<![\p{L}\p{N}._@/+-])(?:\(?[0-9][0-9\x20().-]{5,}[0-9](?![\p{L}\p{N}])"
     r"|[\w.+-]++\x20?[\[(]at[\])]\x20?[\w-]++(?:(?:\.|\x20?[\[(]dot[\])]\x20?)[\w-]++)++"
-    r"|[\p{L}._/+-]*+[0-9@][\p{L}\p{N}._@/+-]*(?<![._@/+-]))"
+    r"|(?=[\p{L}\p{N}._@/+-]{5}[._@/+-]*+[\p{L}\p{N}])"
+    r"[\p{L}._/+-]*+[0-9@][\p{L}\p{N}._@/+-]*(?<![._@/+-]))"
 )
 
 _CANDIDATE = ""
-_MIN_IDENTIFIER_CHARS = 6
 _CONTEXT_CHARS = 48
 _CONTEXT_TOKEN = r"[\p{L}\p{N}]+|\S"
 
 # Each pattern is taken to have this many further values of no kind, so a few seeds prove little.
 _DOUBT = 2
+_CONFIDENCE = "decimal(5, 4)"
 
 
 def find_personal_data(
     docs: DataFrame,
     seeds: DataFrame | None = None,
     min_confidence: float = 0.6,
-    max_hops: int = 5,
+    max_hops: int | None = None,
     identifier: str = IDENTIFIER,
 ) -> DataFrame:
     """Return each document's ``doc_id``, ``spans`` and ``row_key``.
@@ -56,9 +59,8 @@ def find_personal_data(
     ``discovered``. Per kind, the leftmost matches of ``FORMATS`` that do not overlap are taken, and
     kept if they are valid: parts of an IP address up to 255, cards of 12 to 19 digits that pass
     Luhn, phones of 9 to 15 digits. ``seeds`` may name further known ``(kind, value)`` pairs. A
-    discovered span matches ``identifier``, has six characters or more, overlaps no format's span,
-    and its value lies within ``max_hops`` confident patterns of a seed. Spans are sorted by start,
-    then by kind.
+    discovered span matches ``identifier``, overlaps no format's span, and a chain of confident
+    patterns leads to its value from a seed. Spans are sorted by start, then by kind.
 
     Every input row gives one row, also if it is repeated or its id is null. Null and empty texts
     have no spans. Copies of a text add nothing to the confidence of its patterns. Texts of any
@@ -96,37 +98,39 @@ def mask_personal_data(docs: DataFrame, found: DataFrame, marker: str = "[PERSON
 
 
 def score_graph(
-    edges: DataFrame, seeds: DataFrame, min_confidence: float = 0.6, max_hops: int = 5
+    edges: DataFrame, seeds: DataFrame, min_confidence: float = 0.6, max_hops: int | None = None
 ) -> DataFrame:
     """Spread the kinds of ``(kind, value)`` seeds over distinct ``(pattern, value)`` edges.
 
-    Returns ``value``, ``kind`` and ``confidence``, which is 1 for a seed. Between equally confident
-    kinds the last by name wins. Scoring ends early once a hop reaches no new value.
+    Returns ``value``, ``confidence``, which is 1 for a seed, and ``kind``. Between equally
+    confident kinds the last by name wins. Scoring goes on until no confidence changes, unless
+    ``max_hops`` is given. It always ends, since confidences have four decimals and those of a kind
+    can only rise.
     """
     degrees = written(edges.groupBy("pattern").agg(F.count("*").alias("degree")))
-    seeds = written(
-        seeds.groupBy("value").agg(F.lit(1.0).alias("confidence"), F.max("kind").alias("kind"))
-    )
-    values, n_values = seeds, seeds.count()
-    for _ in range(max_hops):
-        confidence = (F.col("support") / (F.col("degree") + _DOUBT)).cast("double")
+    certain = F.lit(1).cast(_CONFIDENCE).alias("confidence")
+    values = seeds = written(seeds.groupBy("value").agg(F.max("kind").alias("kind"), certain))
+    confidence = (F.col("support") / (F.col("degree") + _DOUBT)).cast(_CONFIDENCE)
+    total = None
+    for _ in islice(count(), max_hops):
         patterns = written(
             edges.join(values, "value")
             .groupBy("pattern", "kind")
-            .agg(F.sum(F.col("confidence").cast("decimal(8, 6)")).alias("support"))
+            .agg(F.sum("confidence").alias("support"))
             .join(degrees, "pattern")
-            .select("pattern", confidence.alias("confidence"), "kind")
+            .select("pattern", "kind", confidence.alias("confidence"))
             .filter(F.col("confidence") >= min_confidence)
         )
-        values = written(
-            seeds.unionByName(edges.join(patterns, "pattern").drop("pattern"))
-            .groupBy("value")
-            .agg(F.max(F.struct("confidence", "kind")).alias("best"))
-            .select("value", "best.*")
-        )
-        if n_values == (n_values := values.count()):
+        if total == (total := patterns.agg(F.sum("confidence")).first()[0]):
             break
-    return values
+        reached = (
+            edges.join(patterns, "pattern")
+            .groupBy("value", "kind")
+            .agg(F.max("confidence").alias("confidence"))
+        )
+        values = written(seeds.unionByName(reached.join(seeds, "value", "left_anti")))
+    best = F.max(F.struct(F.col("confidence").cast("double").alias("confidence"), "kind"))
+    return values.groupBy("value").agg(best.alias("best")).select("value", "best.*")
 
 
 def _matches(text: Column, kind: str, pattern: str) -> Column:
@@ -186,8 +190,7 @@ def _is_valid(kind: Column, value: Column) -> Column:
         F.when(kind == "ip", F.forall(F.split(value, r"\."), lambda n: n.try_cast("int") <= 255))
         .when(kind == "card", F.length(digits).between(12, 19) & passes_luhn)
         .when(kind == "phone", F.length(digits).between(9, 15))
-        .when(kind == "email", value.isNotNull())
-        .otherwise(F.length(value) >= _MIN_IDENTIFIER_CHARS)
+        .otherwise(value != "")
     )
 
 

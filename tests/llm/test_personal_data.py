@@ -8,9 +8,12 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from collections import Counter
+
+import pytest
 
 from ledgerlight.llm import personal_data
-from ledgerlight.llm.personal_data import find_personal_data, mask_personal_data
+from ledgerlight.llm.personal_data import find_personal_data, mask_personal_data, score_graph
 from ledgerlight.llm.reports import personal_data_spans
 from ledgerlight.runtime import local_table, written
 from tests.llm.corpus import ODD_ROWS, documents, runs_python
@@ -115,6 +118,37 @@ def test_patterns_discover_unseen_identifiers_over_two_hops(spark):
     assert discovered() == near | {("phone", "555-0199")}
 
 
+def test_scores_equal_a_plain_fixed_point_over_many_hops(spark):
+    """Each pattern knows all values that the one before it reached, and adds one."""
+    edges = [(f"p{hop}", f"v{n}") for hop in range(8) for n in range(4 + hop)]
+    edges += [("mixed", value) for value in ("v0", "v10", "w0", "w1", "w2", "w3", "w4", "w5", "x")]
+    seeds = {**{f"v{n}": "phone" for n in range(3)}, **{f"w{n}": "card" for n in range(6)}}
+    degrees, known = Counter(pattern for pattern, _ in edges), dict.fromkeys(seeds.items(), 1.0)
+    for _ in range(200):
+        for kind in ("phone", "card"):
+            support = Counter()
+            for pattern, value in edges:
+                support[pattern] += known.get((value, kind), 0) / (degrees[pattern] + 2)
+            for pattern, value in edges:
+                if support[pattern] >= 0.49 and value not in seeds:
+                    known[value, kind] = max(known.get((value, kind), 0), support[pattern])
+    ranked = sorted((confidence, kind, value) for (value, kind), confidence in known.items())
+    expected = {value: (pytest.approx(score, abs=2e-4), kind) for score, kind, value in ranked}
+
+    graph = local_table(spark, edges, "pattern string, value string")
+    given = local_table(spark, seeds.items(), "value string, kind string")
+    scored = score_graph(graph, given, min_confidence=0.49)
+    assert {value: tuple(rest) for value, *rest in rows(scored)} == expected
+    assert {"v9", "x"} <= expected.keys()
+
+
+def test_a_callers_own_identifiers_may_be_short(spark):
+    texts = [(n, f"my pin is {n}00") for n in range(10)]
+    seeds = local_table(spark, [("pin", f"{n}00") for n in range(9)], "kind string, value string")
+    found = find_personal_data(documents(spark, texts), seeds, max_hops=1, identifier="[0-9]{3}")
+    assert dict(spans_of(found, True))[9] == [("pin", 10, 13)]
+
+
 def test_masking_covers_overlapping_and_discovered_spans(spark, either_path):
     known = [(n, f"é mail to user{n}@example.test") for n in range(9)]
     spelled = [(None, "é mail to ada [at] example (dot) test"), (9, "+4111 1111 1117 or 1.2.3.4")]
