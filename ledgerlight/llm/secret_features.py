@@ -11,9 +11,17 @@ from collections.abc import Container, Iterator
 from itertools import pairwise, product
 from typing import NamedTuple
 
+_BASE64, _GAP = "[A-Za-z0-9+/=]", r"(?:\s|\\[nr])"
+_NAME = r"""(?i:key|token|secret|pass|pwd|credential)[\w.-]{0,64}["']?[ \t]*(?::=|=>|[:=])"""
+_VALUE = r"""["']?([^\s"',;]+)"""
+
 # The published formats of some credentials.
 KNOWN_FORMATS = {
-    "private_key": r"-----BEGIN [A-Z ]*PRIVATE KEY-----[\w+/=\s\\]+(?:-----END [A-Z ]+-----)?",
+    "private_key": (
+        r"-----BEGIN [A-Z ]*PRIVATE KEY[A-Z ]*-----"
+        rf"(?:{_GAP}+(?:Proc-Type|DEK-Info): [\w,-]+)*(?:{_GAP}*{_BASE64}{{20,}})+"
+        rf"(?:(?:{_GAP}+{_BASE64}+)?{_GAP}*-----END [A-Z ]+-----|{_GAP}+{_BASE64}*=)?"
+    ),
     "aws_access_key": r"\b(?:AKIA|ASIA)[A-Z0-9]{16}\b",
     "github_token": r"\b(?i:gh[opsur]|github_pat)_\w{30,}",
     "slack_token": r"\b(?i:xox[abprs])-[\w-]{10,}",
@@ -22,14 +30,12 @@ KNOWN_FORMATS = {
     "web_token": r"\beyJ[\w-]{8,}(?:\.[\w-]+){0,2}",
 }
 
-# All rules, in the order in which they are tried. The group of a rule is its candidate.
+# All rules, the most telling first. The group of a rule is its candidate.
 RULES = {
     **{name: f"({pattern})" for name, pattern in KNOWN_FORMATS.items()},
-    "url_password": r"://[^\s:/@]+:([^\s/@]{4,})@",
-    "assignment": (
-        r"[\w+/-]*(?i:key|token|secret|password|passwd|pwd|credentials?)"
-        r"""["']?[ \t]*[:=]>?[ \t]*["']?([^\s"',;]{8,})"""
-    ),
+    "url_password": r"://[^\s:/@]+:([^\s/@]+)@",
+    "assignment": _NAME + _VALUE,
+    "spaced_assignment": rf"{_NAME}[ \t]+(?={_VALUE})",
     "opaque_string": r"([\w+/-]{20,}={0,2})",
 }
 
@@ -40,14 +46,17 @@ PATH_WORDS = (
     set("lock sum vendor dist static assets changelog".split()),
 )
 NEIGHBOUR_WORDS = (
-    set("key apikey token secret password passwd pwd credentials bearer".split()),
+    set("key apikey token secret pass password passphrase passwd pwd credentials bearer".split()),
     set("commit sha md hash digest checksum integrity etag uuid id base".split()),
     set("example sample dummy fake placeholder public".split()),
 )
 
-ANY_RULE = "|".join(RULES.values())
+# Matches every text that has a candidate, in a syntax that has no look-ahead.
+ANY_RULE = "|".join(RULES.values()).replace("(?=", "(?:")
 
-_ANY_RULE = re.compile(ANY_RULE, re.ASCII)
+_RULES = {name: re.compile(pattern, re.ASCII) for name, pattern in RULES.items()}
+_KNOWN_FORMAT = re.compile("|".join(KNOWN_FORMATS.values()), re.ASCII)
+_ASSIGNED = re.compile(rf"""{_NAME}[ \t]*["']?\Z""", re.ASCII)
 _WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _CLASSES = {
     **dict.fromkeys(string.ascii_lowercase, "a"),
@@ -72,10 +81,14 @@ class Candidate(NamedTuple):
 
 
 def candidates(text: str) -> Iterator[Candidate]:
-    """The leftmost matches of the rules, which never overlap. A plain word is not opaque."""
-    rules = list(RULES)
-    for match in _ANY_RULE.finditer(text):
-        rule, (start, end) = rules[match.lastindex - 1], match.span(match.lastindex)
+    """The matches of each rule on its own, by start, so that no false alarm can hide a secret.
+
+    They may overlap. A span that several rules find goes to the first. A plain word is not opaque.
+    """
+    spans = {
+        match.span(1): rule for rule in reversed(_RULES) for match in _RULES[rule].finditer(text)
+    }
+    for (start, end), rule in sorted(spans.items()):
         value = text[start:end]
         if rule != "opaque_string" or not _WORD.fullmatch(value):
             before = text[max(0, start - _CONTEXT_CHARS) : start].rpartition("\n")[2]
@@ -91,11 +104,10 @@ def features(
     transitions = Counter(pairwise(_CLASSES.get(character, "-") for character in value))
     leading, trailing, folders = _words(before)[-3:], _words(after)[:2], _words(path)
     buckets = {zlib.crc32(word.encode()) % _WORD_BUCKETS for word in leading + trailing}
-    own_rule = _ANY_RULE.match(value)
     return [
         len(value),
         -sum(n / size * math.log2(n / size) for n in Counter(value).values()),
-        float(own_rule is not None and own_rule.lastindex <= len(KNOWN_FORMATS)),
+        float(_KNOWN_FORMAT.match(value) is not None),
         *(transitions[pair] / steps for pair in product("aA0-", repeat=2)),
         sum(n for (left, right), n in transitions.items() if left != right) / steps,
         sum(0 <= ord(right) - ord(left) <= 1 for left, right in pairwise(value)) / steps,
@@ -106,6 +118,7 @@ def features(
             for words in NEIGHBOUR_WORDS
             for side in (leading[-1:], leading, trailing)
         ),
+        float(_ASSIGNED.search(before) is not None),
         float(before.endswith(":") and after.startswith("@")),
         *(float(bucket in buckets) for bucket in range(_WORD_BUCKETS)),
     ]

@@ -177,7 +177,7 @@ def redact_secrets(
     length: str | None = None,
     marker: str = "[SECRET]",
 ) -> DataFrame:
-    """All rows and columns, with ``marker`` in place of each secret in ``text``.
+    """All rows and columns, with a ``marker`` for each secret in ``text``, or overlapping ones.
 
     ``length`` names a column that is to follow the length of a redacted text. Rows without a secret
     stay exactly as they are. Rows with the same id and text are redacted alike, whatever their

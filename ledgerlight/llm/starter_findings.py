@@ -25,7 +25,11 @@ CODE_WORDS = (
     "your"
 ).split()
 
-_SECRET_NAMES = "token api_key secret password access_token client_secret authToken DB_PASSWORD"
+_SECRET_NAMES = (
+    "token api_key secret password access_token client_secret authToken DB_PASSWORD SMTP_PASS pwd "
+    "passphrase API_TOKEN_LIVE secret_value STORAGE_SECRET_ACCESS_KEY private_key_base64"
+)
+_SETTING_NAMES = "key keys keyboard passage passed max_tokens token_type sort_key password token"
 _DIGEST_NAMES = "commit sha256 md5 checksum digest etag integrity request_id uuid public_key hash"
 _ASSIGNMENTS = ('{} = "{}"', "{}={}", "{}: {}", '"{}": "{}",', "{} = '{}'", "{} is {}")
 _LIVE_PATHS = (".env", "config/settings.py", "deploy/prod.yml", "src/client.js", "", "", "")
@@ -35,22 +39,26 @@ _HEX, _ALPHANUMERIC = digits + "abcdef", ascii_letters + digits
 
 
 def starter_findings(
-    spark: SparkSession, words: Sequence[str] = CODE_WORDS, n_lines: int = 3_000
+    spark: SparkSession, words: Sequence[str] = CODE_WORDS, n_lines: int = 4_000
 ) -> DataFrame:
     """The candidates in made-up lines, half of them secrets, amid prose made of ``words``."""
     dice, rows = random.Random(0), []
     for number in range(n_lines):
         is_secret = number % 2 == 0
-        statement = _secret(dice) if is_secret else _false_alarm(dice, words)
+        statement, secret = _secret(dice) if is_secret else (_false_alarm(dice, words), None)
         before, after = (dice.choices(words, k=dice.choice([0, 3, 3])) for _ in range(2))
         line = " ".join([*before, statement, *after])
         path = dice.choice(_LIVE_PATHS * (4 if is_secret else 2) + _OTHER_PATHS)
+        start = line.index(secret) if is_secret else len(line)
         for found in candidates(line.upper() if dice.random() < 0.08 else line):
-            rows.append((found.value, found.before, found.after, path, is_secret))
+            holds_secret = start < found.end and found.start < start + len(secret)
+            rows.append((found.value, found.before, found.after, path, holds_secret))
     return local_table(spark, rows, FINDING_SCHEMA)
 
 
-def _secret(dice: random.Random) -> str:
+def _secret(dice: random.Random) -> tuple[str, str]:
+    """A statement, and the secret in it."""
+
     def noise(*lengths: int, alphabet: str = _ALPHANUMERIC) -> str:
         return "".join(dice.choices(alphabet, k=dice.choice(lengths)))
 
@@ -63,19 +71,27 @@ def _secret(dice: random.Random) -> str:
         f"eyJ{noise(33)}.eyJ{noise(40, 90)}.{noise(43)}",
     ]
     unnamed = [
-        f"-----BEGIN PRIVATE KEY-----\n{noise(64, 256)}\n-----END PRIVATE KEY-----",
-        f"postgres://app:{noise(10, 16, 24)}@db.example.com/main",
-        f"Authorization: Bearer {noise(32, 40, 64)}",
+        ("{}", f"-----BEGIN PRIVATE KEY-----\n{noise(64, 256)}\n-----END PRIVATE KEY-----"),
+        ("{}", f"-----BEGIN RSA PRIVATE KEY-----\n{noise(64)}\n{noise(24, 64)}"),
+        ("postgres://app:{}@db.example.com/main", noise(10, 16, 24)),
+        ("Authorization: Bearer {}", noise(32, 40, 64)),
+        *(("{}", secret) for secret in recognisable),
     ]
+    classes = (ascii_lowercase, ascii_uppercase, digits, "!#%&*?")
+    strong = [*(noise(1, alphabet=alphabet) for alphabet in classes), *noise(2, 3, 4, 5)]
     opaque = [
         noise(*range(12, 32, 4), 32, 40, 64, alphabet=_HEX),
         noise(20, 32, 40, 44, alphabet=_ALPHANUMERIC + dice.choice(["", "+/", "_-"])),
         noise(10, 12, 16, alphabet=_ALPHANUMERIC + "!#%&*?"),
+        "".join(dice.sample(strong, len(strong))),
+        noise(*range(10, 20)),
+        noise(*range(12, 33), alphabet=ascii_letters),
         dice.choice(recognisable),
     ]
-    if dice.random() < 0.5:
-        return dice.choice(recognisable + unnamed)
-    return _assigned(dice, _SECRET_NAMES, dice.choice(opaque))
+    if dice.random() < 0.4:
+        template, secret = dice.choice(unnamed)
+        return template.format(secret), secret
+    return _assigned(dice, _SECRET_NAMES, secret := dice.choice(opaque)), secret
 
 
 def _false_alarm(dice: random.Random, words: Sequence[str]) -> str:
@@ -98,8 +114,11 @@ def _false_alarm(dice: random.Random, words: Sequence[str]) -> str:
         "".join(dice.choices(_ALPHANUMERIC + "+/", k=dice.choice([22, 43, 86, 200]))) + "=",
         str(uuid.UUID(int=dice.getrandbits(128))),
     ]
+    word = dice.choice([str.lower, str.title])(named[0][: dice.randint(1, 12)])
+    settings = [word, word, f"{word}.", str(dice.randrange(5000)), "None", f"/etc/{word}.pem"]
     return dice.choice(
         [
+            _assigned(dice, _SETTING_NAMES, dice.choice(settings)),
             _assigned(dice, _SECRET_NAMES, dice.choice(identifiers)),
             _assigned(dice, _SECRET_NAMES, dice.choice(references)),
             _assigned(dice, _DIGEST_NAMES, dice.choice(digests)),

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import random
+import re
 import string
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlight.llm.reports import secret_findings
+from ledgerlight.llm.secret_features import RULES
 from ledgerlight.llm.secret_scan import (
     common_words,
     redact_secrets,
@@ -93,6 +95,47 @@ def test_redaction_touches_nothing_but_secrets(spark, model):
     assert redact_secrets(documents(spark, []), model).isEmpty()
 
 
+def test_no_false_alarm_hides_a_secret_and_the_prose_beside_it_stays(spark, model):
+    header, token = "-----BEGIN PRIVATE KEY-----", f"ghp_{noise(3, 36)}"
+    cases = [
+        (f"A key file starts with {header} and my token is {{}} for now", token),
+        ("{}\nand then some plain words follow", f"{header}\n{noise(4, 64)}\n{noise(5, 64)}"),
+        ("DB_PASS={}", noise(6, 16)),
+        ("export SECRET_KEY_BASE={} and go", noise(7, 16)),
+        ("password={}", "xK9#mQ2"),
+        ("the key: password = {}", noise(8, 14)),
+    ]
+    texts = [(template.format(secret), template.format("#")) for template, secret in cases]
+    plain = ["max_tokens=2048", "The passage: it was long. Key: none", "password: see the wiki"]
+    texts += zip(plain, plain)
+    docs = documents(spark, [(number, text) for number, (text, _) in enumerate(texts)])
+    assert_rows(
+        redact_secrets(docs, model, marker="#").select("doc_id", "text"),
+        [(number, masked) for number, (_, masked) in enumerate(texts)],
+    )
+
+
+def test_short_random_values_are_secrets_under_any_telling_name(spark, model):
+    names = ["DB_PASS", "SECRET_KEY_BASE", "redis.password.old", "apiKeyProd"]
+    texts = [(n, f"{names[n % 4]}={noise(n, 16)}") for n in range(200)]
+    assert scan_secrets(documents(spark, texts), model).filter("is_secret").count() >= 196
+
+
+def test_candidates_equal_each_rule_run_on_its_own(spark, model):
+    parts = [" ", " ", "\n", "é", "key", "=", ": ", '"', "://u:", "@", "AKIA" + "A7" * 8]
+    parts += ["-----BEGIN PRIVATE KEY-----", "-----END PRIVATE KEY-----", f"ghp_{noise(0, 36)}"]
+    dice = random.Random(0)
+    texts = [(number, "".join(dice.choices(parts, k=12))) for number in range(500)]
+    expected = {
+        (number, *match.span(1))
+        for number, text in texts
+        for pattern in RULES.values()
+        for match in re.finditer(pattern, text, re.ASCII)
+    }
+    found = scan_secrets(documents(spark, texts), model)
+    assert_rows(found.select("doc_id", "start", "end"), expected)
+
+
 def test_the_dictionary_holds_the_common_words(spark):
     docs = documents(spark, [(1, "Often often OFTEN a r2d2x"), (2, "often once"), (3, None)])
     assert common_words(docs, min_share=0.5) == ["often"]
