@@ -1,9 +1,12 @@
 """Nearest neighbours by inner product, as a block matrix join on int8 codes.
 
-Every block of queries meets every block of the corpus in one task. There the product of the int8
-codes estimates all scores, each within a proven error. A pair survives unless its upper bound is
-below the query's k-th best lower bound. Survivors are recomputed in double precision, and heaps
-merge the best of all blocks. Since no bound is ever wrong, no true neighbour is lost.
+The corpus stays where it is, and each block of queries is broadcast to it. In a tile, the product
+of the int8 codes estimates all scores, each within a proven error. A pair survives unless its upper
+bound is below what k others are known to reach. Survivors are recomputed in double precision and go
+on the query's heap. Since no bound is ever wrong, no true neighbour is lost.
+
+One task per core streams its share of the corpus, and only its heaps are shuffled. So the shuffle
+grows with the queries alone, and not with the corpus.
 """
 
 from __future__ import annotations
@@ -11,23 +14,26 @@ from __future__ import annotations
 import heapq
 import math
 from collections.abc import Iterator
-from itertools import islice
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlight.llm.text_arrays import ranks, runs
-from ledgerlight.runtime import written
+from ledgerlight.llm.documents import for_workers
+from ledgerlight.llm.text_arrays import ranks, running_total, runs
+from ledgerlight.operators.ordering import numbered
+from ledgerlight.runtime import fresh_path
 
 # A ranking holds negated scores, so that ascending order is nearest first with ties by id.
 _RANKING = pa.list_(pa.struct([("cost", pa.float64()), ("vec_id", pa.int64())]))
 _RANKING_DDL = "array<struct<cost: double, vec_id: bigint>>"
 
-_CELLS_PER_TILE = 1 << 20
-_FAN_IN = 32
+_CELLS_PER_TILE = 1 << 18
+_VALUES_PER_HEAP_ENTRY = 12
 
 
 class _Quantised(NamedTuple):
@@ -38,56 +44,30 @@ class _Quantised(NamedTuple):
 
 
 def nearest_neighbours(
-    queries: DataFrame, corpus: DataFrame, k: int = 20, values_per_block: int = 1 << 20
+    queries: DataFrame, corpus: DataFrame, k: int = 20, values_per_block: int = 1 << 22
 ) -> DataFrame:
-    """Each query's ``k`` nearest other vectors: ``query_id``, ``rank``, ``vec_id`` and ``score``.
+    """Each query's ``k`` nearest other rows: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Both tables have ``vec_id`` and ``embedding``; normalise the vectors for cosine similarity.
     Ranks start at 1, and ties go to the smaller id. Rows with a null id, and vectors that are null,
-    zero or hold a null or non-finite value, take no part. Of rows that share an id, the one with
-    the smallest vector counts. Only vectors of equal length are compared. A block holds about
-    ``values_per_block`` numbers, which does not change the result. Other columns are ignored, and
-    an empty side gives no rows.
-    """
-    queries, corpus = written(_usable(queries)), written(_usable(corpus))
-    n_query_blocks, n_corpus_blocks = (
-        math.ceil((side.agg(F.sum("dimensions")).first()[0] or 1) / values_per_block)
-        for side in (queries, corpus)
-    )
+    zero or hold a null or non-finite value, take no part. Every other row counts, also if it is
+    repeated or shares its id; only those with a query's id and vector are its own. Only vectors of
+    equal length are compared. Other columns are ignored, and an empty side gives no rows.
 
-    def search(left: pa.Table, right: pa.Table) -> pa.Table:
-        rankings = list(_search_block(left, right, k)) if len(left) and len(right) else []
-        ids = left["vec_id"][: len(rankings)]
-        return pa.table({"query_id": ids, "ranking": pa.array(rankings, _RANKING)})
-
-    @F.arrow_udf(_RANKING_DDL)
-    def merge(rankings: pa.Array) -> pa.Array:
-        merged = (
-            heapq.merge(*group.as_py(), key=lambda hit: (hit["cost"], hit["vec_id"]))
-            for group in rankings
-        )
-        return pa.array([list(islice(hits, k)) for hits in merged], _RANKING)
-
-    tile = ["dimensions", "query_block", "corpus_block"]
-    left = queries.withColumn("query_block", _own_block(n_query_blocks))
-    left = left.withColumn("corpus_block", _every_block(n_corpus_blocks))
-    right = corpus.withColumn("corpus_block", _own_block(n_corpus_blocks))
-    right = right.withColumn("query_block", _every_block(n_query_blocks))
-    best = left.groupBy(*tile).cogroup(right.groupBy(*tile))
-    best = best.applyInArrow(search, f"query_id bigint, ranking {_RANKING_DDL}")
-
-    n_rankings = n_corpus_blocks
-    while n_rankings > 1:
-        n_rankings = math.ceil(n_rankings / _FAN_IN)
-        branch = F.pmod(F.xxhash64("ranking"), F.lit(n_rankings))
-        gathered = best.groupBy("query_id", branch).agg(F.collect_list("ranking").alias("rankings"))
-        best = gathered.select("query_id", merge.asNondeterministic()("rankings").alias("ranking"))
-    return best.select("query_id", F.posexplode("ranking").alias("place", "hit")).select(
-        "query_id",
-        (F.col("place") + 1).alias("rank"),
-        "hit.vec_id",
-        (0.0 - F.col("hit.cost")).alias("score"),
-    )
+    A block of queries and its heaps take the room of ``values_per_block`` doubles at most, or hold
+    one query. Each block costs one scan of the corpus. Their size does not change the result.
+    """
+    spark, path = corpus.sparkSession, fresh_path(corpus.sparkSession, "neighbours")
+    queries = numbered(_usable(queries), ["identity"], "query")
+    n_queries, widest = queries.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    per_block = max(1, values_per_block // ((widest or 1) + k * _VALUES_PER_HEAP_ENTRY))
+    lanes = _usable(for_workers(corpus)).coalesce(spark.sparkContext.defaultParallelism)
+    for first in range(0, n_queries or 1, per_block):
+        asked = queries.filter(F.col("query").between(first + 1, first + per_block))
+        found = _search(lanes, block := spark.sparkContext.broadcast(asked.toArrow()), k)
+        found.write.parquet(f"{path}/{first}")
+        block.destroy()
+    return spark.read.schema(found.schema).parquet(path, recursiveFileLookup=True)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -95,57 +75,109 @@ def _usable(vectors: DataFrame) -> DataFrame:
     is_nonzero = F.exists("embedding", lambda value: value != 0)
     return (
         vectors.filter(F.col("vec_id").isNotNull() & is_finite & is_nonzero)
-        .groupBy(F.col("vec_id").cast("bigint").alias("vec_id"))
-        .agg(F.min("embedding").alias("embedding"))
-        .withColumn("dimensions", F.size("embedding"))
+        .select(F.col("vec_id").cast("bigint"), "embedding")
+        .withColumn("identity", F.xxhash64("vec_id", F.col("embedding").cast("array<double>")))
+    )
+
+
+def _search(corpus: DataFrame, block: Broadcast[pa.Table], k: int) -> DataFrame:
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        searches = {length: _Search(rows, k) for length, rows in _by_length(block.value)}
+        for length, rows in (part for batch in batches for part in _by_length(pa.table(batch))):
+            if length in searches:
+                searches[length].meet(rows)
+        for search in searches.values():
+            yield from search.rankings().to_batches()
+
+    @F.arrow_udf(_RANKING_DDL)
+    def merge(gathered: pa.Array) -> pa.Array:
+        rankings = gathered.flatten()
+        costs, ids = (values.to_numpy() for values in rankings.flatten().flatten())
+        bounds = pairwise(running_total(rankings.value_lengths().to_numpy()))
+        lazy = (zip(costs[start:stop], ids[start:stop]) for start, stop in bounds)
+        merged = (heapq.merge(*islice(lazy, n)) for n in gathered.value_lengths().to_pylist())
+        return pa.array([list(islice(hits, k)) for hits in merged], _RANKING)
+
+    return (
+        corpus.mapInArrow(scan, f"query bigint, vec_id bigint, ranking {_RANKING_DDL}")
+        .groupBy("query", F.col("vec_id").alias("query_id"))
+        .agg(F.collect_list("ranking").alias("rankings"))
+        .select("query_id", merge.asNondeterministic()("rankings").alias("ranking"))
+        .select("query_id", F.posexplode("ranking").alias("place", "hit"))
+        .selectExpr("query_id", "place + 1 AS rank", "hit.vec_id", "0D - hit.cost AS score")
     )
 
 
-def _own_block(n_blocks: int) -> Column:
-    return F.pmod(F.hash("vec_id"), F.lit(n_blocks))
-
-
-def _every_block(n_blocks: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
-
-
-def _search_block(left: pa.Table, right: pa.Table, k: int) -> Iterator[list[tuple[float, int]]]:
-    """The ranking of each query within one block of the corpus."""
-    query_ids, queries = _matrix(left)
-    ids, vectors = _without_surplus_copies(*_matrix(right.sort_by("vec_id")), k + 1)
-    stored = _quantise(vectors)
-    # Sums of int8 products are exact in these floats, for which there are fast matrix routines.
-    exact_type = np.float32 if vectors.shape[1] * 127**2 < 2**24 else np.float64
-    stored_codes = stored.codes.astype(exact_type).T
-    kth_best = max(0, len(ids) - k)
-    for tile in runs(np.full(len(queries), len(ids)), _CELLS_PER_TILE):
-        asked = _quantise(queries[tile])
-        products = asked.codes.astype(exact_type) @ stored_codes
-        estimate = products * np.outer(asked.scale, stored.scale)
-        bound = np.outer(asked.error, stored.norm)
-        bound += np.outer(asked.norm + asked.error, stored.error)
-        is_other = query_ids[tile, None] != ids
-        lower = np.where(is_other, estimate - bound, -np.inf)
-        threshold = np.partition(lower, kth_best, axis=1)[:, kth_best, None]
-        for query, survives in zip(queries[tile], is_other & (estimate + bound >= threshold)):
-            # Adding in order gives equal vectors equal scores, in whichever block they are.
-            scores = np.cumsum(vectors[survives] * query, axis=1)[:, -1]
-            yield heapq.nsmallest(k, zip((-scores).tolist(), ids[survives].tolist()))
-
-
-def _matrix(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    values = block["embedding"].combine_chunks().flatten().to_numpy()
-    return block["vec_id"].to_numpy(), values.astype(np.float64).reshape(len(block), -1)
-
-
-def _without_surplus_copies(
-    ids: np.ndarray, vectors: np.ndarray, enough: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Ties go to the smaller id, so only the first few copies of a vector can be ranked."""
-    as_bytes = vectors.view(np.dtype((np.void, vectors[0].nbytes))).ravel()
-    _, copy_of, n_copies = np.unique(as_bytes, return_inverse=True, return_counts=True)
-    kept = np.argsort(copy_of, kind="stable")[ranks(n_copies)[1] < enough]
-    return ids[kept], vectors[kept]
+class _Search:
+    """Queries of one length, each with a heap of its best rows so far, the worst on top."""
+
+    def __init__(self, queries: pa.Table, k: int) -> None:
+        self._queries, self._k, self._vectors = queries, k, _matrix(queries)
+        self._identities, self._quantised = queries["identity"].to_numpy(), _quantise(self._vectors)
+        self._heaps: list[list[tuple[float, int]]] = [[] for _ in range(len(queries))]
+        self._to_beat = np.full(len(queries), -np.inf)
+
+    def meet(self, rows: pa.Table) -> None:
+        rows = _without_surplus_copies(rows, self._k)
+        ids, vectors = rows["vec_id"].to_numpy(), _matrix(rows)
+        for asking, found in self._survivors(_quantise(vectors), rows["identity"].to_numpy()):
+            for part in runs(np.full(len(asking), vectors.shape[1]), _CELLS_PER_TILE):
+                # Adding in order gives equal vectors equal scores, in whichever tile they are.
+                terms = self._vectors[asking[part]] * vectors[found[part]]
+                self._push(asking[part], np.cumsum(terms, axis=1)[:, -1], ids[found[part]])
+
+    def rankings(self) -> pa.Table:
+        best = [sorted((-score, -negated) for score, negated in heap) for heap in self._heaps]
+        asked = self._queries.select(["query", "vec_id"])
+        return asked.append_column("ranking", pa.array(best, _RANKING))
+
+    def _survivors(self, stored: _Quantised, identities: np.ndarray) -> Iterator[tuple]:
+        # Sums of int8 products are exact in these floats, for which there are fast matrix routines.
+        exact_type = np.float32 if stored.codes.shape[1] * 127**2 < 2**24 else np.float64
+        stored_codes, size = stored.codes.astype(exact_type).T, len(identities)
+        for tile in runs(np.full(len(self._heaps), size), _CELLS_PER_TILE):
+            asked = _Quantised(*(part[tile] for part in self._quantised))
+            products = asked.codes.astype(exact_type) @ stored_codes
+            estimate = products * np.outer(asked.scale, stored.scale)
+            estimate[self._identities[tile, None] == identities] = np.nan
+            bound = np.outer(asked.error, stored.norm)
+            bound += np.outer(asked.norm + asked.error, stored.error)
+            to_beat = self._to_beat[tile]
+            if size >= self._k and np.isinf(to_beat).any():
+                surely = -np.partition(bound - estimate, self._k - 1, axis=1)[:, self._k - 1]
+                to_beat = np.fmax(to_beat, surely)
+            asking, found = np.nonzero(estimate + bound >= to_beat[:, None])
+            yield asking + tile.start, found
+
+    def _push(self, asking: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+        promising = scores >= self._to_beat[asking]
+        for query, score, vec_id in zip(*(x[promising].tolist() for x in (asking, scores, ids))):
+            heap = self._heaps[query]
+            (heapq.heappush if len(heap) < self._k else heapq.heappushpop)(heap, (score, -vec_id))
+            if len(heap) == self._k:
+                self._to_beat[query] = heap[0][0]
+
+
+def _by_length(rows: pa.Table) -> Iterator[tuple[int, pa.Table]]:
+    lengths = rows["embedding"].combine_chunks().value_lengths().to_numpy()
+    return ((length, rows.filter(lengths == length)) for length in np.unique(lengths))
+
+
+def _matrix(rows: pa.Table) -> np.ndarray:
+    values = rows["embedding"].combine_chunks().flatten().to_numpy()
+    return values.astype(np.float64).reshape(len(rows), -1)
+
+
+def _without_surplus_copies(rows: pa.Table, k: int) -> pa.Table:
+    """Ties go to the smaller id, so only k copies of a vector can be ranked, beside k own ones."""
+
+    def firsts(keys: np.ndarray, enough: int) -> np.ndarray:
+        _, copy_of, n_copies = np.unique(keys, return_inverse=True, return_counts=True)
+        return np.argsort(copy_of, kind="stable")[ranks(n_copies)[1] < enough]
+
+    rows = rows.take(firsts(rows["identity"].to_numpy(), k)).sort_by("vec_id")
+    vectors = _matrix(rows)
+    return rows.take(firsts(vectors.view(np.dtype((np.void, vectors[0].nbytes))).ravel(), 2 * k))
 
 
 def _quantise(vectors: np.ndarray) -> _Quantised:

@@ -11,21 +11,21 @@ from ledgerlight.llm.neighbours import nearest_neighbours
 from ledgerlight.llm.reports import similar_embeddings
 from ledgerlight.runtime import local_table
 from tests.llm.corpus import with_clashes
-from tests.support import assert_rows, stored
+from tests.support import assert_rows, setting, stored
 
 
 def brute_force(vectors, query_ids, k):
-    usable = {
-        vec_id: vector
+    usable = [
+        (vec_id, vector)
         for vec_id, vector in vectors
         if vector and any(vector) and all(x is not None and math.isfinite(x) for x in vector)
-    }
-    for query_id in usable.keys() & query_ids:
-        query = usable[query_id]
+    ]
+    for query_id, query in (row for row in usable if row[0] in query_ids):
         ranked = sorted(
             (-math.fsum(a * b for a, b in zip(query, vector)), vec_id)
-            for vec_id, vector in usable.items()
-            if vec_id not in (query_id, None) and len(vector) == len(query)
+            for vec_id, vector in usable
+            if vec_id is not None and (vec_id, vector) != (query_id, query)
+            if len(vector) == len(query)
         )
         yield from ((query_id, rank, i, 0 - cost) for rank, (cost, i) in enumerate(ranked[:k], 1))
 
@@ -40,7 +40,7 @@ def test_report_equals_brute_force(spark, sample_export):
     assert_rows(similar_embeddings(spark, sample_export), expected)
 
 
-@pytest.mark.parametrize("values_per_block", [1 << 20, 60])
+@pytest.mark.parametrize("values_per_block", [1 << 20, 900])
 def test_copies_near_ties_and_odd_vectors(spark, values_per_block):
     dice = np.random.default_rng(0)
     matrix = dice.normal(size=(300, 8)) * dice.choice([1e-3, 1, 5], (300, 1))
@@ -59,8 +59,10 @@ def test_copies_near_ties_and_odd_vectors(spark, values_per_block):
         [-2.0, 1.0],
     ]
     vectors += [*zip(range(400, 480, 10), odd), vectors[10], vectors[200], (None, [99.0] * 8)]
+    vectors += [vectors[0]] * 12 + [(201, [10.0] * 8), (110, [11.0] * 8)]
     corpus = table(spark, vectors)
-    found = nearest_neighbours(corpus.filter("vec_id % 10 = 0"), corpus, 5, values_per_block)
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", values_per_block // 100):
+        found = nearest_neighbours(corpus.filter("vec_id % 10 = 0"), corpus, 5, values_per_block)
     assert_rows(found, brute_force(vectors, set(range(0, 500, 10)), 5))
 
 
