@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ledgerlight.llm.text_arrays import chunks
+from ledgerlight.llm.text_arrays import CHUNK_BYTES
 from ledgerlight.llm.warc import (
     Message,
     declared_length,
@@ -21,17 +21,17 @@ from ledgerlight.llm.warc import (
     format_record,
     parse_message,
 )
-from ledgerlight.llm.web_pages import Page, decoded, read_html, unchunked
+from ledgerlight.llm.web_pages import Page, unchunked, with_last
 
 DERIVATIVE_SCHEMA = """
     warc_type string, record_id string, refers_to string, concurrent_to string, target_uri string,
     warc_date string, block_digest string, source_payload_digest string, digests_verified boolean,
-    problem string, record binary"""
+    problem string, segment_number int, record binary"""
 
 _CONTENT_TYPES = {"metadata": "application/json", "conversion": "text/plain; charset=utf-8"}
 
 
-def derive_records(records: DataFrame, max_unpacked_bytes: int = 256 << 20) -> DataFrame:
+def derive_records(records: DataFrame, segment_bytes: int = 8 << 20) -> DataFrame:
     """Turn each response in the column ``record`` into rows of ``DERIVATIVE_SCHEMA``.
 
     A ``metadata`` record holds, as JSON, all of the source's WARC and HTTP headers in their order,
@@ -40,24 +40,30 @@ def derive_records(records: DataFrame, max_unpacked_bytes: int = 256 << 20) -> D
     ids follow from the source, so a repeated row gives the same records again. No shuffle is
     needed.
 
-    ``digests_verified`` is null if the source states no digest. A response that is cut off or
-    cannot be unpacked, and a null or unreadable record, still get their metadata, with the
-    ``problem`` named. Records of other types give nothing. Other columns are ignored. Pages of any
-    length are read whole; only a compressed payload that swells beyond ``max_unpacked_bytes`` is
-    such a problem. An empty table gives no rows.
+    Pages of any length are read whole. If one unpacks to more than ``segment_bytes``, its text goes
+    on in ``continuation`` records, whose blocks follow each other by ``segment_number``.
+
+    ``digests_verified`` is null if the source states no digest. A response that is cut off, damaged
+    or undecodable gives the text that can be read. It has its ``problem`` named, as has a null or
+    unreadable record. Records of other types give nothing. Other columns are ignored, and an empty
+    table gives no rows.
     """
     schema = to_arrow_schema(StructType.fromDDL(DERIVATIVE_SCHEMA))
 
     def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in (batch[0][rows] for batch in batches for rows in chunks(batch[0])):
-            sources = (parse_message(record or b"") for record in chunk.to_pylist())
-            rows = [row for source in sources for row in _derive(source, max_unpacked_bytes)]
-            yield pa.RecordBatch.from_pylist(rows, schema)
+        rows, size = [], 0
+        for record in (record for batch in batches for record in batch[0]):
+            for row in _derive(parse_message(record.as_py() or b""), segment_bytes):
+                rows.append(row)
+                if (size := size + len(row["record"])) >= CHUNK_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows, schema)
+                    rows, size = [], 0
+        yield pa.RecordBatch.from_pylist(rows, schema)
 
     return records.select("record").mapInArrow(derive, DERIVATIVE_SCHEMA)
 
 
-def _derive(source: Message, max_unpacked_bytes: int) -> Iterator[dict[str, Any]]:
+def _derive(source: Message, segment_bytes: int) -> Iterator[dict[str, Any]]:
     warc, problem = source.by_name(), None
     if not source.first_line.startswith("WARC/") or "warc-type" not in warc:
         problem = "unreadable record"
@@ -68,58 +74,65 @@ def _derive(source: Message, max_unpacked_bytes: int) -> Iterator[dict[str, Any]
 
     is_http = source.body.startswith(b"HTTP/")
     response = parse_message(source.body) if is_http else Message("", [], source.body)
-    headers = response.by_name()
-    payload, page = unchunked(response.body, headers), None
-    try:
-        page = _page(payload, headers, max_unpacked_bytes) if is_http else None
-    except ValueError as error:
-        problem = str(error)
+    payload, is_whole = unchunked(response.body, headers := response.by_name())
+    if not is_whole or "warc-truncated" in warc:
+        problem = problem or "payload is cut off"
+    page, provenance = Page(payload, headers, segment_bytes), _provenance(source, response, payload)
+    name = provenance["refers_to"] or digest(repr(source).encode())
+
+    def id_of(part: str) -> str:
+        return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{name}#{part}').urn}>"
+
+    def text_record(number: int | None, block: bytes, total: int | None) -> dict[str, Any]:
+        row = {"warc_type": "conversion", "record_id": text_id, "concurrent_to": metadata_id}
+        if number and number > 1:
+            row |= {"warc_type": "continuation", "record_id": id_of(f"conversion-{number}")}
+            row |= {"origin": text_id, "total": total}
+        found = {"problem": problem or page.problem, "segment_number": number}
+        return _with_record(row | provenance | found, block)
+
+    metadata_id, text_id, total, last = id_of("metadata"), id_of("conversion"), 0, None
+    for number, (text, is_last) in enumerate(with_last(page.text() if is_http else ()), 1):
+        total += len(block := text.encode())
+        if is_last:
+            last = text_record(number if number > 1 else None, block, total)
+        else:
+            yield text_record(number, block, None)
+
+    found = {**provenance, "problem": problem or page.problem}
+    metadata = {
+        **found,
+        "warc_headers": source.fields,
+        "http_status": response.first_line,
+        "http_headers": response.fields,
+        "payload_bytes": len(payload),
+        "title": page.title,
+        "links": page.links,
+    }
+    links = {"warc_type": "metadata", "record_id": metadata_id, "concurrent_to": last and text_id}
+    yield _with_record(links | found, json.dumps(metadata).encode())
+    if last:
+        yield last
+
 
+def _provenance(source: Message, response: Message, payload: bytes) -> dict[str, Any]:
     # Crawlers differ on whether the digest of a payload covers its transfer coding.
+    warc = source.by_name()
     stated = warc.get("warc-payload-digest")
     checks = {
         digest_matches(warc.get("warc-block-digest"), source.body),
         digest_matches(stated, payload) or digest_matches(stated, response.body),
     } - {None}
-    provenance = {
+    return {
         "refers_to": warc.get("warc-record-id"),
         "target_uri": warc.get("warc-target-uri"),
         "warc_date": warc.get("warc-date"),
         "source_payload_digest": stated or digest(payload),
         "digests_verified": all(checks) if checks else None,
-        "problem": problem,
     }
-    metadata = {
-        **provenance,
-        "warc_headers": source.fields,
-        "http_status": response.first_line,
-        "http_headers": response.fields,
-        "payload_bytes": len(payload),
-        "title": page and page.title,
-        "links": page.links if page else [],
-    }
-    blocks = {"metadata": json.dumps(metadata).encode()}
-    if page:
-        blocks["conversion"] = page.text.encode()
-    name = provenance["refers_to"] or digest(blocks["metadata"])
-    ids = {kind: f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{name}#{kind}').urn}>" for kind in blocks}
-    for kind, block in blocks.items():
-        sibling = ids.get("conversion" if kind == "metadata" else "metadata")
-        links = {"warc_type": kind, "record_id": ids[kind], "concurrent_to": sibling}
-        row = {**links, **provenance, "block_digest": digest(block)}
-        yield {**row, "record": _record(row, block)}
-
-
-def _page(payload: bytes, headers: dict[str, str], max_unpacked_bytes: int) -> Page | None:
-    media_type = headers.get("content-type", "text/html").partition(";")[0].strip().lower()
-    if media_type in ("text/html", "application/xhtml+xml"):
-        return read_html(decoded(payload, headers, max_unpacked_bytes))
-    if media_type == "text/plain":
-        return Page(None, decoded(payload, headers, max_unpacked_bytes), [])
-    return None
-
-
-def _record(row: dict[str, Any], block: bytes) -> bytes:
+
+
+def _with_record(row: dict[str, Any], block: bytes) -> dict[str, Any]:
     fields = {
         "WARC-Type": row["warc_type"],
         "WARC-Record-ID": row["record_id"],
@@ -128,8 +141,12 @@ def _record(row: dict[str, Any], block: bytes) -> bytes:
         "WARC-Refers-To": row["refers_to"],
         # The standard forbids this field in a conversion record.
         "WARC-Concurrent-To": row["concurrent_to"] if row["warc_type"] == "metadata" else None,
-        "WARC-Block-Digest": row["block_digest"],
+        "WARC-Segment-Number": row.get("segment_number"),
+        "WARC-Segment-Origin-ID": row.get("origin"),
+        "WARC-Segment-Total-Length": row.get("total"),
+        "WARC-Block-Digest": digest(block),
         "WARC-Source-Payload-Digest": row["source_payload_digest"],
-        "Content-Type": _CONTENT_TYPES[row["warc_type"]],
+        "Content-Type": _CONTENT_TYPES.get(row["warc_type"]),
     }
-    return format_record(fields, block)
+    given = {name: str(value) for name, value in fields.items() if value is not None}
+    return row | {"block_digest": given["WARC-Block-Digest"], "record": format_record(given, block)}

@@ -7,9 +7,12 @@ import html
 import io
 import re
 import zlib
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import suppress
-from typing import NamedTuple
+from itertools import chain, pairwise
+from typing import AnyStr
+
+from ledgerlight.llm.warc import declared_length
 
 # The elements whose content is not shown, and those that begin a new line.
 HIDDEN_ELEMENTS = "script|style|noscript|template|title"
@@ -18,81 +21,184 @@ BLOCK_ELEMENTS = (
     "hr|li|main|nav|ol|p|pre|section|table|td|th|tr|ul"
 )
 
-_REST_OF_TAG = r"""(?:[^<>"']++|"[^"<]*+"|'[^'<]*+'|["'])*+>"""
-_HIDDEN = re.compile(
-    rf"<(?:!--.*?(?:-->|\Z)|({HIDDEN_ELEMENTS})(?![\w-]){_REST_OF_TAG}(.*?)(?:</\1\s*>|\Z))",
-    re.DOTALL | re.IGNORECASE,
-)
-_BLOCK_TAG = re.compile(rf"</?(?i:{BLOCK_ELEMENTS})(?![\w-]){_REST_OF_TAG}")
-_TAG = re.compile(rf"<[a-zA-Z/!?]{_REST_OF_TAG}")
-_LINK = re.compile(
-    r"""<[aA](?=\s)(?>"[^"<]*"|'[^'<]*'|[^<>])*?\s(?i:href)\s*+=\s*+"""
-    r"""(?:"([^"<]*)"|'([^'<]*)'|([^\s<>]+))"""
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|))*+"""
+_MARKUP = re.compile(
+    r"(?P<whole><(?:!(?=--).*?(?:--(?=>)|\Z)"
+    rf"|(?P<hidden>{HIDDEN_ELEMENTS})(?![\w-]){_ATTRIBUTES}(?<!/)>"
+    r"(?P<content>.*?)(?:</(?P=hidden)(?![\w-])[^>]*+|\Z)"
+    rf"|a(?P<anchor>\s{_ATTRIBUTES})"
+    rf"|/?(?:(?P<block>{BLOCK_ELEMENTS})(?![\w-])|[a-z]){_ATTRIBUTES}"
+    r"|[!?/][^>]*+)(?:>|(?P<unfinished>\Z)))",
+    re.ASCII | re.DOTALL | re.IGNORECASE,
 )
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
+_DECLARATION = re.compile(
+    rb"""<(?:meta\s[^<>]*?charset|\?xml\s[^<>]*?encoding)\s*=\s*["']?(?!utf-?16)([\w-]+)""",
+    re.IGNORECASE,
+)
+_MARKS = {
+    codecs.BOM_UTF8: "utf-8-sig",
+    codecs.BOM_UTF16_LE: "utf-16",
+    codecs.BOM_UTF16_BE: "utf-16",
+}
 
-# HTML must declare its character set within this many bytes.
-_DECLARATION_BYTES = 1024
-
-
-class Page(NamedTuple):
-    """What a reader sees of a page, and where its links lead, as they are written."""
-
-    title: str | None
-    text: str
-    links: list[str]
-
-
-def read_html(markup: str) -> Page:
-    """The title, the links and the visible text, with one line per block, in linear time."""
-    titles = []
+# How much of a piece is seen again with the next, for a declaration or an entity that is cut.
+_OVERLAP = 1024
+_PACKED_BYTES_AT_ONCE = 16 << 10
 
-    def hide(element: re.Match[str]) -> str:
-        if (element[1] or "").lower() == "title":
-            titles.append(" ".join(html.unescape(element[2]).split()))
-        return ""
 
-    shown = _HIDDEN.sub(hide, markup)
-    links = [html.unescape("".join(quoted)) for quoted in _LINK.findall(shown)]
-    blocks = _TAG.sub("", _BLOCK_TAG.sub("\n", shown))
-    lines = (" ".join(line.split()) for line in html.unescape(blocks).split("\n") if line)
-    return Page(titles[0] if titles else None, "\n".join(filter(None, lines)), links)
+class Page:
+    """A payload that is read piece by piece, so that one which unpacks to gigabytes needs no room.
 
+    ``title``, ``links`` as they are written, and ``problem`` are complete once all text has been
+    read. Whenever text may be lost or garbled, ``problem`` names the first reason.
+    """
 
-def unchunked(body: bytes, headers: Mapping[str, str]) -> bytes:
-    """A body without its transfer coding. One that only claims to be chunked stays as it is."""
+    def __init__(self, payload: bytes, headers: Mapping[str, str], piece_bytes: int) -> None:
+        self._payload, self._headers, self._piece_bytes = payload, headers, piece_bytes
+        self.title: str | None = None
+        self.links: list[str] = []
+        self.problem: str | None = None
+
+    def text(self) -> Iterator[str]:
+        """The text in pieces, in linear time; none if it is neither HTML nor plain text.
+
+        That of HTML is what a reader sees, with one line per block.
+        """
+        media_type = self._headers.get("content-type", "text/html").partition(";")[0]
+        match media_type.strip().lower():
+            case "text/html" | "application/xhtml+xml":
+                return _in_lines(self._without_markup(self._decoded(self._declared_charsets())))
+            case "text/plain":
+                return self._decoded(())
+        return iter(())
+
+    def _note(self, problem: str) -> None:
+        self.problem = self.problem or problem
+
+    def _unpacked(self) -> Iterator[bytes]:
+        coding, held = self._headers.get("content-encoding", "").lower(), bytearray()
+        if coding in ("", "identity") or not self._payload:
+            yield self._payload
+        elif coding not in ("gzip", "x-gzip", "deflate"):
+            self._note("unknown content encoding")
+        else:
+            try:
+                for part in _inflated(self._payload, self._piece_bytes):
+                    if len(held) + len(part) > self._piece_bytes:
+                        yield bytes(held)
+                        held.clear()
+                    held += part
+            except EOFError:
+                self._note("content encoding is cut off")
+            except zlib.error:
+                self._note("damaged content encoding")
+            if held or not self.problem:
+                yield bytes(held)
+
+    def _declared_charsets(self) -> Iterator[str]:
+        for before, piece in pairwise(chain([b""], self._unpacked())):
+            for declaration in _DECLARATION.finditer(before[-_OVERLAP:] + piece):
+                yield declaration[1].decode()
+
+    def _decoded(self, declared: Iterable[str]) -> Iterator[str]:
+        stated, decoder = _CHARSET.findall(self._headers.get("content-type", "")), None
+        for piece, is_last in with_last(self._unpacked()):
+            marked = (name for mark, name in _MARKS.items() if piece.startswith(mark))
+            decoder = decoder or _decoder(chain(marked, stated, declared), piece)
+            state = decoder.getstate()
+            try:
+                text = decoder.decode(piece, is_last)
+            except UnicodeError:
+                self._note("undecodable bytes")
+                decoder.errors = "replace"
+                decoder.setstate(state)
+                text = decoder.decode(piece, is_last)
+            yield text.encode(errors="replace").decode()
+
+    def _without_markup(self, pieces: Iterator[str]) -> Iterator[str]:
+        carried, stride = "", _MARKUP.groups + 1
+        for piece, is_last in with_last(pieces):
+            parts, carried = _MARKUP.split(carried + piece), ""
+            if len(parts) > 1 and parts[-2] is not None:
+                carried, parts = parts[-stride], parts[:-stride]
+                if is_last or len(carried) > self._piece_bytes + 2 * _OVERLAP:
+                    self._note("markup never ends" if is_last else "overlong markup")
+                    carried = carried[:_OVERLAP] + carried[-_OVERLAP:]
+            elif parts[-1].endswith("<") and not is_last:
+                carried, parts[-1] = "<", parts[-1][:-1]
+            yield self._shown(*(parts[group::stride] for group in range(stride)))
+
+    def _shown(self, texts: list[str], *markup: list[str | None]) -> str:
+        """Join the texts around some markup, given by its groups, and note its title and links."""
+        _, hidden, contents, anchors, blocks, _ = markup
+        for name, content in zip(hidden, contents):
+            if name and self.title is None and name.lower() == "title":
+                self.title = " ".join(html.unescape(content).split())
+        for attributes in map(_ATTRIBUTE.findall, filter(None, anchors)):
+            targets = ["".join(value) for name, *value in attributes if name.lower() == "href"]
+            self.links += map(html.unescape, targets[:1])
+        after_blocks = zip([None, *blocks], texts)
+        return "".join([f"\n{text}" if block else text for block, text in after_blocks])
+
+
+def unchunked(body: bytes, headers: Mapping[str, str]) -> tuple[bytes, bool]:
+    """A body without its transfer coding, and whether it reaches its stated end.
+
+    One that only claims to be chunked stays as it is.
+    """
     if "chunked" not in headers.get("transfer-encoding", "").lower():
-        return body
+        return body, len(body) >= (declared_length(headers) or 0)
     stream, parts = io.BytesIO(body), []
     while size := re.match(rb"([0-9a-fA-F]{1,8})[ \t]*(?:;|\r?\n)", stream.readline()):
+        if int(size[1], 16) == 0:
+            return b"".join(parts), True
         parts.append(stream.read(int(size[1], 16)))
-        if not parts[-1] or not stream.readline():
-            break
-    return b"".join(parts) if parts else body
-
-
-def decoded(payload: bytes, headers: Mapping[str, str], max_bytes: int) -> str:
-    """Unpack a payload and read it in its character set, or else as UTF-8.
-
-    Raises ``ValueError`` for a coding that is unknown or damaged, or unpacks to over ``max_bytes``.
-    """
-    if (coding := headers.get("content-encoding", "").lower()) in ("gzip", "x-gzip", "deflate"):
-        payload = _inflated(payload, max_bytes)
-    elif coding not in ("", "identity"):
-        raise ValueError("unknown content encoding")
-    if not payload.startswith(codecs.BOM_UTF8):
-        opening = payload[:_DECLARATION_BYTES].decode("latin-1")
-        for charset in _CHARSET.finditer(f"{headers.get('content-type', '')} {opening}"):
-            with suppress(LookupError, UnicodeError):
-                return payload.decode(charset[1], "replace").encode(errors="replace").decode()
-    return payload.decode("utf-8-sig", "replace")
-
-
-def _inflated(payload: bytes, max_bytes: int) -> bytes:
-    for framing in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS):
-        with suppress(zlib.error):
-            unpacked = zlib.decompressobj(framing).decompress(payload, max_bytes + 1)
-            if len(unpacked) > max_bytes:
-                raise ValueError("payload unpacks to too much")
-            return unpacked
-    raise ValueError("damaged content encoding")
+        stream.readline()
+    return (b"".join(parts), False) if parts else (body, True)
+
+
+def with_last(pieces: Iterable[AnyStr]) -> Iterator[tuple[AnyStr, bool]]:
+    """Each piece, and whether it is the last."""
+    return ((piece, following is None) for piece, following in pairwise(chain(pieces, [None])))
+
+
+def _inflated(payload: bytes, most: int) -> Iterator[bytes]:
+    """All members of a gzip, zlib or bare deflate stream. ``EOFError`` says that it is cut off."""
+    is_zlib = payload[0] & 0x0F == zlib.DEFLATED and int.from_bytes(payload[:2]) % 31 == 0
+    framing = zlib.MAX_WBITS | 32 if is_zlib or payload[:2] == b"\x1f\x8b" else -zlib.MAX_WBITS
+    stream, packed = io.BytesIO(payload), b""
+    while packed.strip(b"\0\r\n") or stream.tell() < len(payload):
+        member = zlib.decompressobj(framing)
+        while not member.eof:
+            packed = packed or stream.read(_PACKED_BYTES_AT_ONCE)
+            part = member.decompress(packed, most)
+            if not (part or packed or member.eof):
+                raise EOFError
+            packed = member.unused_data if member.eof else member.unconsumed_tail
+            yield part
+
+
+def _decoder(charsets: Iterable[str], opening: bytes) -> codecs.IncrementalDecoder:
+    """A decoder for the first usable character set, or else for UTF-8."""
+    for charset in charsets:
+        with suppress(LookupError, UnicodeError):
+            b"\xff".decode(charset, "replace")
+            codecs.getincrementaldecoder(charset)("replace").decode(opening[:_OVERLAP])
+            return codecs.getincrementaldecoder(charset)()
+    return codecs.getincrementaldecoder("utf-8")()
+
+
+def _in_lines(pieces: Iterator[str]) -> Iterator[str]:
+    """Resolve entities and tidy white space, just as if the pieces were one text."""
+    held, gap, begun = "", "", ""
+    for piece, is_last in with_last(pieces):
+        text, held = held + piece, ""
+        if not is_last and (entity := text.rfind("&", -_OVERLAP)) >= 0:
+            text, held = text[:entity], text[entity:]
+        text = begun + gap + html.unescape(text)
+        lines = (" ".join(line.split()) for line in text.split("\n") if line)
+        yield (tidy := "\n".join(filter(None, lines)))[len(begun) :]
+        trailing = text[len(text.rstrip()) :]
+        begun, gap = tidy[-1:], "\n" if "\n" in trailing else trailing[:1]

@@ -8,13 +8,14 @@ import hashlib
 import json
 import random
 import zlib
+from html.parser import HTMLParser
 
 import pytest
 from pyspark.errors import PythonException
 
 from ledgerlight.llm.derivatives import derive_records
 from ledgerlight.llm.warc import parse_message, read_large_warc, read_warc, write_warc
-from ledgerlight.llm.web_pages import read_html
+from ledgerlight.llm.web_pages import Page
 from ledgerlight.runtime import local_table
 from tests.llm.corpus import prose, with_clashes
 from tests.support import assert_rows, rows, setting
@@ -49,6 +50,24 @@ def records(spark, raw):
     return with_clashes(local_table(spark, [(record,) for record in raw], "record binary"))
 
 
+def text_of(markup, piece_bytes=1 << 30):
+    page = Page(gzip.compress(markup.encode(), 1), {"content-encoding": "gzip"}, piece_bytes)
+    return "".join(page.text())
+
+
+class VisibleText(HTMLParser):
+    hidden, text = False, ""
+
+    def handle_starttag(self, tag, attrs):
+        self.hidden = tag in ("script", "style", "title")
+
+    def handle_endtag(self, tag):
+        self.hidden = False
+
+    def handle_data(self, data):
+        self.text += "" if self.hidden else data
+
+
 def test_a_response_gives_two_linked_records(spark):
     source = response("a", PAGE, "Content-Type: text/html", "Via: one", "Via: two,\r\n three")
     derived = derive_records(records(spark, [source, source])).toArrow().to_pylist()
@@ -87,7 +106,12 @@ def test_codings_and_damage(spark):
         response("image", b"\x89PNG", "Content-Type: image/png"),
         response("cut", b"half of it")[:-6],
         response("broken", b"\xff\xff", "Content-Encoding: gzip"),
-        response("bomb", gzip.compress(bytes(2_000_000)), "Content-Encoding: gzip"),
+        response("halved", gzip.compress(b"kept, but lost", 0)[:20], "Content-Encoding: gzip"),
+        response("members", packed + gzip.compress(b" twice") + b"\r\n", "Content-Encoding: gzip"),
+        response("unended", b"4\r\nsome\r\n9\r\n mo", "Transfer-Encoding: chunked"),
+        response("short", b"some", "Content-Length: 9"),
+        response("late", f"<!--{'x' * 9000}--><meta charset=windows-1251>мир".encode("cp1251")),
+        response("unclosed", b"shown<script>never closed"),
         response("request", b"", kind="request"),
         b"\xff no record",
         None,
@@ -102,18 +126,60 @@ def test_codings_and_damage(spark):
         "chunked": ("zipped", True, None),
         "deflated": ("flat", True, None),
         "latin": ("café", True, None),
-        "plain": ("<b> as it is \ufffd", True, None),
+        "plain": ("<b> as it is \ufffd", True, "undecodable bytes"),
         "long": (long_text, True, None),
         "empty": ("", True, None),
         "forged": ("text", False, None),
         "image": (None, True, None),
         "cut": ("half", False, "block differs from its declared length"),
         "broken": (None, True, "damaged content encoding"),
-        "bomb": (None, True, "payload unpacks to too much"),
+        "halved": ("kept,", True, "content encoding is cut off"),
+        "members": ("zipped twice", True, None),
+        "unended": ("some mo", True, "payload is cut off"),
+        "short": ("some", True, "payload is cut off"),
+        "late": ("мир", True, None),
+        "unclosed": ("shown", True, "markup never ends"),
         None: (None, None, "unreadable record"),
     }
 
 
+def test_an_oversized_payload_goes_on_in_continuation_records(spark):
+    lines = [prose(number, 300) for number in range(40)]
+    packed = gzip.compress("<p>".join(lines).encode())
+    source = records(spark, [response("big", packed, "Content-Encoding: gzip")])
+    derived = derive_records(source, segment_bytes=9000).filter("warc_type != 'metadata'")
+    first, *rest = (parse_message(row.record) for row in derived.sort("segment_number").collect())
+    text = b"".join(record.body for record in [first, *rest])
+    assert text.decode() == "\n".join(lines) and first.by_name()["warc-type"] == "conversion"
+    for number, record in enumerate(rest, 2):
+        assert record.by_name().items() >= {
+            ("warc-type", "continuation"),
+            ("warc-segment-number", str(number)),
+            ("warc-segment-origin-id", first.by_name()["warc-record-id"]),
+        }
+    assert rest[-1].by_name()["warc-segment-total-length"] == str(len(text))
+
+
+def test_hostile_pages_read_as_pythons_parser_reads_them_however_they_are_cut():
+    parts = [
+        *["word", " ", "\n", "é漢", "&amp;", "&#x41;", "1 < 2", "it's", '"', ">", "<p>", "</P >"],
+        *["<br/>", "<svg><title/></svg>", "<script src=x />", "<b it's>", "<!DOCTYPE html>"],
+        '<a href="/x" onclick="if(a<b)go()">',
+        "<img alt='<script>' title=\"<!-- > \">",
+        '<script>if (a<b) w("<p>x</p>")</script>',
+        "<STYLE>a > b {}</style >",
+        "<title>gone</title>",
+        "<!-- <script> a > b -->",
+    ]
+    dice = random.Random(0)
+    for _ in range(400):
+        markup, parser = "".join(dice.choices(parts, k=25)), VisibleText()
+        parser.feed(markup)
+        parser.close()
+        assert "".join(text_of(markup).split()) == "".join(parser.text.split())
+        assert text_of(markup, dice.randint(1, 30)) == text_of(markup)
+
+
 @pytest.mark.parametrize("compress", [False, True])
 def test_files_return_the_same_bytes(spark, tmp_path, compress):
     raw = [response(n, bytes(range(256)) * n + b"\r\n\r\nWARC/1.0\r\n") for n in range(20)]
@@ -154,7 +220,7 @@ def test_streaming_refuses_a_file_that_spark_could_split(spark, tmp_path):
 
 @pytest.mark.parametrize("opening", ["<", "<a ", '<a href="', "<script>", "<!--", "<p '", "&"])
 def test_unclosed_markup_takes_linear_time(opening):
-    assert read_html("kept" + opening * 100_000).text.startswith("kept")
+    assert text_of("kept" + opening * 100_000).startswith("kept")
 
 
 def test_empty_table(spark):
