@@ -2,13 +2,18 @@
 
 The disguise is taken for a noisy channel. Each character of a suspicious stretch has a few
 readings, which makes a lattice. Viterbi finds the path that is cheapest under the channel's costs
-and a character language model of the corpus. All other text has one reading and stays as it is.
+and a character language model of the corpus.
+
+A stretch is suspicious by its form, or because the model finds it far likelier without one of its
+spaces or doubled letters. All other text has one reading and stays as it is.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from string import ascii_lowercase
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +24,15 @@ from pyspark.sql import functions as F
 
 from ledgerlight.functions.columns import ColumnOrName
 from ledgerlight.llm.documents import for_workers, whole_text
-from ledgerlight.llm.text_arrays import by_chunk, chunks, lists, ranks, running_total, utf8
+from ledgerlight.llm.text_arrays import (
+    by_chunk,
+    chunks,
+    from_utf8,
+    lists,
+    ranks,
+    running_total,
+    utf8,
+)
 
 # The letters that a sign may stand for.
 LOOKALIKES = {
@@ -58,10 +71,10 @@ HOMOGLYPHS = {
 # The signs that may have been put between the letters of a word, invisible ones among them.
 FILLERS = " \N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}\N{ZERO WIDTH NON-JOINER}\N{ZERO WIDTH JOINER}._*~-"
 
-# What the channel charges, in nats: for undoing a disguise, and for a sign that means itself.
-_UNDO_COST = 1.0
+# What the channel charges, in nats: for undoing a disguise, for one that looks just like plain
+# text (a word split in two, or a single doubled letter), and for a sign that means itself.
+_UNDO_COST, _SUBTLE_COST = 1.0, 8.0
 _LITERAL_COSTS = {
-    " ": 0.0,
     **dict.fromkeys([*FILLERS.strip(), *"!|+"], 1.0),
     **dict.fromkeys([*"0123456789@$", *HOMOGLYPHS], 4.0),
 }
@@ -74,6 +87,7 @@ _BYTE_SYMBOLS = bytes(
     ascii_lowercase.find(chr(byte).lower()) + 1 if byte < 128 else _WIDE for byte in range(256)
 )
 
+_SPACES = r"\t\n\r"
 _LETTERS = r"a-zA-Z\x{C0}-\x{24F}"
 _SIGNS = "".join(LOOKALIKES)
 _DOUBLE = "|".join(letter * 2 for letter in ascii_lowercase)
@@ -83,15 +97,28 @@ _TOKEN = f"[{_LETTERS}{_SIGNS}{FILLERS.strip()}]*"
 _FOREIGN = "".join(HOMOGLYPHS)
 _MIXED = f"[{_LETTERS}{_SIGNS}{_FOREIGN}{FILLERS.strip()}]*"
 _SUSPICIOUS = (
-    f"(?:^|{_OUTSIDE}){_SINGLE}(?:[{FILLERS}]{_SINGLE}){{2,}}!*(?:$|{_OUTSIDE})"
+    f"(?:^|{_OUTSIDE}){_SINGLE}(?:[{_SPACES}{FILLERS}]+{_SINGLE}){{2,}}!*(?:$|{_OUTSIDE})"
     f"|{_MIXED}(?:[{_FOREIGN}][{_LETTERS}]|[{_LETTERS}][{_FOREIGN}]){_MIXED}"
     f"|{_TOKEN}(?:[{_SIGNS}][{_LETTERS}]|[{_LETTERS}][0-9@$]"
     f"|[{_LETTERS}][{FILLERS.strip()}]+[{_LETTERS}]|(?i:{_TRIPLE}|(?:{_DOUBLE}){{2}})){_TOKEN}"
 )
 
+_POSITION = re.compile(f"[{_SPACES}{FILLERS.replace('*', '')}]+|.", re.DOTALL)
+_STUTTER = re.compile(f"[{_SIGNS}{_FOREIGN}]|{_TRIPLE}|(?:{_DOUBLE}){{2}}", re.IGNORECASE)
+# Up to two stars within a word may hide letters. More leave too little to go by.
+_STARRED = re.compile(r"(?<![^\s.,;:?])[^\s*.,;:?]+\*(?:[^\s*.,;:?]*\*)?[^\s*.,;:?]++(?!\*)")
+
 CharacterModel = Broadcast[np.ndarray]
 
 
+class Arc(NamedTuple):
+    """One reading of a position. It is only open ``after`` those symbols, if any are given."""
+
+    meant: str
+    price: float
+    after: Sequence[int] = ()
+
+
 def train_character_model(docs: DataFrame) -> CharacterModel:
     """Count the 4-grams of characters in all words of all texts, and smooth them (Witten-Bell).
 
@@ -129,52 +156,120 @@ def restore_texts(texts: pa.Array, costs: np.ndarray) -> pa.Array:
     cleaned = pc.replace_substring(texts.cast(pa.string()), "\0", " ")
     parts = pc.split_pattern(pc.replace_substring_regex(cleaned, _SUSPICIOUS, "\0\\0\0"), "\0")
     n_parts = parts.value_lengths().to_numpy()
-    is_stretch = ranks(n_parts)[1] % 2 == 1
-    stretches, table = parts.flatten().filter(is_stretch).dictionary_encode(), memoryview(costs)
-    decoded = [_viterbi(stretch, table) for stretch in stretches.dictionary.to_pylist()]
+    texts = _decoded(parts.flatten(), ranks(n_parts)[1] % 2 == 1, running_total(n_parts), costs)
+
+    data, bounds = utf8(texts)
+    starts, ends = _unlikely_stretches(data, bounds, costs)
+    cuts = np.unique(np.concatenate([bounds, starts, ends]))
+    is_stretch = np.isin(cuts[:-1], starts)
+    return _decoded(from_utf8(data, cuts), is_stretch, np.searchsorted(cuts, bounds), costs)
+
+
+def lattice(stretch: str) -> list[list[Arc]]:
+    """The readings of each position, which is a character or a run of fillers."""
+    starred = {place for word in _STARRED.finditer(stretch) for place in range(*word.span())}
+    repeat_cost = _UNDO_COST if _STUTTER.search(stretch) else _SUBTLE_COST
+    positions = []
+    for found in _POSITION.finditer(stretch):
+        seen, (start, end) = found[0], found.span()
+        arcs = [Arc(seen, literal := _LITERAL_COSTS.get(seen.strip()[:1], 0.0))]
+        if seen[0] in FILLERS or seen[0].isspace():
+            sides = stretch[max(start - 2, 0) : start], stretch[end : end + 2]
+            splits_word = seen != seen.strip() and any(len(s) == 2 and s.isalpha() for s in sides)
+            price = _SUBTLE_COST if splits_word else _UNDO_COST / 2
+            arcs.append(Arc("", literal + price, range(_GAP + 1, _SYMBOLS)))
+            if seen == "*" and start in starred:
+                arcs += [Arc(letter, _UNDO_COST) for letter in ascii_lowercase]
+        else:
+            arcs += [Arc(letter, _UNDO_COST) for letter in _DISGUISES.get(seen, "")]
+            arcs += [
+                Arc("", price + repeat_cost, [symbol])
+                for meant, price, _ in arcs
+                if (symbol := _symbol(meant)) and (symbol != _WIDE or stretch[start - 1] == seen)
+            ]
+        positions.append(arcs)
+    return positions
+
+
+def viterbi(positions: list[list[Arc]], costs: Sequence[float]) -> tuple[str, float]:
+    """The cheapest reading and its cost. A state is the last three symbols of the word so far."""
+    paths = {_GAP: (0.0, None)}
+    for arcs in [*positions, [Arc(" ", 0.0)]]:
+        reached = {}
+        for meant, price, after in arcs:
+            symbol = _symbol(meant[0]) if meant else None
+            for state, (cost, path) in paths.items():
+                if after and state % _SYMBOLS not in after:
+                    continue
+                if meant:
+                    gram = state * _SYMBOLS + symbol
+                    state = gram % _CONTEXTS if symbol else _GAP
+                    cost += costs[gram] if gram else 0.0
+                if state not in reached or cost + price < reached[state][0]:
+                    reached[state] = (cost + price, (meant, path))
+        paths = reached
+    letters, (cost, path) = [], paths[_GAP]
+    while path := path[1]:
+        letters.append(path[0])
+    return "".join(reversed(letters)), cost
+
+
+def _symbol(character: str) -> int:
+    return _BYTE_SYMBOLS[min(ord(character), 255)]
+
+
+def _decoded(
+    parts: pa.Array, is_stretch: np.ndarray, bounds: np.ndarray, costs: np.ndarray
+) -> pa.Array:
+    """Join the parts between each two bounds into a text, with the stretches among them decoded."""
+    stretches, table = parts.filter(is_stretch).dictionary_encode(), memoryview(costs)
+    decoded = [viterbi(lattice(stretch), table)[0] for stretch in stretches.dictionary.to_pylist()]
     readings = pa.array(decoded, pa.string()).take(stretches.indices)
-    mended = pc.replace_with_mask(parts.flatten(), is_stretch, readings)
-    return pc.binary_join(lists(mended, running_total(n_parts)), "")
+    return pc.binary_join(lists(pc.replace_with_mask(parts, is_stretch, readings), bounds), "")
+
+
+def _unlikely_stretches(
+    data: np.ndarray, bounds: np.ndarray, costs: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends, in bytes, of the words around a character that the model would drop."""
+    ended = np.insert(data, bounds[1:], 0)
+    characters, symbols, grams = _grams(ended)
+    before, after = np.roll(symbols, 1), np.roll(symbols, -1)
+    is_space = (characters == ord(" ")) & (before != _GAP) & (after != _GAP)
+    doubtful = np.flatnonzero(is_space | (symbols == before) & (symbols % _WIDE != _GAP))
+    state, gain = grams[doubtful - 1] % _CONTEXTS, costs[grams[doubtful]]
+    for ahead in range(1, _ORDER):
+        symbol = symbols.take(doubtful + ahead, mode="wrap")
+        gram = state * _SYMBOLS + symbol
+        gain += costs[grams.take(doubtful + ahead, mode="wrap")] - costs[gram]
+        state = gram % _CONTEXTS * (symbol != _GAP)
+
+    chosen, is_edge = doubtful[gain > _SUBTLE_COST], symbols == _GAP
+    is_edge[chosen] = False
+    edges = np.append(-1, np.flatnonzero(is_edge))
+    following = np.unique(np.searchsorted(edges, chosen))
+    places = np.stack([edges[following - 1] + 1, edges[following]])
+    skipped = np.flatnonzero(ended & 0xC0 == 0x80)
+    places += np.searchsorted(skipped - np.arange(len(skipped)), places, "right")
+    return tuple(places - np.searchsorted(bounds[1:] + np.arange(len(bounds) - 1), places))
+
+
+def _grams(ended: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each character of texts that end in a gap: its first byte, its symbol and its 4-gram."""
+    characters = ended.tobytes().translate(None, bytes(range(0x80, 0xC0)))
+    symbols = np.frombuffer(characters.translate(_BYTE_SYMBOLS), np.uint8)
+    context, in_word = np.zeros(len(symbols), np.uint16), True
+    for back in range(_ORDER - 1):
+        earlier = np.roll(symbols, back + 1) * in_word
+        context += earlier * np.uint16(_SYMBOLS**back)
+        in_word = earlier != _GAP
+    return np.frombuffer(characters, np.uint8), symbols, context * np.int32(_SYMBOLS) + symbols
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(_SYMBOLS**_ORDER, np.int64)
     for texts in (batch["text"][rows] for batch in batches for rows in chunks(batch["text"])):
         data, bounds = utf8(texts)
-        ended = np.insert(data, bounds[1:], ord(" ")).tobytes()
-        symbols = np.frombuffer(ended.translate(_BYTE_SYMBOLS, bytes(range(0x80, 0xC0))), np.uint8)
-        grams, in_word = symbols.astype(np.int32), True
-        for back in range(1, _ORDER):
-            earlier = np.roll(symbols, back) * in_word
-            grams += earlier * np.int32(_SYMBOLS**back)
-            in_word = earlier != _GAP
-        counts += np.bincount(grams, minlength=len(counts))
+        counts += np.bincount(_grams(np.insert(data, bounds[1:], 0))[2], minlength=len(counts))
     counts[_GAP] = 0
     yield pa.record_batch({"gram": np.flatnonzero(counts), "n": counts[counts > 0]})
-
-
-def _viterbi(stretch: str, costs: Sequence[float]) -> str:
-    """The cheapest reading. A state is the last three symbols of the word so far."""
-    paths = {_GAP: (0.0, ("", None))}
-    for seen in stretch + "\0":
-        readings = [(seen, _LITERAL_COSTS.get(seen, 0.0))]
-        readings += [(letter, _UNDO_COST) for letter in _DISGUISES.get(seen, "")]
-        steps = []
-        for state, (cost, path) in paths.items():
-            if seen in FILLERS and state != _GAP:
-                steps.append((state, cost + _LITERAL_COSTS[seen] + _UNDO_COST / 2, path))
-            for meant, price in readings:
-                symbol = _BYTE_SYMBOLS[min(ord(meant), 255)]
-                gram = state * _SYMBOLS + symbol
-                total = cost + price + (costs[gram] if gram else 0.0)
-                steps.append((gram % _CONTEXTS if symbol else _GAP, total, (meant, path)))
-                if symbol and meant.lower() == path[0].lower():
-                    steps.append((state, cost + price + _UNDO_COST, path))
-        paths = {}
-        for state, cost, path in steps:
-            if state not in paths or cost < paths[state][0]:
-                paths[state] = (cost, path)
-    letters, path = [], paths[_GAP][1]
-    while path := path[1]:
-        letters.append(path[0])
-    return "".join(reversed(letters))

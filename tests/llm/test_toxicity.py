@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import random
 import zlib
+from itertools import product
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
 
-from ledgerlight.llm.deobfuscation import restored
+from ledgerlight.llm.deobfuscation import lattice, restored, viterbi
 from ledgerlight.llm.reports import toxicity_scores
 from ledgerlight.llm.toxicity import drop_toxic, score_documents, train_toxicity
 from ledgerlight.runtime import local_table
@@ -42,6 +44,16 @@ def test_disguises_are_undone_and_plain_text_is_kept(spark, model):
         ("stuuuuupid worthlessssss iiddiioott", "stupid worthless idiot"),
         ("w 0 r 7 h l 3 3 3 $ $", "worthless"),
         ("goooood b00k", "good book"),
+        ("i. d. i. o. t", "idiot"),
+        ("an i - d - i - o - t!", "an idiot!"),
+        ("l  o  s  e  r", "loser"),
+        ("l\no\ns\ne\nr", "loser"),
+        ("ñoé stu pid book", "ñoé stupid book"),
+        ("stuupid idioot", "stupid idiot"),
+        ("st*pid, w*rthl*ss lo**r", "stupid, worthless loser"),
+        ("a *good* book", "a *good* book"),
+        ("stu", "stu"),
+        ("pid", "pid"),
         ("A good book, 2 for 10.50 in 2024!", "A good book, 2 for 10.50 in 2024!"),
         ("ñoé 漢字\0😀", "ñoé 漢字 😀"),
         (None, ""),
@@ -63,6 +75,27 @@ def test_other_scripts_are_undone_only_within_latin_words(spark, model):
     assert_rows(docs.select("text", restored("text", model.characters)), cases)
 
 
+def test_viterbi_equals_the_cheapest_of_all_paths(model):
+    costs, dice = model.characters.value, random.Random(0)
+
+    def cost_of(path):
+        word, total = [0, 0, 0], 0.0
+        for meant, price, after in [*path, (" ", 0, ())]:
+            total += np.inf if after and word[-1] not in after else price
+            if meant:
+                symbol = ascii_lowercase.find(meant[0].lower()) + 1 if meant.isascii() else 27
+                gram = np.ravel_multi_index([*word[-3:], symbol], [28] * 4)
+                total += float(costs[gram]) if gram else 0
+                word = [*word, symbol] if symbol else [0, 0, 0]
+        return total
+
+    for _ in range(80):
+        positions = lattice("".join(dice.choices("sstuuo1!0é  .*", k=6)))
+        paths = [(cost_of(way), "".join(arc.meant for arc in way)) for way in product(*positions)]
+        reading, cost = viterbi(positions, memoryview(costs))
+        assert cost == pytest.approx(min(paths)[0]) and (pytest.approx(cost), reading) in paths
+
+
 def test_the_character_model_is_a_distribution(model):
     chances = np.exp(-model.characters.value.reshape(-1, 28))
     assert np.allclose(chances.sum(axis=1), 1, atol=1e-4)
