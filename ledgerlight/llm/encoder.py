@@ -101,7 +101,7 @@ class Encoder:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [encoding.ids for encoding in encodings]
 
-    def segments(self, texts: pa.Array) -> Segments:
+    def segments(self, texts: pa.Array, from_memory: bool = True) -> Segments:
         """Cut a chunk of texts into segments, and encode those."""
         data, bounds = utf8(texts)
         kind = np.frombuffer(data.tobytes().translate(_BYTE_KINDS), np.uint8)
@@ -113,7 +113,8 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
         segments = from_utf8(data, cuts)
         coded = segments.dictionary_encode()
-        ids = self._look_up(coded.dictionary).take(coded.indices)
+        encode = self._look_up if from_memory else self._encode_any
+        ids = encode(coded.dictionary).take(coded.indices)
         return Segments(segments, ids, np.searchsorted(cuts, bounds))
 
     def _look_up(self, distinct: pa.Array) -> pa.ListArray:

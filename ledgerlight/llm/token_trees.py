@@ -8,8 +8,8 @@ again, and corrects the sums on the way up. The trees are columns, to be stored
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlight.llm.documents import for_workers, whole_text
-from ledgerlight.llm.encoder import Encoder, shared_encoder
-from ledgerlight.llm.text_arrays import chunks, lists, running_total
+from ledgerlight.llm.encoder import Encoder, Segments, shared_encoder
+from ledgerlight.llm.text_arrays import CHUNK_BYTES, chunks, lists, ranks, running_total
 
 TREE_SCHEMA = """
     doc_id bigint, text string, n_tokens bigint, added_tokens bigint, encoded_chars bigint,
@@ -27,10 +27,8 @@ TREE_SCHEMA = """
 
 _SEGMENTS_PER_LEAF = 16
 
-# As many segments, each ending where white space follows a visible character.
-_LEAF = re.compile(
-    rf"(?:.+?(?:(?<=[^\s\x00-\x20\x7f])(?=[ \t\n\r])|\Z)){{1,{_SEGMENTS_PER_LEAF}}}", re.DOTALL
-)
+# Below this many regions, encoding them costs less than a search of the encoder's memory.
+_FEW_REGIONS = 100
 
 
 def build_trees(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -47,12 +45,8 @@ def build_trees(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         encoder = get_encoder()
         for chunk in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
             segments = encoder.segments(chunk["text"])
-            sizes = pc.utf8_length(segments.texts), segments.ids.value_lengths()
-            totals = np.stack([running_total(size.to_numpy()) for size in sizes], axis=1)
-            trees = [
-                _tree(np.diff(totals[[*range(first, end, _SEGMENTS_PER_LEAF), end]], axis=0))
-                for first, end in zip(segments.first, segments.first[1:])
-            ]
+            totals = _totals(segments)
+            trees = [_tree(_leaves(totals, *bounds)) for bounds in pairwise(segments.first)]
             yield _rows(chunk["doc_id"], chunk["text"], trees, [tree[1] for tree in trees])
 
     texts = for_workers(docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text")))
@@ -63,6 +57,8 @@ def attach_edits(trees: DataFrame, edits: DataFrame) -> DataFrame:
     """Give each tree, as ``edits``, its rows of ``(doc_id, revision, start, end, replacement)``.
 
     They are ordered by those columns, and a repeated row counts once. A null id matches nothing.
+    An earlier column ``edits`` is replaced, and the trees' other columns stay. Since a document's
+    edits depend on each other they meet in its row; apply a very long history in several steps.
     """
     edit = F.struct("revision", "start", "end", "replacement")
     by_document = edits.dropna(subset="doc_id").groupBy("doc_id")
@@ -75,71 +71,132 @@ def apply_edits(trees: DataFrame, tokenizer_path: str) -> DataFrame:
 
     An edit's offsets refer to the text that the edits before it left. They are moved into that
     text, and an end before its start means an insertion. An edit with a null offset is skipped,
-    and a null replacement deletes. The result has ``TREE_SCHEMA`` again. Use the tokenizer with
-    which the trees were built.
+    and a null replacement deletes. Use the tokenizer with which the trees were built.
+
+    The result has ``TREE_SCHEMA`` again, without other columns. Rows without edits never leave the
+    JVM. Texts of any length are kept whole, and an empty table gives no rows.
     """
     get_encoder = shared_encoder(trees.sparkSession, tokenizer_path)
 
     def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = get_encoder()
-        for chunk in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
-            edited = []
-            for text, chars, tokens, edits in zip(*chunk.columns[1:]):
-                text, encoded = text.as_py(), 0
-                tree = np.stack([chars.values.to_numpy(), tokens.values.to_numpy()], axis=1)
-                n_before = tree.item(1, 1)
-                for edit in edits.as_py() or ():
-                    text, tree, region = _edit(encoder, text, tree, **edit)
-                    encoded += region
-                edited.append((text, tree, (encoded, tree.item(1, 1) - n_before)))
-            yield _rows(chunk["doc_id"], *zip(*edited))
+        for batch in batches:
+            for rows in chunks(batch["text"], 4 * CHUNK_BYTES):
+                yield _edited(batch[rows], get_encoder())
 
     usable = F.filter("edits", lambda edit: edit["start"].isNotNull() & edit["end"].isNotNull())
     edits = F.transform(
         usable,
         lambda edit: F.struct(
-            edit["start"].alias("start"),
-            edit["end"].alias("end"),
+            edit["start"].cast("bigint").alias("start"),
+            edit["end"].cast("bigint").alias("end"),
             whole_text(edit["replacement"]).alias("replacement"),
         ),
     )
+    has_edits = (F.array_size("edits") > 0).eqNullSafe(True)
     columns = ["doc_id", "text", "char_sums", "token_sums", edits.alias("edits")]
-    return trees.select(*columns).mapInArrow(update, TREE_SCHEMA)
-
-
-def _edit(
-    encoder: Encoder, text: str, tree: np.ndarray, start: int, end: int, replacement: str
-) -> tuple[str, np.ndarray, int]:
-    """The text and the tree after one edit, and the number of characters that were encoded."""
-    start = min(max(start, 0), len(text))
-    end = min(max(end, start), len(text))
-    # A boundary depends on the characters on both of its sides. With one untouched character
-    # taken in on each side of the edit, the two outer boundaries stay valid.
-    first, begin = _leaf_at(tree, max(start - 1, 0))
-    last, last_begin = _leaf_at(tree, min(end, max(len(text) - 1, 0)))
-    region = text[begin:start] + replacement + text[end : last_begin + tree[last, 0]]
-
-    pieces, n_slots = _LEAF.findall(region), last - first + 1
-    if len(pieces) == n_slots + 1:
-        pieces[-2:] = ["".join(pieces[-2:])]
-    leaves = [(len(piece), len(ids)) for piece, ids in zip(pieces, encoder.ids(pieces))]
-    if len(leaves) > n_slots:
-        leaves = np.concatenate([tree[len(tree) // 2 : first], leaves, tree[last + 1 :]])
-        tree = _tree(leaves[leaves[:, 0] > 0])
-    else:
-        for node, leaf in enumerate(leaves + [(0, 0)] * (n_slots - len(leaves)), first):
-            tree[[node >> up for up in range(node.bit_length())]] += leaf - tree[node]
-    return text[:start] + replacement + text[end:], tree, len(region)
-
-
-def _leaf_at(tree: np.ndarray, position: int) -> tuple[int, int]:
-    """The node of the leaf that holds a character, and the offset at which that leaf begins."""
-    node, begin = 1, 0
-    while 2 * node < len(tree):
-        node *= 2
-        if position >= (middle := begin + tree.item(node, 0)):
-            node, begin = node + 1, middle
-    return node, begin
+    edited = for_workers(trees.filter(has_edits).select(*columns)).mapInArrow(update, TREE_SCHEMA)
+    no_work = dict.fromkeys(["added_tokens", "encoded_chars"], F.lit(0))
+    return edited.union(trees.filter(~has_edits).withColumns(no_work).select(edited.columns))
+
+
+def _edited(rows: pa.RecordBatch, encoder: Encoder) -> pa.RecordBatch:
+    """Carry out the first edit of all rows together, then the second, and so on."""
+    forest, encoded = _Forest(rows), np.zeros(len(rows), np.int64)
+    n_before, n_edits = forest.totals()[:, 1], rows["edits"].value_lengths().to_numpy()
+    edits, firsts = rows["edits"].flatten(), running_total(n_edits)
+    for number in range(n_edits.max()):
+        docs = np.flatnonzero(n_edits > number)
+        start, end, texts = edits.take(firsts[docs] + number).flatten()
+        encoded[docs] += forest.edit(encoder, docs, start.to_numpy(), end.to_numpy(), texts)
+    work = np.stack([encoded, forest.totals()[:, 1] - n_before], axis=1)
+    return _rows(rows["doc_id"], forest.texts, list(map(forest.tree, range(len(rows)))), work)
+
+
+class _Forest:
+    """The texts of some documents, and their trees in one array of (characters, tokens)."""
+
+    def __init__(self, rows: pa.RecordBatch) -> None:
+        self.texts: list[str] = rows["text"].to_pylist()
+        sums = [rows[name].flatten().to_numpy() for name in ("char_sums", "token_sums")]
+        self._sums = np.stack(sums, axis=1)
+        self._sizes = rows["char_sums"].value_lengths().to_numpy().astype(np.int64)
+        self._bases = running_total(self._sizes)[:-1]
+
+    def tree(self, doc: int) -> np.ndarray:
+        return self._sums[self._bases[doc] : self._bases[doc] + self._sizes[doc]]
+
+    def totals(self) -> np.ndarray:
+        return self._sums[self._bases + 1]
+
+    def edit(
+        self, encoder: Encoder, docs: np.ndarray, start: np.ndarray, end: np.ndarray, new: pa.Array
+    ) -> np.ndarray:
+        """Make one edit in each of the documents, and return how much text each had encoded."""
+        length = self.totals()[docs, 0]
+        start = np.clip(start, 0, length)
+        end = np.clip(end, start, length)
+        # A boundary depends on the characters on both of its sides. With one untouched character
+        # taken in on each side of the edit, the two outer boundaries stay valid.
+        first, begin = self._leaf_at(docs, np.maximum(start - 1, 0))
+        last, stop = self._leaf_at(docs, np.minimum(end, np.maximum(length - 1, 0)))
+        stop += self._sums[self._bases[docs] + last, 0]
+
+        regions, places = [], np.stack([docs, begin, start, end, stop], axis=1).tolist()
+        for (doc, begins, starts, ends, stops), replacement in zip(places, new.to_pylist()):
+            text = self.texts[doc]
+            regions.append(text[begins:starts] + replacement + text[ends:stops])
+            self.texts[doc] = f"{text[:starts]}{replacement}{text[ends:]}"
+        segments = encoder.segments(pa.array(regions, pa.string()), len(docs) >= _FEW_REGIONS)
+        self._replace(docs, first, last - first + 1, totals := _totals(segments), segments.first)
+        return np.diff(totals[segments.first, 0])
+
+    def _leaf_at(self, docs: np.ndarray, position: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The node of the leaf that holds a character, and the offset at which that leaf begins."""
+        node, begin = np.ones(len(docs), np.int64), np.zeros(len(docs), np.int64)
+        while len(inner := np.flatnonzero(2 * node < self._sizes[docs])):
+            on_left = self._sums[self._bases[docs[inner]] + 2 * node[inner], 0]
+            goes_right = position[inner] >= begin[inner] + on_left
+            node[inner] = 2 * node[inner] + goes_right
+            begin[inner] += on_left * goes_right
+        return node, begin
+
+    def _replace(
+        self,
+        docs: np.ndarray,
+        first: np.ndarray,
+        n_leaves: np.ndarray,
+        totals: np.ndarray,
+        bounds: np.ndarray,
+    ) -> None:
+        """Deal each region's segments over its leaves. Only if they overflow is a tree regrown."""
+        (edit, slot), n_segments = ranks(n_leaves), np.diff(bounds)
+        cuts = (bounds[edit] + n_segments[edit] * (slot + n) // n_leaves[edit] for n in (1, 0))
+        base, node = self._bases[docs[edit]], first[edit] + slot
+        change = np.subtract(*(totals[cut] for cut in cuts)) - self._sums[base + node]
+        while len(node):
+            np.add.at(self._sums, base + node, change.astype(np.int32))
+            base, node, change = base[node > 1], node[node > 1] // 2, change[node > 1]
+
+        grown, size = [], len(self._sums)
+        for full in np.flatnonzero(n_segments > 2 * _SEGMENTS_PER_LEAF * n_leaves):
+            tree, leaf = self.tree(doc := docs[full]), first[full]
+            around = tree[len(tree) // 2 : leaf], tree[leaf + n_leaves[full] :]
+            leaves = np.vstack([around[0], _leaves(totals, *bounds[full : full + 2]), around[1]])
+            grown.append(_tree(leaves[leaves[:, 0] > 0]))
+            self._bases[doc], self._sizes[doc] = size, len(grown[-1])
+            size += len(grown[-1])
+        if grown:
+            self._sums = np.vstack([self._sums, *grown])
+
+
+def _totals(segments: Segments) -> np.ndarray:
+    """The characters and tokens before each segment, and after the last."""
+    sizes = pc.utf8_length(segments.texts), segments.ids.value_lengths()
+    return np.stack([running_total(size.to_numpy()) for size in sizes], axis=1)
+
+
+def _leaves(totals: np.ndarray, first: int, end: int) -> np.ndarray:
+    return np.diff(totals[[*range(first, end, _SEGMENTS_PER_LEAF), end]], axis=0)
 
 
 def _tree(leaves: np.ndarray) -> np.ndarray:

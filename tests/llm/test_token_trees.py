@@ -7,6 +7,7 @@ import random
 import pytest
 from tokenizers import Tokenizer
 
+from ledgerlight.llm import token_trees
 from ledgerlight.llm.encoder import tokenizer_file
 from ledgerlight.llm.token_trees import apply_edits, attach_edits, build_trees
 from ledgerlight.runtime import local_table, written
@@ -78,6 +79,14 @@ def test_a_small_edit_encodes_a_small_region(spark):
     assert 0 < encoded[1] < 300 and encoded[2] == 0
 
 
+def test_unedited_rows_never_reach_python(spark, monkeypatch):
+    path = tokenizer_file("byte_bpe_50k.json")
+    trees = written(build_trees(documents(spark, [(1, "left alone")]), path))
+    monkeypatch.setattr(token_trees, "_edited", None)
+    same = apply_edits(attach_edits(trees, edit_table(spark, [(2, 0, 0, 1, "x")])), path)
+    assert rows(same.select("text", "n_tokens", "added_tokens")) == [("left alone", 2, 0)]
+
+
 def test_empty_table(spark):
     path = tokenizer_file("byte_bpe_50k.json")
     trees = attach_edits(build_trees(documents(spark, []), path), edit_table(spark, []))
