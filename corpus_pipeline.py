@@ -5,7 +5,8 @@
 ``DATA_DIR`` holds the tables ``documents``, ``labels`` and ``benchmark``. Each stage takes what the
 one before it kept, and all but the last return the columns that they were given. In every stage a
 null text counts as empty, a null id is carried along, a text is read whole however long it is, and
-an empty table stays empty.
+an empty table stays empty. Only ``doc_id`` and ``text`` are needed. Other columns pass through
+whatever their names are, until packing leaves them behind.
 """
 
 from __future__ import annotations
@@ -44,8 +45,9 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a marker, and correct ``n_chars`` in those rows. All rows stay."""
-    return redact_secrets(docs, train_secret_filter(docs), path="source", length="n_chars")
+    """Replace credentials by a marker, and correct any ``n_chars`` in those rows. All rows stay."""
+    path = "source" if "source" in docs.columns else None
+    return redact_secrets(docs, train_secret_filter(docs), path, length="n_chars")
 
 
 def pack_sequences(
