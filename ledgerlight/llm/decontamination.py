@@ -28,7 +28,8 @@ def contamination(
 
     Repeated documents give repeated rows. Null and empty texts have no words, on either side. Items
     with the same id count as one, and an item with a null id hits words without being listed. An
-    empty benchmark hits nothing, and its other columns are ignored.
+    empty benchmark hits nothing, and its other columns are ignored. Texts of any length are
+    searched whole, and an empty index gives no rows.
     """
     windows, matches = _search(index, benchmark, window_words, slop)
     return (
@@ -48,7 +49,10 @@ def contamination(
 def decontaminate(
     docs: DataFrame, benchmark: DataFrame, window_words: int = 13, min_percent: int = 5
 ) -> DataFrame:
-    """The rows that are not contaminated, unchanged. Each is judged on its own text."""
+    """The rows that are not contaminated, unchanged. Each is judged on its own whole text.
+
+    Null and empty texts stay, as do all columns. An empty table stays empty.
+    """
     index = build_index(docs)
     _, matches = _search(index, benchmark, window_words, slop=0)
     contaminated = _verdicts(index, matches, min_percent).filter("contaminated")

@@ -125,3 +125,10 @@ def test_phrases_of_very_common_words_in_several_blocks(spark, slop):
     index = build_index(documents(spark, texts), shard_bytes=200)
     wanted = local_table(spark, [(phrase,) for phrase in [*phrases, None, "?"]], "phrase string")
     assert_rows(find_phrases(index, wanted, slop, block_chars=120).drop("row"), expected)
+
+
+def test_an_empty_table_of_documents_gives_no_rows(spark):
+    docs = documents(spark, [])
+    benchmark = local_table(spark, [("a", "some words")], "item_id string, text string")
+    assert contamination(build_index(docs), benchmark).isEmpty()
+    assert decontaminate(docs, benchmark).isEmpty()

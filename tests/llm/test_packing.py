@@ -129,3 +129,14 @@ def test_null_lengths_take_no_room_and_long_ones_are_refused(spark):
     assert_rows(pack(table, 10).select("length", "offset"), [(10, 0), (None, 10), (-4, 10)])
     with pytest.raises(ValueError, match="does not fit"):
         pack(table, 9)
+
+
+def test_one_group_fills_its_bins_as_plain_best_fit_decreasing_does(spark):
+    lengths, fills = random.Random(5).choices(range(7, 71), k=300), []
+    for length in sorted(lengths, reverse=True):
+        fullest = max((fill for fill in fills if fill + length <= 100), default=0)
+        if fullest:
+            fills.remove(fullest)
+        fills.append(fullest + length)
+    packed = pack(local_table(spark, zip(lengths), "length bigint"), capacity=100)
+    assert_rows(packed.groupBy("sequence_id").sum("length").drop("sequence_id"), zip(fills))

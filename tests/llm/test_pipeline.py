@@ -12,8 +12,8 @@ from tests.support import rows, stored
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
 
-def stage_results(spark, export, texts):
-    docs = with_clashes(local_table(spark, texts, DOCUMENTS).coalesce(2))
+def stage_results(spark, export, texts, schema=DOCUMENTS):
+    docs = with_clashes(local_table(spark, texts, schema).coalesce(2))
     columns, results = docs.dtypes, {}
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == columns
@@ -44,8 +44,9 @@ def test_each_stage_acts_on_its_own_cases_only(spark, typical_export):
     assert rows(changed) == [(masked, len(masked))]
 
 
-def test_an_empty_table_passes_every_stage(spark, tiny_export):
-    assert all(result.isEmpty() for result in stage_results(spark, tiny_export, []).values())
+def test_an_empty_table_of_only_ids_and_texts_passes_every_stage(spark, tiny_export):
+    results = stage_results(spark, tiny_export, [], "doc_id bigint, text string")
+    assert all(result.isEmpty() for result in results.values())
 
 
 def test_most_of_a_sample_corpus_ends_up_in_sequences(spark, tiny_export, tmp_path):
