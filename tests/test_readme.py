@@ -14,7 +14,8 @@ README = (REPO / "README.md").read_text(encoding="utf-8")
 def test_examples_run(spark, tiny_export, tmp_path):
     names = {"spark": spark, "export": tiny_export, "out": str(tmp_path), "now": AS_OF}
     exec("\n".join(re.findall(r"```python\n(.*?)```", README, re.DOTALL)), names)
-    for result in ("hits", "payees", "hourly", "indices", "safe_profiles", "safe_notes", "alerts"):
+    replies = ("hits", "payees", "hourly", "indices", "drilldown", "ranked")
+    for result in (*replies, "safe_profiles", "safe_notes", "outages", "alerts"):
         assert names[result].take(1)
 
 
