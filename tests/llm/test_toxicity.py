@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import random
 import zlib
-from itertools import product
+from itertools import combinations, product
 from string import ascii_lowercase
 
 import numpy as np
 import pytest
 
+from ledgerlight.llm import toxicity
 from ledgerlight.llm.deobfuscation import lattice, restored, viterbi
 from ledgerlight.llm.reports import toxicity_scores
 from ledgerlight.llm.toxicity import drop_toxic, score_documents, train_toxicity
@@ -135,6 +136,23 @@ def test_without_toxic_examples_nothing_is_toxic(spark):
     assert score_documents(documents(spark, []), blank).isEmpty()
 
 
+def test_the_decoder_wins_back_the_recall_that_disguises_take(spark, model, monkeypatch):
+    disguises = [
+        lambda word: word.translate(str.maketrans("ioest", "10357")),
+        lambda word: word[:2] + word[2] * 2 + word[3:],
+        lambda word: f"{word[:3]} {word[3:]}",
+        lambda word: f"{word[:2]}*{word[3:]}",
+        ". ".join,
+        " - ".join,
+    ]
+    pairs = product(disguises, combinations(INSULTS, 2))
+    texts = [f"{prose(1000, 30)}, {', '.join(map(hide, insults))}" for hide, insults in pairs]
+    docs = documents(spark, enumerate(texts))
+    missed = drop_toxic(docs, model).count()
+    monkeypatch.setattr(toxicity, "restore_texts", lambda texts, _: texts)
+    assert missed <= 1 and drop_toxic(docs, model).count() == len(texts) == 36
+
+
 def test_precision_and_recall_on_held_out_labels(spark, exports):
     export = str(exports / "sf0.1")
     truth = {label["doc_id"]: label["toxic"] for label in stored(export, "labels")}
