@@ -50,8 +50,8 @@ _WORDS_PER_CHUNK = 400_000
 _BLOCK_SCHEMA = "lang string, shard bigint, size bigint, phrases binary, numbers binary"
 _NUMBERS = ("count", "length", "routed_by")
 
-# A first part is crowded if a sample shows that it would fill a tenth of a shard.
-_SAMPLED_PER_SHARD, _SAMPLED_IF_CROWDED = 300, 30
+# A beginning is crowded if a sample shows that it would fill a tenth of a shard.
+_SAMPLED_PER_FULL_SHARD, _CROWDED_SHARE = 1000, 0.1
 _MAX_CROWDED = 1 << 20
 _SHARDS_HELD_AT_ONCE = 3
 
@@ -101,8 +101,9 @@ def phrase_counts(graph: PhraseGraph, min_count: int, edges_per_shard: int = 400
     n_edges = graph.paths.agg(F.sum("n_words")).first()[0] or 1
     n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     n_shards = max(math.ceil(n_edges / edges_per_shard), 2 * n_partitions)
-    sample = graph.paths.sample(min(1.0, _SAMPLED_PER_SHARD * n_shards / n_edges), seed=0)
-    crowded = spark.sparkContext.broadcast(_crowded_beginnings(sample, order))
+    share = min(1.0, _SAMPLED_PER_FULL_SHARD / edges_per_shard)
+    sample, limit = graph.paths.sample(share, seed=0), _CROWDED_SHARE * share * n_edges / n_shards
+    crowded = spark.sparkContext.broadcast(_crowded_beginnings(sample, order, max(limit, 2)))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for paths in _gathered(batches, "n_words", _WORDS_PER_CHUNK):
@@ -173,7 +174,7 @@ def _paths(docs: pa.RecordBatch, order: int) -> pa.RecordBatch:
     )
 
 
-def _crowded_beginnings(sample: DataFrame, order: int) -> np.ndarray:
+def _crowded_beginnings(sample: DataFrame, order: int, limit: float) -> np.ndarray:
     """The sorted hashes of the phrases with which too many edges begin: 8 MB at most."""
 
     def beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,7 +187,7 @@ def _crowded_beginnings(sample: DataFrame, order: int) -> np.ndarray:
                 yield pa.record_batch({"hash": so_far[left > step].view(np.int64)})
 
     counted = sample.select("words").mapInArrow(beginnings, "hash bigint").groupBy("hash").count()
-    crowded = counted.filter(F.col("count") > _SAMPLED_IF_CROWDED).orderBy(F.desc("count"))
+    crowded = counted.filter(F.col("count") > limit).orderBy(F.desc("count"))
     return np.sort(crowded.limit(_MAX_CROWDED).toArrow()["hash"].to_numpy().view(np.uint64))
 
 
