@@ -5,33 +5,48 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterator
+from functools import partial
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerlight.llm.text_arrays import CHUNK_BYTES
 from ledgerlight.llm.warc import (
     Message,
+    archive_files,
     declared_length,
     digest,
     digest_matches,
     format_record,
     parse_message,
+    split_archives,
 )
 from ledgerlight.llm.web_pages import Page, unchunked, with_last
 
-DERIVATIVE_SCHEMA = """
-    warc_type string, record_id string, refers_to string, concurrent_to string, target_uri string,
-    warc_date string, block_digest string, source_payload_digest string, digests_verified boolean,
-    problem string, segment_number int, record binary"""
+DERIVATIVE_SCHEMA = pa.schema(
+    {
+        "warc_type": pa.string(),
+        "record_id": pa.string(),
+        "refers_to": pa.string(),
+        "concurrent_to": pa.string(),
+        "target_uri": pa.string(),
+        "warc_date": pa.string(),
+        "block_digest": pa.string(),
+        "source_payload_digest": pa.string(),
+        "digests_verified": pa.bool_(),
+        "problem": pa.string(),
+        "segment_number": pa.int32(),
+        "record": pa.binary(),
+    }
+)
 
+_SEGMENT_BYTES = 8 << 20
 _CONTENT_TYPES = {"metadata": "application/json", "conversion": "text/plain; charset=utf-8"}
 
 
-def derive_records(records: DataFrame, segment_bytes: int = 8 << 20) -> DataFrame:
+def derive_records(records: DataFrame, segment_bytes: int = _SEGMENT_BYTES) -> DataFrame:
     """Turn each response in the column ``record`` into rows of ``DERIVATIVE_SCHEMA``.
 
     A ``metadata`` record holds, as JSON, all of the source's WARC and HTTP headers in their order,
@@ -48,19 +63,32 @@ def derive_records(records: DataFrame, segment_bytes: int = 8 << 20) -> DataFram
     unreadable record. Records of other types give nothing. Other columns are ignored, and an empty
     table gives no rows.
     """
-    schema = to_arrow_schema(StructType.fromDDL(DERIVATIVE_SCHEMA))
-
-    def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, size = [], 0
-        for record in (record for batch in batches for record in batch[0]):
-            for row in _derive(parse_message(record.as_py() or b""), segment_bytes):
-                rows.append(row)
-                if (size := size + len(row["record"])) >= CHUNK_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, schema)
-                    rows, size = [], 0
-        yield pa.RecordBatch.from_pylist(rows, schema)
-
-    return records.select("record").mapInArrow(derive, DERIVATIVE_SCHEMA)
+    derive = partial(_derive_batches, segment_bytes=segment_bytes)
+    return records.select("record").mapInArrow(derive, from_arrow_schema(DERIVATIVE_SCHEMA))
+
+
+def derive_from_archives(
+    spark: SparkSession, path: str, segment_bytes: int = _SEGMENT_BYTES
+) -> DataFrame:
+    """``read_warc`` and ``derive_records`` in one pass, in which no record goes back to the JVM."""
+
+    def derive(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _derive_batches(split_archives(files), segment_bytes)
+
+    return archive_files(spark, path).mapInArrow(derive, from_arrow_schema(DERIVATIVE_SCHEMA))
+
+
+def _derive_batches(
+    batches: Iterator[pa.RecordBatch], segment_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    rows, size = [], 0
+    for record in (record for batch in batches for record in batch["record"]):
+        for row in _derive(parse_message(record.as_py() or b""), segment_bytes):
+            rows.append(row)
+            if (size := size + len(row["record"])) >= CHUNK_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, DERIVATIVE_SCHEMA)
+                rows, size = [], 0
+    yield pa.RecordBatch.from_pylist(rows, DERIVATIVE_SCHEMA)
 
 
 def _derive(source: Message, segment_bytes: int) -> Iterator[dict[str, Any]]:

@@ -86,13 +86,18 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     the next record after stray bytes. A record that is cut off is returned as far as it goes, and
     a null record marks the place from which a file cannot be unpacked.
     """
+    return archive_files(spark, path).mapInArrow(split_archives, _RECORD_SCHEMA)
+
+
+def archive_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path`` and the stored ``content`` of each file."""
+    return spark.read.format("binaryFile").load(path).select("path", "content")
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file, content in (row for batch in batches for row in zip(*batch.columns)):
-            yield from _batches(file.as_py(), pa.BufferReader(content.as_buffer()))
 
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(split, _RECORD_SCHEMA)
+def split_archives(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Within a task, turn ``archive_files`` into the rows of ``read_warc``."""
+    for file, content in (row for batch in files for row in zip(*batch.columns)):
+        yield from _batches(file.as_py(), pa.BufferReader(content.as_buffer()))
 
 
 def read_large_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -124,6 +129,7 @@ def write_warc(
     """
     raw = records.dropna(subset="record").select(F.col("record").cast("string"))
     writer = raw.write.option("maxRecordsPerFile", records_per_file)
+    writer = writer.option("zlib.compress.level", "BEST_SPEED")
     writer.text(path, compression="gzip" if compress else "none", lineSep=_SEPARATOR)
 
 

@@ -13,7 +13,7 @@ from html.parser import HTMLParser
 import pytest
 from pyspark.errors import PythonException
 
-from ledgerlight.llm.derivatives import derive_records
+from ledgerlight.llm.derivatives import derive_from_archives, derive_records
 from ledgerlight.llm.warc import parse_message, read_large_warc, read_warc, write_warc
 from ledgerlight.llm.web_pages import Page
 from ledgerlight.runtime import local_table
@@ -185,6 +185,8 @@ def test_files_return_the_same_bytes(spark, tmp_path, compress):
     raw = [response(n, bytes(range(256)) * n + b"\r\n\r\nWARC/1.0\r\n") for n in range(20)]
     write_warc(records(spark, [*raw, None]), str(tmp_path / "out"), compress, records_per_file=2)
     assert_rows(read_warc(spark, str(tmp_path / "out")).select("record"), [(r,) for r in raw])
+    derived = rows(derive_records(records(spark, raw)))
+    assert_rows(derive_from_archives(spark, str(tmp_path / "out")), derived)
 
 
 def test_reading_survives_stray_bytes_and_a_cut_file(spark, tmp_path):
