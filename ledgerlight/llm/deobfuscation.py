@@ -87,6 +87,9 @@ _BYTE_SYMBOLS = bytes(
     ascii_lowercase.find(chr(byte).lower()) + 1 if byte < 128 else _WIDE for byte in range(256)
 )
 
+# Arrays with an entry for each of this many characters still fit into the processor's cache.
+_BYTES_AT_ONCE = 128 << 10
+
 _SPACES = r"\t\n\r"
 _LETTERS = r"a-zA-Z\x{C0}-\x{24F}"
 _SIGNS = "".join(LOOKALIKES)
@@ -108,6 +111,8 @@ _STUTTER = re.compile(f"[{_SIGNS}{_FOREIGN}]|{_TRIPLE}|(?:{_DOUBLE}){{2}}", re.I
 # Up to two stars within a word may hide letters. More leave too little to go by.
 _STARRED = re.compile(r"(?<![^\s.,;:?])[^\s*.,;:?]+\*(?:[^\s*.,;:?]*\*)?[^\s*.,;:?]++(?!\*)")
 
+_KNOWN_ARCS: dict[tuple[str, float, bool], list[Arc]] = {}
+
 CharacterModel = Broadcast[np.ndarray]
 
 
@@ -159,7 +164,11 @@ def restore_texts(texts: pa.Array, costs: np.ndarray) -> pa.Array:
     texts = _decoded(parts.flatten(), ranks(n_parts)[1] % 2 == 1, running_total(n_parts), costs)
 
     data, bounds = utf8(texts)
-    starts, ends = _unlikely_stretches(data, bounds, costs)
+    found = [
+        bounds[rows.start] + _unlikely_stretches(*utf8(texts[rows]), costs)
+        for rows in chunks(texts, _BYTES_AT_ONCE)
+    ]
+    starts, ends = np.hstack([np.empty((2, 0), int), *found])
     cuts = np.unique(np.concatenate([bounds, starts, ends]))
     is_stretch = np.isin(cuts[:-1], starts)
     return _decoded(from_utf8(data, cuts), is_stretch, np.searchsorted(cuts, bounds), costs)
@@ -172,22 +181,13 @@ def lattice(stretch: str) -> list[list[Arc]]:
     positions = []
     for found in _POSITION.finditer(stretch):
         seen, (start, end) = found[0], found.span()
-        arcs = [Arc(seen, literal := _LITERAL_COSTS.get(seen.strip()[:1], 0.0))]
         if seen[0] in FILLERS or seen[0].isspace():
             sides = stretch[max(start - 2, 0) : start], stretch[end : end + 2]
             splits_word = seen != seen.strip() and any(len(s) == 2 and s.isalpha() for s in sides)
-            price = _SUBTLE_COST if splits_word else _UNDO_COST / 2
-            arcs.append(Arc("", literal + price, range(_GAP + 1, _SYMBOLS)))
-            if seen == "*" and start in starred:
-                arcs += [Arc(letter, _UNDO_COST) for letter in ascii_lowercase]
+            positions.append(_filler_arcs(seen, splits_word, seen == "*" and start in starred))
         else:
-            arcs += [Arc(letter, _UNDO_COST) for letter in _DISGUISES.get(seen, "")]
-            arcs += [
-                Arc("", price + repeat_cost, [symbol])
-                for meant, price, _ in arcs
-                if (symbol := _symbol(meant)) and (symbol != _WIDE or stretch[start - 1] == seen)
-            ]
-        positions.append(arcs)
+            key = seen, repeat_cost, stretch[start - 1] == seen
+            positions.append(_KNOWN_ARCS.get(key) or _KNOWN_ARCS.setdefault(key, _arcs(*key)))
     return positions
 
 
@@ -214,6 +214,23 @@ def viterbi(positions: list[list[Arc]], costs: Sequence[float]) -> tuple[str, fl
     return "".join(reversed(letters)), cost
 
 
+def _filler_arcs(seen: str, splits_word: bool, may_hide_letter: bool) -> list[Arc]:
+    literal = _LITERAL_COSTS.get(seen.strip()[:1], 0.0)
+    dropped = literal + (_SUBTLE_COST if splits_word else _UNDO_COST / 2)
+    hidden = [Arc(letter, _UNDO_COST) for letter in ascii_lowercase * may_hide_letter]
+    return [Arc(seen, literal), Arc("", dropped, range(_GAP + 1, _SYMBOLS)), *hidden]
+
+
+def _arcs(seen: str, repeat_cost: float, is_doubled: bool) -> list[Arc]:
+    arcs = [Arc(seen, _LITERAL_COSTS.get(seen, 0.0))]
+    arcs += [Arc(letter, _UNDO_COST) for letter in _DISGUISES.get(seen, "")]
+    return arcs + [
+        Arc("", price + repeat_cost, [symbol])
+        for meant, price, _ in arcs
+        if (symbol := _symbol(meant)) and (symbol != _WIDE or is_doubled)
+    ]
+
+
 def _symbol(character: str) -> int:
     return _BYTE_SYMBOLS[min(ord(character), 255)]
 
@@ -228,9 +245,7 @@ def _decoded(
     return pc.binary_join(lists(pc.replace_with_mask(parts, is_stretch, readings), bounds), "")
 
 
-def _unlikely_stretches(
-    data: np.ndarray, bounds: np.ndarray, costs: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
+def _unlikely_stretches(data: np.ndarray, bounds: np.ndarray, costs: np.ndarray) -> np.ndarray:
     """The starts and ends, in bytes, of the words around a character that the model would drop."""
     ended = np.insert(data, bounds[1:], 0)
     characters, symbols, grams = _grams(ended)
@@ -251,7 +266,7 @@ def _unlikely_stretches(
     places = np.stack([edges[following - 1] + 1, edges[following]])
     skipped = np.flatnonzero(ended & 0xC0 == 0x80)
     places += np.searchsorted(skipped - np.arange(len(skipped)), places, "right")
-    return tuple(places - np.searchsorted(bounds[1:] + np.arange(len(bounds) - 1), places))
+    return places - np.searchsorted(bounds[1:] + np.arange(len(bounds) - 1), places)
 
 
 def _grams(ended: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -268,8 +283,9 @@ def _grams(ended: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(_SYMBOLS**_ORDER, np.int64)
-    for texts in (batch["text"][rows] for batch in batches for rows in chunks(batch["text"])):
-        data, bounds = utf8(texts)
-        counts += np.bincount(_grams(np.insert(data, bounds[1:], 0))[2], minlength=len(counts))
+    for batch in batches:
+        for rows in chunks(batch["text"], _BYTES_AT_ONCE):
+            data, bounds = utf8(batch["text"][rows])
+            np.add.at(counts, _grams(np.insert(data, bounds[1:], 0))[2], 1)
     counts[_GAP] = 0
     yield pa.record_batch({"gram": np.flatnonzero(counts), "n": counts[counts > 0]})
