@@ -23,7 +23,6 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlight.llm.documents import for_workers
 from ledgerlight.llm.text_arrays import ranks, running_total, runs
 from ledgerlight.operators.ordering import numbered
 from ledgerlight.runtime import fresh_path
@@ -61,7 +60,7 @@ def nearest_neighbours(
     queries = numbered(_usable(queries), ["identity"], "query")
     n_queries, widest = queries.agg(F.count("*"), F.max(F.size("embedding"))).first()
     per_block = max(1, values_per_block // ((widest or 1) + k * _VALUES_PER_HEAP_ENTRY))
-    lanes = _usable(for_workers(corpus)).coalesce(spark.sparkContext.defaultParallelism)
+    lanes = _usable(corpus).coalesce(spark.sparkContext.defaultParallelism)
     for first in range(0, n_queries or 1, per_block):
         asked = queries.filter(F.col("query").between(first + 1, first + per_block))
         found = _search(lanes, block := spark.sparkContext.broadcast(asked.toArrow()), k)
@@ -85,7 +84,8 @@ def _search(corpus: DataFrame, block: Broadcast[pa.Table], k: int) -> DataFrame:
         searches = {length: _Search(rows, k) for length, rows in _by_length(block.value)}
         for length, rows in (part for batch in batches for part in _by_length(pa.table(batch))):
             if length in searches:
-                searches[length].meet(rows)
+                for part in runs(np.full(len(rows), length), _CELLS_PER_TILE):
+                    searches[length].meet(rows[part])
         for search in searches.values():
             yield from search.rankings().to_batches()
 
