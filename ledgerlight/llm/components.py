@@ -12,8 +12,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """From undirected ``(node, other)`` links to ``(node, root)``, the smallest node reachable.
 
     Roots themselves get no row. Repeated links, loops and links with a null end change nothing.
-    No step gathers a node's neighbours, and each joins two written tables, so that adaptive
-    execution can split a hub and a lost executor costs one step at most.
+    No step gathers a node's neighbours, and adaptive execution can split a hub in every join. The
+    edges are written after each pair of steps, so a lost executor costs one pair at most.
     """
     node, root, lowest = F.col("node"), F.col("root"), F.col("lowest")
     edges = written(
@@ -22,22 +22,28 @@ def connected_components(links: DataFrame) -> DataFrame:
         .distinct()
     )
     while True:
-        around = written(
-            edges.select(F.explode(F.array(node, root)).alias("node"), root)
-            .groupBy(node)
-            .agg(F.min(root).alias("lowest"), F.count("*").alias("degree"))
-        )
+        ends = edges.select(F.explode(F.array(node, root)).alias("node"), root)
+        around = ends.groupBy(node).agg(F.min(root).alias("lowest"), F.count("*").alias("degree"))
         if around.filter((lowest < node) & (F.col("degree") > 1)).isEmpty():
             return edges
-        large_stars = written(
-            edges.join(around.select(node.alias("root"), lowest), "root")
+        large_stars = (
+            edges.join(lowest_by(ends, "node", "root").withColumnRenamed("node", "root"), "root")
             .select(node, lowest.alias("root"))
             .distinct()
         )
-        centres = written(large_stars.groupBy(node).agg(F.min(root).alias("lowest")))
         moved = F.when(root == lowest, node).otherwise(root)
         edges = written(
-            large_stars.join(centres, "node")
+            large_stars.join(lowest_by(large_stars, "node", "root"), "node")
             .select(moved.alias("node"), lowest.alias("root"))
             .distinct()
         )
+
+
+def lowest_by(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """Each ``key`` with its ``lowest`` value, for a join in which that key may be very frequent.
+
+    Adaptive execution splits a frequent key only if both sides of the join come straight from a
+    shuffle. So the key is returned as an aggregate, whose partitioning the join cannot reuse.
+    """
+    grouped = rows.groupBy(F.col(key).alias("_group"))
+    return grouped.agg(F.min(key).alias(key), F.min(value).alias("lowest")).drop("_group")

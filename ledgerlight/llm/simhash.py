@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.columns import ColumnOrName
-from ledgerlight.llm.components import connected_components
+from ledgerlight.llm.components import connected_components, lowest_by
 from ledgerlight.llm.documents import for_workers, row_key, rows_with, rows_without, whole_text
 from ledgerlight.llm.text_arrays import running_total, runs
 from ledgerlight.operators.skew import never_broadcast
@@ -69,8 +69,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
             "fingerprint", F.coalesce("root", "fingerprint").alias("root"), "leader"
         )
     )
-    leaders = written(members.groupBy("root").agg(F.min("leader")["row_key"].alias("leader")))
-    led = written(members.drop("leader").join(leaders, "root").drop("root"))
+    led = members.join(lowest_by(members, "root", "leader"), "root").select(
+        "fingerprint", F.col("lowest.row_key").alias("leader")
+    )
     return rows.join(led, "fingerprint").select(
         "row_key.doc_id",
         "fingerprint",

@@ -9,12 +9,12 @@ from itertools import combinations
 import pytest
 import xxhash
 
-from ledgerlight.llm.components import connected_components
+from ledgerlight.llm.components import connected_components, lowest_by
 from ledgerlight.llm.reports import simhash_groups
 from ledgerlight.llm.simhash import drop_near_duplicates, near_duplicates, spanning_links
 from ledgerlight.runtime import local_table
 from tests.llm.corpus import ODD_ROWS, documents, prose
-from tests.support import assert_rows, rows, stored
+from tests.support import assert_rows, rows, setting, stored
 
 
 def plain_simhash(text):
@@ -89,6 +89,19 @@ def test_components_of_a_chain_a_hub_and_odd_links(spark):
     assert_rows(connected_components(table), expected)
 
 
+def test_a_hub_is_split_in_the_join_with_its_lowest_value(spark):
+    edges = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS root", "id AS node")
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+        setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k"),
+        setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k"),
+        setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionFactor", "1.5"),
+    ):
+        joined = edges.join(lowest_by(edges, "root", "node"), "root")
+        assert all(row["lowest"] == row["root"] for row in joined.collect())
+    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     docs = documents(spark, [*ODD_ROWS, (7, "A ROW that comes  twice"), (904, "one id")])
     kept = drop_near_duplicates(docs)
