@@ -19,8 +19,11 @@ from ledgerlight.functions.predicates import one_of
 from ledgerlight.operators.buckets import buckets, having, time_histogram, top_terms
 from ledgerlight.operators.fields import field_presence
 from ledgerlight.operators.itemsets import contrast_sets
+from ledgerlight.operators.localisation import localise
 from ledgerlight.operators.ordering import top_per_group, total_order
 from ledgerlight.operators.segmentation import find_incidents
+from ledgerlight.operators.skew import has_few_rows, lookup_join
+from ledgerlight.runtime import written
 
 DIMENSIONS = ("error_code", "payment_type", "currency", "corridor")
 
@@ -186,6 +189,41 @@ def failure_course(
     return incidents.withColumnsRenamed({"before": "before_pct", "after": "after_pct"})
 
 
+def incident_causes(
+    payments: DataFrame,
+    period: Period,
+    fields: Sequence[str] = SIGNATURE_FIELDS[1:],
+    once: str | None = "payment_id",
+) -> DataFrame:
+    """For each incident of :func:`failure_course`, the combination of values that it hit.
+
+    Outages of one day may have different causes, which blur when the day is taken as a whole. Here
+    each is held against the normal times of its payment type; see :func:`localise`. No field is
+    fixed if the type failed as a whole.
+    """
+    incident = ["payment_type", "incident"]
+    course = having(failure_course(payments, period, once), "incident")
+    incidents = written(course.select(*incident, "onset", "ended"))
+    width = F.lit(NARROW_BUCKET)
+    last = F.coalesce(F.col("ended") - width, F.lit(period.bounds()[1]))
+    hit = incidents.select(*incident, F.explode(F.sequence("onset", last, width)).alias("bucket"))
+
+    names = [field.rpartition(".")[2] for field in fields]
+    flat = (
+        having(payments.filter(period.covers()), "payment_type")
+        .withColumns({name: F.col(field) for name, field in zip(names, fields)})
+        .withColumn("bucket", bucket_start("ts", NARROW_BUCKET))
+    )
+    marked = lookup_join(
+        flat, hit, ["payment_type", "bucket"], "left", salt_by=names, broadcast=has_few_rows(hit)
+    )
+    counts = {"cases": is_failure()}
+    cells = buckets(marked, [*incident, *names], once=once, total="records", counts=counts)
+    return incidents.join(localise(cells, "payment_type", names), incident).withColumnsRenamed(
+        {"records": "payments", "cases": "failures", "expected": "expected_failures"}
+    )
+
+
 def failure_signatures(
     payments: DataFrame,
     period: Period,

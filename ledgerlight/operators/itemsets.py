@@ -51,9 +51,9 @@ def contrast_sets(
 
     cases, others, lift = _exact("cases"), _exact("others"), Fraction(str(min_lift))
     is_lifted = cases * n_others * lift.denominator >= others * n_cases * lift.numerator
-    whole = F.struct(*fields, _n_fixed(fields).alias("n_fields"), "cases", "others")
+    whole = F.struct(*fields, n_fixed(fields).alias("n_fields"), "cases", "others")
     candidates = counted.filter(is_lifted).select(whole.alias("_whole"), *fields)
-    parts = _generalised(candidates, fields).filter(_n_fixed(fields) < F.col("_whole.n_fields"))
+    parts = generalised(candidates, fields).filter(n_fixed(fields) < F.col("_whole.n_fields"))
     beats_part = _exact("_whole.cases") * others > cases * _exact("_whole.others")
     part = F.struct(*fields).alias("_part")
     return (
@@ -86,13 +86,13 @@ def frequent_combinations(cells: DataFrame, fields: Sequence[str], min_cases: in
     rows = written(_summed(cells.withColumns(blanked), fields))
     for start in range(0, len(fields), _FIELDS_PER_STEP):
         so_far = fields[: start + _FIELDS_PER_STEP]
-        rows = _generalised(rows, so_far[start:]).withColumn("_so_far", F.struct(*so_far))
+        rows = generalised(rows, so_far[start:]).withColumn("_so_far", F.struct(*so_far))
         support = rows.filter("cases > 0").groupBy("_so_far").agg(F.sum("cases").alias("support"))
         rows = rows.join(written(support.filter(F.col("support") >= min_cases)), "_so_far", "semi")
     return _summed(rows, fields)
 
 
-def _generalised(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+def generalised(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Each row once for every subset of its non-null values in ``fields``."""
     bits, subset = {field: 1 << place for place, field in enumerate(fields)}, F.col("_subset")
     absent = sum(F.isnull(field).cast("int") * bit for field, bit in bits.items())
@@ -108,7 +108,8 @@ def _summed(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     return rows.groupBy(*fields).agg(*(sum_or_zero(n).alias(n) for n in ("cases", "others")))
 
 
-def _n_fixed(fields: Sequence[str]) -> Column:
+def n_fixed(fields: Sequence[str]) -> Column:
+    """How many of the fields a combination fixes."""
     return sum(F.isnotnull(field).cast("int") for field in fields)
 
 

@@ -42,6 +42,11 @@ def failure_course(spark: SparkSession, data_dir: str, now: datetime = AS_OF) ->
     return failures.failure_course(_payments(spark, data_dir), Period.last(DAY, now))
 
 
+def incident_causes(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """For every rise of a failure rate in the last day, the kind of payment that it hit."""
+    return failures.incident_causes(_payments(spark, data_dir), Period.last(DAY, now))
+
+
 def failure_signatures(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """The combinations of attributes that set the last day's failures apart from its successes."""
     return failures.failure_signatures(_payments(spark, data_dir), Period.last(DAY, now))
