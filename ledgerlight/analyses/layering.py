@@ -12,6 +12,7 @@ from ledgerlight.functions.measures import money_sum
 from ledgerlight.functions.periods import HOUR, MICROSECOND
 from ledgerlight.functions.predicates import one_of
 from ledgerlight.operators.buckets import having
+from ledgerlight.operators.lots import first_in_first_out
 from ledgerlight.operators.successors import next_similar, simple_paths
 from ledgerlight.runtime import written
 
@@ -24,13 +25,7 @@ def linked_transfers(
     That is the first which its receiver sends later, ``within`` some time and in the same currency,
     for ``min_pct`` to 100 percent of its amount. Several transfers may share it.
     """
-    moves_money = (F.col("amount") > 0) & (F.col("sender_id") != F.col("receiver_id"))
-    ends = ("sender_id AS source", "receiver_id AS target")
-    transfers = written(
-        having(payments.filter(one_of("status", *BOOKED) & moves_money), "ts", "currency")
-        .selectExpr("payment_id AS id", *ends, "currency", "amount", "ts")
-        .distinct()
-    )
+    transfers = _transfers(payments)
     smallest_units = f"bigint(amount * {10 ** payments.schema['amount'].dataType.scale}) AS value"
     details = ("currency", "id", "unix_micros(ts) AS at", smallest_units)
     sides = (transfers.selectExpr(f"{end} AS account", *details) for end in ("target", "source"))
@@ -84,3 +79,54 @@ def layering(payments: DataFrame, within: timedelta = 72 * HOUR, min_pct: int =
     )
     both = sent.join(received.agg(money_sum("arrival.amount").alias("received_amount")), ends)
     return both.select(*sent.columns[:-2], "received_amount", "first_ts", "last_ts")
+
+
+def traced_funds(payments: DataFrame) -> DataFrame:
+    """Per ``account`` and ``currency``, the ``amount`` of each ``inflow`` in each ``outflow``.
+
+    The oldest money leaves first. Both sides hold a booked transfer's ``id``, ``ts`` and
+    ``amount``, and the ``party`` at its other end.
+    """
+    sides = "stack(2, target, source, true, source, target, false) AS (account, party, is_inflow)"
+    movements = _transfers(payments).selectExpr("id", "ts", "amount", "currency", sides)
+    return first_in_first_out(movements, ["account", "currency"])
+
+
+def split_sums(
+    payments: DataFrame, within: timedelta = 72 * HOUR, min_pct: int = 90, min_parties: int = 3
+) -> DataFrame:
+    """The sums that an account broke up (``fan_out``), or put together from pieces (``fan_in``).
+
+    No piece is near the size of the whole, so :func:`routes` cannot follow these. A transfer is
+    listed if ``min_pct`` percent of it are :func:`traced_funds` that went to ``min_parties`` other
+    accounts, or came from so many, ``within`` some time. ``transfers`` counts the pieces, which lie
+    between ``first_ts`` and ``last_ts``.
+    """
+    delay = F.unix_micros("outflow.ts") - F.unix_micros("inflow.ts")
+    sides = "stack(2, 'fan_out', inflow, outflow, 'fan_in', outflow, inflow)"
+    whole = [F.col("whole.id").alias("payment_id"), "account", "currency", "whole.ts"]
+    return (
+        traced_funds(payments)
+        .filter(delay <= within // MICROSECOND)
+        .selectExpr("account", "currency", "amount AS traced", f"{sides} AS (pattern, whole, part)")
+        .groupBy("pattern", *whole, "whole.amount")
+        .agg(
+            money_sum("traced").alias("traced_amount"),
+            F.count("*").alias("transfers"),
+            F.count_distinct("part.party").alias("parties"),
+            F.min("part.ts").alias("first_ts"),
+            F.max("part.ts").alias("last_ts"),
+        )
+        .filter(F.col("parties") >= min_parties)
+        .filter(100 * F.col("traced_amount") >= min_pct * F.col("amount"))
+    )
+
+
+def _transfers(payments: DataFrame) -> DataFrame:
+    moves_money = (F.col("amount") > 0) & (F.col("sender_id") != F.col("receiver_id"))
+    ends = ("sender_id AS source", "receiver_id AS target")
+    return written(
+        having(payments.filter(one_of("status", *BOOKED) & moves_money), "ts", "currency")
+        .selectExpr("payment_id AS id", *ends, "currency", "amount", "ts")
+        .distinct()
+    )

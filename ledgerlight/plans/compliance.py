@@ -94,6 +94,14 @@ def aml_layering(
     return layering.layering(read_table(spark, data_dir, "payments"), hours * HOUR, min_pct)
 
 
+def aml_split_sums(
+    spark: SparkSession, data_dir: str, hours: int = 72, min_pct: int = 90, min_parties: int = 3
+) -> DataFrame:
+    """The sums that an account quickly split among several others, or gathered and passed on."""
+    payments = read_table(spark, data_dir, "payments")
+    return layering.split_sums(payments, hours * HOUR, min_pct, min_parties)
+
+
 def aml_structuring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts that sent several amounts just under the reporting threshold in one week."""
     return aml.structuring(read_table(spark, data_dir, "payments"))

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import random
+from collections import defaultdict, deque
 from decimal import Decimal
 
 import pytest
 
-from ledgerlight.analyses.layering import layering
+from ledgerlight.analyses.layering import layering, split_sums
 from ledgerlight.functions.periods import HOUR, MICROSECOND, utc
+from ledgerlight.operators.lots import first_in_first_out
 from ledgerlight.operators.skew import DEFAULT_ROWS_PER_TASK, ROWS_PER_TASK_SETTING
 from ledgerlight.operators.successors import next_similar, simple_paths
 from ledgerlight.runtime import local_table
@@ -90,3 +92,49 @@ def test_long_paths_end_where_a_place_would_come_again(spark):
         first: [step for step in range(first, last + 1) if is_simple(first, step)]
         for first in range(last + 1)
     }
+
+
+def test_a_sum_that_is_split_into_small_pieces_and_gathered_again_is_found(spark):
+    mules = ["m1", "m2", "m3"]
+    transfers = [
+        ("boss", "front", "30000", 0 * HOUR),
+        ("pool", "haven", "27000", 80 * HOUR),
+        *(("front", mule, "9000", 72 * HOUR) for mule in mules),
+        *((mule, "pool", "9000", 75 * HOUR) for mule in mules),
+        *(("boss", account, "30000", 0 * HOUR) for account in ("slow", "thrifty", "loyal")),
+        *(("slow", f"{mule}a", "9000", 72 * HOUR + MICROSECOND) for mule in mules),
+        *(("thrifty", f"{mule}b", "8999.99", HOUR) for mule in mules),
+        *(("loyal", "landlord", "9000", HOUR) for _ in mules),
+    ]
+    assert_rows(
+        split_sums(payments_of(spark, transfers)).drop("currency", "ts", "first_ts"),
+        [
+            ("fan_out", 0, "front", 30000, 27000, 3, 3, NOON + 72 * HOUR),
+            ("fan_in", 1, "pool", 27000, 27000, 3, 3, NOON + 75 * HOUR),
+        ],
+    )
+
+
+def test_links_equal_those_of_a_queue(spark, either_path):
+    dice = random.Random(5)
+    accounts = ["hot"] * 120 + dice.choices("abcdefghijklmnopqrstuvwxyz", k=150)
+    movements = [
+        (account, dice.randrange(25), dice.random() < 0.5, number, dice.choice([1, 2, 3, 5, 40]))
+        for number, account in enumerate(accounts)
+    ]
+    queues, expected = defaultdict(deque), []
+    for account, _, is_inflow, number, amount in sorted(movements):
+        queue = queues[account]
+        if is_inflow:
+            queue.append((number, amount))
+        while not is_inflow and amount and queue:
+            oldest, left = queue.popleft()
+            expected.append((account, oldest, number, paid := min(left, amount)))
+            amount -= paid
+            if left > paid:
+                queue.appendleft((oldest, left - paid))
+
+    odd = [(None, 1, True, -1, 9), ("hot", None, True, -2, 9), ("hot", 3, False, -3, -9)]
+    schema = "account string, ts bigint, is_inflow boolean, id bigint, amount bigint"
+    links = first_in_first_out(local_table(spark, movements + odd, schema), ["account"])
+    assert_rows(links.selectExpr("account", "inflow.id AS paid", "outflow.id", "amount"), expected)
