@@ -19,7 +19,15 @@ from pyspark.sql import functions as F
 from ledgerlight.functions.columns import ColumnOrName
 from ledgerlight.llm.documents import for_workers, whole_text
 from ledgerlight.llm.suffix_trees import RangeMinima, SuffixTrees
-from ledgerlight.llm.text_arrays import Words, chunks, coded_words, lists, running_total
+from ledgerlight.llm.text_arrays import (
+    Words,
+    chunks,
+    coded_words,
+    from_utf8,
+    lists,
+    running_total,
+    utf8,
+)
 
 RUN_SCHEMA = """
     doc_id bigint, n_words bigint,
@@ -27,6 +35,7 @@ RUN_SCHEMA = """
     n_kept bigint, collapsed string"""
 
 _CHUNK_BYTES = 256 << 10
+_WHITE_SPACE = list(b" \t\n\v\f\r")
 
 
 def find_runs(docs: DataFrame, min_words: int = 24, min_repeats: int = 3) -> DataFrame:
@@ -41,8 +50,7 @@ def find_runs(docs: DataFrame, min_words: int = 24, min_repeats: int = 3) -> Dat
     words. Texts of any length are read whole, at about 600 bytes of memory per word. Other columns
     are ignored, an empty table gives no rows, and nothing is shuffled.
     """
-    if min_repeats < 2:
-        raise ValueError("A run holds its period at least twice.")
+    _require_repetition(min_repeats)
 
     def detect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -54,6 +62,27 @@ def find_runs(docs: DataFrame, min_words: int = 24, min_repeats: int = 3) -> Dat
     return for_workers(texts).mapInArrow(detect, RUN_SCHEMA)
 
 
+def remove_loops(docs: DataFrame, min_words: int = 24, min_repeats: int = 3) -> DataFrame:
+    """All rows and columns, with every run in ``text`` cut down to its first period.
+
+    The same words go as in :func:`find_runs`, each with the white space ahead of it. All other
+    characters stay, so paragraphs and indentation survive. A null text stays null, and a repeated
+    row stays repeated. Texts of any length are read whole, and an empty table stays empty.
+    """
+    _require_repetition(min_repeats)
+
+    @F.arrow_udf("string")
+    def shorten(texts: pa.Array) -> pa.Array:
+        shortened = [pa.array([], pa.string())]
+        for rows in chunks(texts, _CHUNK_BYTES):
+            words = coded_words(pc.ascii_split_whitespace(texts[rows]))
+            is_kept = _is_kept(words, *_runs(words, min_words, min_repeats))
+            shortened.append(_with_words(texts[rows], is_kept))
+        return pa.concat_arrays(shortened)
+
+    return for_workers(docs).withColumn("text", F.when(F.isnotnull("text"), shorten(whole_text())))
+
+
 def most_repeated(runs: ColumnOrName = "runs") -> Column:
     """The run that holds its period most often, compared exactly; the first of equals, or null."""
 
@@ -64,6 +93,11 @@ def most_repeated(runs: ColumnOrName = "runs") -> Column:
     return F.aggregate(runs, F.get(runs, 0), better)
 
 
+def _require_repetition(min_repeats: int) -> None:
+    if min_repeats < 2:
+        raise ValueError("A run holds its period at least twice.")
+
+
 def _runs(words: Words, min_words: int, min_repeats: int) -> np.ndarray:
     """The starts, periods and lengths of the runs, with starts counted through all the texts."""
     # A zero stands before and after every text, so that it also ends the reversed one.
@@ -88,6 +122,23 @@ def _runs(words: Words, min_words: int, min_repeats: int) -> np.ndarray:
     return np.unique(np.hstack(found), axis=1)
 
 
+def _is_kept(words: Words, start: np.ndarray, period: np.ndarray, length: np.ndarray) -> np.ndarray:
+    n_words = len(words.codes)
+    opened, closed = (np.bincount(start + n, minlength=n_words + 1) for n in (period, length))
+    return np.cumsum(opened - closed)[:n_words] == 0
+
+
+def _with_words(texts: pa.Array, is_kept: np.ndarray) -> pa.Array:
+    """White space at the end of a text goes with the next one's first word, which always stays."""
+    data, bounds = utf8(texts)
+    in_word = ~np.isin(data, _WHITE_SPACE)
+    is_gap = np.append(~in_word, True)
+    is_gap[bounds] = True
+    ends = np.flatnonzero(in_word & is_gap[1:]) + 1
+    stays = np.repeat(np.append(is_kept, True), np.diff(ends, prepend=0, append=len(data)))
+    return from_utf8(data[stays], running_total(stays)[bounds])
+
+
 def _rows(
     doc_ids: pa.Array, words: Words, start: np.ndarray, period: np.ndarray, length: np.ndarray
 ) -> pa.RecordBatch:
@@ -95,9 +146,7 @@ def _rows(
     own_start = start - np.repeat(words.bounds[:-1], np.diff(first_runs))
     runs = pa.record_batch({"start": own_start, "length": length, "period": period})
 
-    n_words = len(words.codes)
-    opened, closed = (np.bincount(start + n, minlength=n_words + 1) for n in (period, length))
-    is_kept = np.cumsum(opened - closed)[:n_words] == 0
+    is_kept = _is_kept(words, start, period, length)
     bounds = running_total(is_kept)[words.bounds]
     kept = lists(words.vocabulary.take(words.codes[is_kept]), bounds)
     return pa.record_batch(

@@ -12,7 +12,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from ledgerlight.llm.periodic_runs import find_runs, most_repeated
+from ledgerlight.llm.periodic_runs import find_runs, most_repeated, remove_loops
 from ledgerlight.llm.suffix_trees import SuffixTrees
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import assert_rows, rows
@@ -105,3 +105,20 @@ def test_an_empty_table_has_no_runs_and_a_single_period_is_none(spark):
     assert rows(find_runs(documents(spark, []))) == []
     with pytest.raises(ValueError):
         find_runs(documents(spark, []), min_repeats=1)
+
+
+def test_removing_loops_keeps_the_layout_and_all_columns(spark):
+    def shortened(text):
+        spaced = re.findall(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+", text)
+        runs = runs_plainly([word.lstrip(" \t\n\v\f\r") for word in spaced], 4, 2)
+        return "".join(kept_plainly(spaced, runs)) + text[len("".join(spaced)) :]
+
+    dice = random.Random(4)
+    parts = ["a ", "a\n", "é\xa0\t", "b", " ", "\r\n\r\n"]
+    texts = [(i, "".join(dice.choices(parts, k=dice.randrange(60)))) for i in range(200)]
+    texts += [(200, "  Title\n\nla la\tla\nla la\n\n    end\n"), *ODD_ROWS[:-1]]
+    cleaned = remove_loops(docs := documents(spark, texts), min_words=4, min_repeats=2)
+    assert cleaned.columns == docs.columns
+    assert shortened(texts[200][1]) == "  Title\n\nla\n\n    end\n"
+    assert_rows(cleaned.select("doc_id", "text"), [(i, t and shortened(t)) for i, t in texts])
+    assert rows(remove_loops(documents(spark, []))) == []
