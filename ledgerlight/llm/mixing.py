@@ -4,7 +4,7 @@ Each source's documents are laid end to end and cut into blocks. Every output sh
 multinomial how many blocks it takes of each source. A source's draws are numbered through all
 shards, and a pseudorandom permutation turns each number into the index of a block, so no block
 comes again before all the others have come. A join on that index fills the slots. The plan is made
-from sizes alone; tokens move only once, when it is carried out.
+from sizes alone; tokens move only when it is carried out.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from ledgerlight.functions.columns import ColumnOrName, column
 from ledgerlight.llm.documents import row_key, sized, whole_text
 from ledgerlight.llm.text_arrays import scrambled
 from ledgerlight.operators.ordering import numbered
-from ledgerlight.operators.skew import never_broadcast
+from ledgerlight.operators.skew import lookup_join, never_broadcast
 from ledgerlight.runtime import spread, written
 
 _DRAWS = ("shard", "n_shards", "source_no", "first_draw", "n_draws")
@@ -128,20 +128,42 @@ def plan_mix(
 def mixed_blocks(docs: DataFrame, mix: Mix, tokens: ColumnOrName | None = None) -> DataFrame:
     """Carry out a plan: ``shard``, ``position``, ``source`` and ``tokens`` of every block.
 
-    ``tokens`` is the array whose size the plan was made from, by default the ``words``.
+    ``tokens`` is the array whose size the plan was made from, by default the ``words``. The pieces
+    of a row that is repeated very often are cut in several tasks. The blocks of a shard end up in
+    one partition.
     """
     held = (words() if tokens is None else column(tokens)).alias("tokens")
     distinct = docs.select(row_key(docs).alias("row_key"), held).dropDuplicates(["row_key"])
     part = F.slice("tokens", F.col("start").cast("int") + 1, F.col("length").cast("int"))
     in_order = F.sort_array(F.collect_list(F.struct("offset", "tokens")))["tokens"]
+    slot = ["shard", "position"]
     return (
-        mix.pieces.join(never_broadcast(distinct), "row_key")
-        .withColumn("tokens", part)
-        .groupBy("shard", "position", "source")
+        lookup_join(mix.pieces, distinct, ["row_key"], salt_by=slot, broadcast=False)
+        .select(*slot, "source", "offset", part.alias("tokens"))
+        .repartition("shard")
+        .groupBy(*slot, "source")
         .agg(F.flatten(in_order).alias("tokens"))
     )
 
 
+def write_shards(
+    docs: DataFrame, mix: Mix, path: str, tokens: ColumnOrName | None = None
+) -> DataFrame:
+    """Write the :func:`mixed_blocks` to a new folder: one file per shard, in order of position.
+
+    A trainer can read any shard from front to back and gets the mix. Returns what the files hold:
+    the ``n_blocks`` and ``n_tokens`` of each ``shard`` and ``source``. An empty plan has no shards.
+    """
+    blocks = mixed_blocks(docs, mix, tokens).sortWithinPartitions("shard", "position")
+    blocks.write.partitionBy("shard").parquet(path)
+    return (
+        docs.sparkSession.read.schema(blocks.schema)
+        .parquet(path)
+        .groupBy("shard", "source")
+        .agg(F.count("*").alias("n_blocks"), F.sum(F.size("tokens")).alias("n_tokens"))
+    )
+
+
 def with_targets(sources: DataFrame, budget: float = 1.0, max_epochs: int = 3) -> DataFrame:
     """Share ``budget`` times the sum of ``source_size`` by ``weight``, as each source's ``target``.
 

@@ -8,12 +8,14 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlight.llm import mixing
-from ledgerlight.llm.mixing import mixed_blocks, permuted, plan_mix
+from ledgerlight.llm.mixing import mixed_blocks, permuted, plan_mix, write_shards
 from ledgerlight.llm.reports import source_mix
+from ledgerlight.operators.skew import ROWS_PER_TASK_SETTING
 from ledgerlight.runtime import local_table
 from tests.llm.corpus import ODD_ROWS, with_clashes
 from tests.support import assert_rows, rows, setting
@@ -137,3 +139,23 @@ def test_the_report_weighs_sources_in_turn(spark, typical_export):
     documents = source_mix(spark, typical_export).collect()
     sources = sorted({row.source for row in documents}, key=lambda name: (name is None, name))
     check_totals(documents, {source: place % 3 + 1 for place, source in enumerate(sources)})
+
+
+def test_shard_files_hold_the_planned_pieces_in_order(spark, tmp_path):
+    texts = [*telling_texts(), *[(600, "web", "a third of all rows")] * 50]
+    docs = corpus(spark, texts)
+    mix = plan_mix(docs, weighted(spark, WEIGHTS), block_tokens=16, blocks_per_shard=20)
+    with setting(spark, ROWS_PER_TASK_SETTING, 5):
+        manifest = write_shards(docs, mix, str(tmp_path / "mix"))
+
+    words = {doc_id: (text or "").split() for doc_id, _, text in texts}
+    planned, sizes = defaultdict(list), Counter()
+    for piece in mix.pieces.orderBy("position", "offset").collect():
+        planned[piece.shard] += words[piece.doc_id][piece.start : piece.start + piece.length]
+        sizes[piece.shard, piece.source] += piece.length
+    for shard, tokens in planned.items():
+        (file,) = (tmp_path / "mix" / f"shard={shard}").glob("*.parquet")
+        assert sum(pq.read_table(file)["tokens"].to_pylist(), []) == tokens
+    assert_rows(manifest.drop("n_blocks"), [(*key, size) for key, size in sizes.items()])
+    nothing = mix._replace(pieces=mix.pieces.limit(0))
+    assert rows(write_shards(docs, nothing, str(tmp_path / "empty"))) == []
