@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -31,7 +31,7 @@ from ledgerlight.llm.secret_features import (
 )
 from ledgerlight.llm.starter_findings import CODE_WORDS, starter_findings
 from ledgerlight.llm.text_arrays import chunks, split_words
-from ledgerlight.runtime import written
+from ledgerlight.runtime import local_table, written
 
 _CANDIDATE_SCHEMA = f"""
     row_key {ROW_KEY_TYPE}, rule string, start bigint, end bigint, value_sha256 string,
@@ -122,6 +122,20 @@ def train_secret_filter(
     return SecretModel(forest, dictionary)
 
 
+def save_secret_filter(spark: SparkSession, model: SecretModel, path: str) -> None:
+    """Store a model in a new folder, so that later scans need no pass for the dictionary."""
+    words = local_table(spark, zip(sorted(model.dictionary.value)), "word string")
+    words.coalesce(1).write.parquet(f"{path}/dictionary")
+    model.forest.save(f"{path}/forest")
+
+
+def load_secret_filter(spark: SparkSession, path: str) -> SecretModel:
+    """The model that :func:`save_secret_filter` stored."""
+    words = spark.read.parquet(f"{path}/dictionary").toArrow()["word"].to_pylist()
+    forest = RandomForestClassificationModel.load(f"{path}/forest")
+    return SecretModel(forest, spark.sparkContext.broadcast(frozenset(words)))
+
+
 def scan_secrets(
     docs: DataFrame, model: SecretModel, path: str | None = None, threshold: float = 0.5
 ) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,7 +38,7 @@ from ledgerlight.llm.text_arrays import (
     split_words,
     utf8,
 )
-from ledgerlight.runtime import written
+from ledgerlight.runtime import local_table, written
 
 _HASH_BITS = 22
 _STEM_BYTES = (4, 5, 7)
@@ -53,6 +53,8 @@ _STEPS_PER_WEIGHT = 16
 _PENALTY = 0.2
 _ROWS_PER_FITTING_TASK = 20_000
 
+_MODEL_SCHEMA = "costs array<float>, cues array<bigint>, weights array<double>, intercept double"
+
 
 class ToxicityModel(NamedTuple):
     """A character model, and the sorted cues with their weights and the weight of length."""
@@ -105,6 +107,20 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = 200_000
     return ToxicityModel(characters, broadcast((cues, weights)), regression.intercept)
 
 
+def save_toxicity(spark: SparkSession, model: ToxicityModel, path: str) -> None:
+    """Store a model as a new table of one row, so that later documents are judged by the same."""
+    row = (model.characters.value, *model.cues_and_weights.value, model.intercept)
+    local_table(spark, [row], _MODEL_SCHEMA).write.parquet(path)
+
+
+def load_toxicity(spark: SparkSession, path: str) -> ToxicityModel:
+    """The model that :func:`save_toxicity` stored."""
+    *arrays, intercept = (column[0] for column in spark.read.parquet(path).toArrow().columns)
+    costs, cues, weights = (array.values.to_numpy() for array in arrays)
+    broadcast = spark.sparkContext.broadcast
+    return ToxicityModel(broadcast(costs), broadcast((cues, weights)), intercept.as_py())
+
+
 def toxicity(text: ColumnOrName, model: ToxicityModel) -> Column:
     """The chance, from 0 to 1, that a whole text is toxic. Null is scored as the empty text."""
     characters, cues_and_weights, intercept = model

@@ -13,7 +13,9 @@ from ledgerlight.llm.reports import secret_findings
 from ledgerlight.llm.secret_features import RULES
 from ledgerlight.llm.secret_scan import (
     common_words,
+    load_secret_filter,
     redact_secrets,
+    save_secret_filter,
     scan_secrets,
     train_secret_filter,
 )
@@ -146,3 +148,12 @@ def test_report_flags_the_documents_with_tokens_and_no_others(spark, typical_exp
     expected = [(doc["doc_id"],) for doc in docs if 'token = "' in doc["text"].lower()]
     found = secret_findings(spark, typical_export).filter("is_secret")
     assert_rows(found.select("doc_id").distinct(), expected)
+
+
+def test_a_stored_model_judges_alike(spark, model, tmp_path):
+    save_secret_filter(spark, model, str(tmp_path / "model"))
+    loaded = load_secret_filter(spark, str(tmp_path / "model"))
+    texts = [f"password={noise(1, 16)}", 'token: "insert_your_token_here"']
+    docs = documents(spark, enumerate(texts))
+    assert len(expected := rows(scan_secrets(docs, model))) >= 2
+    assert_rows(scan_secrets(docs, loaded), expected)

@@ -163,3 +163,10 @@ def test_precision_and_recall_on_held_out_labels(spark, exports):
     hits = judged.count((1, 1))
     assert hits >= 0.97 * (hits + judged.count((0, 1)))
     assert hits >= 0.90 * (hits + judged.count((1, 0)))
+
+
+def test_a_stored_model_scores_alike(spark, model, tmp_path):
+    toxicity.save_toxicity(spark, model, str(tmp_path / "model"))
+    loaded = toxicity.load_toxicity(spark, str(tmp_path / "model"))
+    docs = documents(spark, [(1, "1d10t s t u p i d"), (2, "good book"), (3, None)])
+    assert_rows(score_documents(docs, loaded), rows(score_documents(docs, model)))
