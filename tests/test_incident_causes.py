@@ -38,9 +38,10 @@ def test_three_outages_get_three_causes_and_a_chronic_fault_gets_no_blame(spark)
             "currency": currency,
             "receiver_country": country,
             "sender_id": f"a{dice.randrange(500)}",
-            "status": "failed" if dice.random() < chance(bucket, currency, country) else "completed",
+            "status": "failed" if fails else "completed",
         }
         for number, (bucket, currency, country, _) in enumerate(sent)
+        for fails in [dice.random() < chance(bucket, currency, country)]
     ]
     payments = table(spark, "payments", records + records[::2])
     found = incident_causes(payments, Period.last(DAY, START + DAY))
