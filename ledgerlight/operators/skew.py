@@ -6,6 +6,7 @@ how many rows may be broadcast. It changes how work is divided, never a result.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Sequence
 
@@ -126,6 +127,16 @@ def gather_for_write(df: DataFrame, folder_col: str) -> DataFrame:
     return df.hint("rebalance", folder_col)
 
 
+def merged_for(df: DataFrame, n_rows: int) -> DataFrame:
+    """Merge partitions until one is left per core, or as many as ``n_rows`` narrow rows need.
+
+    A table is then written in few files, also by a session that keeps many small partitions.
+    """
+    spark = df.sparkSession
+    n_tasks = math.ceil(n_rows / rows_per_task(spark))
+    return df.coalesce(max(n_tasks, spark.sparkContext.defaultParallelism))
+
+
 def _with_shares(df: DataFrame, keys: Sequence[ColumnOrName], heavy: dict[int, int]) -> DataFrame:
     shares = local_table(df.sparkSession, heavy.items(), "_key_hash bigint, _shares bigint")
     return (

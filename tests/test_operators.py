@@ -18,7 +18,7 @@ from ledgerlight.operators.intervals import count_in_ranges, flag_corroborated
 from ledgerlight.operators.ordering import numbered, running_total, top_per_group, total_order
 from ledgerlight.operators.percentiles import exact_percentiles
 from ledgerlight.operators.reachability import shortest_hops
-from ledgerlight.operators.skew import ROWS_PER_TASK_SETTING, heavy_keys, lookup_join
+from ledgerlight.operators.skew import ROWS_PER_TASK_SETTING, heavy_keys, lookup_join, merged_for
 from ledgerlight.operators.unions import union_tables
 from ledgerlight.runtime import local_table
 from tests import brute_force
@@ -268,3 +268,13 @@ def test_union_converts_to_the_first_type_at_any_depth(spark):
             (None, None, None, None),
         ],
     )
+
+
+@pytest.mark.parametrize("rows_per_core", [0, 10, 30])
+def test_merged_partitions_keep_all_cores_busy_and_grow_with_the_rows(spark, rows_per_core):
+    cores = spark.sparkContext.defaultParallelism
+    n_rows = rows_per_core * cores
+    with setting(spark, ROWS_PER_TASK_SETTING, 10):
+        merged = merged_for(spark.range(0, 1000, 1, 5 * cores), n_rows)
+    assert merged.rdd.getNumPartitions() == max(cores, n_rows // 10)
+    assert merged.count() == 1000
