@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlight.analyses import error_messages, telemetry, traces
 from ledgerlight.functions.periods import DAY, HOUR, MINUTE, Period
 from ledgerlight.jobs.critical_paths import explain_trace_lengths
+from ledgerlight.jobs.outages import trace_outages
 from ledgerlight.operators import segmentation, series
 from ledgerlight.plans.defaults import AS_OF
 from ledgerlight.runtime import fresh_path
@@ -35,6 +36,18 @@ def detect_incidents(spark: SparkSession, data_dir: str, minutes: int = 5) -> Da
     return telemetry.slowdowns(latency, "dependency")
 
 
+def incident_origins(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    minutes: int = 5,
+    slack_minutes: int = 30,
+) -> DataFrame:
+    """Every slowdown with the service or dependency it came from. A list of outages is written."""
+    spans, out_dir = _spans(spark, data_dir), out_dir or fresh_path(spark, "outages")
+    return trace_outages(spans, out_dir, minutes * MINUTE, slack_minutes * MINUTE)["origins"]
+
+
 def latency_levels(spark: SparkSession, data_dir: str, minutes: int = 5) -> DataFrame:
     """Each service's latency as steady stretches, whose rises and falls point to deployments."""
     latency = telemetry.latency_series(_spans(spark, data_dir), "service", minutes * MINUTE)
