@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlight.analyses.telemetry import is_degraded
 from ledgerlight.functions.periods import MINUTE
 from ledgerlight.operators.skew import is_light
 from ledgerlight.runtime import fresh_path
@@ -15,6 +16,7 @@ from ledgerlight.sources.tables import read_table
 from ledgerlight.streaming import monitors
 from ledgerlight.streaming.alerts import alert_monitor
 from ledgerlight.streaming.files import stream_table
+from ledgerlight.streaming.incidents import IncidentRule, incident_monitor
 from ledgerlight.streaming.ingest import MaskedCopy, customer_lookup
 from ledgerlight.streaming.keyed_table import KeyedTable
 
@@ -87,6 +89,22 @@ def stream_recovery_monitor(
     return _caught_up(monitors.recovery_monitor(spans, out_dir or fresh_path(spark, "recovery")))
 
 
+def stream_slowdown_incidents(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    minutes: int = 5,
+    normal_share: float = 0.05,
+    raised_share: float = 0.5,
+) -> DataFrame:
+    """Every time that calls to a dependency turned slow or failed, and when they recovered."""
+    spans = stream_table(spark, data_dir, "apm_spans")
+    job_dir = out_dir or fresh_path(spark, "incidents")
+    rule = IncidentRule(normal_share, raised_share)
+    table = incident_monitor(spans, job_dir, "dependency", is_degraded(), rule, minutes * MINUTE)
+    return _caught_up(table).withColumnsRenamed({"total": "calls", "errors": "degraded_calls"})
+
+
 def stream_aml_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The account days with high values or with signs of structuring."""
     payments = stream_table(spark, data_dir, "payments")

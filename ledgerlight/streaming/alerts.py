@@ -20,17 +20,14 @@ from itertools import groupby
 from typing import NamedTuple
 
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerlight.analyses.failures import is_failure
-from ledgerlight.functions.periods import HOUR, MICROSECOND, SECOND, bucket_start
-from ledgerlight.operators.buckets import having
-from ledgerlight.streaming.keyed_table import KeyedTable
+from ledgerlight.functions.periods import HOUR, MICROSECOND, SECOND
+from ledgerlight.streaming.revisions import RevisableTable, interval_counts, revisions
 
-_COUNTS = "payment_type string, number bigint, total bigint, errors bigint"
 _STATE = "numbers array<bigint>, totals array<bigint>, errors array<bigint>, is_silent boolean"
 _CHANGES = """
     payment_type string, changed_at bigint, state string, previous_state string,
@@ -48,17 +45,9 @@ class _Transition(NamedTuple):
     alert_event: str | None
 
 
-class TransitionTable(KeyedTable):
-    """A keyed table from which rows can be withdrawn."""
-
-    def read(self) -> DataFrame:
-        """The transitions that stand."""
-        return super().read().filter("NOT withdrawn").drop("withdrawn")
-
-
 def alert_monitor(
     payments: DataFrame, job_dir: str, interval: timedelta = HOUR, threshold: float = 0.2
-) -> TransitionTable:
+) -> RevisableTable:
     """Every interval in which a payment type's ``state`` differs from the ``previous_state``.
 
     The state is ``active`` if the share of errors among the delivered rows is above the threshold,
@@ -74,13 +63,7 @@ def alert_monitor(
         columns = ["payment_type", *_Transition._fields, "withdrawn"]
         yield pd.DataFrame(rows, columns=columns, dtype=object)
 
-    counts = (
-        having(payments, "ts", "payment_type")
-        .withColumn("start", F.unix_micros(bucket_start("ts", interval)))
-        .withColumn("failed", is_failure().eqNullSafe(True).cast("bigint"))
-        .selectExpr("payment_type", f"start DIV {step} AS number", "failed")
-        .mapInArrow(_count, _COUNTS)
-    )
+    counts = interval_counts(payments, "payment_type", is_failure(), interval)
     tick = F.timestamp_millis(F.col("number") + _CLOCK_ZERO)
     times = {name: F.timestamp_micros(F.col(name) * step) for name in ("changed_at", "held_until")}
     timeout = GroupStateTimeout.EventTimeTimeout
@@ -91,18 +74,7 @@ def alert_monitor(
         .applyInPandasWithState(track, _CHANGES, _STATE, "update", timeout)
         .withColumns(times)
     )
-    return TransitionTable(changes, job_dir, key=["payment_type", "changed_at"])
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    keys, names, so_far = ["payment_type", "number"], ["total", "errors"], []
-    for batch in batches:
-        ones = pa.repeat(1, len(batch))
-        rows = pa.table([*batch.select(keys).columns, ones, batch["failed"]], keys + names)
-        groups = pa.concat_tables([*so_far, rows]).group_by(keys, use_threads=False)
-        so_far = [groups.aggregate([(name, "sum") for name in names]).rename_columns(keys + names)]
-    for counts in so_far:
-        yield from counts.to_batches()
+    return RevisableTable(changes, job_dir, key=["payment_type", "changed_at"])
 
 
 def _update(arrived: Iterator[pd.DataFrame], state: GroupState, share: Fraction) -> list[tuple]:
@@ -124,10 +96,7 @@ def _update(arrived: Iterator[pd.DataFrame], state: GroupState, share: Fraction)
     state.update((list(totals), list(totals.values()), [errors[n] for n in totals], is_silent))
     if not is_silent:
         state.setTimeoutTimestamp(last_seen)
-
-    after = transitions(is_silent)
-    changed = [(*row, False) for at, row in after.items() if before.get(at) != row]
-    return changed + [(*row, True) for at, row in before.items() if at not in after]
+    return revisions(before, transitions(is_silent))
 
 
 def _transitions(states: Mapping[int, str], is_silent: bool) -> Iterator[_Transition]:

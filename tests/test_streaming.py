@@ -39,6 +39,7 @@ def in_three_deliveries(spark, report, name, records, folder):
         (streams.stream_alert_transitions, "payments"),
         (streams.stream_aml_monitor, "payments"),
         (streams.stream_recovery_monitor, "apm_spans"),
+        (streams.stream_slowdown_incidents, "apm_spans"),
         (streams.stream_profile_upsert, "customer_profiles"),
     ],
 )
