@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlight.operators.skew import merged_for
 from ledgerlight.runtime import written
 
 
@@ -24,7 +25,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         ends = edges.select(F.explode(F.array(node, root)).alias("node"), root)
         around = ends.groupBy(node).agg(F.min(root).alias("lowest"), F.count("*").alias("degree"))
-        if around.filter((lowest < node) & (F.col("degree") > 1)).isEmpty():
+        is_unsettled = (lowest < node) & (F.col("degree") > 1)
+        n_ends, n_unsettled = around.agg(F.sum("degree"), F.count_if(is_unsettled)).first()
+        if not n_unsettled:
             return edges
         large_stars = (
             edges.join(lowest_by(ends, "node", "root").withColumnRenamed("node", "root"), "root")
@@ -32,11 +35,12 @@ def connected_components(links: DataFrame) -> DataFrame:
             .distinct()
         )
         moved = F.when(root == lowest, node).otherwise(root)
-        edges = written(
+        small_stars = (
             large_stars.join(lowest_by(large_stars, "node", "root"), "node")
             .select(moved.alias("node"), lowest.alias("root"))
             .distinct()
         )
+        edges = written(merged_for(small_stars, n_ends))
 
 
 def lowest_by(rows: DataFrame, key: str, value: str) -> DataFrame:

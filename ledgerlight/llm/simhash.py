@@ -23,7 +23,7 @@ from ledgerlight.functions.columns import ColumnOrName
 from ledgerlight.llm.components import connected_components, lowest_by
 from ledgerlight.llm.documents import for_workers, row_key, rows_with, rows_without, whole_text
 from ledgerlight.llm.text_arrays import running_total, runs
-from ledgerlight.operators.skew import never_broadcast
+from ledgerlight.operators.skew import merged_for, never_broadcast
 from ledgerlight.runtime import written
 
 SEED = 42
@@ -57,40 +57,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     equal ids the smallest text hash. Null and blank texts are copies of each other. Texts of any
     length are read whole, other columns are ignored, and an empty table gives no rows.
     """
-    texts = for_workers(docs.select("doc_id", "text"))
-    hashed = fingerprint("text", shingle_words).alias("fingerprint")
-    rows = written(texts.select(row_key(texts).alias("row_key"), hashed))
-    precedence = F.struct(F.col("row_key.doc_id").isNull().alias("unnamed"), "row_key")
-    distinct = written(rows.groupBy("fingerprint").agg(F.min(precedence).alias("leader")))
-
-    roots = connected_components(spanning_links(distinct, max_distance))
-    members = written(
-        distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
-            "fingerprint", F.coalesce("root", "fingerprint").alias("root"), "leader"
-        )
-    )
-    led = members.join(lowest_by(members, "root", "leader"), "root").select(
-        "fingerprint", F.col("lowest.row_key").alias("leader")
-    )
-    return rows.join(led, "fingerprint").select(
-        "row_key.doc_id",
-        "fingerprint",
-        F.col("leader.doc_id").alias("component_id"),
-        "row_key",
-        (F.col("row_key") == F.col("leader")).alias("is_leader"),
-    )
+    return _grouped(_fingerprinted(docs, shingle_words), max_distance)
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
 ) -> DataFrame:
     """Keep exactly one row of each group, with all its columns, even if the leader is repeated."""
-    exceptions = written(
-        near_duplicates(docs, shingle_words, max_distance)
-        .groupBy("row_key", "is_leader")
-        .count()
-        .filter(~F.col("is_leader") | (F.col("count") > 1))
-    )
+    rows = _fingerprinted(docs, shingle_words)
+    keys = _grouped(rows, max_distance).groupBy("row_key", "is_leader").count()
+    exceptions = written(merged_for(keys.filter("NOT is_leader OR count > 1"), rows.count()))
     kept, repeated_leaders = rows_without(docs, exceptions), exceptions.filter("is_leader")
     if repeated_leaders.isEmpty():
         return kept
@@ -109,11 +85,13 @@ def spanning_links(fingerprints: DataFrame, max_distance: int = 3, crowd: int =
     members = fingerprints.select(
         F.lit(0).alias("scope"), F.col("fingerprint").alias("bits"), "fingerprint"
     )
+    n_members = members.count()
     while True:
         segment_width = width // n_segments
         width -= segment_width
         segments = _segments(members, n_segments, segment_width)
-        meetings = written(_meetings(segments, segment_width))
+        n_signatures = n_members * n_segments * segment_width
+        meetings = written(merged_for(_meetings(segments, segment_width), n_signatures))
         is_crowded = (F.col("size") > crowd) & F.lit(width >= n_segments)
         links.append(
             _attendance(segments, meetings.filter(~is_crowded))
@@ -121,9 +99,42 @@ def spanning_links(fingerprints: DataFrame, max_distance: int = 3, crowd: int =
             .agg(F.sort_array(F.collect_list("fingerprint")).alias("members"))
             .mapInArrow(partial(_verify, max_distance), "node bigint, other bigint")
         )
-        if meetings.filter(is_crowded).isEmpty():
+        crowded = meetings.filter(is_crowded)
+        if not (n_seats := crowded.agg(F.sum("size")).first()[0]):
             return reduce(DataFrame.union, links)
-        members = written(_attendance(segments, meetings.filter(is_crowded)))
+        n_joined = n_members * n_segments + n_seats
+        members = written(merged_for(_attendance(segments, crowded), n_joined))
+        n_members = members.count()
+
+
+def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
+    texts = for_workers(docs.select("doc_id", "text"))
+    hashed = fingerprint("text", shingle_words).alias("fingerprint")
+    return written(texts.select(row_key(texts).alias("row_key"), hashed))
+
+
+def _grouped(rows: DataFrame, max_distance: int) -> DataFrame:
+    """Link the distinct fingerprints, and tell every row the leader of its group."""
+    n_rows = rows.count()
+    precedence = F.struct(F.col("row_key.doc_id").isNull().alias("unnamed"), "row_key")
+    copies = rows.groupBy("fingerprint").agg(F.min(precedence).alias("leader"))
+    distinct = written(merged_for(copies, n_rows))
+
+    roots = connected_components(spanning_links(distinct, max_distance))
+    rooted = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", F.coalesce("root", "fingerprint").alias("root"), "leader"
+    )
+    members = written(merged_for(rooted, n_rows))
+    led = members.join(lowest_by(members, "root", "leader"), "root").select(
+        "fingerprint", F.col("lowest.row_key").alias("leader")
+    )
+    return rows.join(led, "fingerprint").select(
+        "row_key.doc_id",
+        "fingerprint",
+        F.col("leader.doc_id").alias("component_id"),
+        "row_key",
+        (F.col("row_key") == F.col("leader")).alias("is_leader"),
+    )
 
 
 def _segments(members: DataFrame, n_segments: int, width: int) -> DataFrame:
