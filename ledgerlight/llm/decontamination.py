@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlight.llm.documents import rows_without, whole_text
 from ledgerlight.llm.positional_index import build_index, find_windows, indexed_documents
+from ledgerlight.operators.skew import never_broadcast
 from ledgerlight.runtime import written
 
 # A word of the index: ASCII letters and digits, and everything beyond ASCII.
@@ -31,10 +32,10 @@ def contamination(
     empty benchmark hits nothing, and its other columns are ignored. Texts of any length are
     searched whole, and an empty index gives no rows.
     """
-    windows, matches = _search(index, benchmark, window_words, slop)
+    uses, windows, matches = _search(index, benchmark, window_words, slop)
     return (
         _verdicts(index, matches, min_percent)
-        .join(_quoted_items(windows, matches), "row", "left")
+        .join(_quoted_items(uses, windows, matches), "row", "left")
         .select(
             "row_key.doc_id",
             "n_words",
@@ -54,37 +55,40 @@ def decontaminate(
     Null and empty texts stay, as do all columns. An empty table stays empty.
     """
     index = build_index(docs)
-    _, matches = _search(index, benchmark, window_words, slop=0)
+    *_, matches = _search(index, benchmark, window_words, slop=0)
     contaminated = _verdicts(index, matches, min_percent).filter("contaminated")
     return rows_without(docs, written(contaminated.select("row_key")))
 
 
 def _search(
     index: DataFrame, benchmark: DataFrame, window_words: int, slop: int
-) -> tuple[DataFrame, DataFrame]:
-    """The distinct windows with their ``item_ids``, and all their occurrences.
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The ``phrase`` of each item's windows, the distinct windows, and all their occurrences.
 
     A window is named after its first ``(passage, offset)``, so it is searched for only once however
-    many items share it. An item with fewer words is one window.
+    many items share it. These are not gathered: ``sharers`` is a 128-bit digest of their set. An
+    item with fewer words is one window.
     """
     number = F.monotonically_increasing_id().alias("passage")
     items = written(benchmark.select(number, "item_id", whole_text().alias("text")))
     words = F.col("words")
     starts = F.sequence(F.lit(1), F.greatest(F.size(words) - window_words + 1, F.lit(1)))
     phrases = F.transform(starts, lambda at: F.array_join(F.slice(words, at, window_words), " "))
-    windows = written(
+    uses = (
         items.withColumn("words", F.regexp_extract_all("text", F.lit(WORD), 0))
         .filter(F.size(words) > 0)
         .select("passage", "item_id", F.posexplode(phrases).alias("offset", "phrase"))
-        .groupBy("phrase")
-        .agg(
-            F.min(F.struct("passage", "offset")).alias("first"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-        )
-        .select("first.*", "item_ids")
+        .groupBy("phrase", "item_id")
+        .agg(F.min(F.struct("passage", "offset")).alias("first"))
+    )
+    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "item_id")) for half in range(2)))
+    windows = written(
+        uses.groupBy("phrase")
+        .agg(F.min("first").alias("first"), digest.alias("sharers"))
+        .select("first.*", "phrase", "sharers")
     )
     offsets = windows.groupBy("passage").agg(F.collect_list("offset").alias("offsets"))
-    return windows, find_windows(index, offsets.join(items, "passage"), window_words, slop)
+    return uses, windows, find_windows(index, offsets.join(items, "passage"), window_words, slop)
 
 
 def _verdicts(index: DataFrame, matches: DataFrame, min_percent: int) -> DataFrame:
@@ -96,16 +100,16 @@ def _verdicts(index: DataFrame, matches: DataFrame, min_percent: int) -> DataFra
     return judged.withColumns({"n_hit": n_hit, "contaminated": contaminated})
 
 
-def _quoted_items(windows: DataFrame, matches: DataFrame) -> DataFrame:
+def _quoted_items(uses: DataFrame, windows: DataFrame, matches: DataFrame) -> DataFrame:
     """The ``item_ids`` of each ``row``.
 
     Windows of the same items become one before those are listed. Otherwise an instruction that
     opens every item would give each document that quotes it a row per window and item.
     """
-    named = windows.withColumn("sharers", F.unhex(F.sha2(F.to_json("item_ids"), 256)))
-    members = named.select("sharers", F.explode("item_ids").alias("item_id")).distinct()
+    typical = windows.groupBy("sharers").agg(F.min("phrase").alias("phrase"))
+    members = uses.join(never_broadcast(typical), "phrase").select("sharers", "item_id")
     return (
-        matches.join(named.drop("item_ids"), ["passage", "offset"])
+        matches.join(windows, ["passage", "offset"])
         .groupBy("row")
         .agg(F.collect_set("sharers").alias("quoted"))
         .select("row", F.explode("quoted").alias("sharers"))
