@@ -20,14 +20,15 @@ def component_slowdowns(spans: DataFrame, width: timedelta) -> DataFrame:
 
 
 def outages(traced: DataFrame) -> DataFrame:
-    """Sum up slowdowns by their ``origin``: how far each spread, and when the last one ended.
+    """Sum up slowdowns by their likeliest ``origin``: how far it spread, and when that ended.
 
     ``affected`` counts the other components that were hit. ``ended`` is null as long as any of the
     slowdowns is ``ongoing``, which may be long after the origin has recovered.
     """
     others = F.when(F.col("component") != F.col("origin"), F.col("component"))
     ongoing = F.bool_or(F.isnull("ended"))
-    return traced.groupBy("origin", "origin_onset").agg(
+    likeliest = traced.filter("is_likeliest")
+    return likeliest.groupBy("origin", "origin_onset").agg(
         F.count("*").alias("slowdowns"),
         F.count_distinct(others).alias("affected"),
         F.max("hops").alias("max_hops"),

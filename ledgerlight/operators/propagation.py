@@ -47,8 +47,8 @@ def with_origins(incidents: DataFrame, edges: DataFrame, by: str, slack: timedel
 
     An origin is an incident that nothing explains, or the first of several that only explain each
     other. It began at ``origin_onset`` and is ``hops`` links away, so none if it is the incident
-    itself. Every incident has at least one. Both tables are read several times, and should be
-    stored.
+    itself. Every incident has at least one. The one that began closest to it ``is_likeliest``; ties
+    go to fewer hops, then by name. Both tables are read several times, and should be stored.
     """
     node = F.struct("onset", F.col(by).alias("series"))
     itself = incidents.select(node.alias("source"), node.alias("target"), F.lit(0).alias("hops"))
@@ -66,4 +66,7 @@ def with_origins(incidents: DataFrame, edges: DataFrame, by: str, slack: timedel
     found = reach.join(origins, "target").selectExpr(
         "source AS _node", "target.series AS origin", "target.onset AS origin_onset", "hops"
     )
-    return incidents.withColumn("_node", node).join(found, "_node").drop("_node")
+    gap = F.abs(F.unix_micros("_node.onset") - F.unix_micros("origin_onset"))
+    closest = Window.partitionBy("_node").orderBy(gap, "hops", "origin", "origin_onset")
+    ranked = found.withColumn("is_likeliest", F.row_number().over(closest) == 1)
+    return incidents.withColumn("_node", node).join(ranked, "_node").drop("_node")

@@ -43,7 +43,7 @@ def incident_origins(
     minutes: int = 5,
     slack_minutes: int = 30,
 ) -> DataFrame:
-    """Every slowdown with the service or dependency it came from. A list of outages is written."""
+    """Every slowdown with its possible origins and the likeliest. A list of outages is written."""
     spans, out_dir = _spans(spark, data_dir), out_dir or fresh_path(spark, "outages")
     return trace_outages(spans, out_dir, minutes * MINUTE, slack_minutes * MINUTE)["origins"]
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from itertools import count
 
+from ledgerlight.analyses.outages import outages
 from ledgerlight.functions.periods import MINUTE, utc
 from ledgerlight.jobs.outages import trace_outages
 from ledgerlight.operators.propagation import with_origins
@@ -65,6 +66,20 @@ def test_origins_equal_a_plain_search(spark):
     assert_rows(found.select(*TRACED), expected)
 
 
+def test_a_fresh_origin_is_likelier_than_one_that_has_long_been_going_on(spark):
+    incidents = [("rates", at(0), None), ("ledger", at(600), None), ("payments", at(601), None)]
+    calls = [("payments", "rates"), ("payments", "ledger")]
+    traced = with_origins(
+        local_table(spark, incidents, "component string, onset timestamp, ended timestamp"),
+        local_table(spark, calls, "source string, target string"),
+        "component",
+        2 * MINUTE,
+    )
+    of_payments = traced.filter("component = 'payments'").select("origin", "is_likeliest")
+    assert_rows(of_payments, [("ledger", True), ("rates", False)])
+    assert_rows(outages(traced).select("origin", "affected"), [("ledger", 1), ("rates", 0)])
+
+
 def test_callers_that_only_wait_are_traced_to_the_slow_dependency(spark, tmp_path):
     dice, ids, spans = random.Random(0), count(1), []
 
@@ -99,4 +114,5 @@ def test_report_traces_every_slowdown(spark, export, typical_export, tmp_path):
     assert incidents or export != typical_export
     expected = plain_origins(incidents, rows(calls.select("source", "target")), 30 * MINUTE)
     assert_rows(found.select(*TRACED), expected)
-    assert {row[:2] for row in expected} == {row[:2] for row in incidents}
+    likeliest = found.filter("is_likeliest").select("component", "onset", "ended")
+    assert_rows(likeliest, incidents)
